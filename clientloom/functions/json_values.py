@@ -6,7 +6,7 @@ variant remembers each value's JSON type, so documents can be checked without le
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from clientloom.functions.values import translated
 from clientloom.sources.schemas import INT, LONG, TEXT, TEXT_LIST, TEXT_MAP
@@ -85,3 +85,8 @@ def json_type(value: Column | str) -> Column:
 def json_object(*fields: Column | str) -> Column:
     """The JSON text of an object with these fields. Null fields are left out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+
+
+def parsed_fields(text: str, shape: StructType) -> Column:
+    """The fields of JSON text that this library wrote itself, as columns from a single parse."""
+    return F.inline(F.array(F.from_json(text, shape)))

@@ -120,20 +120,21 @@ def _unfilter(alike: list[np.ndarray], pixel_bytes: int) -> None:
         block[:, 1:] = values
 
 
-def _finish(opened: list[_Png | None]) -> Iterator[np.ndarray | None]:
+def _finish(opened: list[_Png | None]) -> list[np.ndarray | None]:
     by_shape = defaultdict(list)
     for png in filter(None, opened):
         for _, lines in png.passes:
             by_shape[lines.shape, png.pixel_bytes].append(lines)
     for (_, pixel_bytes), alike in by_shape.items():
         _unfilter(alike, pixel_bytes)
-    return (png and png.picture() for png in opened)
+    return [png and png.picture() for png in opened]
 
 
-def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
+def decode_in_chunks(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray | None]]:
     """For each file its height x width x (blue, green, red) bytes, or None if it is no whole PNG.
 
-    Grey and palette pictures are expanded, alpha is dropped and 16 bits are cut to 8.
+    Grey and palette pictures are expanded, alpha is dropped and 16 bits are cut to 8. The
+    pictures come in order, in lists of bounded weight.
     """
     opened, held = [], 0
     for content in contents:
@@ -144,6 +145,6 @@ def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
             png = None
         opened.append(png)
         if held >= WORKING_BYTES:
-            yield from _finish(opened)
+            yield _finish(opened)
             opened, held = [], 0
-    yield from _finish(opened)
+    yield _finish(opened)

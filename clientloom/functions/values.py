@@ -30,6 +30,11 @@ def first_that_applies(default: str | None = None, /, **conditions: Column) -> C
     return chosen.otherwise(default)
 
 
+def fingerprint(*columns: Column | str) -> Column:
+    """32 bytes that stand for the values of these columns, however long they are."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def translated(key: Column | str, table: Mapping[str, str | int]) -> Column:
     """The value that a short fixed table gives for ``key``; null for any other key."""
-    return F.try_element_at(F.create_map(*(F.lit(x) for entry in table.items() for x in entry)), key)
+    return F.try_element_at(F.map_from_arrays(F.lit([*table]), F.lit([*table.values()])), key)

@@ -1,21 +1,28 @@
-"""Decisions that depend on how large a DataFrame is, taken without running a job."""
+"""Decisions that depend on how much data a DataFrame reads, taken without running a job."""
 
 from pyspark.sql import DataFrame
 
 from clientloom import settings
+from clientloom.sources.scratch import stage
 
 _BYTES_PER_ROW = 200
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, the same one by which Spark decides on its own broadcasts."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all files and cached tables behind the rows. An unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all rows together weigh no more than one slice of a hot key, 10 MB by default."""
-    return _estimated_bytes(rows) <= settings.slice_rows(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether the whole input weighs no more than one slice of a hot key, 10 MB by default."""
+    return _input_bytes(rows) <= settings.slice_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: staged, unless their input is small."""
+    return rows if is_small(rows) else stage(rows)
 
 
 def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -25,6 +32,6 @@ def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     where they are, so bulky columns are never shuffled at scale.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
+    if rows.isStreaming or _input_bytes(rows) >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, unique_key)

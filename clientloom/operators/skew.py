@@ -96,16 +96,23 @@ class HotKeys:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key to few ``lookup`` rows per key, however skewed the keys are.
 
     A lookup that is known to be small is broadcast. Otherwise the hot keys are salted by the
-    column ``spread_by``, whose values should differ within a key.
+    column ``spread_by``, whose values should differ within a key. Where the rows are costly to
+    compute, ``keys_like`` names a cheaper table with the same hot keys.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return HotKeys.of(rows, keys).join(rows, lookup, spread_by, how)
+    hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
+    return hot.join(rows, lookup, spread_by, how)
 
 
 def bucket_join(

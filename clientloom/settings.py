@@ -12,6 +12,16 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many narrow rows, such as the edges of a graph, a task may hold in memory."""
+    return 10 * slice_rows(spark)
+
+
+def tile_rows(spark: SparkSession) -> int:
+    """How many vectors a task may compare with as many others."""
+    return 1 + slice_rows(spark) // 25
+
+
 def files_per_batch(spark: SparkSession) -> int:
     """How many new files a stream takes into one micro-batch."""
     return int(spark.conf.get(FILES_PER_BATCH, "1000"))

@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from clientloom import settings
+from clientloom.functions.json_values import json_object, parsed_fields
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import constant_rows
 from clientloom.sources.schemas import TEXT, schema
@@ -32,6 +34,17 @@ class Envelope(NamedTuple):
         """The JSON text of the message without entries."""
         return json.dumps({self.kind_field: self.kind, self.list_field: []}, separators=(",", ":"))
 
+    def unpack(self, messages: DataFrame, entry: StructType) -> DataFrame:
+        """One row per entry of the messages, with its message's kind and ``message_key``."""
+        shape = schema(**{self.kind_field: TEXT, self.list_field: ArrayType(entry)})
+        bodies = messages.select(F.col("key").alias("message_key"), parsed_fields("value", shape))
+        return bodies.select(F.inline(self.list_field), self.kind_field, "message_key")
+
+
+def as_entries(results: DataFrame) -> DataFrame:
+    """Results as their ``_id`` and the JSON ``data`` of the whole row."""
+    return results.select("_id", json_object(*results.columns).alias("data"))
+
 
 def pack(entries: DataFrame, envelope: Envelope, max_entries: int) -> DataFrame:
     """Pack ``entries`` (a unique ``_id`` and JSON ``data``) into messages of bounded size.
@@ -55,10 +68,14 @@ def pack(entries: DataFrame, envelope: Envelope, max_entries: int) -> DataFrame:
 
 
 class Outbox:
-    """The ``outbox`` table of a workspace."""
+    """A table of messages in a workspace. A stream has its own, as a table has one writer."""
+
+    def __init__(self, workspace: Workspace, name: str = "outbox"):
+        self.table = workspace.table(name, MESSAGE_SCHEMA, key=["topic", "key"])
 
-    def __init__(self, workspace: Workspace):
-        self.table = workspace.table("outbox", MESSAGE_SCHEMA, key=["topic", "key"])
+    def publish_new(self, messages: DataFrame, label: str) -> DataFrame:
+        """Publish those messages (``key`` and ``value``) whose key has never gone out."""
+        return self.table.append_missing(messages.withColumn("topic", F.lit(TOPIC)), label)
 
     def publish(self, run: str, messages: DataFrame) -> DataFrame:
         """Publish a run's messages (``key`` and ``value``) once, and return them as published."""

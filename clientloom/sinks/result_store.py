@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.functions.times import instant
-from clientloom.operators.results import SUGGESTION, suggestions
+from clientloom.operators.results import SUGGESTION, expired_runs, split_off_runs, suggestions
+from clientloom.sinks.tables import Table
 from clientloom.sinks.workspace import Workspace, run_name
 from clientloom.sources.collections import read_collection
 from clientloom.sources.schemas import FLAG, SCHEMAS, TEXT
 
 
 class ResultStore:
-    """The ``job_results`` table of a workspace."""
+    """The ``job_results`` table of a workspace, and its archive."""
 
-    def __init__(self, workspace: Workspace):
-        self.table = workspace.table("job_results", SCHEMAS["job_results"], key=["_id"])
+    def __init__(self, workspace: Workspace, earlier: DataFrame | None = None):
+        path = workspace.path("job_results")
+        self.table = Table(workspace.spark, path, SCHEMAS["job_results"], ["_id"], earlier)
+        self.archive = workspace.table("job_results_archive", SCHEMAS["job_results"], ["_id"])
 
     @classmethod
     def continuing(cls, workspace: Workspace, input_dir: str) -> Self:
         """The store with the input's earlier ``job_results``, which are copied in only once."""
-        store = cls(workspace)
         earlier = read_collection(workspace.spark, input_dir, "job_results", missing_ok=True)
-        store.table.append(earlier, label="imported")
-        return store
+        return cls(workspace, earlier)
 
     def save_run(self, job_type: str, run_at: datetime, entries: DataFrame) -> DataFrame:
         """Save ``entries`` (a unique ``_id`` and JSON ``data``) as a run, and return its children.
@@ -86,3 +87,14 @@ class ResultStore:
         """Mark the rows with these ``_id`` values as seen, and return those that were not yet."""
         unseen = self.table.read().where("is_notified IS NOT TRUE").join(ids, "_id", "left_semi")
         return self.table.upsert(unseen.withColumn("is_notified", F.lit(True)))
+
+    def archive_expired(self, cut_off: datetime) -> None:
+        """Move the seen runs created before the cut-off, with their children, to the archive.
+
+        Rows leave the store only once the archive holds them. After a stop in between, the next
+        call finds them archived already and just completes the move.
+        """
+        rows = self.table.read()
+        leaving, staying = split_off_runs(rows, expired_runs(rows, cut_off))
+        self.archive.append_missing(leaving)
+        self.table.replace(staying)

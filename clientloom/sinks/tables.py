@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ class _Batch(NamedTuple):
     path: str
 
 
+@dataclass
 class Table:
     """A table with one writer, to which every write adds a new numbered folder.
 
@@ -30,22 +32,25 @@ class Table:
     write that stops midway leaves the table as it was. A write may carry a label; writing the
     same label again does nothing, which is what makes restarted jobs safe. Every write returns
     the rows that its folder holds.
+
+    The table starts with the ``initial`` rows, which its first write copies in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.key = list(key)
-        self._complete: set[_Batch] = set()
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str] = ()
+    initial: DataFrame | None = None
+    _complete: set[_Batch] = field(default_factory=set, init=False, repr=False)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new."""
+        self.create()
         return self._write("append", rows.selectExpr(*self.schema.names), label)
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
+    def append_missing(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add those of the rows whose keys the table doesn't hold yet."""
-        return self.append(rows.join(self.read(), self.key, "left_anti"))
+        return self.append(rows.join(self.read(), list(self.key), "left_anti"), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
@@ -55,11 +60,17 @@ class Table:
         self, rows: DataFrame, label: str | None = None, remove: Column | bool = False
     ) -> DataFrame:
         """Add or replace one row per key, or ``remove`` it. No other row is rewritten."""
+        self.create()
         if sum(batch.kind == "upsert" for batch in self._current()) >= UPSERTS_PER_SNAPSHOT:
             self.compact()
         marked = rows.withColumn("_removed", F.coalesce(F.lit(remove), F.lit(False)))
         return self._write("upsert", marked.selectExpr(*self.schema.names, "_removed"), label)
 
+    def create(self) -> None:
+        """Write the initial rows, unless that has been done."""
+        if self._lacks_initial_rows():
+            self.compact()
+
     def compact(self) -> DataFrame:
         """Fold all batches into one snapshot, which any Parquet reader can use on its own."""
         return self.replace(self.read())
@@ -68,20 +79,26 @@ class Table:
         """The table as it is now. Later writes don't change the DataFrame."""
         batches = self._current()
         rows = self._scan([batch for batch in batches if batch.kind != "upsert"])
+        if self._lacks_initial_rows():
+            rows = rows.unionByName(self.initial)
         upserts = [batch for batch in batches if batch.kind == "upsert"]
         if not upserts:
             return rows
         changes = self._scan(upserts, StructField("_removed", FLAG))
+        untouched = rows.join(changes, list(self.key), "left_anti")
         if len(upserts) > 1:
             latest = F.max_by(F.struct("*"), "_metadata.file_path").alias("latest")
-            changes = changes.groupBy(self.key).agg(latest).select("latest.*")
-        untouched = rows.join(changes, self.key, "left_anti")
+            changes = changes.groupBy(*self.key).agg(latest).select("latest.*")
         return changes.where("NOT _removed").drop("_removed").unionByName(untouched)
 
     def labels(self) -> list[str]:
         """The labels of all complete writes, oldest first."""
         return [batch.label for batch in self._batches() if batch.label]
 
+    def written(self, label: str) -> DataFrame:
+        """The rows of the write with this label; none if it has not happened."""
+        return self._scan([batch for batch in self._batches() if batch.label == label])
+
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
         attempts = self._attempts()
         for batch in attempts:
@@ -115,3 +132,6 @@ class Table:
         batches = self._batches()
         start = max((i for i, batch in enumerate(batches) if batch.kind == "snapshot"), default=0)
         return batches[start:]
+
+    def _lacks_initial_rows(self) -> bool:
+        return self.initial is not None and all(b.kind != "snapshot" for b in self._batches())

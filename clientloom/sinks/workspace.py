@@ -34,6 +34,10 @@ class Workspace:
         """The table of this name, which is empty until it is first written."""
         return Table(self.spark, self.path(name), schema, key)
 
+    def table_starting_as(self, name: str, initial: DataFrame, key: Sequence[str] = ()) -> Table:
+        """The table of this name, which holds the ``initial`` rows until it is first written."""
+        return Table(self.spark, self.path(name), initial.schema, key, initial)
+
     def save(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the new version of a table, and return them as written."""
         return self.table(name, rows.schema).replace(rows, label)

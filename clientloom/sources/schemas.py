@@ -5,6 +5,8 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
+REAL = T.DoubleType()
+BYTES = T.BinaryType()
 FLAG = T.BooleanType()
 TIME = T.TimestampType()
 DAY = T.DateType()
@@ -47,7 +49,7 @@ SCHEMAS: dict[str, T.StructType] = {
     **{name: schema(**fields) for name, fields in DOCUMENT_FIELDS.items()},
     "conformities": schema(**DOCUMENT_FIELDS["conformities"], createdAt=TIME),
     "feature_records": schema(_id=TEXT, collection_name=TEXT),
-    "avatar_files": schema(url=TEXT, content=T.BinaryType()),
+    "avatar_files": schema(url=TEXT, content=BYTES),
     "site_pages": schema(fetch_id=LONG, url=TEXT, fetched_at=TIME, http_status=INT, html=TEXT),
     "job_results": schema(
         _id=TEXT, parent_id=TEXT, type=TEXT, data=TEXT, is_notified=FLAG, created_at=TIME

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(settings.SHARED_FOLDER, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {settings.SHARED_FOLDER} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="clientloom-")
     if not in_use:
@@ -44,9 +43,3 @@ def stage_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dic
     observation = Observation()
     staged = stage(rows.observe(observation, *(total.alias(n) for n, total in totals.items())))
     return staged, {name: observation.get.get(name) or 0 for name in totals}
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`stage` but stored row by row, which suits very wide rows such as pixels."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
