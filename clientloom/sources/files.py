@@ -25,10 +25,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, empty folder under ``parent``, to be removed when the application ends."""
-    path = f"{parent}/clientloom-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``, which goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/clientloom-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder before then."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

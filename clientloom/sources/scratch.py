@@ -1,12 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from clientloom import settings
 from clientloom.sources import files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may leave it unset."""
@@ -22,9 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made within a block at its end, as long-lived applications should.
+
+    DataFrames that were built inside can't be read afterwards.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors can reach. It lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark))
+    """A new folder that all executors can reach. It lasts as long as its scope or the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
 
 
 def stage(rows: DataFrame) -> DataFrame:

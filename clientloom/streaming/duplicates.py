@@ -6,15 +6,30 @@ from pyspark.sql import functions as F
 from clientloom.functions.values import fingerprint
 from clientloom.operators.duplicates import NAME, merge_candidates, with_pictures
 from clientloom.operators.pictures import PICTURE, pictures_at
+from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import with_group_totals
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import read_collection, stream_collection
 from clientloom.sources.schemas import BYTES, TEXT, schema
-from clientloom.streaming.runner import cached, run_stream
+from clientloom.sources.scratch import stage
+from clientloom.streaming.runner import run_stream
 
 MEMBERS = schema(customer_id=TEXT, identity=BYTES, leader_id=TEXT)
 
 
+def _regrouped(members: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals with their leader, and the earlier members who get a new leader by them."""
+    touched = members.join(arrivals.select("identity").distinct(), "identity", "left_semi")
+    rows = touched.unionByName(arrivals.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    totals = {"first": F.min("customer_id"), "size": F.count("*")}
+    leader = F.when(F.col("size") > 1, F.col("first"))
+    return (
+        with_group_totals(reusable(rows), ["identity"], **totals)
+        .where(F.col("is_new") | ~leader.eqNullSafe(F.col("leader_id")))
+        .withColumn("leader_id", leader)
+    )
+
+
 def stream_duplicate_customers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -29,16 +44,10 @@ def stream_duplicate_customers(
 
     def regroup(candidates: DataFrame, label: str) -> None:
         files = read_collection(spark, input_dir, "avatar_files")
-        identified = with_pictures(candidates, pictures_at(candidates, files)).select(
-            F.col("_id").alias("customer_id"), fingerprint(*NAME, *PICTURE).alias("identity")
-        )
-        with cached(identified) as arrivals:
-            known = members.read().join(arrivals.select("identity").distinct(), "identity", "left_semi")
-            rows = known.unionByName(arrivals.withColumn("is_new", F.lit(True)), True)
-            grouped = with_group_totals(rows, ["identity"], first=F.min("customer_id"), size=F.count("*"))
-            leader = F.when(F.col("size") > 1, F.col("first"))
-            changed = grouped.where(F.col("is_new") | ~leader.eqNullSafe(F.col("leader_id")))
-            members.upsert(changed.withColumn("leader_id", leader), label)
+        pictured = with_pictures(candidates, pictures_at(candidates, files))
+        identity = fingerprint(*NAME, *PICTURE).alias("identity")
+        arrivals = stage(pictured.select(F.col("_id").alias("customer_id"), identity))
+        members.upsert(_regrouped(members.read(), arrivals), label)
 
     candidates = merge_candidates(stream_collection(spark, input_dir, "customers"))
     run_stream(candidates, workspace, "duplicates", regroup, interval)

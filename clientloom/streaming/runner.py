@@ -1,21 +1,11 @@
 """Running a stream into tables, so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from clientloom.sinks.workspace import Workspace
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the length of a block, and leave nothing behind."""
-    rows.persist().write.format("noop").mode("append").save()
-    try:
-        yield rows.select("*")
-    finally:
-        rows.unpersist()
+from clientloom.sources.scratch import scratch_scope, stage
 
 
 def run_stream(
@@ -28,12 +18,12 @@ def run_stream(
     """Call ``apply`` with each micro-batch of new or updated rows, and a label for its writes.
 
     A batch that is replayed after a stop gets the same label, so tables skip the writes they have.
-    It is computed in full regardless, since that is what commits the stream's state.
+    It is staged regardless, since computing it is what commits the stream's state.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch) as rows:
-            apply(rows, f"{name}-{number}")
+        with scratch_scope():
+            apply(stage(batch), f"{name}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
