@@ -1,5 +1,7 @@
 """Vectors made from pictures, and the tests by which such vectors are compared."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 THUMBNAIL_SIDE = 8
@@ -28,6 +30,11 @@ def thumbnail(picture: np.ndarray) -> np.ndarray:
     return scaled.round().astype(np.uint8)
 
 
+def matrix(vectors: Sequence[bytes]) -> np.ndarray:
+    """Equally long byte vectors as the rows of a matrix."""
+    return np.frombuffer(b"".join(vectors), np.uint8).reshape(len(vectors), -1)
+
+
 def standardised(vectors: np.ndarray) -> np.ndarray:
     """Vectors with mean 0 and length 1, which removes brightness and contrast. Flat ones are 0."""
     centred = vectors - vectors.mean(axis=-1, keepdims=True)

@@ -1,69 +1,50 @@
-"""Closely knit groups of nodes, by a parallel form of the Louvain method (Blondel et al., 2008).
+"""Closely knit groups of nodes, by merging along the links that raise modularity most.
 
-In a sweep, half of the nodes move to the neighbouring community that raises modularity most.
-After a few sweeps each community becomes one node of a smaller graph, which is treated likewise.
-Modularity weighs a community against its size, so a hub doesn't swallow all that touches it.
+This is affinity clustering (Bateni et al., 2017) with the gain in modularity as affinity. At each
+level every community picks its best partner, and those connected by picks become one node of a
+smaller graph. Modularity weighs a link against the degrees at its ends, so a hub keeps only the
+nodes that have nowhere better to go. Every community is connected.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientloom.graph.edges import both_ways
+from clientloom.graph.components import component_labels
+from clientloom.graph.edges import at_both_ends, both_ways, nodes_of
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import HotKeys, balanced_join, with_group_totals
+from clientloom.operators.skew import balanced_join, with_group_totals
 from clientloom.sources.scratch import stage, stage_and_measure
 
 
-def _sweep(edges: DataFrame, hubs: HotKeys, nodes: DataFrame, total: int, moves: Column) -> DataFrame:
-    """Let the nodes for which ``moves`` holds choose their community.
+def _best_partners(graph: DataFrame, total_weight: int) -> DataFrame:
+    """An edge from each node to the neighbour it gains most by joining, or to itself if none."""
+    degrees = reusable(graph.groupBy("src").sum("weight"))
+    gain = F.expr(f"if(src = dst, 0, weight - src_value * (dst_value / {total_weight}))")
+    # Gains differ by multiples of 1 / total_weight, so this decides only among equal ones.
+    tie_break = F.col("dst") / (2.0**65 * total_weight)
+    partners = at_both_ends(graph, degrees).groupBy("src")
+    return partners.agg(F.max_by("dst", gain + tie_break).alias("dst"))
 
-    ``nodes`` are a ``src``, its ``community`` and that community's ``volume`` of edge ends. Every
-    node has a loop among the edges, by which it learns its own community.
-    """
-    is_loop = F.col("src") == F.col("dst")
-    offers = (
-        hubs.join(edges.where(is_loop | moves), nodes, "dst")
-        .groupBy("dst", "degree", "community", "volume")
-        .agg(F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("ties"), F.max(is_loop).alias("own"))
-    )
-    gain = F.expr(f"ties - degree * ((volume - if(own, degree, 0)) / {total})")
-    tie_break = F.xxhash64("community") / 2.0**65 / total
-    chosen = offers.groupBy(F.col("dst").alias("src"), "degree").agg(
-        F.max_by("community", gain + tie_break).alias("community")
-    )
-    return stage(with_group_totals(reusable(chosen), ["community"], volume=F.sum("degree")).drop("degree"))
 
+def _merged(graph: DataFrame, total_weight: int, levels: int) -> DataFrame:
+    """Each ``node`` of a weighted graph with the ``component`` it is in after so many levels."""
+    labels = component_labels(_best_partners(graph, total_weight))
+    if levels <= 1:
+        return labels
+    contracted = at_both_ends(graph, labels).groupBy("src_value", "dst_value").sum("weight")
+    coarser = _merged(stage(contracted.toDF(*graph.columns)), total_weight, levels - 1)
+    joined = balanced_join(labels, coarser.toDF("component", "final"), ["component"], "node")
+    return joined.selectExpr("node", "final AS component")
 
-def _level(weighted: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``src`` with its ``community``, and the graph of those communities."""
-    edges, sums = stage_and_measure(
-        with_group_totals(reusable(weighted), ["dst"], degree=F.sum("weight")), total=F.sum("weight")
-    )
-    hubs = HotKeys.of(edges, ["src"])
-    nodes = edges.where("src = dst").selectExpr("src", "src AS community", "degree AS volume")
-    for sweep in range(sweeps):
-        moves = F.pmod(F.xxhash64("dst", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-        nodes = _sweep(edges, hubs, nodes, max(sums["total"], 1), moves)
-    nodes = nodes.select("src", "community")
-    joined = hubs.join(edges, nodes.toDF("src", "one"), "dst")
-    joined = balanced_join(joined, nodes.toDF("dst", "other"), ["dst"], "src", keys_like=edges)
-    return nodes, joined.groupBy("one", "other").sum("weight").toDF("src", "dst", "weight")
 
+def communities(edges: DataFrame, levels: int) -> DataFrame:
+    """Each ``node`` with its ``community``, named by its least node, and that one's ``size``.
 
-def communities(edges: DataFrame, levels: int, sweeps: int) -> DataFrame:
-    """Each ``node`` with its ``community``, named by its least node, and the community's ``size``."""
-    hashed = both_ways(edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
-    looped = hashed.selectExpr("src", "explode(array(src, dst)) AS dst").distinct()
-    graph = looped.withColumn("weight", F.expr("bigint(src <> dst)"))
-    mappings = []
-    for _ in range(levels):
-        mapping, graph = _level(graph, sweeps)
-        mappings.append(mapping)
-    labels = mappings.pop()
-    for finer in reversed(mappings):
-        joined = balanced_join(finer, labels.toDF("community", "final"), ["community"], "src")
-        labels = joined.selectExpr("src", "final AS community")
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    members = nodes.withColumn("src", F.xxhash64("node")).join(labels.toDF("src", "label"), "src")
-    named = with_group_totals(reusable(members), ["label"], community=F.min("node"), size=F.count("*"))
+    The search runs on 64-bit hashes of the nodes. A collision could only join two communities.
+    """
+    hashed = both_ways(edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")).distinct()
+    graph, totals = stage_and_measure(hashed.withColumn("weight", F.lit(1)), weight=F.count("*"))
+    labels = _merged(graph, max(totals["weight"], 1), levels).toDF("hash", "label")
+    members = reusable(nodes_of(edges).withColumn("hash", F.xxhash64("node")).join(labels, "hash"))
+    named = with_group_totals(members, ["label"], community=F.min("node"), size=F.count("*"))
     return named.select("node", "community", "size")

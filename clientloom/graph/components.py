@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from clientloom import settings
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join, with_group_totals
+from clientloom.sources.schemas import FLAG, schema
 from clientloom.sources.scratch import stage_and_measure
 
-_CLAIMS = "node string, root string, settled boolean"
 _BATCHES_AT_ONCE = 100
 
 
@@ -67,10 +67,11 @@ def _settle_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a graph of strings with a ``component``: some node that all in it share."""
-    spark = edges.sparkSession
+    """Each ``node`` with the name of its ``component``, which is any one node of that."""
+    spark, kind = edges.sparkSession, edges.schema["src"].dataType
+    shape = schema(node=kind, root=kind, settled=FLAG)
     unsettled = F.count_if(~F.col("settled"))
-    contracted = edges.select("src", "dst").mapInArrow(_contract_edges, _CLAIMS)
+    contracted = edges.select("src", "dst").mapInArrow(_contract_edges, shape)
     claims, counts = stage_and_measure(contracted, open=unsettled)
     levels, least_tasks = [], spark.sparkContext.defaultParallelism
     while True:
@@ -78,7 +79,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         by_node = claims.where("NOT settled").select("node", "root").repartition(tasks, "node")
         preferred = by_node.sortWithinPartitions(F.xxhash64("root", F.lit(len(levels))))
         claims, counts = stage_and_measure(
-            preferred.mapInArrow(_settle_claims, _CLAIMS), open=unsettled
+            preferred.mapInArrow(_settle_claims, shape), open=unsettled
         )
         levels.append(claims.where("settled").select("node", "root"))
         if tasks == 1 or not counts["open"]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.operators.links import END_COLUMNS, SIDES
+from clientloom.operators.skew import balanced_join
 
 # A node is one string that sorts like its (type, id). Escaping keeps the separator out of types.
 _SEPARATOR = "\0\0"
@@ -41,3 +42,14 @@ def link_edges(links: DataFrame) -> DataFrame:
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+
+
+def nodes_of(edges: DataFrame) -> DataFrame:
+    """Each ``node`` once."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``src_value`` and ``dst_value`` from a table of two columns: a node and its value."""
+    half = balanced_join(edges, values.toDF("src", "src_value"), ["src"], "dst")
+    return balanced_join(half, values.toDF("dst", "dst_value"), ["dst"], "src", keys_like=edges)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientloom.graph.edges import both_ways
+from clientloom.graph.edges import at_both_ends, both_ways, nodes_of
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import HotKeys, balanced_join
+from clientloom.operators.skew import HotKeys
 from clientloom.sources.scratch import stage
 
 DAMPING = 0.85
@@ -15,11 +15,9 @@ ITERATIONS_PER_PLAN = 10
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with a ``number`` each, and the different edges between numbers, both ways."""
     edges = reusable(edges.distinct())
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    nodes = stage(nodes.withColumn("number", F.monotonically_increasing_id()))
-    joined = balanced_join(edges, nodes.toDF("src", "one"), ["src"], "dst")
-    joined = balanced_join(joined, nodes.toDF("dst", "other"), ["dst"], "one", keys_like=edges)
-    return nodes, stage(both_ways(joined.selectExpr("one AS src", "other AS dst")).distinct())
+    nodes = stage(nodes_of(edges).withColumn("number", F.monotonically_increasing_id()))
+    numbered = at_both_ends(edges, nodes).selectExpr("src_value AS src", "dst_value AS dst")
+    return nodes, stage(both_ways(numbered).distinct())
 
 
 def page_rank(edges: DataFrame, iterations: int) -> DataFrame:

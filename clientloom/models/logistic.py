@@ -22,6 +22,10 @@ def is_held_out(key: Column | str) -> Column:
     return F.sha2(key, 256) < "4"
 
 
+def _value(feature: str) -> Column:
+    return F.zeroifnull(F.col(feature).cast("double"))
+
+
 def fit(
     examples: DataFrame, features: Sequence[str], label: str, rising: bool = False
 ) -> dict[str, float]:
@@ -30,7 +34,7 @@ def fit(
     Equal examples are merged into weighted ones first, so the optimizer's many passes read little.
     Half an example of each class is added, which keeps the fit defined when a class is missing.
     """
-    values = F.array([F.col(name).cast("double") for name in features]).alias("values")
+    values = F.array(*map(_value, features)).alias("values")
     patterns = examples.groupBy(values, F.col(label).cast("double").alias("label")).count()
     prior = constant_rows(
         examples.sparkSession, values=[[0.0] * len(features)] * 2, label=[0.0, 1.0], count=[0.5] * 2
@@ -44,8 +48,8 @@ def fit(
 
 
 def probability(weights: Mapping[str, float]) -> Column:
-    """The model's prediction for rows that have its features as columns."""
-    terms = (F.col(name).cast("double") * w for name, w in weights.items() if name != INTERCEPT)
+    """The model's prediction for rows that have its features as columns. Null counts as 0."""
+    terms = (_value(name) * weight for name, weight in weights.items() if name != INTERCEPT)
     return 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
 
 

@@ -1,19 +1,22 @@
 """Whether two customers are one person, learnt from the pairs whose avatars give the answer.
 
-The clues are a shared name, e-mail address, phone or linked record. Each counts for more the
-fewer customers share it, so filler addresses and common names count for little.
+The clues are a shared name, e-mail address, phone or linked record. Each has a strength from 0 to
+1 that falls the more customers share it, so filler addresses and common names count for little.
 """
 
+import math
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientloom.functions.contacts import email_addresses, full_name, phone_numbers
+from clientloom.functions import pixels
+from clientloom.functions.contacts import email_addresses, phone_numbers
 from clientloom.functions.values import has_text
 from clientloom.models import logistic
 from clientloom.operators.duplicates import NAME, live_customers, with_pictures
-from clientloom.operators.pictures import PICTURE, pictures_at
+from clientloom.operators.pictures import pictures_at
 from clientloom.operators.scoring import scoring_links
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join, with_group_totals
@@ -21,24 +24,45 @@ from clientloom.sources.scratch import stage
 
 CONTACT_CLUES = ["name", "email", "phone"]
 CLUES = [*CONTACT_CLUES, "record"]
+# A name has its full strength if the odds of a namesake by chance are below one in this many.
+RARE_NAME_ODDS = 500
 # A picture that goes by more names than this is a stock picture, and proves nothing.
 MAX_NAMES_PER_PICTURE = 4
+SAME_PICTURE_CORRELATION = 0.95
+
+
+def _name_clues(live: DataFrame) -> DataFrame:
+    """Each name, with a ``rarity`` from how often its two parts would meet by chance."""
+    parts = (F.lower(F.trim(F.coalesce(part, F.lit("")))).alias(part) for part in NAME)
+    names = counted = live.select("_id", *parts).where(F.concat(*NAME) != "")
+    for part in NAME:
+        bearers = names.groupBy(part).agg(F.count("*").cast("double").alias(f"{part}s"))
+        counted = balanced_join(counted, bearers, [part], "_id", keys_like=names)
+    odds = live.count() / (F.col("firstNames") * F.col("lastNames"))
+    rarity = F.least(F.round(F.log1p(odds) / math.log(RARE_NAME_ODDS), 1), F.lit(1.0))
+    return counted.select("_id", F.lit("name"), F.concat_ws(" ", *NAME), rarity)
 
 
 def _shared_clues(live: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``_id`` with the ``kind`` of each ``clue`` (value and strength) it shares with others."""
-    values = {"name": [full_name()], "email": email_addresses(), "phone": phone_numbers()}
+    """Each ``_id`` with the ``kind`` of each ``clue`` (value and strength) that others share."""
+    values = {"email": email_addresses(), "phone": phone_numbers()}
     cells = [cell for kind in values for value in values[kind] for cell in (F.lit(kind), value)]
     contacts = live.select("_id", F.stack(F.lit(len(cells) // 2), *cells).alias("kind", "value"))
     records = scoring_links(links).selectExpr(
         "mainTypeId AS _id", "'record' AS kind", "concat(relType, ' ', relTypeId) AS value"
     )
-    records = balanced_join(records, live.select("_id"), ["_id"], "value", "left_semi")
-    clues = contacts.unionByName(records).where("value <> ''")
-    clues = clues.withColumn("value", F.xxhash64("kind", "value")).distinct()
-    counted = with_group_totals(reusable(clues), ["value"], holders=F.count("*"))
-    clue = "struct(value, 1 / sqrt(holders - 1) AS strength) AS clue"
-    return stage(counted.where("holders > 1").selectExpr("_id", "kind", clue))
+    clues = (
+        contacts.unionByName(balanced_join(records, live.select("_id"), ["_id"], "value"))
+        .withColumn("rarity", F.lit(1.0))
+        .union(_name_clues(live))
+        .where("value <> ''")
+        .withColumn("value", F.xxhash64("kind", "value"))
+    )
+    strength = F.min("rarity") / F.sqrt(F.nullif(F.count("*") - 1, F.lit(0)))
+    clues = reusable(clues.distinct())
+    shared = clues.groupBy("value").agg(strength.alias("strength")).dropna()
+    joined = balanced_join(clues, shared, ["value"], "_id")
+    return stage(joined.select("_id", "kind", F.struct("value", "strength").alias("clue")))
 
 
 def candidate_pairs(customers: DataFrame, links: DataFrame) -> DataFrame:
@@ -49,13 +73,10 @@ def candidate_pairs(customers: DataFrame, links: DataFrame) -> DataFrame:
     under any model in which no clue counts against, without listing the pairs of a group.
     """
     clues = _shared_clues(live_customers(customers), links)
-    is_record = F.col("kind") == "record"
-    options = (
-        F.array_append(F.collect_list(F.when(F.col("kind") == kind, F.col("clue"))), None).alias(kind)
-        for kind in CONTACT_CLUES
-    )
-    contacts = clues.groupBy("_id").agg(*options)
-    records = clues.where(is_record).selectExpr("_id", "clue AS record")
+    # A customer has at most two clues of each of these kinds. Null stands for using none.
+    options = {k: F.collect_list(F.when(F.col("kind") == k, F.col("clue"))) for k in CONTACT_CLUES}
+    contacts = clues.groupBy("_id").agg(*(F.array_append(o, None).alias(k) for k, o in options.items()))
+    records = clues.where("kind = 'record'").selectExpr("_id", "clue AS record")
     combined = balanced_join(records, contacts, ["_id"], "record")
     combined = combined.unionByName(contacts, allowMissingColumns=True)
     for kind in CONTACT_CLUES:
@@ -63,7 +84,7 @@ def candidate_pairs(customers: DataFrame, links: DataFrame) -> DataFrame:
     combinations = combined.dropna("all", subset=CLUES).select(
         "_id",
         F.xxhash64(*CLUES).alias("combination"),
-        *(F.coalesce(f"{kind}.strength", F.lit(0.0)).alias(kind) for kind in CLUES),
+        *(F.col(f"{kind}.strength").alias(kind) for kind in CLUES),
     )
     ends = {"first": F.min("_id"), "last": F.max("_id")}
     return stage(
@@ -74,28 +95,45 @@ def candidate_pairs(customers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def labelled_pairs(pairs: DataFrame, customers: DataFrame, files: DataFrame) -> DataFrame:
-    """The pairs with two personal pictures: whether those are the ``same``, and if ``held_out``."""
+def personal_pictures(customers: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``_id`` and ``picture`` of the live customers whose avatar is no stock picture."""
     owners = live_customers(customers).selectExpr("_id", *NAME, "avatar AS url").where("url <> ''")
-    pictured = stage(with_pictures(owners, pictures_at(owners, files)))
-    names = pictured.groupBy(PICTURE).agg(F.count_distinct(F.struct(NAME)).alias("names"))
+    pictured = stage(with_pictures(owners, pictures_at(owners, files, pixels.thumbnail)))
+    names = pictured.groupBy("digest").agg(F.count_distinct(F.struct(NAME)).alias("names"))
     stock = reusable(names.where(F.col("names") > MAX_NAMES_PER_PICTURE))
-    personal = balanced_join(pictured, stock, PICTURE, "_id", "left_anti")
-    personal = personal.select("_id", F.struct(PICTURE).alias("picture"))
-    joined = pairs
-    for side, other in ("customer_id", "match_id"), ("match_id", "customer_id"):
-        lookup = personal.toDF(side, f"{side}_picture")
-        joined = balanced_join(joined, lookup, [side], other, keys_like=pairs)
-    return joined.select(
+    personal = balanced_join(pictured, stock, ["digest"], "_id", "left_anti")
+    return personal.select("_id", F.struct("digest", "vector").alias("picture"))
+
+
+def _correlations(one: pa.Array, other: pa.Array) -> pa.Array:
+    left, right = (pixels.standardised(pixels.matrix(side.to_pylist())) for side in (one, other))
+    return pa.array((left * right).sum(axis=1))
+
+
+def labelled_pairs(pairs: DataFrame, pictures: DataFrame) -> DataFrame:
+    """The pairs with two pictures: whether those show the ``same``, and if they are ``held_out``."""
+    half = balanced_join(pairs, pictures.toDF("customer_id", "a"), ["customer_id"], "match_id")
+    second = pictures.toDF("match_id", "b")
+    correlation = F.arrow_udf(_correlations, "double")("a.vector", "b.vector")
+    return balanced_join(half, second, ["match_id"], "customer_id", keys_like=pairs).select(
         *pairs.columns,
-        F.expr("customer_id_picture = match_id_picture AS same"),
+        (F.expr("a.digest = b.digest") | (correlation >= SAME_PICTURE_CORRELATION)).alias("same"),
         logistic.is_held_out(F.least("customer_id", "match_id")).alias("held_out"),
     )
 
 
-def train(labelled: DataFrame) -> dict[str, float]:
-    """Fit the model to the labelled pairs that are not held out."""
-    return logistic.fit(labelled.where("NOT held_out"), CLUES, "same", rising=True)
+def train(pairs: DataFrame, pictures: DataFrame, customers: DataFrame) -> dict[str, float]:
+    """Fit the model to the labelled pairs that are not held out, and adapt it to all pairs.
+
+    A person's records tend to have pictures together, while two strangers both have one only by
+    chance. So strangers are too few among the labelled pairs, by the share of customers who have a
+    picture. The intercept makes up for that, which errs on the side of proposing too little.
+    """
+    training = labelled_pairs(pairs, pictures).where("NOT held_out")
+    weights = logistic.fit(training, CLUES, "same", rising=True)
+    pictured_share = (pictures.count() + 1) / (live_customers(customers).count() + 1)
+    weights[logistic.INTERCEPT] += math.log(pictured_share)
+    return weights
 
 
 def proposed_merges(
@@ -103,7 +141,7 @@ def proposed_merges(
 ) -> DataFrame:
     """For each customer without avatar the most likely match, if it is likely enough."""
     faceless = customers.where(~has_text("avatar")).selectExpr("_id AS customer_id")
-    evidence = F.array_compact(F.array([F.when(F.col(kind) > 0, kind) for kind in CLUES]))
+    evidence = F.array_compact(F.array([F.when(F.isnotnull(kind), kind) for kind in CLUES]))
     proposal = F.struct("match_id", "probability", evidence.alias("evidence"))
     return (
         pairs.withColumn("probability", logistic.probability(weights))

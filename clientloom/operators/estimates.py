@@ -59,8 +59,9 @@ def heavy_link_owners(links: DataFrame, one_in: int) -> DataFrame:
         .select("mainTypeId", lane.alias("lane"))
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("links"))
+        # Unlike a global aggregate, a constant group never asks Spark to merge no sketches at all.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("links").alias("total_links"))
-        .where("total_links > 0")
         .select(F.inline(heaviest).alias("mainTypeId", "links"), "total_links")
         .where(F.col("links") * (4 * one_in) >= 3 * F.col("total_links"))
     )

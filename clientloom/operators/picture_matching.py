@@ -68,7 +68,7 @@ def _grid_cells(samples: pa.Array, tolerance: int, seed: int) -> pa.Array:
     width = CELL_WIDTH * max(tolerance, 1)
     random = np.random.default_rng(seed)
     shifts, factors = random.integers(width, size=GRID_PLACES), random.integers(2**56, size=GRID_PLACES)
-    values = np.frombuffer(b"".join(samples.to_pylist()), np.uint8).reshape(-1, GRID_PLACES) + shifts
+    values = pixels.matrix(samples.to_pylist()) + shifts
     owners, cells = np.arange(len(values)), values // width @ factors
     for crosses, factor in zip((values % width + tolerance >= width).T, factors):
         copied = crosses[owners]
@@ -103,7 +103,7 @@ def noisy_copies(files: DataFrame, tolerance: int) -> DataFrame:
 
 def _band_hashes(thumbnails: pa.Array) -> pa.Array:
     """For each thumbnail and band, the sides of 32 fixed random planes on which it lies."""
-    vectors = np.frombuffer(b"".join(thumbnails.to_pylist()), np.uint8).reshape(len(thumbnails), -1)
+    vectors = pixels.matrix(thumbnails.to_pylist())
     planes = np.random.default_rng(0).normal(size=(vectors.shape[1], BANDS * 32))
     bits = np.packbits(pixels.standardised(vectors) @ planes > 0).view(">u4")
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * BANDS, bits.astype(np.int64))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientloom import settings
+from clientloom.functions import pixels
 from clientloom.operators.skew import with_group_totals
 
 TILE_BYTES = 32 << 20
@@ -32,7 +33,7 @@ def _matches(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[tu
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (_, low, high), meeting in groupby(rows, key=lambda row: row[:3]):
         *_, tiles, keys, vectors = zip(*meeting)
-        matrix = np.frombuffer(b"".join(vectors), np.uint8).reshape(len(keys), -1)
+        matrix = pixels.matrix(vectors)
         opposite = {low: np.flatnonzero(np.equal(tiles, high))}
         opposite[high] = np.flatnonzero(np.equal(tiles, low))
         for row, tile in enumerate(tiles):

@@ -46,6 +46,6 @@ def duplicate_match_model(
     names = "customers", "conformities", "avatar_files"
     customers, links, files = read_collections(spark, input_dir, *names)
     pairs = matching.candidate_pairs(customers, links)
-    weights = matching.train(matching.labelled_pairs(pairs, customers, files))
+    weights = matching.train(pairs, matching.personal_pictures(customers, files), customers)
     Workspace(spark, output_dir).save("duplicate_match_model", logistic.as_table(spark, weights))
     return matching.proposed_merges(pairs, customers, weights, min_probability)

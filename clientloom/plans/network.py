@@ -40,14 +40,12 @@ def link_influence(spark: SparkSession, input_dir: str, iterations: int = 10) ->
     return ranked.select(*type_and_id("node"), "degree", "influence")
 
 
-def link_communities(
-    spark: SparkSession, input_dir: str, levels: int = 2, sweeps: int = 4
-) -> DataFrame:
+def link_communities(spark: SparkSession, input_dir: str, levels: int = 2) -> DataFrame:
     """Break the link graph, and so its giant component, into closely knit groups.
 
     Each linked document gets one row, with its community's least document and size. More
     ``levels`` give fewer and larger communities.
     """
-    return communities(_edges(spark, input_dir), levels, sweeps).select(
+    return communities(_edges(spark, input_dir), levels).select(
         *type_and_id("node"), *type_and_id("community"), F.col("size").alias("community_size")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from clientloom import settings
 from clientloom.session import start_session
+from clientloom.sinks.workspace import Workspace
 from tests.support.odd_tables import write_odd_tables
 
 # Under these settings a few hundred rows take the paths meant for billions: nothing counts as
@@ -67,3 +68,8 @@ def tables(request) -> str:
     if request.param == "odd":
         request.getfixturevalue("cramped")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def workspace(spark, tmp_path) -> Workspace:
+    return Workspace(spark, str(tmp_path / "output"))

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from clientloom import plans
 from clientloom.models import logistic, matching
@@ -70,15 +71,48 @@ def test_segments_are_as_good_as_repeated_k_means(spark, tables):
     assert (nearest == rows.segment).all()
 
 
-def test_match_model_separates_held_out_pairs(spark, sample):
+@pytest.fixture(scope="module")
+def twins(tmp_path_factory) -> str:
+    """Made-up people with two records each. Names and a filler address are shared at random."""
+    random, customers, files = Random(5), [], []
+    for person in range(160):
+        picture = np.random.default_rng(person).integers(0, 256, (4, 4, 3))
+        files.append({"url": f"u{person}", "content": png_files.encode(picture)})
+        customers += [
+            {
+                "_id": f"{copy}{person}",
+                "firstName": f"Name{random.randrange(100)}",
+                "primaryEmail": "nobody@crm.test",
+                "primaryPhone": f"999000{person:04}" if person < 150 else None,
+                "avatar": f"u{person}" if person < 120 else None,
+                "status": "Active",
+            }
+            for copy in "ab"
+        ]
+    folder = tmp_path_factory.mktemp("twins")
+    return add_rows(folder, customers=customers, avatar_files=files, conformities=[])
+
+
+def held_out_pairs(spark, folder: str) -> pd.DataFrame:
     names = "customers", "conformities", "avatar_files"
-    customers, links, files = read_collections(spark, sample, *names)
-    labelled = matching.labelled_pairs(matching.candidate_pairs(customers, links), customers, files)
-    predicted = logistic.probability(matching.train(labelled))
-    held = pd.DataFrame(rows_of(labelled.where("held_out").withColumn("probability", predicted)))
+    customers, links, files = read_collections(spark, folder, *names)
+    pairs = matching.candidate_pairs(customers, links)
+    pictures = matching.personal_pictures(customers, files)
+    predicted = logistic.probability(matching.train(pairs, pictures, customers))
+    held = matching.labelled_pairs(pairs, pictures).where("held_out")
+    return pd.DataFrame(rows_of(held.withColumn("probability", predicted)))
+
+
+def test_match_model_separates_held_out_pairs(spark, twins):
+    held = held_out_pairs(spark, twins)
     assert area_under_curve(held.probability, held.same) > 0.8
 
 
+def test_held_out_pairs_that_the_model_would_merge_are_confirmed_by_pictures(spark, sample):
+    held = held_out_pairs(spark, sample)
+    assert held[held.probability >= 0.5].same.mean() > 0.85
+
+
 def test_match_model_proposes_only_for_live_customers_without_avatar(spark, tables):
     live = {customer["_id"]: customer for customer in plain.live_customers(tables)}
     rows = plans.duplicate_match_model(spark, tables, min_probability=0.0).collect()
@@ -88,23 +122,6 @@ def test_match_model_proposes_only_for_live_customers_without_avatar(spark, tabl
         assert row.match_id in live and row.match_id != row.customer_id
 
 
-def test_match_model_learns_that_phones_tell_and_names_do_not(spark, tmp_path):
-    # Made-up people with two records each. Names and a filler address are shared at random.
-    random, customers, files = Random(5), [], []
-    for person in range(160):
-        picture = np.random.default_rng(person).integers(0, 256, (4, 4, 3))
-        files.append({"url": f"u{person}", "content": png_files.encode(picture)})
-        for copy in "ab":
-            customers.append(
-                {
-                    "_id": f"{copy}{person}",
-                    "firstName": f"Name{random.randrange(100)}",
-                    "primaryEmail": "nobody@crm.test",
-                    "primaryPhone": f"999000{person:04}" if person < 150 else None,
-                    "avatar": f"u{person}" if person < 120 else None,
-                    "status": "Active",
-                }
-            )
-    folder = add_rows(tmp_path, customers=customers, avatar_files=files, conformities=[])
-    proposed = dict(plans.duplicate_match_model(spark, folder).select("customer_id", "match_id").collect())
+def test_match_model_learns_that_phones_tell_and_names_do_not(spark, twins):
+    proposed = {r.customer_id: r.match_id for r in plans.duplicate_match_model(spark, twins).collect()}
     assert proposed == {f"{a}{n}": f"{b}{n}" for n in range(120, 150) for a, b in ("ab", "ba")}
