@@ -24,17 +24,25 @@ def full_name() -> Column:
     return F.trim(F.regexp_replace(folded, r"[ \t\r\n]+", " "))
 
 
+def email_address(text: Column) -> Column:
+    """An address trimmed and in lower case; null without an ``@``."""
+    return F.when(text.contains("@"), F.lower(F.trim(text)))
+
+
+def phone_number(text: Column) -> Column:
+    """The digits of a phone; null if they are too few for a number."""
+    digits = F.regexp_replace(text, "[^0-9]+", "")
+    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+
+
 def email_addresses() -> list[Column]:
-    """The primary and the visitor address, trimmed and in lower case; null without an ``@``."""
-    given = F.col("primaryEmail"), F.col("visitorContactInfo")["email"]
-    return [F.when(address.contains("@"), F.lower(F.trim(address))) for address in given]
+    """A customer's primary address, and the one left as a visitor."""
+    return [email_address(F.col(name)) for name in ("primaryEmail", "visitorContactInfo.email")]
 
 
 def phone_numbers() -> list[Column]:
-    """The digits of the primary and the visitor phone; null if they are too few for a number."""
-    given = F.col("primaryPhone"), F.col("visitorContactInfo")["phone"]
-    numbers = [F.regexp_replace(phone, "[^0-9]+", "") for phone in given]
-    return [F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits) for digits in numbers]
+    """A customer's primary phone, and the one left as a visitor."""
+    return [phone_number(F.col(name)) for name in ("primaryPhone", "visitorContactInfo.phone")]
 
 
 def email_domain(address: Column) -> Column:

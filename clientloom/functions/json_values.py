@@ -11,11 +11,19 @@ from pyspark.sql.types import DataType, StructType
 from clientloom.functions.values import translated
 from clientloom.sources.schemas import INT, LONG, TEXT, TEXT_LIST, TEXT_MAP
 
-# The variant types that fit a column type. VOID is JSON's null.
-_FITTING_TYPES = {
-    TEXT: ["VOID", "STRING"],
-    LONG: ["VOID", "BIGINT"],
-    TEXT_LIST: ["VOID", "ARRAY<STRING>", "ARRAY<VOID>"],
+# When a variant of some type fits a column. VOID is JSON's null, and BIGINT any plain integer.
+_FITS = {
+    TEXT: "{type} IN ('VOID', 'STRING')",
+    LONG: "{type} IN ('VOID', 'BIGINT')",
+    INT: "if({type} = 'BIGINT', try_cast({value} AS int) IS NOT NULL, {type} = 'VOID')",
+    TEXT_LIST: "{type} IN ('VOID', 'ARRAY<STRING>', 'ARRAY<VOID>')",
+    TEXT_MAP: """coalesce(
+        forall(
+            map_values(try_cast({value} AS map<string, variant>)),
+            entry -> schema_of_variant(entry) IN ('VOID', 'STRING')
+        ),
+        {type} = 'VOID'
+    )""",
 }
 # JSON's own names for the variant types. All others are numbers.
 _JSON_TYPES = {
@@ -36,12 +44,13 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after one value, so the text is framed as [text, its own hash]: the
     # hash comes second only if nothing follows the object.
-    seal = F.xxhash64(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast(TEXT), F.lit("]")))
-    is_object = F.col(text).rlike(r"^\s*\{") & (F.try_variant_get(name, "$[1]", "bigint") == seal)
-    # The generator keeps later filters from being pushed down, each with its own copy of the parse.
-    parsed = rows.withColumn(name, F.explode(F.array(framed)))
-    return parsed.withColumn(name, F.explode(F.array(F.when(is_object, F.col(name)))))
+    framed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    parsed = rf"if({text} RLIKE r'^\s*\{{', {framed}, NULL)"
+    whole = f"if(try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text}), {name}, NULL)"
+    # A generator keeps later filters from being pushed down, each with its own copy of the parse.
+    for step in parsed, whole:
+        rows = rows.withColumn(name, F.expr(f"explode(array({step}))"))
+    return rows
 
 
 def fields_of(document: str) -> Column:
@@ -54,26 +63,15 @@ def field(document: str, name: str, kind: DataType) -> Column:
     return F.try_variant_get(document, f"$[0].{name}", kind.simpleString())
 
 
-def misfits(document: str, name: str, kind: DataType) -> Column:
-    """Whether a top-level field holds anything but null or a value strictly of the column type.
-
-    The answer is null for an absent field.
-    """
-    path = f"$[0].{name}"
-    actual = F.schema_of_variant(F.variant_get(document, path, "variant"))
-    if kind == INT:
-        overflows = field(document, name, INT).isNull()
-        return F.when(actual == "BIGINT", overflows).otherwise(actual != "VOID")
-    if kind == TEXT_MAP:
-        values = F.map_values(F.try_variant_get(document, path, "map<string,variant>"))
-        all_text = F.forall(values, lambda v: F.schema_of_variant(v).isin(_FITTING_TYPES[TEXT]))
-        return F.coalesce(~all_text, actual != "VOID")
-    return ~actual.isin(_FITTING_TYPES[kind])
+def fits(document: str, name: str, kind: DataType) -> Column:
+    """Whether a top-level field is null or strictly of the column type; null if it is absent."""
+    value = f"variant_get({document}, '$[0].{name}')"
+    return F.expr(_FITS[kind].format(value=value, type=f"schema_of_variant({value})"))
 
 
 def strict_field(document: str, name: str, kind: DataType) -> Column:
     """A top-level field, null unless it is strictly of the column type."""
-    return F.when(~misfits(document, name, kind), field(document, name, kind))
+    return F.when(fits(document, name, kind), field(document, name, kind))
 
 
 def json_type(value: Column | str) -> Column:

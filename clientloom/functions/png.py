@@ -108,7 +108,8 @@ def _unfilter(alike: list[np.ndarray], pixel_bytes: int) -> None:
         here, left, up, corner = (
             cells[start - back : stop - back : columns] for back in (0, 1, columns + 1, columns + 2)
         )
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        to_left, to_up = abs(up - corner), abs(left - corner)
+        to_corner = abs(left + up - 2 * corner)
         nearest = np.where(
             to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner)
         )

@@ -1 +1,5 @@
-"""Graph analysis of the links. A graph is a DataFrame of edges with columns ``src`` and ``dst``."""
+"""Graph analysis of the links.
+
+A graph is a DataFrame with columns ``src`` and ``dst``. It is undirected: each row stands for both
+ways, which halves the rows that joins have to move.
+"""

@@ -10,41 +10,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.graph.components import component_labels
-from clientloom.graph.edges import at_both_ends, both_ways, nodes_of
+from clientloom.graph.edges import at_both_ends, distinct_edges, ends
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import balanced_join, with_group_totals
+from clientloom.operators.skew import balanced_join
 from clientloom.sources.scratch import stage, stage_and_measure
 
 
-def _best_partners(graph: DataFrame, total_weight: int) -> DataFrame:
-    """An edge from each node to the neighbour it gains most by joining, or to itself if none."""
-    degrees = reusable(graph.groupBy("src").sum("weight"))
-    gain = F.expr(f"if(src = dst, 0, weight - src_value * (dst_value / {total_weight}))")
-    # Gains differ by multiples of 1 / total_weight, so this decides only among equal ones.
-    tie_break = F.col("dst") / (2.0**65 * total_weight)
-    partners = at_both_ends(graph, degrees).groupBy("src")
-    return partners.agg(F.max_by("dst", gain + tie_break).alias("dst"))
-
-
-def _merged(graph: DataFrame, total_weight: int, levels: int) -> DataFrame:
-    """Each ``node`` of a weighted graph with the ``component`` it is in after so many levels."""
-    labels = component_labels(_best_partners(graph, total_weight))
+def _best_partners(graph: DataFrame, edge_ends: int) -> DataFrame:
+    """An edge from each node to the neighbour it gains most by joining, if it gains by any."""
+    degrees = reusable(ends(graph).groupBy("node").sum("weight"))
+    gain = F.expr(f"weight - src_value * (dst_value / {edge_ends})")
+    # Gains differ by multiples of 1 / edge_ends, so this decides only among equal ones.
+    tie_break = F.col("dst") / (2.0**65 * edge_ends)
+    return (
+        at_both_ends(graph.where("src <> dst"), degrees)
+        .withColumn("gain", gain)
+        .where("gain > 0")
+        .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "gain")
+        .groupBy("src")
+        .agg(F.max_by("dst", F.col("gain") + tie_break).alias("dst"))
+    )
+
+
+def _merged(graph: DataFrame, edge_ends: int, levels: int) -> DataFrame:
+    """Each ``node`` that so many levels merge with others, and its ``component`` after them."""
+    labels = component_labels(_best_partners(graph, edge_ends))
     if levels <= 1:
         return labels
-    contracted = at_both_ends(graph, labels).groupBy("src_value", "dst_value").sum("weight")
-    coarser = _merged(stage(contracted.toDF(*graph.columns)), total_weight, levels - 1)
-    joined = balanced_join(labels, coarser.toDF("component", "final"), ["component"], "node")
-    return joined.selectExpr("node", "final AS component")
+    one, other = F.coalesce("src_value", "src"), F.coalesce("dst_value", "dst")
+    moved = at_both_ends(graph, labels, "left").groupBy(F.least(one, other), F.greatest(one, other))
+    coarser = _merged(stage(moved.sum("weight").toDF(*graph.columns)), edge_ends, levels - 1)
+    later = coarser.toDF("component", "final")
+    joined = balanced_join(labels, later, ["component"], "node", "left")
+    return joined.selectExpr("node", "coalesce(final, component) AS component")
 
 
-def communities(edges: DataFrame, levels: int) -> DataFrame:
-    """Each ``node`` with its ``community``, named by its least node, and that one's ``size``.
+def community_labels(edges: DataFrame, levels: int) -> DataFrame:
+    """Each ``node`` with a number for its community as ``component``.
 
     The search runs on 64-bit hashes of the nodes. A collision could only join two communities.
     """
-    hashed = both_ways(edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")).distinct()
-    graph, totals = stage_and_measure(hashed.withColumn("weight", F.lit(1)), weight=F.count("*"))
-    labels = _merged(graph, max(totals["weight"], 1), levels).toDF("hash", "label")
-    members = reusable(nodes_of(edges).withColumn("hash", F.xxhash64("node")).join(labels, "hash"))
-    named = with_group_totals(members, ["label"], community=F.min("node"), size=F.count("*"))
-    return named.select("node", "community", "size")
+    hashed = distinct_edges(edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst"))
+    graph, totals = stage_and_measure(hashed.withColumn("weight", F.lit(1)), edges=F.count("*"))
+    labels = _merged(graph, max(2 * totals["edges"], 1), levels).toDF("hash", "component")
+    nodes = ends(edges).select("node").distinct().withColumn("hash", F.xxhash64("node"))
+    labelled = nodes.join(labels, "hash", "left")
+    return reusable(labelled.selectExpr("node", "coalesce(component, hash) AS component"))

@@ -1,4 +1,4 @@
-"""The links as an undirected graph whose nodes are documents."""
+"""The links as a graph whose nodes are documents, and the steps that its algorithms share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,50 +6,40 @@ from pyspark.sql import functions as F
 from clientloom.operators.links import END_COLUMNS, SIDES
 from clientloom.operators.skew import balanced_join
 
-# A node is one string that sorts like its (type, id). Escaping keeps the separator out of types.
-_SEPARATOR = "\0\0"
-_NUL, _ESCAPED_NUL = "\0", "\0\1"
-
 
 def node(kind: Column | str, document_id: Column | str) -> Column:
-    """The node of a document."""
-    escaped = F.replace(kind, F.lit(_NUL), F.lit(_ESCAPED_NUL))
-    return F.concat(escaped, F.lit(_SEPARATOR), document_id)
+    """A document as one string. The id leads, as Spark sorts fastest when first bytes differ."""
+    return F.concat(document_id, F.lit(" "), F.url_encode(kind))
 
 
 def node_type(name: str) -> Column:
     """The type of a node's document."""
-    return F.replace(F.substring_index(name, _SEPARATOR, 1), F.lit(_ESCAPED_NUL), F.lit(_NUL))
+    return F.url_decode(F.substring_index(name, " ", -1))
 
 
 def node_id(name: str) -> Column:
     """The id of a node's document."""
-    return F.substr(name, F.instr(name, _SEPARATOR) + len(_SEPARATOR))
-
-
-def type_and_id(name: str) -> list[Column]:
-    """A column of nodes as the two columns ``<name>_type`` and ``<name>_id``."""
-    return [node_type(name).alias(f"{name}_type"), node_id(name).alias(f"{name}_id")]
+    return F.left(name, F.length(name) - F.length(F.substring_index(name, " ", -1)) - 1)
 
 
 def link_edges(links: DataFrame) -> DataFrame:
     """One edge per link between two different, fully named documents. Repeats stay."""
     complete = links.where(" AND ".join(f"{column} <> ''" for column in END_COLUMNS))
-    edges = complete.select(node(*SIDES["main"]).alias("src"), node(*SIDES["rel"]).alias("dst"))
-    return edges.where("src <> dst")
+    proper = complete.where("mainTypeId <> relTypeId OR mainType <> relType")
+    return proper.select(node(*SIDES["main"]).alias("src"), node(*SIDES["rel"]).alias("dst"))
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge and its reverse."""
-    return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+def distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, whichever way and however often it is given."""
+    return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def nodes_of(edges: DataFrame) -> DataFrame:
-    """Each ``node`` once."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+def ends(edges: DataFrame) -> DataFrame:
+    """Each edge twice, with one of its ends as ``node``."""
+    return edges.withColumn("node", F.explode(F.array("src", "dst")))
 
 
-def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+def at_both_ends(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_value`` and ``dst_value`` from a table of two columns: a node and its value."""
-    half = balanced_join(edges, values.toDF("src", "src_value"), ["src"], "dst")
-    return balanced_join(half, values.toDF("dst", "dst_value"), ["dst"], "src", keys_like=edges)
+    half = balanced_join(edges, values.toDF("src", "src_value"), ["src"], "dst", how)
+    return balanced_join(half, values.toDF("dst", "dst_value"), ["dst"], "src", how, edges)

@@ -1,39 +1,61 @@
-"""PageRank on an undirected graph."""
+"""PageRank on an undirected graph.
 
-from pyspark.sql import DataFrame
+Most documents have a single link. Such a leaf's value follows from its neighbour's, so the
+iterations run on the inner nodes alone, each of which stands in for its leaves.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientloom.graph.edges import at_both_ends, both_ways, nodes_of
+from clientloom.graph.edges import at_both_ends, distinct_edges, ends
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import HotKeys
+from clientloom.operators.skew import HotKeys, balanced_join
 from clientloom.sources.scratch import stage
 
 DAMPING = 0.85
 ITERATIONS_PER_PLAN = 10
 
 
-def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes with a ``number`` each, and the different edges between numbers, both ways."""
-    edges = reusable(edges.distinct())
-    nodes = stage(nodes_of(edges).withColumn("number", F.monotonically_increasing_id()))
-    numbered = at_both_ends(edges, nodes).selectExpr("src_value AS src", "dst_value AS dst")
-    return nodes, stage(both_ways(numbered).distinct())
+def _damped(received: Column) -> Column:
+    return (1 - DAMPING) + DAMPING * received
 
 
-def page_rank(edges: DataFrame, iterations: int) -> DataFrame:
-    """Each ``node`` with its ``degree`` and its ``influence``, which averages 1 over all nodes.
+def _iterate(flows: DataFrame, iterations: int) -> DataFrame:
+    """Each inner node's ``degree``, its ``influence``, and the ``leaf_influence`` of its leaves.
 
-    The iterations move only numbers. They share one shuffle of the edges, in which those of a hub
-    are spread over many tasks, and values are summed before they are sent.
+    ``flows`` go both ways between inner nodes, and from a node to itself with its number of
+    ``leaves``. All iterations share one shuffle of them, in which a hub's are spread over tasks.
     """
-    nodes, edges = _numbered(edges)
-    hubs = HotKeys.of(edges, ["src"])
-    degree = F.count("*").alias("degree")
-    received = (1 - DAMPING) + DAMPING * F.sum(F.col("influence") / F.col("degree"))
-    values = edges.groupBy("src").agg(degree, F.lit(1.0).alias("influence"))
+    hubs = HotKeys.of(flows, ["src"])
+    share = F.col("influence") / F.col("degree")
+    degree = F.sum(F.coalesce("leaves", F.lit(1))).alias("degree")
+    updates = {
+        "influence": _damped(F.sum(F.coalesce(F.col("leaves") * F.col("leaf_influence"), share))),
+        "leaf_influence": _damped(F.max(F.when(F.isnotnull("leaves"), share))),
+    }
+    values = flows.groupBy("src").agg(degree).withColumns(dict.fromkeys(updates, F.lit(1.0)))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_PLAN == 0:
             values = stage(values)
-        sent = hubs.join(edges, values, "dst")
-        values = sent.groupBy(F.col("dst").alias("src")).agg(degree, received.alias("influence"))
-    return nodes.join(values.withColumnRenamed("src", "number"), "number").drop("number")
+        receivers = hubs.join(flows, values, "dst").groupBy(F.col("dst").alias("src"))
+        values = receivers.agg(degree, *(value.alias(name) for name, value in updates.items()))
+    return stage(values.withColumnRenamed("src", "number"))
+
+
+def page_rank(edges: DataFrame, iterations: int) -> DataFrame:
+    """Each ``node`` with its ``degree`` and its ``influence``, which averages 1 over all nodes."""
+    edges = reusable(distinct_edges(edges))
+    inner = ends(edges).groupBy("node").count().where("count > 1")
+    inner = stage(inner.select("node", F.monotonically_increasing_id().alias("number")))
+    ways = stage(at_both_ends(edges, inner, "left")).selectExpr(
+        "stack(2, src, src_value, dst_value, dst, dst_value, src_value) AS (node, own, number)"
+    )
+    leaves = ways.where("own IS NULL")
+    loops = leaves.where("number IS NOT NULL").groupBy("number").count()
+    between = ways.dropna(subset=["own", "number"]).selectExpr("own", "number", "NULL")
+    flows = between.union(loops.select("number", "number", "count")).toDF("src", "dst", "leaves")
+    values = _iterate(stage(flows), iterations)
+    # Two leaves that are linked only to each other pass their starting value back and forth.
+    outer = balanced_join(leaves, values, ["number"], "node", "left")
+    outer = outer.selectExpr("node", "1", "coalesce(leaf_influence, 1)")
+    return inner.join(values, "number").select("node", "degree", "influence").union(outer)

@@ -1,13 +1,16 @@
 """Shortest paths from every node to the nearest of many sources.
 
-A breadth-first search costs one Spark job per hop, which suits the first hops, where most nodes
+A breadth-first search costs a few Spark jobs per hop. That suits the first hops, where most nodes
 are reached, but not the long thin tail. So every few hops the unreached part of the graph is split
 into its connected pieces, and each piece that fits a task is searched to its end there.
+
+The search keeps only the edges with an unreached end. An edge that leaves the frontier has that
+end as ``dst``, and carries the ``source`` from which its ``src`` was reached.
 """
 
 import math
 from collections import defaultdict, deque
-from functools import reduce
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,89 +18,90 @@ from pyspark.sql import functions as F
 
 from clientloom import settings
 from clientloom.graph.components import component_labels
+from clientloom.graph.edges import at_both_ends, distinct_edges
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join, with_group_totals
+from clientloom.sources.collections import union_all
 from clientloom.sources.scratch import stage, stage_and_measure
 
 HOPS_BETWEEN_SPLITS = 3
 
 
-def _search_piece(edges: pa.Table) -> pa.Table:
-    """Search from the nodes that have a ``source``. Starting with the least one settles ties."""
-    neighbours, starts = defaultdict(list), set()
-    for src, dst, source in zip(*edges.select(["src", "dst", "source"]).to_pydict().values()):
-        neighbours[src].append(dst)
-        if source is not None:
-            starts.add((source, src, 0))
-    queue, reached = deque(sorted(starts)), {}
-    while queue:
-        source, node, hops = queue.popleft()
-        for neighbour in neighbours[node]:
-            if neighbour not in reached:
-                reached[neighbour] = {"node": neighbour, "source": source, "hops": hops + 1}
-                queue.append((source, neighbour, hops + 1))
-    schema = pa.schema({"node": pa.string(), "source": pa.string(), "hops": pa.int32()})
-    return pa.Table.from_pylist(list(reached.values()), schema)
+def _stage_edges(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return stage_and_measure(edges, edges=F.count("*"), frontier=F.count("source"))
 
 
-def _search_pieces(edges: DataFrame, piece: Column, count: int, hops: int) -> DataFrame:
-    """Finish the search in ``count`` edges, whose pieces are packed into tasks of bounded size."""
-    lanes = math.ceil(count / settings.task_rows(edges.sparkSession))
-    return (
-        edges.withColumn("lane", F.pmod(F.xxhash64(piece), F.lit(lanes)))
-        .repartition(lanes, "lane")
-        .groupBy("lane")
-        .applyInArrow(_search_piece, "node string, source string, hops int")
-        .withColumn("hops", F.col("hops") + hops)
+def _still_open(edges: DataFrame) -> DataFrame:
+    """The edges to keep, given the source of each reached end as its value."""
+    return edges.where("src_value IS NULL OR dst_value IS NULL").selectExpr(
+        "if(dst_value IS NULL, src, dst) AS src",
+        "if(dst_value IS NULL, dst, src) AS dst",
+        "coalesce(src_value, dst_value) AS source",
     )
 
 
 def _with_pieces(edges: DataFrame) -> DataFrame:
     """Add the ``piece`` that each edge leads into, and leave out the pieces beyond reach."""
-    labels = component_labels(edges.where("source IS NULL AND src < dst")).toDF("dst", "component")
+    labels = component_labels(edges.where("source IS NULL")).toDF("dst", "component")
     labelled = balanced_join(edges, labels, ["dst"], "src", "left")
     pieces = reusable(labelled.selectExpr(*edges.columns, "coalesce(component, dst) AS piece"))
-    sized = with_group_totals(pieces, ["piece"], piece_edges=F.count("*"), entries=F.count("source"))
-    return stage(sized.where("entries > 0"))
+    totals = {"piece_edges": F.count("*"), "entrances": F.count("source")}
+    return stage(with_group_totals(pieces, ["piece"], **totals).where("entrances > 0"))
 
 
-def _measured(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    return stage_and_measure(edges, edges=F.count("*"), frontier=F.count("source"))
+def _search_in_task(edges: pa.Table) -> pa.Table:
+    """Search on from the frontier. Starting with the least source settles all ties."""
+    neighbours, queue, reached = defaultdict(list), [], {}
+    for src, dst, source in zip(*edges.select(["src", "dst", "source"]).to_pydict().values()):
+        if source is None:
+            neighbours[src].append(dst)
+            neighbours[dst].append(src)
+        else:
+            queue.append((source, dst, 1))
+    queue = deque(sorted(queue))
+    while queue:
+        source, node, hops = queue.popleft()
+        if node not in reached:
+            reached[node] = {"node": node, "source": source, "hops": hops}
+            queue.extend((source, neighbour, hops + 1) for neighbour in neighbours.pop(node, ()))
+    schema = pa.schema({"node": pa.string(), "source": pa.string(), "hops": pa.int32()})
+    return pa.Table.from_pylist(list(reached.values()), schema)
 
 
-def _advance(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes one hop further on, and the edges that lead to nodes still unreached."""
-    arriving = edges.where("source IS NOT NULL").groupBy(F.col("dst").alias("node"))
-    reached = stage(arriving.agg(F.min("source").alias("source")))
-    unused = edges.where("source IS NULL").select("src", "dst")
-    onward = balanced_join(unused, reached.toDF("dst", "source"), ["dst"], "src", "left_anti")
-    frontier = reached.toDF("src", "source")
-    return reached, balanced_join(onward, frontier, ["src"], "dst", "left", keys_like=unused)
+def _search_pieces(edges: DataFrame, tasks: int, hops_so_far: int) -> DataFrame:
+    """Finish the search in pieces of bounded size, which are packed into so many tasks."""
+    return (
+        edges.withColumn("lane", F.pmod(F.xxhash64("piece"), F.lit(tasks)))
+        .groupBy("lane")
+        .applyInArrow(_search_in_task, "node string, source string, hops int")
+        .withColumn("hops", F.col("hops") + hops_so_far)
+    )
 
 
-def nearest_sources(edges: DataFrame, source_prefix: Column) -> DataFrame:
+def nearest_sources(edges: DataFrame, source_name: Callable[[str], Column]) -> DataFrame:
     """Each ``node`` that can reach a source, with the ``hops`` and the least nearest ``source``.
 
-    The edges must be given both ways. Sources are the nodes that start with the prefix, and are
-    not listed themselves. The search keeps only edges into unreached nodes; those that come from
-    the frontier carry its ``source``.
+    For a column of nodes, ``source_name`` gives the name of those that are sources, else null.
+    The sources themselves are not listed.
     """
-    source = F.when(F.startswith("src", source_prefix), F.col("src"))
-    inward = edges.where(~F.startswith("dst", source_prefix)).distinct()
-    edges, counts = _measured(inward.withColumn("source", source))
+    sources = {f"{end}_value": source_name(end) for end in ("src", "dst")}
+    edges, counts = _stage_edges(_still_open(distinct_edges(edges).withColumns(sources)))
     found = [edges.selectExpr("dst AS node", "source", "0 AS hops").where("false")]
-    fits, hops = settings.task_rows(edges.sparkSession), 0
+    task_rows, hops = settings.task_rows(edges.sparkSession), 0
     while counts["frontier"]:
-        reached, edges = _advance(edges)
-        edges, counts = _measured(edges)
+        arriving = edges.where("source IS NOT NULL").groupBy(F.col("dst").alias("node"))
+        reached = reusable(arriving.agg(F.min("source").alias("source")))
+        edges = at_both_ends(edges.where("source IS NULL"), reached, "left")
+        edges, counts = _stage_edges(_still_open(edges))
         hops += 1
         found.append(reached.withColumn("hops", F.lit(hops)))
-        if counts["frontier"] and counts["edges"] <= fits:
-            found.append(_search_pieces(edges, F.col("dst"), counts["edges"], hops))
+
+        tasks = math.ceil(counts["edges"] / task_rows)
+        if tasks == 1:
+            found.append(_search_pieces(edges.withColumn("piece", F.lit("rest")), tasks, hops))
             break
         if counts["frontier"] and hops % HOPS_BETWEEN_SPLITS == 0:
-            pieces = _with_pieces(edges)
-            small = pieces.where(F.col("piece_edges") <= fits)
-            found.append(_search_pieces(small, F.col("piece"), counts["edges"], hops))
-            edges, counts = _measured(pieces.where(F.col("piece_edges") > fits).select(edges.columns))
-    return reduce(lambda rows, more: rows.unionByName(more), found)
+            pieces, fits = _with_pieces(edges), F.col("piece_edges") <= task_rows
+            found.append(_search_pieces(pieces.where(fits), tasks, hops))
+            edges, counts = _stage_edges(pieces.where(~fits).select(edges.columns))
+    return union_all(found)

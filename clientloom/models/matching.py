@@ -49,7 +49,7 @@ def _shared_clues(live: DataFrame, links: DataFrame) -> DataFrame:
     cells = [cell for kind in values for value in values[kind] for cell in (F.lit(kind), value)]
     contacts = live.select("_id", F.stack(F.lit(len(cells) // 2), *cells).alias("kind", "value"))
     records = scoring_links(links).selectExpr(
-        "mainTypeId AS _id", "'record' AS kind", "concat(relType, ' ', relTypeId) AS value"
+        "mainTypeId AS _id", "'record' AS kind", "concat(relTypeId, ' ', relType) AS value"
     )
     clues = (
         contacts.unionByName(balanced_join(records, live.select("_id"), ["_id"], "value"))
@@ -75,7 +75,8 @@ def candidate_pairs(customers: DataFrame, links: DataFrame) -> DataFrame:
     clues = _shared_clues(live_customers(customers), links)
     # A customer has at most two clues of each of these kinds. Null stands for using none.
     options = {k: F.collect_list(F.when(F.col("kind") == k, F.col("clue"))) for k in CONTACT_CLUES}
-    contacts = clues.groupBy("_id").agg(*(F.array_append(o, None).alias(k) for k, o in options.items()))
+    or_none = (F.array_append(choices, None).alias(kind) for kind, choices in options.items())
+    contacts = clues.groupBy("_id").agg(*or_none)
     records = clues.where("kind = 'record'").selectExpr("_id", "clue AS record")
     combined = balanced_join(records, contacts, ["_id"], "record")
     combined = combined.unionByName(contacts, allowMissingColumns=True)
@@ -111,7 +112,7 @@ def _correlations(one: pa.Array, other: pa.Array) -> pa.Array:
 
 
 def labelled_pairs(pairs: DataFrame, pictures: DataFrame) -> DataFrame:
-    """The pairs with two pictures: whether those show the ``same``, and if they are ``held_out``."""
+    """The pairs with two pictures: if those show the ``same``, and if they are ``held_out``."""
     half = balanced_join(pairs, pictures.toDF("customer_id", "a"), ["customer_id"], "match_id")
     second = pictures.toDF("match_id", "b")
     correlation = F.arrow_udf(_correlations, "double")("a.vector", "b.vector")

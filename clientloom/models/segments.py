@@ -55,7 +55,8 @@ def with_segments(rows: DataFrame, counts: Sequence[str], segments: int) -> Data
     _, centres = min(_seed_attempt(places, weights, segments, n) for n in range(SEED_ATTEMPTS))
     means = [F.sum(F.log1p(name) * F.col("weight")) / F.sum("weight") for name in counts]
     for _ in range(MAX_ITERATIONS):
-        moved = [row[1:] for row in sorted(points.groupBy(_nearest(counts, centres)).agg(*means).collect())]
+        by_segment = points.groupBy(_nearest(counts, centres)).agg(*means)
+        moved = [mean for _, *mean in sorted(by_segment.collect())]
         if len(moved) == len(centres) and np.allclose(moved, centres, atol=SETTLED_DISTANCE):
             break
         centres = moved

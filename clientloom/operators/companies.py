@@ -127,6 +127,6 @@ def employer_suggestions(customers: DataFrame, companies: DataFrame, links: Data
     writers = customers.select(F.col("_id").alias("customer_id"), domain.alias("host")).dropna()
     return (
         balanced_join(writers, choices, ["host"], "customer_id")
-        .join(linked, ["customer_id", "host"], "left_anti")
+        .join(linked.drop("company_id").distinct(), ["customer_id", "host"], "left_anti")
         .select("customer_id", "host", "company_id", "candidates")
     )

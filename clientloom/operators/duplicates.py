@@ -7,6 +7,7 @@ no two customers are ever compared with each other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientloom.functions.contacts import email_address, phone_number
 from clientloom.functions.values import first_that_applies, has_text
 from clientloom.operators.ordered import sorted_lists
 from clientloom.operators.pictures import PICTURE, decoded, pictures_at
@@ -84,11 +85,11 @@ def merged_customers(customers: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("leader_id", "key")
         .agg(F.min_by("value", "_id").alias("value"))
         .groupBy(F.col("leader_id").alias("_id"))
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value")))).alias("info"))
+        .agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("info"))
     )
     leads = F.col("leader_id") == F.col("_id")
     filled_in = {field: F.col(f"best.{field}") for field in contact_fields}
-    filled_in["visitorContactInfo"] = F.coalesce("info", F.create_map())
+    filled_in["visitorContactInfo"] = F.coalesce(F.map_from_entries("info"), F.create_map())
     changes = {name: F.when(leads, new).otherwise(F.col(name)) for name, new in filled_in.items()}
     changes["status"] = F.when(~leads, DELETED).otherwise(F.col("status"))
     for addition in membership, contacts, visitor_info:
@@ -139,3 +140,25 @@ def stock_pictures(customers: DataFrame, files: DataFrame) -> DataFrame:
         .where("names > 1")
         .drop(*PICTURE)
     )
+
+
+def avatars_to_fetch(customers: DataFrame, files: DataFrame) -> DataFrame:
+    """The avatar urls that would be compared but have no stored bytes, with their ``customers``."""
+    needed = namesakes(customers).where("url <> ''").groupBy("url")
+    stored = files.where(has_text("content")).select("url")
+    return needed.agg(F.count("*").alias("customers")).join(stored, "url", "left_anti")
+
+
+def conflicting_groups(customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups whose members have different primary e-mail addresses or phones, and how many."""
+    contacts = customers.select(
+        F.col("_id").alias("customer_id"),
+        email_address(F.col("primaryEmail")).alias("email"),
+        phone_number(F.col("primaryPhone")).alias("phone"),
+    )
+    return (
+        groups.join(contacts, "customer_id")
+        .groupBy("leader_id", "name", "group_size")
+        .agg(F.count_distinct("email").alias("emails"), F.count_distinct("phone").alias("phones"))
+        .where("emails > 1 OR phones > 1")
+    )

@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientloom import settings
 from clientloom.functions.times import utc_day
 from clientloom.operators.scoring import customer_links
 
 # 2**14 registers give a distinct count a standard error below 1%.
 REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
+SKETCHES_PER_LANE = 1000
+
+
+def _lane() -> Column:
+    """Sketches are merged in lanes first, so that no task receives one from every file."""
+    return (F.spark_partition_id() / SKETCHES_PER_LANE).cast("int").alias("lane")
 
 
 def link_reach(links: DataFrame) -> DataFrame:
@@ -25,7 +30,8 @@ def link_reach(links: DataFrame) -> DataFrame:
     periods = F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     return (
         links.dropna(subset=kind)
-        .groupBy(*kind, F.trunc(utc_day("createdAt"), "month").alias("month"))
+        .select("*", _lane())
+        .groupBy("lane", *kind, F.trunc(utc_day("createdAt"), "month").alias("month"))
         .agg(F.count("*").alias("links"), *sketches)
         .withColumn("period", F.explode(periods))
         .groupBy(*kind, "period")
@@ -47,16 +53,15 @@ def heavy_link_owners(links: DataFrame, one_in: int) -> DataFrame:
     """The customer ids with one in ``one_in`` links or more, and none with under half of that.
 
     Frequent-item sketches with ten counters per possible result miscount by under a quarter of
-    that share. They are merged in lanes first, so that no task receives one from every file.
+    that share.
     """
     counters = F.lit(10 * one_in)
-    lane = F.spark_partition_id() % settings.shuffle_partitions(links.sparkSession)
     sketch = F.call_function("approx_top_k_accumulate", F.col("mainTypeId"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return (
         customer_links(links)
-        .select("mainTypeId", lane.alias("lane"))
+        .select("mainTypeId", _lane())
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("links"))
         # Unlike a global aggregate, a constant group never asks Spark to merge no sketches at all.

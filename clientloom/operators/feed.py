@@ -14,6 +14,8 @@ from clientloom.operators.sizes import on_all_cores
 from clientloom.sources.schemas import DOCUMENT_FIELDS, LONG, SCHEMAS, TEXT, TIME, schema
 
 LOADED = "loaded"
+# The columns that name a document, and those that put its changes in order.
+DOCUMENT = ["_id", "collection_name"]
 CHANGE_ORDER = ["changed_at", "change_id"]
 _SCORED_LINK = schema(mainType=TEXT, mainTypeId=TEXT, relType=TEXT)
 LINK_REVISION = schema(
@@ -46,7 +48,7 @@ def typed_changes(feed: DataFrame, collections: Collection[str]) -> DataFrame:
             if name != "_id":
                 owners[name, kind].append(collection)
     declares = {field: F.col("collection_name").isin(names) for field, names in owners.items()}
-    misfits = (declares[field] & json_values.misfits("document", *field) for field in owners)
+    misfits = (declares[field] & ~json_values.fits("document", *field) for field in owners)
     outcome = first_that_applies(
         LOADED,
         unknown_collection=~F.col("collection_name").isin(*collections),

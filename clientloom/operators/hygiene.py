@@ -1,7 +1,6 @@
 """What a CRM account has left unused or half set up: features, channels and brands."""
 
 from collections.abc import Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,11 @@ from clientloom.functions.values import (
     translated,
 )
 from clientloom.operators.ordered import sorted_lists
-from clientloom.operators.sizes import on_all_cores, reusable
-from clientloom.operators.skew import balanced_join
-from clientloom.sources.collections import constant_rows
+from clientloom.operators.sizes import reusable
+from clientloom.operators.skew import balanced_join, with_group_totals
+from clientloom.sources.collections import constant_rows, union_all
+from clientloom.sources.schemas import RECORD_COLLECTIONS
+from clientloom.sources.scratch import stage
 
 # The feature collections, and the message by which the CRM suggests each when it is empty.
 FEATURE_MESSAGES = {
@@ -33,9 +34,7 @@ FEATURE_MESSAGES = {
     "scripts": "notUsingEmailScripts",
     "tags": "notUsingEmailTags",
 }
-# The features that have a table of their own. The documents of the others are feature records.
-TABLE_FEATURES = ["channels", "integrations", "brands"]
-RECORD_FEATURES = [name for name in FEATURE_MESSAGES if name not in TABLE_FEATURES]
+TABLE_FEATURES = [name for name in FEATURE_MESSAGES if name not in RECORD_COLLECTIONS]
 
 # The messages about empty channels, by the array that is empty, and the one about brands.
 CHANNEL_MESSAGES = {
@@ -47,7 +46,7 @@ BRAND_MESSAGE = "brandsWithoutIntegration"
 
 def record_counts(records: DataFrame) -> DataFrame:
     """The number of ``documents`` of each feature that has records."""
-    wanted = records.where(F.col("collection_name").isin(RECORD_FEATURES))
+    wanted = records.where(F.col("collection_name").isin(RECORD_COLLECTIONS))
     return wanted.groupBy("collection_name").agg(F.count("*").alias("documents"))
 
 
@@ -70,9 +69,9 @@ def suggested_feature() -> Column:
 
 def usage_of_all_features(tables: Mapping[str, DataFrame], records: DataFrame) -> DataFrame:
     """The usage of the features with ``tables`` and of those with ``records``, in one pass."""
-    names = [table.select(F.lit(name)) for name, table in tables.items()]
-    wanted = records.select("collection_name").where(F.col("collection_name").isin(RECORD_FEATURES))
-    documents = reduce(lambda rows, more: rows.union(more), names, wanted)
+    named = [rows.select(F.lit(name).alias("collection_name")) for name, rows in tables.items()]
+    wanted = records.where(F.col("collection_name").isin(RECORD_COLLECTIONS))
+    documents = union_all([*named, wanted.select("collection_name")])
     return feature_usage(documents.withColumn("documents", F.lit(1)), FEATURE_MESSAGES)
 
 
@@ -122,9 +121,9 @@ def emptiness_suggestions(findings: DataFrame) -> DataFrame:
     )
 
 
-def _listed_integrations(channels: DataFrame) -> DataFrame:
-    listed = F.explode(distinct_elements("integrationIds"))
-    return channels.select(F.col("_id").alias("channel_id"), listed.alias("integration_id"))
+def _listed_integrations(channels: DataFrame, *columns: str) -> DataFrame:
+    listed = F.explode(distinct_elements("integrationIds")).alias("integration_id")
+    return channels.select(F.col("_id").alias("channel_id"), listed, *columns)
 
 
 def checked_channels(channels: DataFrame, integrations: DataFrame) -> DataFrame:
@@ -148,21 +147,47 @@ def checked_channels(channels: DataFrame, integrations: DataFrame) -> DataFrame:
     )
 
 
+def _audiences(served: DataFrame, channels: DataFrame) -> DataFrame:
+    """Counts that add up to the ``channels`` and different ``members`` of each brand ``_id``.
+
+    A brand's largest team is only counted, not listed, and its other teams add whoever is not in
+    it. So a catch-all channel never pairs all its brands with all its members.
+    """
+    teams = channels.select(
+        F.col("_id").alias("channel_id"), distinct_elements("memberIds").alias("team")
+    )
+    largest = F.max(F.struct("team_size", "channel_id"))
+    served = stage(with_group_totals(reusable(served), ["_id"], largest=largest))
+    is_largest = F.col("channel_id") == F.col("largest.channel_id")
+    member = F.explode("team").alias("member")
+    further = (
+        balanced_join(served.where(~is_largest), teams, ["channel_id"], "_id")
+        .select("_id", "largest.channel_id", member)
+        .distinct()
+    )
+    listed = teams.select("channel_id", member)
+    added = balanced_join(reusable(further), listed, ["member", "channel_id"], "_id", "left_anti")
+    counted = served.select("_id", F.lit(1), F.when(is_largest, F.col("team_size")))
+    return counted.union(added.selectExpr("_id", "0", "1")).toDF("_id", "channels", "members")
+
+
 def brand_reach(brands: DataFrame, integrations: DataFrame, channels: DataFrame) -> DataFrame:
     """Per brand how many integrations, channels and members it reaches, and the first ``gap``."""
     owned = integrations.selectExpr("_id AS integration_id", "brandId AS _id").dropna()
-    served = balanced_join(_listed_integrations(channels), owned, ["integration_id"], "channel_id")
-    served = reusable(served.select("_id", "channel_id").distinct())
-    teams = channels.select(F.col("_id").alias("channel_id"), "memberIds")
-    staffed = balanced_join(on_all_cores(served, "_id"), teams, ["channel_id"], "_id")
-    members = staffed.select("_id", F.explode("memberIds").alias("member")).dropna().distinct()
-    counted = brands.select("_id", "name")
-    for name, rows in {"integrations": owned, "channels": served, "members": members}.items():
-        counted = counted.join(rows.groupBy("_id").agg(F.count("*").alias(name)), "_id", "left")
+    sized = channels.withColumn("team_size", F.size(distinct_elements("memberIds")))
+    listed = _listed_integrations(sized, "team_size")
+    served = balanced_join(listed, owned, ["integration_id"], "channel_id").drop("integration_id")
+    counts = ["integrations", "channels", "members"]
+    totals = (
+        owned.selectExpr("_id", "1 AS integrations")
+        .unionByName(_audiences(served.distinct(), channels), allowMissingColumns=True)
+        .groupBy("_id")
+        .agg(*(F.sum(count).alias(count) for count in counts))
+    )
     gap = first_that_applies(
         "none",
-        no_integration=F.isnull("integrations"),
-        no_channel=F.isnull("channels"),
-        no_member=F.isnull("members"),
+        no_integration=F.col("integrations") == 0,
+        no_channel=F.col("channels") == 0,
+        no_member=F.col("members") == 0,
     )
-    return counted.withColumn("gap", gap).fillna(0)
+    return brands.join(totals, "_id", "left").fillna(0, counts).withColumn("gap", gap)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clientloom.functions.contacts import email_addresses, phone_numbers
 from clientloom.functions.values import has_text
-from clientloom.graph.components import connected_components
+from clientloom.graph.components import component_labels
 from clientloom.operators.duplicates import live_customers
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import with_group_totals
@@ -28,7 +28,8 @@ def persons(customers: DataFrame) -> DataFrame:
     live = live_customers(customers)
     held = reusable(live.select("_id", F.explode(_identifiers()).alias("identifier")).dropna())
     led = with_group_totals(held, ["identifier"], first=F.min("_id"))
-    clusters = connected_components(led.where("_id <> first").selectExpr("_id src", "first dst"))
+    labels = component_labels(led.where("_id <> first").selectExpr("_id AS src", "first AS dst"))
+    clusters = with_group_totals(labels, ["component"], root=F.min("node"), size=F.count("*"))
     return (
         live.selectExpr("_id AS node")
         .join(clusters, "node", "left")

@@ -1,4 +1,7 @@
-"""The links between documents: whom they connect, and which of them are faulty or repeated."""
+"""The links between documents: whom they connect, and which of them are faulty or repeated.
+
+Keys name the id before the type, since Spark sorts much faster when the first key differs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +70,7 @@ def faulty_ends(
         deleted=F.col("deleted"),
     )
     return (
-        balanced_join(ends, documents, ["end_type", "end_id"], "_id", "left")
+        balanced_join(ends, documents, ["end_id", "end_type"], "_id", "left")
         .select("_id", "side", "end_type", "end_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
@@ -82,14 +85,15 @@ def uncounted_records(records: DataFrame, links: DataFrame, customers: DataFrame
     existing = customers.selectExpr("_id AS customer_id")
     linked = (
         balanced_join(oriented, existing, ["customer_id"], "link_id", "left_semi")
-        .groupBy(F.col("other_type").alias("type"), F.col("other_id").alias("_id"))
+        .groupBy(F.col("other_id").alias("_id"), F.col("other_type").alias("type"))
         .agg(F.bool_or("forward").alias("counted"))
     )
     return (
         _linkable_records(records)
-        .join(linked, ["type", "_id"], "left")
+        .join(linked, ["_id", "type"], "left")
         .where("counted IS NOT TRUE")
         .selectExpr("collection_name", "_id", "counted IS NOT NULL AS reverse_only")
+        .distinct()
     )
 
 
@@ -97,7 +101,7 @@ def repeated_links(links: DataFrame) -> DataFrame:
     """The ``_id`` of each link that repeats an older one, and the ``kept_id`` of the oldest."""
     age = F.struct(F.isnull("createdAt").alias("undated"), "createdAt", "_id")
     complete = links.dropna(subset=END_COLUMNS)
-    grouped = with_group_totals(complete, END_COLUMNS, oldest=F.min(age))
+    grouped = with_group_totals(complete, END_COLUMNS[::-1], oldest=F.min(age))
     return grouped.selectExpr("_id", "oldest._id AS kept_id").where("_id <> kept_id")
 
 
@@ -109,7 +113,7 @@ def moved_to_leaders(links: DataFrame, merges: DataFrame) -> DataFrame:
     moved = links.withColumn("relinked", F.lit(False))
     for kind, end in SIDES.values():
         targets = merges.selectExpr(f"'customer' AS {kind}", f"customer_id AS {end}", "leader_id")
-        joined = balanced_join(moved, targets, [kind, end], "_id", "left", keys_like=links)
+        joined = balanced_join(moved, targets, [end, kind], "_id", "left", keys_like=links)
         relinked = F.expr("relinked OR leader_id IS NOT NULL")
         changes = {end: F.coalesce("leader_id", end), "relinked": relinked}
         moved = joined.withColumns(changes).drop("leader_id")

@@ -67,7 +67,8 @@ def _grid_cells(samples: pa.Array, tolerance: int, seed: int) -> pa.Array:
     """For each sample the hashes of all cells that it reaches if values rise by the tolerance."""
     width = CELL_WIDTH * max(tolerance, 1)
     random = np.random.default_rng(seed)
-    shifts, factors = random.integers(width, size=GRID_PLACES), random.integers(2**56, size=GRID_PLACES)
+    shifts = random.integers(width, size=GRID_PLACES)
+    factors = random.integers(2**56, size=GRID_PLACES)
     values = pixels.matrix(samples.to_pylist()) + shifts
     owners, cells = np.arange(len(values)), values // width @ factors
     for crosses, factor in zip((values % width + tolerance >= width).T, factors):

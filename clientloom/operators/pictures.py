@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clientloom.functions.png import decode_in_chunks
-from clientloom.operators.sizes import on_all_cores
+from clientloom.operators.sizes import is_small, on_all_cores
 
 # Two files show the same picture exactly if they agree in these columns.
-PICTURE = ["height", "width", "digest"]
+PICTURE = ["digest", "height", "width"]
 
+Vector = Callable[[np.ndarray], np.ndarray]
 
-def decoded(files: DataFrame, vector: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+
+def decoded(files: DataFrame, vector: Vector | None = None) -> DataFrame:
     """Each file's ``url`` and picture columns, which are null if the file can't be decoded.
 
     ``vector`` turns a picture into bytes for a column of that name. The pixels themselves never
@@ -45,9 +47,11 @@ def decoded(files: DataFrame, vector: Callable[[np.ndarray], np.ndarray] | None
     return spread.mapInArrow(describe, from_arrow_schema(schema))
 
 
-def pictures_at(
-    urls: DataFrame, files: DataFrame, vector: Callable[[np.ndarray], np.ndarray] | None = None
-) -> DataFrame:
-    """The pictures found at any ``url`` of ``urls``. Each is decoded once, and no other file is."""
-    needed = files.join(urls.select("url").distinct(), "url", "left_semi")
-    return decoded(needed, vector).where("digest IS NOT NULL")
+def pictures_at(urls: DataFrame, files: DataFrame, vector: Vector | None = None) -> DataFrame:
+    """The pictures at any ``url`` of ``urls``, each decoded once.
+
+    Other files are spared the decoding, unless there are too few for that to repay a join.
+    """
+    if not is_small(files):
+        files = files.join(urls.select("url").distinct(), "url", "left_semi")
+    return decoded(files, vector).where("digest IS NOT NULL")

@@ -110,8 +110,9 @@ def read_delays(store: DataFrame, requests: DataFrame) -> DataFrame:
     """
     results = store.where("parent_id IS NULL").select("_id", "type", "created_at")
     wait = F.expr("(unix_micros(requested_at) - unix_micros(created_at)) DIV 1000000")
+    openings = reusable(detail_requests(requests).select("_id", "requested_at").distinct())
     histogram = reusable(
-        balanced_join(detail_requests(requests), results, ["_id"], "request_id")
+        balanced_join(openings, results, ["_id"], "requested_at")
         .where("requested_at >= created_at")
         .groupBy("_id", "type")
         .agg(F.min(wait).alias("delay"))

@@ -23,9 +23,8 @@ def _shared_holdings(customers: DataFrame, links: DataFrame) -> DataFrame:
     order, from the record with the most holders to that with the fewest.
     """
     held = scoring_links(links).where("relTypeId IS NOT NULL")
-    held = held.selectExpr("mainTypeId AS id", "concat(relType, ' ', relTypeId) AS record")
-    counted = with_group_totals(reusable(held.distinct()), ["record"], holders=F.count("*"))
-    counted = stage(counted)
+    held = held.selectExpr("mainTypeId AS id", "concat(relTypeId, ' ', relType) AS record")
+    counted = stage(with_group_totals(reusable(held.distinct()), ["record"], holders=F.count("*")))
     promising = (
         counted.groupBy("id")
         .agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shared"))
@@ -50,14 +49,14 @@ def customers_with_common_records(customers: DataFrame, links: DataFrame) -> Dat
     holder = F.struct("size", "id", "position")
     smaller = rare.where("3 * position >= 2 * size").select("record", holder.alias("a"))
     larger = rare.where("2 * position >= size").select("record", holder.alias("b"))
-    candidates = reusable(
+    candidates = stage(
         bucket_join(larger, smaller, ["record"], "b")
         .where("a < b AND 3 * least(a.position, b.position) >= a.size + b.size")
         .selectExpr("a.id", "b.id AS other", "a.size + b.size AS sizes")
         .distinct()
     )
     return (
-        balanced_join(candidates, holdings.select("id", "record"), ["id"], "other")
+        balanced_join(holdings.select("id", "record"), candidates, ["id"], "record")
         .join(holdings.selectExpr("id AS other", "record"), ["other", "record"], "left_semi")
         .groupBy("id", "other", "sizes")
         .agg(F.count("*").alias("shared"))

@@ -109,7 +109,7 @@ def balanced_join(
     column ``spread_by``, whose values should differ within a key. Where the rows are costly to
     compute, ``keys_like`` names a cheaper table with the same hot keys.
     """
-    if is_small(lookup):
+    if settings.may_broadcast(rows.sparkSession) and is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
     return hot.join(rows, lookup, spread_by, how)

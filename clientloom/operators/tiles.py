@@ -61,8 +61,10 @@ def match_within_blocks(entries: DataFrame, matcher: Matcher) -> DataFrame:
     meeting = ["block", "low", "high"]
     return (
         entries.withColumn("tiles", F.ceil(F.greatest(by_rows, by_bytes)))
-        .selectExpr("*", "pmod(xxhash64(key), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS to")
-        .selectExpr("block", "least(tile, to) low", "greatest(tile, to) high", "tile", "key", "vector")
+        .withColumn("tile", F.pmod(F.xxhash64("key"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .select(*meeting, "tile", "key", "vector")
         .repartition(settings.shuffle_partitions(spark), *meeting)
         .sortWithinPartitions(*meeting, "key")
         .mapInArrow(compare, "earlier string, later string, measure double")

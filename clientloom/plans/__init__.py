@@ -19,8 +19,10 @@ from clientloom.plans.companies import (
 )
 from clientloom.plans.duplicates import (
     avatar_decode,
+    avatar_fetch_list,
     avatar_rejects,
     duplicate_customers_job,
+    merge_conflicts,
     merge_messages,
     merge_relink,
     merged_customer_records,
@@ -102,6 +104,8 @@ __all__ = [
     "name_blocks",
     "avatar_decode",
     "avatar_rejects",
+    "avatar_fetch_list",
+    "merge_conflicts",
     "shared_pictures",
     "merged_customer_records",
     "merge_relink",

@@ -85,6 +85,17 @@ def avatar_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     return duplicates.unusable_avatars(*avatar_inputs(spark, input_dir))
 
 
+def avatar_fetch_list(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the avatars to download before the next search: those of namesakes that are missing."""
+    return duplicates.avatars_to_fetch(*avatar_inputs(spark, input_dir))
+
+
+def merge_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the merges that would drop an e-mail address or a phone, for a person to confirm."""
+    customers, files = avatar_inputs(spark, input_dir)
+    return duplicates.conflicting_groups(customers, duplicates.duplicate_groups(customers, files))
+
+
 def shared_pictures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the stock pictures that are used under several names, since they cause false merges."""
     return duplicates.stock_pictures(*avatar_inputs(spark, input_dir))

@@ -8,3 +8,10 @@ NAME_BLOCKS = """
         AND avatar IS NOT NULL
     GROUP BY firstName, lastName HAVING count(*) > 1
 """
+
+AVATARS_TO_FETCH = f"""
+    SELECT avatar AS url, count(*) AS customers FROM customers
+    WHERE _id IN (SELECT unnest(customer_ids) FROM ({NAME_BLOCKS})) AND avatar <> ''
+        AND avatar NOT IN (SELECT url FROM avatar_files WHERE octet_length(content) > 0)
+    GROUP BY avatar
+"""

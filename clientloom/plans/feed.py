@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,9 @@ def collections_load(
     for collection, fields in DOCUMENT_FIELDS.items():
         loaded = typed.where(feed.is_loaded() & (F.col("collection_name") == collection))
         tables[f"{collection}_changes"] = loaded.select("change_id", "changed_at", "op", *fields)
-    write = inheritable_thread_target(spark)(lambda name: _add_new_changes(workspace, name, tables[name]))
+    write = inheritable_thread_target(spark)(partial(_add_new_changes, workspace))
     with ThreadPoolExecutor(len(tables)) as pool:
-        list(pool.map(write, tables))
+        list(pool.map(write, tables, tables.values()))
 
     fields = sorted(set().union(*DOCUMENT_FIELDS.values()))
     filled = sum(F.isnotnull(field).cast("int") for field in fields)

@@ -10,15 +10,14 @@ from clientloom.operators import hygiene, links
 from clientloom.operators.results import suggestions
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace
-from clientloom.sources.collections import read_collection, read_collections
+from clientloom.sources.collections import read_collection, read_collections, read_feature_records
 from clientloom.sources.scratch import stage
 
 
 def _feature_usage(spark: SparkSession, input_dir: str) -> DataFrame:
-    names = [*hygiene.TABLE_FEATURES, "feature_records"]
+    names = hygiene.TABLE_FEATURES
     tables = {name: read_collection(spark, input_dir, name, missing_ok=True) for name in names}
-    records = tables.pop("feature_records")
-    return hygiene.usage_of_all_features(tables, records)
+    return hygiene.usage_of_all_features(tables, read_feature_records(spark, input_dir))
 
 
 def collection_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,14 +121,14 @@ def brand_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dangling_links(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check both ends of every link against the collections, and list the faulty ends."""
-    names = "conformities", "customers", "companies", "feature_records"
-    return links.faulty_ends(*read_collections(spark, input_dir, *names))
+    tables = read_collections(spark, input_dir, "conformities", "customers", "companies")
+    return links.faulty_ends(*tables, read_feature_records(spark, input_dir))
 
 
 def unlinked_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the deals, tickets and tasks that count towards no customer's score."""
-    names = "feature_records", "conformities", "customers"
-    return links.uncounted_records(*read_collections(spark, input_dir, *names))
+    tables = read_collections(spark, input_dir, "conformities", "customers")
+    return links.uncounted_records(read_feature_records(spark, input_dir), *tables)
 
 
 def link_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

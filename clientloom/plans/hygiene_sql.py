@@ -52,7 +52,10 @@ def emptiness_findings(channels: str, brands: str, integrations: str) -> str:
 
 
 EMPTINESS_FINDINGS = emptiness_findings("channels", "brands", "integrations")
-_FOUND_LISTS = f"SELECT message, list(_id ORDER BY _id) AS found FROM ({EMPTINESS_FINDINGS}) GROUP BY 1"
+
+_FOUND_LISTS = f"""
+    SELECT message, list(_id ORDER BY _id) AS found FROM ({EMPTINESS_FINDINGS}) GROUP BY message
+"""
 
 EMPTINESS_SUGGESTIONS = f"""
     SELECT message, coalesce(found, []) AS found_ids,
@@ -129,7 +132,7 @@ DANGLING_LINKS = """
 """
 
 UNLINKED_RECORDS = """
-    SELECT collection_name, _id,
+    SELECT DISTINCT collection_name, _id,
         EXISTS (
             FROM conformities WHERE mainType || 's' = collection_name AND mainTypeId = r._id
                 AND relType = 'customer' AND relTypeId IN (SELECT _id FROM customers)

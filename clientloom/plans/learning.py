@@ -32,7 +32,8 @@ def customer_segments(spark: SparkSession, input_dir: str, segments: int = 5) ->
     """Learn segments of customers with a similar mix of deals, tickets and tasks."""
     counts = ["deals", "tickets", "tasks"]
     scored = with_scores(*scoring_inputs(spark, input_dir))
-    return with_segments(stage(scored.select("_id", *TOTALS).toDF("_id", *counts)), counts, segments)
+    counted = stage(scored.select("_id", *TOTALS).toDF("_id", *counts))
+    return with_segments(counted, counts, segments)
 
 
 def duplicate_match_model(

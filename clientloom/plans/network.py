@@ -1,13 +1,14 @@
 """The web of customers, companies, deals, tickets and tasks, analysed as a graph."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientloom.graph.communities import communities
-from clientloom.graph.components import connected_components
-from clientloom.graph.edges import both_ways, link_edges, node, node_id, type_and_id
+from clientloom.graph.communities import community_labels
+from clientloom.graph.components import component_labels
+from clientloom.graph.edges import link_edges, node, node_id, node_type
 from clientloom.graph.influence import page_rank
 from clientloom.graph.paths import nearest_sources
+from clientloom.operators.skew import with_group_totals
 from clientloom.sources.collections import read_collection
 
 
@@ -15,29 +16,41 @@ def _edges(spark: SparkSession, input_dir: str) -> DataFrame:
     return link_edges(read_collection(spark, input_dir, "conformities"))
 
 
+def _as_documents(nodes: DataFrame) -> DataFrame:
+    parts = node_type("node").alias("node_type"), node_id("node").alias("node_id")
+    return nodes.select(*parts, "*").drop("node")
+
+
+def _named_groups(labels: DataFrame, name: str, size: str) -> DataFrame:
+    """Each document with the type and id of its group's least document, and the group's size."""
+    totals = {"least": F.min(F.struct("node_type", "node_id")), size: F.count("*")}
+    return with_group_totals(_as_documents(labels), ["component"], **totals).selectExpr(
+        "node_type", "node_id", f"least.node_type {name}_type", f"least.node_id {name}_id", size
+    )
+
+
+def _deal_id(nodes: str) -> Column:
+    return F.when(node_type(nodes) == "deal", node_id(nodes))
+
+
 def link_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the linked documents into connected accounts, each named by its least document."""
-    return connected_components(_edges(spark, input_dir)).select(
-        *type_and_id("node"), *type_and_id("root"), F.col("size").alias("component_size")
-    )
+    return _named_groups(component_labels(_edges(spark, input_dir)), "root", "component_size")
 
 
 def hops_to_deal(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each customer's nearest deal and the number of links to it, however long the way."""
-    any_deal = node(F.lit("deal"), F.lit(""))
-    nearest = nearest_sources(both_ways(_edges(spark, input_dir)), any_deal)
     return (
         read_collection(spark, input_dir, "customers")
         .withColumn("node", node(F.lit("customer"), "_id"))
-        .join(nearest, "node", "left")
-        .select("_id", "hops", node_id("source").alias("deal_id"))
+        .join(nearest_sources(_edges(spark, input_dir), _deal_id), "node", "left")
+        .selectExpr("_id", "hops", "source AS deal_id")
     )
 
 
 def link_influence(spark: SparkSession, input_dir: str, iterations: int = 10) -> DataFrame:
     """Rank the linked documents by PageRank, which also counts how well linked neighbours are."""
-    ranked = page_rank(_edges(spark, input_dir), iterations)
-    return ranked.select(*type_and_id("node"), "degree", "influence")
+    return _as_documents(page_rank(_edges(spark, input_dir), iterations))
 
 
 def link_communities(spark: SparkSession, input_dir: str, levels: int = 2) -> DataFrame:
@@ -46,6 +59,5 @@ def link_communities(spark: SparkSession, input_dir: str, levels: int = 2) -> Da
     Each linked document gets one row, with its community's least document and size. More
     ``levels`` give fewer and larger communities.
     """
-    return communities(_edges(spark, input_dir), levels).select(
-        *type_and_id("node"), *type_and_id("community"), F.col("size").alias("community_size")
-    )
+    labels = community_labels(_edges(spark, input_dir), levels)
+    return _named_groups(labels, "community", "community_size")

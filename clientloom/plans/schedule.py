@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import UTC, date, datetime, time
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from clientloom.plans.duplicates import duplicate_customers_job
 from clientloom.plans.hygiene import emptiness_suggestion_job, feature_suggestion_job
 from clientloom.plans.scoring import customer_scoring_job
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace
+from clientloom.sources.collections import union_all
 
 TRIAL_DAY = TRIAL_TIME.date()
 
@@ -70,4 +70,4 @@ def scheduled_run(
             counts = slot.count(slot.job(spark, input_dir, folder, run_at))
             job = F.lit(slot.job.__name__).alias("job")
             reports.append(counts.select(job, instant(run_at).alias("run_at"), "*"))
-    return reduce(lambda rows, more: rows.unionByName(more), reports)
+    return union_all(reports)

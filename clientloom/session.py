@@ -7,7 +7,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets Spark join by hashing rather than sorting, once it has seen that partitions are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording a call site for every column expression would double the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -27,6 +27,11 @@ def files_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(FILES_PER_BATCH, "1000"))
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session allows small tables to be broadcast."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the rows of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

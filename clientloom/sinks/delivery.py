@@ -26,7 +26,7 @@ def save_and_publish(
 def publish_only(
     workspace: Workspace, run_at: datetime, results: DataFrame, envelope: Envelope, max_entries: int
 ) -> DataFrame:
-    """Publish results without saving them. Returns them as published, with their ``message_key``."""
+    """Publish results without saving them. Returns them as sent, with their ``message_key``."""
     run = run_name(envelope.kind, run_at)
     messages = Outbox(workspace).publish_entries(run, as_entries(results), envelope, max_entries)
     return envelope.unpack(messages, results.schema)

@@ -71,7 +71,8 @@ class Outbox:
     """A table of messages in a workspace. A stream has its own, as a table has one writer."""
 
     def __init__(self, workspace: Workspace, name: str = "outbox"):
-        self.table = workspace.table(name, MESSAGE_SCHEMA, key=["topic", "key"])
+        self.table = workspace.table(name, MESSAGE_SCHEMA, key=["key"])
+        self._receipts = workspace.table(f"{name}_forwarded", schema(key=TEXT))
 
     def publish_new(self, messages: DataFrame, label: str) -> DataFrame:
         """Publish those messages (``key`` and ``value``) whose key has never gone out."""
@@ -93,3 +94,15 @@ class Outbox:
             message = constant_rows(self.table.spark, key=["0"], value=[envelope.empty()])
             return self.publish(f"{run}-empty", message)
         return published
+
+    def forward(self, sink: str, **options: str) -> None:
+        """Send what has not been forwarded yet to a Spark sink such as ``kafka``, run by run.
+
+        A stop in the middle makes one run's messages go out again, under the same keys.
+        """
+        forwarded = set(self._receipts.labels())
+        for label in self.table.labels():
+            if label not in forwarded:
+                messages = self.table.written(label)
+                messages.write.save(format=sink, mode="append", **options)
+                self._receipts.append(messages, label)

@@ -1,40 +1,52 @@
-"""Reading the CRM's collections from an input folder, as tables or as streams.
+"""Reading the CRM's collections, as tables or as streams.
 
-A collection ``name`` is the file or folder ``name.parquet``, ``name.orc`` or ``name.json`` (one
-document per line, as document databases export them).
+In an input folder, a collection ``name`` is the file or folder ``name.parquet``, ``name.orc`` or
+``name.json`` (one document per line, as document databases export them). In place of the folder,
+batch jobs also take the URI of a MongoDB database if its Spark connector is on the classpath.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientloom import settings
 from clientloom.sources import files
-from clientloom.sources.schemas import SCHEMAS
+from clientloom.sources.schemas import RECORD_COLLECTIONS, SCHEMAS, TEXT, schema
 
 FORMATS = ("parquet", "orc", "json")
 
 
-def _format_of(spark: SparkSession, input_dir: str, name: str) -> str:
-    for file_format in FORMATS:
-        if files.exists(spark, f"{input_dir}/{name}.{file_format}"):
-            return file_format
-    raise FileNotFoundError(f"No collection {name!r} in {input_dir}")
+def _is_database(input_dir: str) -> bool:
+    return str(input_dir).startswith(("mongodb://", "mongodb+srv://"))
+
+
+def _format_of(spark: SparkSession, input_dir: str, name: str) -> str | None:
+    return next((f for f in FORMATS if files.exists(spark, f"{input_dir}/{name}.{f}")), None)
+
+
+def _read(spark: SparkSession, input_dir: str, name: str, fields: StructType) -> DataFrame | None:
+    if _is_database(input_dir):
+        options = {"connection.uri": input_dir, "collection": name}
+        return spark.read.load(format="mongodb", schema=fields, **options)
+    if file_format := _format_of(spark, input_dir, name):
+        return spark.read.load(f"{input_dir}/{name}.{file_format}", file_format, fields)
+    return None
 
 
 def read_collection(
     spark: SparkSession, input_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
     """A collection with its declared schema. With ``missing_ok``, an absent one is empty."""
-    try:
-        file_format = _format_of(spark, input_dir, name)
-    except FileNotFoundError:
-        if missing_ok and files.exists(spark, input_dir):
-            return no_rows(spark, SCHEMAS[name])
-        raise
-    return spark.read.load(f"{input_dir}/{name}.{file_format}", file_format, SCHEMAS[name])
+    rows = _read(spark, input_dir, name, SCHEMAS[name])
+    if rows is not None:
+        return rows
+    if missing_ok and files.exists(spark, input_dir):
+        return no_rows(spark, SCHEMAS[name])
+    raise FileNotFoundError(f"No collection {name!r} in {input_dir}")
 
 
 def read_collections(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
@@ -42,9 +54,22 @@ def read_collections(spark: SparkSession, input_dir: str, *names: str) -> list[D
     return [read_collection(spark, input_dir, name) for name in names]
 
 
+def read_feature_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ids of deals, tasks and the like: ``feature_records``, or else their own collections."""
+    if not _is_database(input_dir) and _format_of(spark, input_dir, "feature_records"):
+        return read_collection(spark, input_dir, "feature_records")
+    parts = [no_rows(spark, SCHEMAS["feature_records"])]
+    for name in RECORD_COLLECTIONS:
+        if (ids := _read(spark, input_dir, name, schema(_id=TEXT))) is not None:
+            parts.append(ids.withColumn("collection_name", F.lit(name)))
+    return union_all(parts)
+
+
 def stream_collection(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A collection as a stream, which grows as files are added to its folder, however old."""
     file_format = _format_of(spark, input_dir, name)
+    if not file_format:
+        raise FileNotFoundError(f"No collection {name!r} in {input_dir}")
     # A file stream rejects the path of a single file, but accepts a pattern that matches it.
     pattern = f"{input_dir}/{{{name}.{file_format}}}"
     return spark.readStream.load(
@@ -56,12 +81,17 @@ def stream_collection(spark: SparkSession, input_dir: str, name: str) -> DataFra
     )
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, fields: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema)
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in fields)
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
 def constant_rows(spark: SparkSession, **columns: Iterable) -> DataFrame:
     """A small fixed table, given column by column."""
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same column names."""
+    return reduce(lambda rows, more: rows.unionByName(more), parts)

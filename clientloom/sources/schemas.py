@@ -44,6 +44,18 @@ DOCUMENT_FIELDS: dict[str, dict[str, T.DataType]] = {
     "brands": {"_id": TEXT, "name": TEXT},
     "integrations": {"_id": TEXT, "name": TEXT, "brandId": TEXT},
 }
+# The collections of which only the ids matter. ``feature_records`` holds them in one table.
+RECORD_COLLECTIONS = [
+    "engage_messages",
+    "deals",
+    "tasks",
+    "tickets",
+    "knowledgebase_article",
+    "response_templates",
+    "email_templates",
+    "scripts",
+    "tags",
+]
 
 SCHEMAS: dict[str, T.StructType] = {
     **{name: schema(**fields) for name, fields in DOCUMENT_FIELDS.items()},

@@ -39,7 +39,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors can reach. It lasts as long as its scope or the application."""
+    """A new folder that all executors can reach, until its scope or the application ends."""
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from clientloom.functions.values import first_that_applies
 from clientloom.operators import feed
+from clientloom.operators.feed import DOCUMENT
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import stream_collection
 from clientloom.sources.schemas import FLAG, LONG, TEXT, TIME, schema
 from clientloom.streaming.runner import run_stream
 
-DOCUMENT = ["collection_name", "_id"]
 MIRROR = schema(
     collection_name=TEXT,
     _id=TEXT,

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientloom.operators import feed, hygiene
+from clientloom.operators.feed import DOCUMENT
+from clientloom.operators.sizes import reusable
+from clientloom.operators.skew import balanced_join
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import no_rows, read_collections, stream_collection
-from clientloom.sources.schemas import SCHEMAS
+from clientloom.sources.schemas import RECORD_COLLECTIONS, SCHEMAS
 from clientloom.streaming.runner import run_stream
 
-DOCUMENT = ["collection_name", "_id"]
-
 
 def stream_feature_usage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, interval: str | None = None
@@ -18,7 +19,7 @@ def stream_feature_usage(
     """Count feature records into ``feature_usage``, whose suggestions go once a feature is used."""
     workspace = Workspace(spark, output_dir)
     nothing = hygiene.record_counts(no_rows(spark, SCHEMAS["feature_records"]))
-    unused = hygiene.feature_usage(nothing, hygiene.RECORD_FEATURES)
+    unused = hygiene.feature_usage(nothing, RECORD_COLLECTIONS)
     usage = workspace.table_starting_as("feature_usage", unused, ["collection_name"])
 
     def update(counts: DataFrame, label: str) -> None:
@@ -31,17 +32,17 @@ def stream_feature_usage(
     return usage.read()
 
 
-def _brand_checks(touched: DataFrame, ownership: DataFrame) -> DataFrame:
-    """For each ``touched`` brand id, whether the message about idle brands ``applies`` now."""
-    concerned = ownership.select("brandId", "collection_name").distinct()
-    is_brand = F.col("collection_name").eqNullSafe("brands")
-    return (
-        touched.distinct()
-        .join(concerned, "brandId", "left")
-        .groupBy(F.col("brandId").alias("_id"))
-        .agg(F.bool_and(is_brand).alias("applies"))
-        .withColumn("message", F.lit(hygiene.BRAND_MESSAGE))
-    )
+def _brand_checks(ownership: DataFrame, moves: DataFrame) -> DataFrame:
+    """For each brand that ``moves`` leave or reach, whether its message ``applies`` after them."""
+    former = ownership.join(moves, DOCUMENT, "left_semi")
+    touched = reusable(former.select("brandId").union(moves.select("brandId")).dropna().distinct())
+    related = balanced_join(ownership, touched, ["brandId"], "_id", "left_semi")
+    remaining = related.join(moves, DOCUMENT, "left_anti")
+    for rows in moves.where("NOT deleted"), touched:
+        remaining = remaining.unionByName(rows, allowMissingColumns=True)
+    stands_alone = F.bool_and(F.col("collection_name") == "brands").eqNullSafe(True)
+    checks = remaining.groupBy(F.col("brandId").alias("_id")).agg(stands_alone.alias("applies"))
+    return checks.withColumn("message", F.lit(hygiene.BRAND_MESSAGE))
 
 
 def stream_emptiness_checks(
@@ -56,7 +57,7 @@ def stream_emptiness_checks(
     workspace, names = Workspace(spark, output_dir), ("channels", "brands", "integrations")
     channels, brands, integrations = read_collections(spark, input_dir, *names)
     found = hygiene.emptiness_findings(channels, brands, integrations)
-    findings = workspace.table_starting_as("emptiness_findings", found, ["message", "_id"])
+    findings = workspace.table_starting_as("emptiness_findings", found, ["_id", "message"])
     owners = brands.selectExpr("'brands' AS collection_name", "_id", "_id AS brandId")
     owners = owners.union(integrations.selectExpr("'integrations'", "_id", "brandId"))
     ownership = workspace.table_starting_as("brand_ownership", owners, DOCUMENT)
@@ -68,13 +69,9 @@ def stream_emptiness_checks(
         checks = checks.selectExpr("message", "_id", "applies AND NOT deleted AS applies")
         brand = "if(collection_name = 'brands', _id, brandId) AS brandId"
         moves = changes.where(~is_channel).selectExpr(*DOCUMENT, brand, "deleted")
-        before = ownership.read()
-        after = before.join(moves, DOCUMENT, "left_anti")
-        after = after.unionByName(moves.where("NOT deleted").drop("deleted"))
-        former = before.join(moves, DOCUMENT, "left_semi").select("brandId")
-        touched = former.union(moves.select("brandId")).dropna()
+        checks = checks.unionByName(_brand_checks(ownership.read(), moves))
         # Findings go first: a replayed batch must still see the ownership from before it.
-        findings.upsert(checks.unionByName(_brand_checks(touched, after)), label, ~F.col("applies"))
+        findings.upsert(checks, label, remove=~F.col("applies"))
         ownership.upsert(moves, label, remove=F.col("deleted"))
 
     typed = feed.changes_of(stream_collection(spark, input_dir, "document_feed"), *names)

@@ -31,7 +31,7 @@ def stream_customer_scoring(
     scores.create()
 
     def rescore(totals: DataFrame, label: str) -> None:
-        earned = totals.select(F.col("mainTypeId").alias("_id"), scoring.link_points().alias("earned"))
+        earned = totals.select("mainTypeId", scoring.link_points()).toDF("_id", "earned")
         scored = profiles.join(earned, "_id").withColumn("score", F.expr("score + earned"))
         scores.upsert(scored, label, remove=~scoring.score_changed())
 

@@ -7,19 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from clientloom import settings
 from clientloom.session import start_session
 from clientloom.sinks.workspace import Workspace
 from tests.support.odd_tables import write_odd_tables
-
-# Under these settings a few hundred rows take the paths meant for billions: nothing counts as
-# small, keys are hot from a handful of rows on, and every file is a micro-batch of its own.
-CRAMPED = {
-    settings.SLICE_ROWS: "4",
-    settings.FILES_PER_BATCH: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-}
+from tests.support.sessions import CRAMPED, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -41,15 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def cramped(spark) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in CRAMPED}
-    for key, value in CRAMPED.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with changed_settings(spark, CRAMPED):
+        yield
 
 
 @pytest.fixture(scope="session")

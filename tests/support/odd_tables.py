@@ -31,7 +31,7 @@ ICON_TAGS = [
     '<!-- <link rel="shortcut icon" href="/commented.ico"> -->',
     *(
         f'<link rel="shortcut icon" href="{href}"/>'
-        for href in ("", "i.ico", "../../up.ico", "//cdn.test/i.png", "data:image/png;base64,AA/../")
+        for href in ("", "i.ico", "../../up.ico", "//cdn.test/i.png", "data:image/png,AA/../")
     ),
 ]
 META_TAGS = [
@@ -44,7 +44,8 @@ META_TAGS = [
     '<script>"<meta property="{0}" content="no">"</script><META property = "{0}" content = yes>',
 ]
 BROKEN_JSON = [None, "", "[]", '"text"', "null", '{"_id":"c1"', '{"_id":"c1"} x', '{"_id":"c1"},{}']
-ODD_VALUES = [None, "", "7", 7, -1, 7.0, 2**31, True, [], [None], ["a", 1], {}, {"a": None}, {"a": 1}]
+ODD_VALUES = [None, "", "7", 7, -1, 7.0, 2**31, True]
+ODD_VALUES += [[], [None], ["a", 1], {}, {"a": None}, {"a": 1}]
 
 
 def _hot(random: Random, values: list):
@@ -91,7 +92,8 @@ def _link(random: Random, _id: str) -> dict:
         return kind, _hot(random, [None, "", "gone", *ids, *ids])
 
     kinds = ["deal", "ticket", "task", "company"] * 3 + ["customer", None, "", "Deal", "a\0", "a"]
-    ends = [end("customer" if random.random() < 0.9 else random.choice(kinds)), end(random.choice(kinds))]
+    owner = end("customer" if random.random() < 0.9 else random.choice(kinds))
+    ends = [owner, end(random.choice(kinds))]
     main, rel = ends if random.random() < 0.8 else ends[::-1]
     return {"_id": _id, **dict(zip(["mainType", "mainTypeId", "relType", "relTypeId"], main + rel))}
 

@@ -23,7 +23,8 @@ def _filtered(lines: list[bytes], step: int, first_filter: int) -> bytes:
         line = bytes(step) + line
         out.append(kind)
         for i in range(step, len(line)):
-            out.append((line[i] - _prediction(kind, line[i - step], above[i], above[i - step])) % 256)
+            predicted = _prediction(kind, line[i - step], above[i], above[i - step])
+            out.append((line[i] - predicted) % 256)
         above = line
     return bytes(out)
 
@@ -47,7 +48,8 @@ def encode(samples, depth=8, palette=None, interlaced=False, first_filter=0) ->
     data = b""
     for number in np.unique(passes):
         rows = [row[mask == number] for row, mask in zip(samples, passes) if number in mask]
-        data += _filtered([_packed(r, depth) for r in rows], max(1, count * depth // 8), first_filter)
+        lines = [_packed(row, depth) for row in rows]
+        data += _filtered(lines, max(1, count * depth // 8), first_filter)
     colour_type = COLOUR_TYPE_BY_SAMPLES[count] if palette is None else 3
     header = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, interlaced)
     colours = b"" if palette is None else chunk(b"PLTE", np.uint8(palette).tobytes())
@@ -58,7 +60,7 @@ def encode(samples, depth=8, palette=None, interlaced=False, first_filter=0) ->
 
 def decode(content: bytes | None) -> np.ndarray | None:
     """The blue, green and red values of a whole, plain 8-bit PNG; None for any other content."""
-    if not content or not content.startswith(SIGNATURE) or not content.endswith(chunk(b"IEND", b"")):
+    if not (content and content.startswith(SIGNATURE) and content.endswith(chunk(b"IEND", b""))):
         return None
     chunks, rest = {}, content[len(SIGNATURE) :]
     while rest:

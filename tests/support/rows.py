@@ -66,5 +66,6 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     )
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus: {surplus[:3]!r:.900}\n{len(missing)} missing: {missing[:3]!r:.900}"
+        f"{len(surplus)} surplus: {surplus[:3]!r:.900}\n"
+        f"{len(missing)} missing: {missing[:3]!r:.900}"
     )

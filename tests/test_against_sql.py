@@ -13,7 +13,8 @@ from clientloom.plans import (
     similarity_sql,
 )
 from clientloom.streaming import final_tables_sql
-from tests.support.rows import assert_same_rows, run_sql
+from tests.support.rows import assert_same_rows, rows_of, run_sql
+from tests.support.sessions import CRAMPED, changed_settings, side_by_side
 
 SQL = {
     plans.customer_scoring_job: scoring_sql.EXPLAINED_CHANGED_SCORES,
@@ -25,6 +26,7 @@ SQL = {
     plans.company_score_rollup: scoring_sql.COMPANY_SCORES,
     plans.monthly_link_points: scoring_sql.MONTHLY_POINTS,
     plans.name_blocks: duplicates_sql.NAME_BLOCKS,
+    plans.avatar_fetch_list: duplicates_sql.AVATARS_TO_FETCH,
     plans.customers_sharing_records: similarity_sql.CUSTOMERS_SHARING_RECORDS,
     plans.website_fetch_list: companies_sql.WEBSITES_TO_FETCH,
     plans.duplicate_companies: companies_sql.SAME_HOST_GROUPS,
@@ -62,8 +64,16 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def outcomes(request, spark) -> tuple[str, dict]:
+    folder = request.getfixturevalue(request.param)
+    with changed_settings(spark, CRAMPED if request.param == "odd" else {}):
+        return folder, side_by_side(request, "job", lambda job: rows_of(job(spark, folder)))
+
+
 @pytest.mark.parametrize("job", SQL)
-def test_job_agrees_with_sql(spark, tables, job):
-    expected = run_sql(tables, SQL[job])
+def test_job_agrees_with_sql(outcomes, job):
+    folder, results = outcomes
+    expected = run_sql(folder, SQL[job])
     assert expected
-    assert_same_rows(job(spark, tables), expected)
+    assert_same_rows(results[job].result(), expected)

@@ -14,7 +14,8 @@ from tests.support.rows import assert_same_rows, read_rows, rows_of
 
 
 def metadata(page: dict) -> dict:
-    return dict.fromkeys(["icon_href", "og_description", "og_title"]) | plain.page_tags(page["html"])
+    nothing = dict.fromkeys(["icon_href", "og_description", "og_title"])
+    return nothing | plain.page_tags(page["html"])
 
 
 def modifier(result: dict) -> dict:
@@ -27,7 +28,7 @@ def test_job_returns_saves_and_publishes_the_enrichments(spark, tables, tmp_path
     assert_same_rows(plans.company_enrichment_job(spark, tables, str(tmp_path)), expected)
 
     workspace = Workspace(spark, str(tmp_path))
-    entries = [{"_id": r["_id"], "website": r["website"], "modifier": modifier(r)} for r in expected]
+    entries = [dict(_id=r["_id"], website=r["website"], modifier=modifier(r)) for r in expected]
     stored = rows_of(ResultStore(workspace).table.read().where("type = 'fillCompanyInfo'"))
     assert_same_rows((json.loads(r["data"]) for r in stored), [{"count": len(entries)}, *entries])
     messages = [json.loads(m["value"]) for m in rows_of(Outbox(workspace).table.read())]

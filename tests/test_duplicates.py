@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 
 from clientloom import plans, streaming
 from clientloom.plans.scoring_sql import SCORE_OUTCOMES
@@ -24,7 +25,7 @@ def test_job_returns_saves_and_publishes_the_groups(spark, tables, tmp_path):
     assert_same_rows(
         plans.duplicate_customers_job(spark, tables, str(tmp_path)),
         (
-            {"customer_id": c["_id"], "leader_id": group[0]["_id"], "group_size": len(group)} | result
+            dict(result, customer_id=c["_id"], leader_id=group[0]["_id"], group_size=len(group))
             for group, result in zip(groups, results)
             for c in group
         ),
@@ -49,7 +50,7 @@ def test_merge_messages_list_each_group_in_order(spark, tables):
 def test_stream_ends_with_the_same_groups(spark, tables):
     assert_same_rows(
         streaming.stream_duplicate_customers(spark, tables),
-        ({"customer_id": member, "leader_id": leader} for member, leader in leaders(tables).items()),
+        ({"customer_id": _id, "leader_id": leader} for _id, leader in leaders(tables).items()),
     )
 
 
@@ -82,7 +83,8 @@ def test_avatar_rejects_give_the_first_reason(spark, tables):
 
 
 def test_shared_pictures_are_those_with_several_names(spark, tables):
-    users = plain.grouped(plain.pictured_candidates(tables), lambda c: plain.identity_of(c["picture"]))
+    candidates = plain.pictured_candidates(tables)
+    users = plain.grouped(candidates, lambda customer: plain.identity_of(customer["picture"]))
     described = [
         {
             "url": min(c["avatar"] for c in group),
@@ -103,7 +105,7 @@ def test_merging_fills_in_leaders_and_deletes_the_others(spark, tables, tmp_path
             field: next((c[field] for c in group if c[field]), None)
             for field in ("primaryEmail", "primaryPhone")
         }
-        entries = (item for c in reversed(group) for item in (c["visitorContactInfo"] or {}).items())
+        entries = (item for c in group[::-1] for item in (c["visitorContactInfo"] or {}).items())
         filled["visitorContactInfo"] = {key: value for key, value in entries if value is not None}
         leader, *others = (c["_id"] for c in group)
         expected.append({"_id": leader, "merged_count": len(others)} | filled)
@@ -138,11 +140,12 @@ def test_relinking_moves_both_ends(spark, tables, tmp_path):
 def test_a_group_scores_each_field_once_and_all_links(spark, tables):
     alone = {row["_id"]: row for row in run_sql(tables, SCORE_OUTCOMES)}
     fields = dict(visitorContactInfo=1, firstName=5, lastName=5, primaryEmail=5, primaryPhone=5)
+    totals = dict(totalDeals=50, totalTickets=30, totalTasks=20)
     expected = []
     for group in plain.duplicate_groups(tables):
         scores = [alone[customer["_id"]] for customer in group]
         profile = sum(points for field, points in fields.items() if any(c[field] for c in group))
-        links = sum(50 * s["totalDeals"] + 30 * s["totalTickets"] + 20 * s["totalTasks"] for s in scores)
+        links = sum(points * row[total] for row in scores for total, points in totals.items())
         expected.append(
             {
                 "leader_id": group[0]["_id"],
@@ -153,3 +156,19 @@ def test_a_group_scores_each_field_once_and_all_links(spark, tables):
             }
         )
     assert_same_rows(plans.rescoring_after_merge(spark, tables), expected)
+
+
+def test_merges_conflict_where_contact_details_differ(spark, tables):
+    expected = []
+    for group in plain.duplicate_groups(tables):
+        emails = {(customer["primaryEmail"] or "").strip(" ").lower() for customer in group}
+        phones = {re.sub("[^0-9]", "", customer["primaryPhone"] or "") for customer in group}
+        counts = {
+            "emails": sum("@" in email for email in emails),
+            "phones": sum(len(digits) >= 7 for digits in phones),
+        }
+        if max(counts.values()) > 1:
+            leader = {"leader_id": group[0]["_id"], "name": " ".join(plain.name_of(group[0]))}
+            expected.append(leader | counts | {"group_size": len(group)})
+    assert expected
+    assert_same_rows(plans.merge_conflicts(spark, tables), expected)

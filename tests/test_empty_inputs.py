@@ -5,6 +5,7 @@ import pytest
 from clientloom.cli import JOBS
 from clientloom.sources.schemas import SCHEMAS
 from tests.support.rows import add_rows
+from tests.support.sessions import side_by_side
 
 # The jobs that report on a fixed list of things, and the length of that list.
 FIXED_ROWS = {
@@ -19,10 +20,11 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+def results(request, spark, tmp_path_factory) -> dict:
+    empty = add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return side_by_side(request, "name", lambda name: JOBS[name](spark, empty).collect())
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_collections(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_runs_on_empty_collections(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)

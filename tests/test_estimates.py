@@ -18,7 +18,8 @@ EXACT_REACH = """
 
 
 def test_link_reach_is_close_to_the_distinct_counts(spark, tables):
-    estimated = rows_of(plans.approx_link_reach(spark, tables).sort("mainType", "relType", "period"))
+    reach = plans.approx_link_reach(spark, tables)
+    estimated = rows_of(reach.sort("mainType", "relType", "period"))
     for estimate, exact in zip(estimated, run_sql(tables, EXACT_REACH), strict=True):
         for column in "main_ids", "rel_ids":
             true = exact.pop(column)

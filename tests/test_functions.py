@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -25,7 +26,7 @@ def decode(*contents: bytes | None) -> list[np.ndarray | None]:
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     size=st.tuples(st.integers(1, 11), st.integers(1, 11)),
-    form=st.sampled_from([(1, 1), (1, 2), (1, 4), *((n, d) for n in (1, 2, 3, 4) for d in (8, 16))]),
+    form=st.sampled_from([(1, 1), (1, 2), (1, 4), *product((1, 2, 3, 4), (8, 16))]),
     interlaced=st.booleans(),
     use_palette=st.booleans(),
     seed=st.integers(0, 99),
@@ -109,7 +110,8 @@ RESOLVED_LINKS = {
 
 
 def test_links_resolve_as_the_standard_says(spark):
-    links = constant_rows(spark, link=RESOLVED_LINKS).withColumn("base", F.lit("http://a/b/c/d;p?q"))
+    base = F.lit("http://a/b/c/d;p?q")
+    links = constant_rows(spark, link=RESOLVED_LINKS).withColumn("base", base)
     resolved = urls.with_resolved_link(links, "base", "link", "target")
     assert dict(resolved.select("link", "target").collect()) == RESOLVED_LINKS
 
@@ -126,12 +128,14 @@ def test_links_resolve_as_the_standard_says(spark):
 def test_json_fields_are_typed_strictly(spark, kind, fitting, misfitting):
     texts = constant_rows(spark, text=[f'{{"F": 1, "f": {v}}}' for v in [*fitting, *misfitting]])
     parsed = json_values.with_json_object(texts, "text", "document")
-    values = [value for (value,) in parsed.select(json_values.strict_field("document", "f", kind)).collect()]
+    typed = parsed.select(json_values.strict_field("document", "f", kind))
+    values = [value for (value,) in typed.collect()]
     assert values == [*fitting.values(), *[None] * len(misfitting)]
 
 
-def test_nodes_sort_like_their_type_and_id_and_give_them_back(spark):
-    texts = ["a", "a\0", "a\0\0", "a\0\1", "a b", "ab", "\0"]
-    documents = sorted((kind, _id) for kind in texts for _id in texts)
-    nodes = spark.createDataFrame(documents, "kind string, id string").select(node("kind", "id").alias("node"))
-    assert nodes.sort("node").select(node_type("node"), node_id("node")).collect() == documents
+def test_a_node_gives_back_any_type_and_id(spark):
+    texts = ["a", "a b", " ", "a+b", "%20", "é\0"]
+    documents = [(kind, _id) for kind in texts for _id in texts]
+    rows = spark.createDataFrame(documents, "kind string, id string")
+    nodes = rows.select(node("kind", "id").alias("node"))
+    assert nodes.select(node_type("node"), node_id("node")).collect() == documents

@@ -40,7 +40,8 @@ def test_a_saved_propensity_model_scores_without_seeing_deals(spark, odd, tmp_pa
     no_deals = add_rows(tmp_path, customers=read_rows(odd, "customers"), conformities=links)
     rescored = plans.deal_propensity(spark, no_deals, output, train=False)
     assert_same_rows(rescored.drop("has_deal"), trained)
-    assert all(0 <= row.probability < 0.5 for row in plans.deal_propensity(spark, no_deals).collect())
+    retrained = plans.deal_propensity(spark, no_deals)
+    assert all(0 <= row.probability < 0.5 for row in retrained.collect())
 
 
 def cost_of(points: np.ndarray, segments: np.ndarray) -> tuple[float, np.ndarray]:
@@ -123,5 +124,6 @@ def test_match_model_proposes_only_for_live_customers_without_avatar(spark, tabl
 
 
 def test_match_model_learns_that_phones_tell_and_names_do_not(spark, twins):
-    proposed = {r.customer_id: r.match_id for r in plans.duplicate_match_model(spark, twins).collect()}
+    proposals = plans.duplicate_match_model(spark, twins)
+    proposed = {row.customer_id: row.match_id for row in proposals.collect()}
     assert proposed == {f"{a}{n}": f"{b}{n}" for n in range(120, 150) for a, b in ("ab", "ba")}

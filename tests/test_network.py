@@ -1,6 +1,7 @@
 """The graph jobs against plain traversals, also on shapes that defeat naive algorithms."""
 
 from itertools import combinations, pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -86,7 +87,7 @@ def test_influence_takes_any_number_of_iterations(spark, odd, iterations):
 def communities_of(spark, folder: str) -> list[set]:
     rows = rows_of(plans.link_communities(spark, folder))
     assert sorted((r["node_type"], r["node_id"]) for r in rows) == sorted(plain.link_graph(folder))
-    groups = plain.grouped(rows, lambda r: (r["community_type"], r["community_id"], r["community_size"]))
+    groups = plain.grouped(rows, itemgetter("community_type", "community_id", "community_size"))
     found = {key: {(r["node_type"], r["node_id"]) for r in group} for key, group in groups.items()}
     assert all(key == (*min(nodes), len(nodes)) for key, nodes in found.items())
     return list(found.values())
@@ -96,7 +97,8 @@ def test_communities_break_up_the_giant_component(spark, sample):
     graph, found = plain.link_graph(sample), communities_of(spark, sample)
     ends = sum(map(len, graph.values()))
     modularity = sum(
-        sum(len(graph[n] & nodes) for n in nodes) / ends - (sum(len(graph[n]) for n in nodes) / ends) ** 2
+        sum(len(graph[n] & nodes) for n in nodes) / ends
+        - (sum(len(graph[n]) for n in nodes) / ends) ** 2
         for nodes in found
     )
     assert modularity > 0.9

@@ -36,7 +36,8 @@ def test_scoring_saves_one_parent_with_children_and_publishes_them(spark, odd, w
     assert not by_parent
     assert (json.loads(parent["data"]), parent["is_notified"]) == ({"count": len(results)}, False)
     assert {child["is_notified"] for child in children} == {None}
-    assert {(r["type"], r["created_at"]) for r in [parent, *children]} == {("customerScoring", at(3))}
+    for row in parent, *children:
+        assert (row["type"], row["created_at"]) == ("customerScoring", at(3))
     assert_same_rows((json.loads(child["data"]) for child in children), results)
     assert {message["jobType"] for message in published(workspace)} == {"customerScoring"}
     assert_same_rows((entry for m in published(workspace) for entry in m["scoreMap"]), results)
@@ -50,11 +51,20 @@ def test_scoring_messages_are_bounded_and_hold_each_result_once(spark, tables, w
     assert set(sizes.values()) == {1, 2} and len(published(workspace)) == len(sizes)
 
 
+def test_forwarding_sends_each_message_once(spark, odd, tmp_path, workspace):
+    outbox, queue = Outbox(workspace), str(tmp_path / "queue")
+    for day in 1, 1, 2:
+        plans.scoring_messages(spark, odd, workspace.folder, at(day))
+        outbox.forward("json", path=queue)
+    assert_same_rows(spark.read.json(queue), outbox.table.read())
+
+
 def test_without_results_only_enrichment_sends_a_message(spark, tmp_path, workspace):
     customers = [{"_id": "frozen", "profileScore": 0, "firstName": "Ann"}, {"_id": "blank"}]
     empty = dict.fromkeys(["conformities", "avatar_files", "companies", "site_pages"], [])
     folder = add_rows(tmp_path, customers=customers, **empty)
-    for job in plans.customer_scoring_job, plans.duplicate_customers_job, plans.company_enrichment_job:
+    jobs = plans.customer_scoring_job, plans.duplicate_customers_job, plans.company_enrichment_job
+    for job in jobs:
         assert job(spark, folder, workspace.folder).isEmpty()
     plans.company_enrichment_job(spark, folder, workspace.folder)
     assert stored(workspace) == []
@@ -80,7 +90,8 @@ def test_an_appended_run_is_completed_but_never_doubled(spark, odd, workspace):
 def test_a_day_stopped_in_every_write_ends_like_an_undisturbed_one(spark, odd, tmp_path, workspace):
     calm, folder = Workspace(spark, str(tmp_path / "calm")), workspace.folder
     report = rows_of(plans.scheduled_run(spark, odd, calm.folder))
-    assert_same_rows(run_with_stops(lambda: plans.scheduled_run(spark, odd, folder), folder), report)
+    resumed = run_with_stops(lambda: plans.scheduled_run(spark, odd, folder), folder)
+    assert_same_rows(resumed, report)
     assert_same_rows(stored(workspace), stored(calm))
     assert_same_rows(published(workspace), published(calm))
 

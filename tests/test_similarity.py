@@ -17,7 +17,8 @@ from tests.support.rows import add_rows, assert_same_rows, rows_of
 def test_dominance_groups_equal_the_greedy_loop(spark, tables):
     expected = []
     candidates = plain.pictured_candidates(tables)
-    for waiting in plain.grouped(candidates, lambda c: (plain.name_of(c), c["picture"].shape)).values():
+    blocks = plain.grouped(candidates, lambda c: (plain.name_of(c), c["picture"].shape))
+    for waiting in blocks.values():
         while waiting:
             leader = waiting[0]
             taken = {c["_id"]: c for c in waiting if (leader["picture"] <= c["picture"]).all()}
@@ -75,7 +76,7 @@ def planted_lookalikes(folder, originals: int, names: int) -> str:
     ]
     for number in range(originals):
         original, unrelated = random.integers(0, 220, (2, 4, 4, 3))
-        for kind, picture in ("a", original), ("b", changes[number % 3](original)), ("c", unrelated):
+        for kind, picture in zip("abc", [original, changes[number % 3](original), unrelated]):
             _id = f"{kind}{number}"
             files.append({"url": _id, "content": png_files.encode(picture)})
             name = {"firstName": "Guest", "lastName": str(number % names)}
@@ -133,7 +134,8 @@ def test_similar_names_are_all_pairs_one_edit_apart(spark, tables):
 def identifiers(customer: dict) -> list[tuple]:
     visitor = customer["visitorContactInfo"] or {}
     emails = (customer["primaryEmail"], visitor.get("email"))
-    phones = (re.sub("[^0-9]", "", p or "") for p in (customer["primaryPhone"], visitor.get("phone")))
+    written = (customer["primaryPhone"], visitor.get("phone"))
+    phones = (re.sub("[^0-9]", "", phone or "") for phone in written)
     look = (*plain.name_of(customer), customer["avatar"])
     return [
         ("itself", customer["_id"]),
@@ -151,5 +153,5 @@ def test_identity_clusters_follow_chains(spark, tables):
     ]
     assert_same_rows(
         plans.identity_clusters(spark, tables),
-        ({"_id": i, "cluster_id": min(ids), "cluster_size": len(ids)} for ids in clusters for i in ids),
+        (dict(_id=i, cluster_id=min(ids), cluster_size=len(ids)) for ids in clusters for i in ids),
     )

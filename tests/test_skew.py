@@ -8,6 +8,7 @@ from clientloom.operators.ordered import OrderedGroups, first_values, sorted_lis
 from clientloom.operators.skew import HotKeys, balanced_join, with_group_totals
 from clientloom.sources.scratch import stage
 from tests.support.rows import assert_same_rows
+from tests.support.sessions import changed_settings
 
 pytestmark = pytest.mark.usefixtures("cramped")
 ROWS = 3000
@@ -26,9 +27,8 @@ def rows(spark) -> DataFrame:
 
 @pytest.fixture(autouse=True)
 def keep_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def largest_task(result: DataFrame) -> int:

@@ -2,10 +2,12 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from clientloom import cli, settings
+from clientloom import cli, plans, settings
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sources.collections import read_collection
 from clientloom.sources.schemas import SCHEMAS
@@ -34,6 +36,19 @@ def test_a_missing_collection_may_be_empty_but_a_missing_folder_is_an_error(spar
         read_collection(spark, str(tmp_path / "typo"), "brands", missing_ok=True)
 
 
+def test_features_may_come_as_collections_of_their_own(spark, tmp_path):
+    (tmp_path / "deals.json").write_text('{"_id": "a", "amount": 5}\n{"_id": "b"}')
+    counts = plans.collection_counts(spark, str(tmp_path))
+    assert dict(counts.where("documents > 0").collect()) == {"deals": 2}
+
+
+def test_a_database_is_asked_for_one_collection_with_its_schema(spark):
+    with patch.object(DataFrameReader, "load") as load:
+        read_collection(spark, "mongodb://db.test/crm", "brands")
+    options = {"connection.uri": "mongodb://db.test/crm", "collection": "brands"}
+    load.assert_called_once_with(format="mongodb", schema=SCHEMAS["brands"], **options)
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     outer = Path(scratch_folder(spark))
     with scratch_scope():
@@ -46,7 +61,8 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
 def test_the_command_line_runs_a_job(spark, odd, tmp_path, workspace):
     folders = ["--input-dir", odd, "--output-dir", workspace.folder]
     report = str(tmp_path / "report")
-    cli.main(["customer_scoring_job", *folders, "--run-at", "2025-01-02T09:00+09", "--save-as", report])
+    options = ["--run-at", "2025-01-02T09:00+09", "--save-as", report]
+    cli.main(["customer_scoring_job", *folders, *options])
     saved = rows_of(ResultStore(workspace).table.read())
     assert {row["created_at"] for row in saved} == {at(1)}
     assert spark.read.parquet(report).count() == len(saved) - 1

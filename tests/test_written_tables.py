@@ -47,7 +47,8 @@ def test_a_failed_write_leaves_the_old_table(spark, workspace):
     table = workspace.table("pairs", PAIRS)
     table.replace(pairs(spark, a=1))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(pairs(spark, a=2).repartition(2).withColumn("value", F.raise_error("stopped").cast(LONG)))
+        failing = F.raise_error("stopped").cast(LONG)
+        table.replace(pairs(spark, a=2).repartition(2).withColumn("value", failing))
     assert dict(table.read().collect()) == {"a": 1}
 
 
@@ -71,7 +72,8 @@ def test_the_cleaned_links_have_no_repeats(spark, odd, workspace):
 def test_a_load_puts_each_change_in_one_table_once(spark, odd, workspace):
     folder = workspace.folder
     run_with_stops(lambda: plans.collections_load(spark, odd, folder), folder)
-    outcomes = {r.change_id: r.outcome for r in plans.collections_load(spark, odd, folder).collect()}
+    repeated = plans.collections_load(spark, odd, folder)
+    outcomes = dict(repeated.select("change_id", "outcome").collect())
     changes = {change["change_id"]: change for change in read_rows(odd, "document_feed")}
 
     quarantine = workspace.table("quarantine", schema(change_id=LONG, doc=TEXT, reason=TEXT)).read()
@@ -120,7 +122,7 @@ def test_rescoring_in_instalments_equals_rescoring_at_once(spark, odd, tmp_path,
 
     shape = schema(mainTypeId=TEXT, **dict.fromkeys(TOTALS, LONG))
     totals = workspace.table("link_totals", shape, ["mainTypeId"]).read()
-    current = run_sql(odd, feed_sql.after_changes("conformities"))
+    current = run_sql(folder, feed_sql.after_changes("conformities"))
     recounted = plans.link_counts(spark, add_rows(tmp_path / "current", conformities=current))
     has_links = " + ".join(TOTALS) + " <> 0"
     assert_same_rows(totals.where(has_links), recounted.where(has_links))
