@@ -7,6 +7,7 @@ import numpy as np
 THUMBNAIL_SIDE = 8
 # A prime above any picture's number of values. Stepping by it visits each of them once.
 _STRIDE = 2_654_435_761
+_FIRST_PLACES = 16
 
 
 def scattered(picture: np.ndarray, count: int | None = None) -> np.ndarray:
@@ -41,29 +42,39 @@ def standardised(vectors: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=-1, keepdims=True).clip(1e-9)
 
 
-def within(vectors: np.ndarray, row: int, others: np.ndarray, low: int, high: int) -> np.ndarray:
-    """The ``others`` that vector ``row`` exceeds by ``low`` to ``high`` at every place."""
-    start, stop = 0, 8
-    while len(others) and start < vectors.shape[1]:
-        excess = vectors[row, start:stop].astype(np.int16) - vectors[others, start:stop]
-        others = others[((excess >= low) & (excess <= high)).all(axis=1)]
-        start, stop = stop, 8 * stop
-    return others
+def between(vectors: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """The indices of the vectors that lie within the bounds at every place.
+
+    Places are checked in growing portions, each only for the vectors that are still in the race.
+    """
+
+    def inside(rows: np.ndarray | slice, places: slice) -> np.ndarray:
+        values = vectors[rows, places]
+        return ((values >= lowest[places]) & (values <= highest[places])).all(axis=1)
+
+    checked = _FIRST_PLACES
+    found = np.flatnonzero(inside(slice(None), slice(checked)))
+    while len(found) and checked < len(lowest):
+        found = found[inside(found, slice(checked, 8 * checked))]
+        checked *= 8
+    return found
 
 
-def first_no_brighter(vectors: np.ndarray, row: int, others: np.ndarray) -> tuple:
-    """The first of the ``others`` that is nowhere brighter than vector ``row``."""
-    return within(vectors, row, others, 0, 255)[:1], [0]
+def first_no_brighter(vector: np.ndarray, others: np.ndarray) -> tuple:
+    """The first of the ``others`` that is nowhere brighter than the vector."""
+    return between(others, np.zeros_like(vector), vector)[:1], [0]
 
 
-def all_close(vectors: np.ndarray, row: int, others: np.ndarray, tolerance: int) -> tuple:
-    """The ``others`` within the tolerance of vector ``row``, and their largest differences."""
-    close = within(vectors, row, others, -tolerance, tolerance)
-    return close, abs(vectors[row].astype(np.int16) - vectors[close]).max(axis=1)
+def all_close(vector: np.ndarray, others: np.ndarray, tolerance: int) -> tuple:
+    """The ``others`` within the tolerance of the vector, and their largest differences."""
+    signed = vector.astype(np.int16)
+    lowest, highest = np.maximum(signed - tolerance, 0), np.minimum(signed + tolerance, 255)
+    close = between(others, lowest.astype(np.uint8), highest.astype(np.uint8))
+    return close, abs(signed - others[close]).max(axis=1)
 
 
-def first_correlated(vectors: np.ndarray, row: int, others: np.ndarray, least: float) -> tuple:
-    """The first of the ``others`` whose correlation with vector ``row`` reaches ``least``."""
-    correlations = standardised(vectors[others]) @ standardised(vectors[row])
+def first_correlated(vector: np.ndarray, others: np.ndarray, least: float) -> tuple:
+    """The first of the standardised ``others`` whose correlation with it reaches ``least``."""
+    correlations = others @ vector
     first = np.flatnonzero(correlations >= least)[:1]
-    return others[first], correlations[first]
+    return first, correlations[first]

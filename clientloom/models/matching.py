@@ -48,18 +48,18 @@ def _shared_clues(live: DataFrame, links: DataFrame) -> DataFrame:
     values = {"email": email_addresses(), "phone": phone_numbers()}
     cells = [cell for kind in values for value in values[kind] for cell in (F.lit(kind), value)]
     contacts = live.select("_id", F.stack(F.lit(len(cells) // 2), *cells).alias("kind", "value"))
-    records = scoring_links(links).selectExpr(
-        "mainTypeId AS _id", "'record' AS kind", "concat(relTypeId, ' ', relType) AS value"
-    )
-    clues = (
-        contacts.unionByName(balanced_join(records, live.select("_id"), ["_id"], "value"))
+    held = scoring_links(links).selectExpr("mainTypeId", "concat(relTypeId, ' ', relType)")
+    held = reusable(held.toDF("_id", "value").distinct())
+    records = balanced_join(held, live.select("_id"), ["_id"], "value")
+    clues = stage(
+        contacts.distinct()
+        .unionByName(records.withColumn("kind", F.lit("record")))
         .withColumn("rarity", F.lit(1.0))
         .union(_name_clues(live))
         .where("value <> ''")
         .withColumn("value", F.xxhash64("kind", "value"))
     )
     strength = F.min("rarity") / F.sqrt(F.nullif(F.count("*") - 1, F.lit(0)))
-    clues = reusable(clues.distinct())
     shared = clues.groupBy("value").agg(strength.alias("strength")).dropna()
     joined = balanced_join(clues, shared, ["value"], "_id")
     return stage(joined.select("_id", "kind", F.struct("value", "strength").alias("clue")))
@@ -103,7 +103,7 @@ def personal_pictures(customers: DataFrame, files: DataFrame) -> DataFrame:
     names = pictured.groupBy("digest").agg(F.count_distinct(F.struct(NAME)).alias("names"))
     stock = reusable(names.where(F.col("names") > MAX_NAMES_PER_PICTURE))
     personal = balanced_join(pictured, stock, ["digest"], "_id", "left_anti")
-    return personal.select("_id", F.struct("digest", "vector").alias("picture"))
+    return stage(personal.select("_id", F.struct("digest", "vector").alias("picture")))
 
 
 def _correlations(one: pa.Array, other: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.models import logistic
-from clientloom.operators.scoring import PROFILE_POINTS, customer_links, is_filled
+from clientloom.operators.scoring import PROFILE_POINTS, customer_links, with_profile
 
 LINK_FEATURES = ["task", "ticket", "company"]
 FEATURES = [*PROFILE_POINTS, *LINK_FEATURES, "activity"]
@@ -25,13 +25,14 @@ def examples(customers: DataFrame, links: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("relType") == kind).alias(kind) for kind in kinds))
     )
     return (
-        customers.join(counts, "_id", "left")
+        with_profile(customers)
+        .join(counts, "_id", "left")
         .fillna(0, kinds)
         .select(
             "_id",
             (F.col("deal") > 0).alias("has_deal"),
             logistic.is_held_out("_id").alias("held_out"),
-            *(is_filled(field).alias(field) for field in PROFILE_POINTS),
+            "filled.*",
             *(F.log1p(kind).alias(kind) for kind in LINK_FEATURES),
             F.log1p(F.col("task") + F.col("ticket")).alias("activity"),
         )

@@ -130,7 +130,8 @@ def lookalike_customers(customers: DataFrame, files: DataFrame, min_similarity:
         .select(_block("block", "band", bucket), "key", "vector")
     )
     entries = rivals.where(~is_crowded).unionByName(contested(reusable(banded)))
-    alike = match_within_blocks(entries, partial(pixels.first_correlated, least=min_similarity))
+    matcher = partial(pixels.first_correlated, least=min_similarity)
+    alike = match_within_blocks(entries, matcher, prepare=pixels.standardised)
     first = alike.groupBy(F.col("later").alias("key")).agg(
         F.min("earlier").alias("match_id"), F.min_by("measure", "earlier").alias("similarity")
     )

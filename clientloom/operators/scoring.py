@@ -26,24 +26,25 @@ LINK_TOTALS = {"deal": "totalDeals", "ticket": "totalTickets", "task": "totalTas
 TOTALS = list(LINK_TOTALS.values())
 
 
-def is_filled(field: str) -> Column:
-    """Whether a profile field earns its points. Never null."""
-    return has_entries(field) if field == "visitorContactInfo" else has_text(field)
-
+def with_profile(customers: DataFrame) -> DataFrame:
+    """Add the struct ``filled`` with a flag per profile field, and the ``profile_points``.
 
-def field_points(field: str) -> Column:
-    """The points that a customer gets for one profile field."""
-    return F.when(is_filled(field), PROFILE_POINTS[field]).otherwise(0)
+    Done before a join, this spares the shuffle all texts that nothing else needs.
+    """
+    tests = dict.fromkeys(PROFILE_POINTS, has_text) | {"visitorContactInfo": has_entries}
+    filled = F.struct(*(test(field).alias(field) for field, test in tests.items()))
+    points = " + ".join(f"if(filled.{field}, {n}L, 0)" for field, n in PROFILE_POINTS.items())
+    return customers.withColumn("filled", filled).withColumn("profile_points", F.expr(points))
 
 
-def profile_points() -> Column:
-    """The points that a customer gets for the whole profile."""
-    return sum(map(field_points, PROFILE_POINTS)).cast("bigint")
+def is_filled(field: str) -> Column:
+    """Whether a profile field earns its points, for rows from :func:`with_profile`."""
+    return F.col(f"filled.{field}")
 
 
 def link_points() -> Column:
     """The points that a row's link totals are worth."""
-    return sum(F.col(LINK_TOTALS[kind]) * points for kind, points in LINK_POINTS.items())
+    return F.expr(" + ".join(f"{n} * {LINK_TOTALS[kind]}" for kind, n in LINK_POINTS.items()))
 
 
 def is_scored() -> Column:
@@ -76,13 +77,13 @@ def link_totals(links: DataFrame, weight: Column | int = 1) -> DataFrame:
 
 
 def with_scores(customers: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each customer's link totals and ``score``.
+    """Add each customer's profile flags, link totals and ``score``.
 
     Links are counted before the join, so a customer with most of them is still only one row.
     """
     totals = link_totals(scoring_links(links)).withColumnRenamed("mainTypeId", "_id")
-    counted = customers.join(totals, "_id", "left").fillna(0, TOTALS)
-    return counted.withColumn("score", profile_points() + link_points())
+    counted = with_profile(customers).join(totals, "_id", "left").fillna(0, TOTALS)
+    return counted.withColumn("score", F.col("profile_points") + link_points())
 
 
 def changed_scores(customers: DataFrame, links: DataFrame) -> DataFrame:
@@ -144,10 +145,10 @@ def score_factors(scored: DataFrame) -> DataFrame:
 
 def group_scores(members: DataFrame) -> DataFrame:
     """Per ``leader_id`` of scored members, the score they would have as one customer."""
-    merged = sum(F.max(field_points(field)) for field in PROFILE_POINTS) + F.sum(link_points())
+    profile = sum(F.max(is_filled(field).cast("int")) * n for field, n in PROFILE_POINTS.items())
     return members.groupBy("leader_id").agg(
         F.count("*").alias("members"),
-        merged.alias("merged_score"),
+        (profile + F.sum(link_points())).alias("merged_score"),
         F.max(F.when(F.col("_id") == F.col("leader_id"), F.col("score"))).alias("leader_score"),
         F.max("score").alias("best_member_score"),
     )
@@ -169,7 +170,7 @@ def moved_scores(customers: DataFrame, totals: DataFrame, shifts: DataFrame) ->
     """The old and new score of each customer whose ``shifts`` led to different ``totals``."""
     gains = shifts.select("mainTypeId", link_points().alias("gain")).where("gain <> 0")
     moved = totals.join(gains, "mainTypeId").withColumnRenamed("mainTypeId", "_id")
-    score = profile_points() + link_points()
-    return customers.join(moved, "_id").select(
+    score = F.col("profile_points") + link_points()
+    return with_profile(customers).join(moved, "_id").select(
         "_id", (score - F.col("gain")).alias("old_score"), score.alias("new_score")
     )

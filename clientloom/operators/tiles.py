@@ -4,8 +4,10 @@ A block that is too large for one task is cut into tiles, and each two tiles mee
 their own. Only the pairs that match leave that task.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,10 @@ from clientloom.operators.skew import with_group_totals
 
 TILE_BYTES = 32 << 20
 _MATCHES_PER_BATCH = 10_000
+_MEETING = ["block", "low", "high"]
 
-# Given a matrix of vectors, one row's index and the ascending indices of the rows to compare it
-# with, a matcher returns the indices that match and a measure for each.
-Matcher = Callable[[np.ndarray, int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Given one vector and a matrix of others, a matcher returns the rows that match and their measures.
+Matcher = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def contested(entries: DataFrame) -> DataFrame:
@@ -29,43 +31,46 @@ def contested(entries: DataFrame) -> DataFrame:
     return with_group_totals(entries, ["block"], block_size=F.count("*")).where("block_size > 1")
 
 
-def _matches(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[tuple]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (_, low, high), meeting in groupby(rows, key=lambda row: row[:3]):
-        *_, tiles, keys, vectors = zip(*meeting)
-        matrix = pixels.matrix(vectors)
-        opposite = {low: np.flatnonzero(np.equal(tiles, high))}
-        opposite[high] = np.flatnonzero(np.equal(tiles, low))
-        for row, tile in enumerate(tiles):
-            earlier = opposite[tile][: opposite[tile].searchsorted(row)]
-            if len(earlier):
-                for other, measure in zip(*matcher(matrix, row, earlier)):
-                    yield keys[other], keys[row], float(measure)
+def _matches(batches: Iterator[pa.RecordBatch], matcher: Matcher, prepare: Callable) -> Iterator:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (_, low, high), meeting in groupby(rows, itemgetter(*_MEETING)):
+        tiles = {}
+        for number, entries in groupby(meeting, itemgetter("tile")):
+            keys, vectors = zip(*map(itemgetter("key", "vector"), entries))
+            tiles[number] = keys, prepare(pixels.matrix(vectors))
+        for number, tile in tiles.items():
+            other_keys, others = tiles.get(low + high - number, ((), None))
+            for key, vector in zip(*tile):
+                if earlier := bisect_left(other_keys, key):
+                    for index, measure in zip(*matcher(vector, others[:earlier])):
+                        yield other_keys[index], key, float(measure)
 
 
-def match_within_blocks(entries: DataFrame, matcher: Matcher) -> DataFrame:
+def match_within_blocks(
+    entries: DataFrame, matcher: Matcher, prepare: Callable = np.asfortranarray
+) -> DataFrame:
     """Offer each entry all those of its block with a lesser key, and list what the matcher takes.
 
     Entries have a ``block``, its ``block_size``, a string ``key`` and a ``vector``, equally long
     within a block. Matches are an ``earlier`` key, a ``later`` key and their ``measure``. A matcher
     that takes only the first does so once per tile, so its matches still need to be reduced.
+    ``prepare`` is applied to a tile's matrix of vectors before the matcher sees it.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in batched(_matches(batches, matcher), _MATCHES_PER_BATCH):
+        for found in batched(_matches(batches, matcher, prepare), _MATCHES_PER_BATCH):
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["earlier", "later", "measure"])
 
     spark = entries.sparkSession
     by_rows = F.col("block_size") / settings.tile_rows(spark)
     by_bytes = F.col("block_size") * F.length("vector") / TILE_BYTES
-    meeting = ["block", "low", "high"]
     return (
         entries.withColumn("tiles", F.ceil(F.greatest(by_rows, by_bytes)))
         .withColumn("tile", F.pmod(F.xxhash64("key"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .select(*meeting, "tile", "key", "vector")
-        .repartition(settings.shuffle_partitions(spark), *meeting)
-        .sortWithinPartitions(*meeting, "key")
+        .select(*_MEETING, "tile", "key", "vector")
+        .repartition(settings.shuffle_partitions(spark), *_MEETING)
+        .sortWithinPartitions(*_MEETING, "tile", "key")
         .mapInArrow(compare, "earlier string, later string, measure double")
     )

@@ -134,6 +134,6 @@ def rescoring_after_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each group of duplicates as one person, to show how much value is split over them."""
     customers, files = avatar_inputs(spark, input_dir)
     groups = duplicates.duplicate_groups(customers, files)
-    members = customers.join(groups.selectExpr("customer_id AS _id", "leader_id"), "_id")
-    conformities = read_collection(spark, input_dir, "conformities")
-    return scoring.group_scores(scoring.with_scores(members, conformities))
+    scored = scoring.with_scores(customers, read_collection(spark, input_dir, "conformities"))
+    membership = groups.selectExpr("customer_id AS _id", "leader_id")
+    return scoring.group_scores(scored.join(membership, "_id"))

@@ -19,7 +19,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def tile_rows(spark: SparkSession) -> int:
     """How many vectors a task may compare with as many others."""
-    return 1 + slice_rows(spark) // 25
+    return 1 + slice_rows(spark) // 4
 
 
 def files_per_batch(spark: SparkSession) -> int:

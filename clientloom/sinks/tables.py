@@ -129,9 +129,12 @@ class Table:
 
     def _current(self) -> list[_Batch]:
         """The last snapshot and everything written after it."""
-        batches = self._batches()
-        start = max((i for i, batch in enumerate(batches) if batch.kind == "snapshot"), default=0)
-        return batches[start:]
+        newest_first = []
+        for batch in filter(self._is_complete, reversed(self._attempts())):
+            newest_first.append(batch)
+            if batch.kind == "snapshot":
+                break
+        return newest_first[::-1]
 
     def _lacks_initial_rows(self) -> bool:
-        return self.initial is not None and all(b.kind != "snapshot" for b in self._batches())
+        return self.initial is not None and all(b.kind != "snapshot" for b in self._current())

@@ -25,7 +25,7 @@ def stream_customer_scoring(
     """
     workspace = Workspace(spark, output_dir)
     customers = read_collection(spark, input_dir, "customers").where(scoring.is_scored())
-    profiles = customers.select("_id", "profileScore", scoring.profile_points().alias("score"))
+    profiles = scoring.with_profile(customers).withColumnRenamed("profile_points", "score")
     unlinked = profiles.where(scoring.score_changed()).select("_id", "score")
     scores = workspace.table_starting_as("changed_scores", unlinked, ["_id"])
     scores.create()

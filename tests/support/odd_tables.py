@@ -31,7 +31,7 @@ ICON_TAGS = [
     '<!-- <link rel="shortcut icon" href="/commented.ico"> -->',
     *(
         f'<link rel="shortcut icon" href="{href}"/>'
-        for href in ("", "i.ico", "../../up.ico", "//cdn.test/i.png", "data:image/png,AA/../")
+        for href in ("", "i.ico", "../../i.ico", "//cdn.test/i.png", "data:image/png;base64,A//A")
     ),
 ]
 META_TAGS = [

@@ -88,7 +88,7 @@ def test_descriptions_are_read_by_html_rules(spark):
     assert [value for (value,) in found] == list(cases.values())
 
 
-# Examples from RFC 3986, section 5.4, for the base http://a/b/c/d;p?q.
+# Examples after RFC 3986, section 5.4, for the base http://a/b/c/d;p?q.
 RESOLVED_LINKS = {
     "g:h": "g:h",
     "./g": "http://a/b/c/g",
@@ -106,6 +106,7 @@ RESOLVED_LINKS = {
     "g/../h": "http://a/b/c/h",
     "g?y/../x": "http://a/b/c/g?y/../x",
     "http:g": "http:g",
+    "http://x/g/../h": "http://x/h",
 }
 
 
