@@ -20,8 +20,9 @@ def scattered(picture: np.ndarray, count: int | None = None) -> np.ndarray:
 
 def _averaging(length: int) -> np.ndarray:
     """The matrix that averages ``length`` values into the cells of a thumbnail, by overlap."""
-    borders = np.linspace(0, length, THUMBNAIL_SIDE + 1)[:, None] - np.arange(length)
-    return np.diff(borders.clip(0, 1), axis=0) * (THUMBNAIL_SIDE / length)
+    cell = length / THUMBNAIL_SIDE
+    covered = (np.arange(THUMBNAIL_SIDE + 1)[:, None] * cell - np.arange(length)).clip(0.0, 1.0)
+    return (covered[1:] - covered[:-1]) / cell
 
 
 def thumbnail(picture: np.ndarray) -> np.ndarray:

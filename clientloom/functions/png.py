@@ -90,7 +90,18 @@ class _Png:
         return values.take([2, 1, 0] if self.samples >= 3 else [0, 0, 0], axis=2)
 
 
-def _unfilter(alike: list[np.ndarray], pixel_bytes: int) -> None:
+def _prediction_table() -> np.ndarray:
+    """What the filters Sub, Up, Average and Paeth predict, by left and upper neighbour.
+
+    All values are relative to the corner between those two, which the table then needn't know.
+    """
+    left, up = np.indices((511, 511), np.int16) - 255
+    to_left, to_up, to_corner = abs(up), abs(left), abs(left + up)
+    paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, up * (to_up <= to_corner))
+    return np.stack([0 * up, left, up, (left + up) >> 1, paeth]).astype(np.uint8).ravel()
+
+
+def _unfilter(alike: list[np.ndarray], pixel_bytes: int, predictions: np.ndarray) -> None:
     """Undo the row filters of equally shaped blocks of lines, in place.
 
     A pixel depends on its neighbours to the left and above, so one diagonal of all blocks can be
@@ -98,36 +109,30 @@ def _unfilter(alike: list[np.ndarray], pixel_bytes: int) -> None:
     """
     lines = np.stack(alike, axis=-1)
     rows, columns = len(lines), (lines.shape[1] - 1) // pixel_bytes
-    padded = np.zeros((rows + 1, columns + 1, pixel_bytes, len(alike)), np.int16)
+    padded = np.zeros((rows + 1, columns + 1, pixel_bytes, len(alike)), np.uint8)
     padded[1:, 1:] = lines[:, 1:].reshape(rows, columns, pixel_bytes, -1)
     cells = padded.reshape(-1, pixel_bytes, len(alike))
-    uses = np.stack([lines[:, :1] == kind for kind in (1, 2, 3, 4)]).astype(np.int16)
+    is_filtered, table_centre = lines[:, :1] > 0, lines[:, :1] * np.int32(511 * 511) + 255 * 512
     for diagonal in range(rows + columns - 1):
         top, bottom = max(0, diagonal - columns + 1), min(rows, diagonal + 1)
         start, stop = (top + 1) * columns + diagonal + 2, bottom * columns + diagonal + 3
         here, left, up, corner = (
             cells[start - back : stop - back : columns] for back in (0, 1, columns + 1, columns + 2)
         )
-        to_left, to_up = abs(up - corner), abs(left - corner)
-        to_corner = abs(left + up - 2 * corner)
-        nearest = np.where(
-            to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner)
-        )
-        for used, prediction in zip(uses[:, top:bottom], (left, up, (left + up) >> 1, nearest)):
-            here += used * prediction
-        here &= 255
-    restored = padded[1:, 1:].astype(np.uint8).reshape(rows, -1, len(alike)).transpose(2, 0, 1)
+        entry = table_centre[top:bottom] + left * np.int32(511) + up - corner * np.int32(512)
+        here += predictions.take(entry) + corner * is_filtered[top:bottom]
+    restored = padded[1:, 1:].reshape(rows, -1, len(alike)).transpose(2, 0, 1)
     for block, values in zip(alike, restored):
         block[:, 1:] = values
 
 
 def _finish(opened: list[_Png | None]) -> list[np.ndarray | None]:
-    by_shape = defaultdict(list)
+    by_shape, predictions = defaultdict(list), _prediction_table()
     for png in filter(None, opened):
         for _, lines in png.passes:
             by_shape[lines.shape, png.pixel_bytes].append(lines)
     for (_, pixel_bytes), alike in by_shape.items():
-        _unfilter(alike, pixel_bytes)
+        _unfilter(alike, pixel_bytes, predictions)
     return [png and png.picture() for png in opened]
 
 

@@ -1,7 +1,7 @@
 """Shortest paths from every node to the nearest of many sources.
 
 A breadth-first search costs a few Spark jobs per hop. That suits the first hops, where most nodes
-are reached, but not the long thin tail. So every few hops the unreached part of the graph is split
+are reached, but not the long thin tail. So now and again the unreached part of the graph is split
 into its connected pieces, and each piece that fits a task is searched to its end there.
 
 The search keeps only the edges with an unreached end. An edge that leaves the frontier has that
@@ -24,7 +24,7 @@ from clientloom.operators.skew import balanced_join, with_group_totals
 from clientloom.sources.collections import union_all
 from clientloom.sources.scratch import stage, stage_and_measure
 
-HOPS_BETWEEN_SPLITS = 3
+HOPS_BEFORE_FIRST_SPLIT = 3
 
 
 def _stage_edges(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -87,7 +87,8 @@ def nearest_sources(edges: DataFrame, source_name: Callable[[str], Column]) -> D
     sources = {f"{end}_value": source_name(end) for end in ("src", "dst")}
     edges, counts = _stage_edges(_still_open(distinct_edges(edges).withColumns(sources)))
     found = [edges.selectExpr("dst AS node", "source", "0 AS hops").where("false")]
-    task_rows, hops = settings.task_rows(edges.sparkSession), 0
+    task_rows = settings.task_rows(edges.sparkSession)
+    hops, next_split = 0, HOPS_BEFORE_FIRST_SPLIT
     while counts["frontier"]:
         arriving = edges.where("source IS NOT NULL").groupBy(F.col("dst").alias("node"))
         reached = reusable(arriving.agg(F.min("source").alias("source")))
@@ -100,7 +101,8 @@ def nearest_sources(edges: DataFrame, source_name: Callable[[str], Column]) -> D
         if tasks == 1:
             found.append(_search_pieces(edges.withColumn("piece", F.lit("rest")), tasks, hops))
             break
-        if counts["frontier"] and hops % HOPS_BETWEEN_SPLITS == 0:
+        if counts["frontier"] and hops == next_split:
+            next_split *= 2
             pieces, fits = _with_pieces(edges), F.col("piece_edges") <= task_rows
             found.append(_search_pieces(pieces.where(fits), tasks, hops))
             edges, counts = _stage_edges(pieces.where(~fits).select(edges.columns))

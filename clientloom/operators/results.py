@@ -9,6 +9,7 @@ from clientloom.functions.json_values import strict_field, with_json_object
 from clientloom.functions.times import instant
 from clientloom.functions.values import first_that_applies
 from clientloom.operators.ordered import OrderedGroups
+from clientloom.operators.scoring import narrow_profile_score
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join
 from clientloom.sources.schemas import LONG, TEXT, TEXT_LIST
@@ -138,5 +139,5 @@ def scores_not_applied(store: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         latest.join(records, "customer_id", "left")
         .where("stored_score IS DISTINCT FROM profileScore")
-        .select(*latest.columns, "profileScore", reason.alias("reason"))
+        .select(*latest.columns, narrow_profile_score(), reason.alias("reason"))
     )

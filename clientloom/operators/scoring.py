@@ -47,6 +47,11 @@ def link_points() -> Column:
     return F.expr(" + ".join(f"{n} * {LINK_TOTALS[kind]}" for kind, n in LINK_POINTS.items()))
 
 
+def narrow_profile_score() -> Column:
+    """``profileScore`` in the 32 bits that the CRM has for it; null if it has outgrown them."""
+    return F.col("profileScore").try_cast("int").alias("profileScore")
+
+
 def is_scored() -> Column:
     """Whether a customer takes part in scoring. A stored score of zero or less opts out."""
     return F.expr("profileScore IS NULL OR profileScore > 0")

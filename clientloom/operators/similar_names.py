@@ -1,4 +1,8 @@
-"""Names that are one typing slip apart, found by equi-joins on hashes of their variants."""
+"""Names that are one typing slip apart, found by an equi-join on what is left after a deletion.
+
+Two names differ by a replaced character if deleting the same place from both leaves the same
+text, and by an inserted one if a deletion from the longer leaves the shorter.
+"""
 
 from collections.abc import Iterator
 
@@ -12,54 +16,59 @@ from clientloom.operators.duplicates import NAME, live_customers
 from clientloom.operators.sizes import on_all_cores
 from clientloom.sources.scratch import stage
 
-# An odd base for polynomial hashes modulo 2**64, and a code that no character has.
+# An odd base for polynomial hashes modulo 2**64.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_WILDCARD = np.uint64(1 << 21)
 
 
-def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash each name with a wildcard in place of each character, and inserted at each gap.
+def _remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash each name less one character, and note the places ``first`` to ``last`` that give this.
 
-    All hashes come from the name's prefix sums, so the work is linear even in a very long name.
+    The whole name is listed too, for all places. The hashes come from prefix sums over a batch's
+    code points, so the work is linear even in a very long name.
     """
     for batch in batches:
         names = batch["name"].to_pylist()
-        gaps = np.array([len(name) + 1 for name in names])
-        ends = gaps.cumsum()
+        # Each name gets one more place, of no weight. Deleting that leaves the name whole.
+        lengths = np.array([len(name) + 1 for name in names])
+        ends = lengths.cumsum() - 1
         text = "".join(f"{name} " for name in names).encode("utf-32-le")
         codes = np.frombuffer(text, "<u4").astype(np.uint64) + 1
-        codes[ends - 1] = 0
-        starts = np.repeat(ends - gaps, gaps)
-        powers = np.full(gaps.max(), _BASE).cumprod()[np.arange(len(codes)) - starts]
-        terms = codes * powers
-        before = terms.cumsum() - terms
-        before -= before[starts]
-        rest = np.repeat(before[ends - 1], gaps) - before
-        ids = np.repeat(batch["id"].to_numpy(), gaps)
-        replaced = before + _WILDCARD * powers + rest - terms
-        inserted = before + _WILDCARD * powers + rest * _BASE
-        for owners, hashes in (ids[codes > 0], replaced[codes > 0]), (~ids, inserted):
-            yield pa.record_batch([owners, hashes.view(np.int64)], ["id", "pattern"])
+        codes[ends] = 0
+        end = np.repeat(ends, lengths)
+        start = end - np.repeat(lengths - 1, lengths)
+        place = np.arange(len(codes)) - start
+
+        # Characters before the deleted one weigh one power more, which closes the gap.
+        terms = codes * np.full(lengths.max(), _BASE).cumprod()[place]
+        sums = terms.cumsum() - terms
+        hashes = (sums - sums[start]) * _BASE + sums[end] - sums - terms
+
+        last = np.flatnonzero((codes != np.roll(codes, -1)) | (codes == 0))
+        first = np.where(codes[last] == 0, 0, place[np.r_[0, last[:-1] + 1]])
+        ids = np.repeat(batch["id"].to_numpy(), lengths)
+        columns = [ids[last], hashes[last].view(np.int64), first, place[last]]
+        yield pa.record_batch(columns, ["id", "remainder", "first", "last"])
 
 
 def names_one_edit_apart(customers: DataFrame) -> DataFrame:
     """All pairs of live customers' names that differ by one inserted or replaced code point.
 
-    Such names share a pattern with one wildcard, and names that share one are such a pair. So the
-    join yields little but results, and no pattern has more names than there are characters.
-    Names are shuffled as numbers, and the edit distance only guards against hash collisions.
+    Each different name takes part once, however many hold it, and only meets names within two
+    edits. Names are shuffled as numbers; the edit distance just guards against hash collisions.
     """
     named = live_customers(customers).dropna(subset=NAME).select(full_name().alias("name"))
     counted = named.where("name <> ''").groupBy("name").agg(F.count("*").alias("customers"))
     names = stage(counted.withColumn("id", F.monotonically_increasing_id()))
-    spread = on_all_cores(names.select("id", "name"), "id")
-    patterns = spread.mapInArrow(_patterns, "id bigint, pattern bigint").hint("merge")
-    # An inserted wildcard is marked by a complemented id, and must meet a replacing one.
+    remainders = (
+        on_all_cores(names.select("id", "name"), "id")
+        .mapInArrow(_remainders, "id bigint, remainder bigint, first bigint, last bigint")
+        .hint("merge")
+    )
     pairs = (
-        patterns.toDF("one", "pattern")
-        .join(patterns.toDF("other", "pattern"), "pattern")
-        .where("other > greatest(one, -1)")
-        .selectExpr("greatest(one, ~one) AS one", "other")
+        remainders.alias("a")
+        .join(remainders.alias("b"), "remainder")
+        .where("a.id < b.id AND a.first <= b.last AND b.first <= a.last")
+        .selectExpr("a.id AS one", "b.id AS other")
         .distinct()
     )
     for side in "one", "other":

@@ -61,7 +61,8 @@ def customers_upsert(
     customers, changes = read_collections(spark, input_dir, "customers", "document_feed")
     typed = stage(feed.changes_of(feed.distinct_changes(changes), "customers"))
     _add_new_changes(workspace, "quarantine", feed.rejected_changes(typed))
-    return workspace.save("customers", feed.apply_changes(customers, typed))
+    written = workspace.save("customers", feed.apply_changes(customers, typed))
+    return written.withColumn("profileScore", scoring.narrow_profile_score())
 
 
 def incremental_rescoring(
@@ -74,7 +75,7 @@ def incremental_rescoring(
 
     Only the first run counts all links. ``link_revisions`` remembers the change last applied to
     each link, so repeated and late changes alter nothing, and an interrupted run is completed by
-    the next.
+    the next. ``conformities`` must stay the table from before the feed began.
     """
     workspace, run = Workspace(spark, output_dir), run_name("rescoring", run_at)
     names = "customers", "conformities", "document_feed"

@@ -1,4 +1,8 @@
-"""Reading the result store on behalf of its users, and keeping it in order."""
+"""Reading the result store on behalf of its users, and keeping it in order.
+
+The store is the one that the jobs write under ``output_dir``, which starts as the input's
+``job_results``. Without an ``output_dir``, reports see just those.
+"""
 
 from datetime import UTC, datetime
 
@@ -11,13 +15,15 @@ from clientloom.plans.scoring import scoring_inputs
 from clientloom.sinks.outbox import as_entries
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
-from clientloom.sources.collections import read_collection, read_collections
+from clientloom.sources.collections import read_collection
 
 TRIAL_SCORING_TIME = TRIAL_TIME.replace(hour=6)
 TRIAL_CUT_OFF = datetime(2025, 10, 1, tzinfo=UTC)
 
 
-def _store(spark: SparkSession, input_dir: str) -> DataFrame:
+def _store(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
+    if output_dir:
+        return ResultStore.continuing(Workspace(spark, output_dir), input_dir).table.read()
     return read_collection(spark, input_dir, "job_results")
 
 
@@ -25,15 +31,17 @@ def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_collection(spark, input_dir, "api_requests")
 
 
-def job_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def job_type_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the runs and suggestions of each job type that nobody has seen yet."""
-    return reads.counts_by_type(reads.unseen(_store(spark, input_dir)))
+    return reads.counts_by_type(reads.unseen(_store(spark, input_dir, output_dir)))
 
 
-def job_list(spark: SparkSession, input_dir: str) -> DataFrame:
+def job_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each different request for the oldest runs or suggestions of a type."""
     lists = reads.list_requests(_requests(spark, input_dir))
-    return reads.oldest_jobs(_store(spark, input_dir), lists)
+    return reads.oldest_jobs(_store(spark, input_dir, output_dir), lists)
 
 
 def job_detail(
@@ -87,9 +95,11 @@ def result_store_append(
     )
 
 
-def result_store_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def result_store_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the runs that a stop or a retry left with missing, surplus or orphaned children."""
-    return results.audited_runs(_store(spark, input_dir))
+    return results.audited_runs(_store(spark, input_dir, output_dir))
 
 
 def result_store_retention(
@@ -106,17 +116,21 @@ def result_store_retention(
     return kept.union(store.archive.read().selectExpr(*columns, "'archive'"))
 
 
-def score_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each customer's timeline of scores from the saved results of past runs."""
-    return results.score_timeline(_store(spark, input_dir))
+    return results.score_timeline(_store(spark, input_dir, output_dir))
 
 
-def unapplied_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def unapplied_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find saved scores that never reached the customer, so that they can be sent again."""
-    tables = read_collections(spark, input_dir, "job_results", "customers")
-    return results.scores_not_applied(*tables)
+    customers = read_collection(spark, input_dir, "customers")
+    return results.scores_not_applied(_store(spark, input_dir, output_dir), customers)
 
 
-def result_read_delay(spark: SparkSession, input_dir: str) -> DataFrame:
+def result_read_delay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure per job type how many results users open, and how soon."""
-    return reads.read_delays(_store(spark, input_dir), _requests(spark, input_dir))
+    return reads.read_delays(_store(spark, input_dir, output_dir), _requests(spark, input_dir))

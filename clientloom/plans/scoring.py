@@ -56,7 +56,7 @@ def link_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def score_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show every customer's link totals and fresh score, and what scoring will do about it."""
     scored = scoring.with_outcome(scoring.with_scores(*scoring_inputs(spark, input_dir)))
-    return scored.select("_id", "profileScore", *scoring.TOTALS, "score", "outcome")
+    return scored.select("_id", scoring.narrow_profile_score(), *scoring.TOTALS, "score", "outcome")
 
 
 def score_explanation(spark: SparkSession, input_dir: str) -> DataFrame:

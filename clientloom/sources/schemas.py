@@ -59,6 +59,8 @@ RECORD_COLLECTIONS = [
 
 SCHEMAS: dict[str, T.StructType] = {
     **{name: schema(**fields) for name, fields in DOCUMENT_FIELDS.items()},
+    # Read wider than the CRM stores it, so that a table with written-back scores is a valid input.
+    "customers": schema(**DOCUMENT_FIELDS["customers"] | {"profileScore": LONG}),
     "conformities": schema(**DOCUMENT_FIELDS["conformities"], createdAt=TIME),
     "feature_records": schema(_id=TEXT, collection_name=TEXT),
     "avatar_files": schema(url=TEXT, content=BYTES),

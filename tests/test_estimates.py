@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 
 from clientloom import plans
+from clientloom.operators import estimates
 from clientloom.plans.scoring_sql import SCORE_OUTCOMES
 from tests.support.rows import add_rows, read_rows, rows_of, run_sql
 
@@ -53,7 +54,8 @@ def test_heavy_owners_are_all_reported(spark, tables):
     assert_heavy_owners(spark, tables)
 
 
-def test_heavy_owners_survive_more_ids_than_a_sketch_holds(spark, tmp_path):
+def test_heavy_owners_survive_more_ids_than_a_sketch_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_LANE", 2)
     owners = [f"heavy{n}" for n in range(90, 240) for _ in range(n)]
     owners += [f"light{n}" for n in range(200_000 - len(owners))]
     Random(0).shuffle(owners)

@@ -146,6 +146,29 @@ def test_reading_marks_only_the_requested_rows(spark, odd, workspace, job):
     assert plans.mark_notified(spark, odd, workspace.folder).where("changed").isEmpty()
 
 
+def test_users_see_a_new_run_until_they_open_it(spark, odd, tmp_path, workspace):
+    inputs = {name: read_rows(odd, name) for name in ("customers", "conformities")}
+    folders = add_rows(tmp_path, **inputs), workspace.folder
+
+    def ask(route: str, **args: str) -> None:
+        request = {"request_id": len(route), "requested_at": at(2), "route": route, "args": args}
+        add_rows(tmp_path, api_requests=[request])
+
+    def unseen() -> int:
+        return dict(plans.job_type_summary(spark, *folders).collect())["customerScoring"]
+
+    scores = plans.customer_scoring_job(spark, *folders, at(1)).count()
+    assert unseen() == 1
+    ask("/get-jobs", type="customerScoring", isNotified="false")
+    [listed] = plans.job_list(spark, *folders).collect()
+    ask("/get-job-detail", _id=listed["_id"])
+    [detail] = plans.job_detail(spark, *folders).collect()
+    assert len(detail.subs) == scores
+    assert unseen() == 0 and plans.job_list(spark, *folders).isEmpty()
+    [audited] = plans.result_store_audit(spark, *folders).collect()
+    assert audited.state == "complete"
+
+
 def test_a_detail_lists_the_first_children_only(spark, cramped, odd):
     whole = run_sql(odd, results_sql.JOB_DETAILS)
     expected = [row | {"subs": row["subs"][:3]} for row in whole]

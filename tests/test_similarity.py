@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -118,7 +118,7 @@ def is_one_edit(a: str, b: str) -> bool:
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
-def test_similar_names_are_all_pairs_one_edit_apart(spark, tables):
+def assert_similar_names(spark, tables: str) -> None:
     names = [plain.name_of(c) for c in plain.live_customers(tables) if None not in plain.name_of(c)]
     folded = (unicodedata.normalize("NFKC", " ".join(name)).lower() for name in names)
     holders = Counter(filter(None, (re.sub(r"[ \t\r\n]+", " ", n).strip(" ") for n in folded)))
@@ -131,6 +131,20 @@ def test_similar_names_are_all_pairs_one_edit_apart(spark, tables):
     assert_same_rows(plans.similar_name_pairs(spark, tables), expected)
 
 
+def test_similar_names_are_all_pairs_one_edit_apart(spark, tables):
+    assert_similar_names(spark, tables)
+
+
+def test_similar_names_cope_with_repeated_letters_and_huge_names(spark, tmp_path):
+    # Made-up names: every short word of three letters, and slips at either end of a very long one.
+    names = ["".join(word) for n in range(6) for word in product("ab\U0001f600", repeat=n)]
+    long = "x" * 50_000 + "yz" * 25_000
+    names += [long, long[1:], long[:-1] + "q", long[:70_000] + "q" + long[70_000:]]
+    shared = {"lastName": "", "status": "Active"}
+    customers = [shared | {"_id": str(n), "firstName": name} for n, name in enumerate(names)]
+    assert_similar_names(spark, add_rows(tmp_path, customers=customers))
+
+
 def identifiers(customer: dict) -> list[tuple]:
     visitor = customer["visitorContactInfo"] or {}
     emails = (customer["primaryEmail"], visitor.get("email"))

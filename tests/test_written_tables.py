@@ -1,6 +1,7 @@
 """The tables that jobs write beside their result, and how they take stops and repeats."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clientloom import plans
 from clientloom.operators.links import repeated_links
-from clientloom.operators.scoring import TOTALS, changed_scores
+from clientloom.operators.scoring import TOTALS
 from clientloom.plans import feed_sql
 from clientloom.sinks import tables
 from clientloom.sources.collections import constant_rows, read_collection
@@ -52,13 +53,14 @@ def test_a_failed_write_leaves_the_old_table(spark, workspace):
     assert dict(table.read().collect()) == {"a": 1}
 
 
-def test_scoring_the_written_customers_changes_nothing(spark, odd, workspace):
+def test_scoring_the_written_customers_changes_nothing(spark, odd, tmp_path, workspace):
     plans.score_writeback(spark, odd, workspace.folder)
     [snapshot] = Path(workspace.path("customers")).iterdir()
-    written = spark.read.parquet(str(snapshot))
-    assert changed_scores(written, read_collection(spark, odd, "conformities")).isEmpty()
-    original = read_collection(spark, odd, "customers")
-    assert_same_rows(written.drop("profileScore", "changed"), original.drop("profileScore"))
+    shutil.copytree(snapshot, tmp_path / "customers.parquet")
+    updated = add_rows(tmp_path, conformities=read_rows(odd, "conformities"))
+    assert plans.customer_scoring_job(spark, updated).isEmpty()
+    before, after = (read_collection(spark, folder, "customers") for folder in (odd, updated))
+    assert_same_rows(after.drop("profileScore"), before.drop("profileScore"))
 
 
 def test_the_cleaned_links_have_no_repeats(spark, odd, workspace):
