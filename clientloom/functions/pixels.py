@@ -1,12 +1,13 @@
 """Vectors made from pictures, and the tests by which such vectors are compared."""
 
+import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
 
 THUMBNAIL_SIDE = 8
-# A prime above any picture's number of values. Stepping by it visits each of them once.
-_STRIDE = 2_654_435_761
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _FIRST_PLACES = 16
 
 
@@ -15,7 +16,9 @@ def scattered(picture: np.ndarray, count: int | None = None) -> np.ndarray:
 
     The order depends only on the picture's size. It lets a comparison fail after few values.
     """
-    return picture.ravel()[np.arange(count or picture.size) * _STRIDE % picture.size]
+    size = picture.size
+    step = next(n for n in itertools.count(int(size * _GOLDEN_SECTION)) if math.gcd(n, size) == 1)
+    return picture.ravel()[np.arange(count or size) * step % size]
 
 
 def _averaging(length: int) -> np.ndarray:

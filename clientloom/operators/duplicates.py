@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clientloom.functions.contacts import email_address, phone_number
 from clientloom.functions.values import first_that_applies, has_text
 from clientloom.operators.ordered import sorted_lists
-from clientloom.operators.pictures import PICTURE, decoded, pictures_at
+from clientloom.operators.pictures import PICTURE, Vector, decoded, pictures_at
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join, with_group_totals
 from clientloom.sources.scratch import stage
@@ -40,25 +40,36 @@ def with_pictures(candidates: DataFrame, pictures: DataFrame) -> DataFrame:
     return balanced_join(candidates, pictures, ["url"], "_id")
 
 
-def duplicate_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per member of a group of duplicates, with the group's leader, name and avatar.
+def pictured_namesakes(
+    customers: DataFrame, files: DataFrame, vector: Vector | None = None
+) -> DataFrame:
+    """The namesakes with their picture, and with facts about all who share that name and picture.
 
-    The result is staged, since every use of it reads it more than once.
+    Those are the least id as ``key``, that customer's ``first_url``, and the number of ``holders``.
     """
     candidates = namesakes(customers)
-    members = with_group_totals(
-        reusable(with_pictures(candidates, pictures_at(candidates, files))),
-        [*NAME, *PICTURE],
-        leader=F.min(F.struct("_id", "url")),
-        group_size=F.count("*"),
+    return with_group_totals(
+        reusable(with_pictures(candidates, pictures_at(candidates, files, vector))),
+        [*PICTURE, *NAME],
+        key=F.min("_id"),
+        first_url=F.min_by("url", "_id"),
+        holders=F.count("*"),
     )
+
+
+def duplicate_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per member of a group of duplicates, with the group's leader, name and avatar.
+
+    The result is staged, so that pictures are decoded once however often it is read.
+    """
+    members = pictured_namesakes(customers, files).where("holders > 1")
     return stage(
-        members.where("group_size > 1").selectExpr(
+        members.selectExpr(
             "_id AS customer_id",
-            "leader._id AS leader_id",
+            "key AS leader_id",
             "concat(firstName, ' ', lastName) AS name",
-            "leader.url AS avatar",
-            "group_size",
+            "first_url AS avatar",
+            "holders AS group_size",
         )
     )
 

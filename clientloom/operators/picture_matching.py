@@ -1,15 +1,15 @@
-"""Matching pictures that are not equal: darker ones, noisy ones, and rescaled ones."""
+"""Matching pictures of one size pixel by pixel: with darker ones, and with noisy copies."""
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.functions import pixels
 from clientloom.functions.values import fingerprint
-from clientloom.operators.duplicates import NAME, namesakes, with_pictures
+from clientloom.operators.duplicates import NAME, pictured_namesakes
 from clientloom.operators.pictures import PICTURE, decoded, pictures_at
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import HotKeys, balanced_join, with_group_totals
@@ -19,9 +19,6 @@ from clientloom.sources.scratch import stage, stage_and_measure
 # The grid for noisy copies: the channel values that span it, and a cell's width in tolerances.
 GRID_PLACES = 24
 CELL_WIDTH = 16
-# Thumbnails of a crowded name are hashed into several bands of buckets of about this size.
-BUCKET_SIZE = 64
-BANDS = 12
 
 
 def _match_pixels(entries: DataFrame, files: DataFrame, matcher: Matcher) -> DataFrame:
@@ -32,16 +29,6 @@ def _match_pixels(entries: DataFrame, files: DataFrame, matcher: Matcher) -> Dat
     return match_within_blocks(HotKeys.of(rivals, ["url"]).join(rivals, pictures, "block"), matcher)
 
 
-def _with_first_holder(candidates: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Candidates with their picture and, as ``key``, the least id that has their name and it."""
-    members = reusable(with_pictures(candidates, pictures))
-    return stage(with_group_totals(members, [*NAME, *PICTURE], key=F.min("_id")))
-
-
-def _block(*columns: Column | str) -> Column:
-    return fingerprint(*columns).alias("block")
-
-
 def dominance_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
     """Groups in which each candidate, by ascending id, takes the later ones no darker than itself.
 
@@ -49,9 +36,9 @@ def dominance_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
     least id of the same name and size whose picture is nowhere brighter. Equal pictures are
     compared only once.
     """
-    candidates = namesakes(customers)
-    members = _with_first_holder(candidates, pictures_at(candidates, files))
-    variants = members.where("_id = key").select(_block(*NAME, "height", "width"), "key", "url")
+    members = stage(pictured_namesakes(customers, files))
+    block = fingerprint(*NAME, "height", "width").alias("block")
+    variants = members.where("_id = key").select(block, "key", "url")
     darker = _match_pixels(variants, files, pixels.first_no_brighter)
     taken = darker.groupBy(F.col("later").alias("key")).agg(F.min("earlier").alias("taken_by"))
     led = balanced_join(members.select("_id", "key"), taken, ["key"], "_id", "left").selectExpr(
@@ -100,45 +87,3 @@ def noisy_copies(files: DataFrame, tolerance: int) -> DataFrame:
     close = _match_pixels(entries, files, partial(pixels.all_close, tolerance=tolerance))
     pairs = close.selectExpr("earlier AS url_a", "later AS url_b", "int(measure) AS max_difference")
     return pairs.distinct()
-
-
-def _band_hashes(thumbnails: pa.Array) -> pa.Array:
-    """For each thumbnail and band, the sides of 32 fixed random planes on which it lies."""
-    vectors = pixels.matrix(thumbnails.to_pylist())
-    planes = np.random.default_rng(0).normal(size=(vectors.shape[1], BANDS * 32))
-    bits = np.packbits(pixels.standardised(vectors) @ planes > 0).view(">u4")
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * BANDS, bits.astype(np.int64))
-
-
-def lookalike_customers(customers: DataFrame, files: DataFrame, min_similarity: float) -> DataFrame:
-    """For each candidate the first earlier namesake whose picture differs but looks the same.
-
-    ``similarity`` is the correlation of the two thumbnails. Ordinary names are searched fully.
-    A crowded one is searched by random-hyperplane hashing, with more bits the more pictures it
-    has, which keeps the work near linear and may overlook a match close to the threshold.
-    """
-    candidates = namesakes(customers)
-    members = _with_first_holder(candidates, pictures_at(candidates, files, pixels.thumbnail))
-    variants = members.where("_id = key")
-    rivals = reusable(contested(variants.select(_block(*NAME), "key", "vector")))
-    is_crowded = F.col("block_size") > BANDS * BUCKET_SIZE
-    hashes = F.posexplode(F.arrow_udf(_band_hashes, "array<bigint>")("vector"))
-    bucket = F.expr(f"bits % shiftleft(1L, int(ceil(log2(block_size / {BUCKET_SIZE}))))")
-    banded = (
-        rivals.where(is_crowded)
-        .select("*", hashes.alias("band", "bits"))
-        .select(_block("block", "band", bucket), "key", "vector")
-    )
-    entries = rivals.where(~is_crowded).unionByName(contested(reusable(banded)))
-    matcher = partial(pixels.first_correlated, least=min_similarity)
-    alike = match_within_blocks(entries, matcher, prepare=pixels.standardised)
-    first = alike.groupBy(F.col("later").alias("key")).agg(
-        F.min("earlier").alias("match_id"), F.min_by("measure", "earlier").alias("similarity")
-    )
-    return balanced_join(members, first, ["key"], "_id").selectExpr(
-        "_id AS customer_id",
-        "match_id",
-        "concat(firstName, ' ', lastName) AS name",
-        "url AS avatar",
-        "round(similarity, 6) AS similarity",
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientloom.operators import picture_matching
 from clientloom.operators.identity import persons
+from clientloom.operators.lookalikes import lookalike_groups
 from clientloom.operators.shared_records import customers_with_common_records
 from clientloom.operators.similar_names import names_one_edit_apart
 from clientloom.plans.duplicates import avatar_inputs
@@ -29,11 +30,12 @@ def near_identical_pictures(spark: SparkSession, input_dir: str, tolerance: int
 def resized_avatar_matches(
     spark: SparkSession, input_dir: str, min_similarity: float = 0.98
 ) -> DataFrame:
-    """Match namesakes whose avatars show one picture at another size or brightness.
+    """Group namesakes whose avatars show one picture at another size or brightness.
 
-    Each such customer gets one row, with the least id that it matches.
+    Returns one row per member, with the group's least id as ``leader_id`` and the ``similarity``
+    by which the member's picture was matched. Groups of exactly equal pictures are left out.
     """
-    return picture_matching.lookalike_customers(*avatar_inputs(spark, input_dir), min_similarity)
+    return lookalike_groups(*avatar_inputs(spark, input_dir), min_similarity)
 
 
 def similar_name_pairs(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """The session settings that the library reads, with their defaults."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SLICE_ROWS = "spark.clientloom.sliceRows"
 FILES_PER_BATCH = "spark.clientloom.filesPerBatch"
 
@@ -32,6 +36,29 @@ def may_broadcast(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the rows of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share the rows of a shuffle. On one machine, the default is one per core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,5 +1,6 @@
 """Output tables as folders of Parquet batches, written so that a stop never corrupts them."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ from clientloom.sources.schemas import FLAG
 
 UPSERTS_PER_SNAPSHOT = 32
 _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|append|upsert)(?:-(.+))?")
+_log = logging.getLogger(__name__)
 
 
 class _Batch(NamedTuple):
@@ -103,10 +105,12 @@ class Table:
         attempts = self._attempts()
         for batch in attempts:
             if label and batch.label == label and self._is_complete(batch):
+                _log.info("Keeping %s from an earlier attempt", batch.path)
                 return self._scan([batch])
         number = attempts[-1].number + 1 if attempts else 1
         path = f"{self.path}/{number:010d}-{kind}" + (f"-{label}" if label else "")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        _log.info("Wrote %s", path)
         return self._scan([_Batch(number, kind, label, path)])
 
     def _scan(self, batches: list[_Batch], *extra_fields: StructField) -> DataFrame:

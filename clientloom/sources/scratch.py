@@ -16,15 +16,12 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(settings.SHARED_FOLDER, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {settings.SHARED_FOLDER} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="clientloom-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(settings.SHARED_FOLDER, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not settings.is_local(spark):
+        raise RuntimeError(f"Set {settings.SHARED_FOLDER} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clientloom-"))
+    return context.getCheckpointDir()
 
 
 @contextmanager

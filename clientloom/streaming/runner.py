@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from clientloom import settings
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.scratch import scratch_scope, stage
 
@@ -26,13 +27,18 @@ def run_stream(
             apply(stage(batch), f"{name}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
+        .queryName(f"{name} into {workspace.folder}")
         .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .foreachBatch(handle)
-        .start()
     )
+    # A stream keeps a state store per partition, which adaptive execution can't merge.
+    spark = workspace.spark
+    width = {settings.SHUFFLE_PARTITIONS: settings.shuffle_partitions(spark)}
+    with settings.changed_settings(spark, width):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

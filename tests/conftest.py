@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clientloom.session import start_session
+from clientloom.settings import changed_settings
 from clientloom.sinks.workspace import Workspace
 from tests.support.odd_tables import write_odd_tables
-from tests.support.sessions import CRAMPED, changed_settings
+from tests.support.sessions import CRAMPED
 
 
 @pytest.fixture(scope="session")

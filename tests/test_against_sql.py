@@ -12,9 +12,10 @@ from clientloom.plans import (
     scoring_sql,
     similarity_sql,
 )
+from clientloom.settings import changed_settings
 from clientloom.streaming import final_tables_sql
 from tests.support.rows import assert_same_rows, rows_of, run_sql
-from tests.support.sessions import CRAMPED, changed_settings, side_by_side
+from tests.support.sessions import CRAMPED, side_by_side
 
 SQL = {
     plans.customer_scoring_job: scoring_sql.EXPLAINED_CHANGED_SCORES,

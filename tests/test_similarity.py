@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from clientloom import plans
-from clientloom.operators import picture_matching
+from clientloom.operators import lookalikes
 from tests.support import plain, png_files
 from tests.support.rows import add_rows, assert_same_rows, rows_of
 
@@ -86,30 +86,34 @@ def planted_lookalikes(folder, originals: int, names: int) -> str:
 
 @pytest.mark.parametrize("names", [1, 50], ids=["one crowded name", "ordinary names"])
 def test_resized_and_brightened_copies_match_and_nothing_else(spark, tmp_path, names):
-    originals = picture_matching.BANDS * picture_matching.BUCKET_SIZE // 2
+    originals = lookalikes.BANDS * lookalikes.BUCKET_SIZE // 2
     matches = plans.resized_avatar_matches(spark, planted_lookalikes(tmp_path, originals, names))
-    found = {row["customer_id"]: row["match_id"] for row in rows_of(matches)}
-    assert found == {f"b{number}": f"a{number}" for number in range(originals)}
+    found = {row["customer_id"]: row["leader_id"] for row in rows_of(matches)}
+    assert found == {f"{kind}{n}": f"a{n}" for n in range(originals) for kind in "ab"}
 
 
-def test_lookalikes_are_namesakes_and_include_all_enlargements(spark, tables):
-    customers = {c["_id"]: c for c in plain.pictured_candidates(tables)}
-    matches = rows_of(plans.resized_avatar_matches(spark, tables))
-    for match in matches:
-        later, earlier = customers[match["customer_id"]], customers[match["match_id"]]
-        assert earlier["_id"] < later["_id"] and plain.name_of(earlier) == plain.name_of(later)
-        assert not np.array_equal(earlier["picture"], later["picture"])
+def is_enlargement(one: np.ndarray, other: np.ndarray) -> bool:
+    small, large = sorted((one, other), key=np.size)
+    return small.std() > 0 and np.array_equal(small.repeat(2, axis=0).repeat(2, axis=1), large)
 
-    def is_enlargement(small: np.ndarray, large: np.ndarray) -> bool:
-        return small.std() > 0 and np.array_equal(small.repeat(2, axis=0).repeat(2, axis=1), large)
 
-    enlarged = {
-        later["_id"]
+def test_lookalikes_are_namesakes_and_include_all_enlargements(spark, tables):
+    customers = {c["_id"]: c for c in plain.pictured_candidates(tables)}
+    rows = rows_of(plans.resized_avatar_matches(spark, tables))
+    leader_of = {row["customer_id"]: row["leader_id"] for row in rows}
+    assert len(leader_of) == len(rows)
+    for leader, ids in plain.grouped(leader_of, leader_of.get).items():
+        assert leader == min(ids)
+        assert len({plain.name_of(customers[_id]) for _id in ids}) == 1
+        assert len({plain.identity_of(customers[_id]["picture"]) for _id in ids}) > 1
+
+    enlarged = [
+        (one["_id"], other["_id"])
         for namesakes in plain.grouped(customers.values(), plain.name_of).values()
-        for earlier, later in combinations(namesakes, 2)
-        if is_enlargement(*sorted((earlier["picture"], later["picture"]), key=np.size))
-    }
-    assert enlarged and enlarged <= {match["customer_id"] for match in matches}
+        for one, other in combinations(namesakes, 2)
+        if is_enlargement(one["picture"], other["picture"])
+    ]
+    assert enlarged and all(leader_of[one] == leader_of[other] for one, other in enlarged)
 
 
 def is_one_edit(a: str, b: str) -> bool:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from clientloom.operators.ordered import OrderedGroups, first_values, sorted_lists, with_position
 from clientloom.operators.skew import HotKeys, balanced_join, with_group_totals
+from clientloom.settings import changed_settings
 from clientloom.sources.scratch import stage
 from tests.support.rows import assert_same_rows
-from tests.support.sessions import changed_settings
 
 pytestmark = pytest.mark.usefixtures("cramped")
 ROWS = 3000
