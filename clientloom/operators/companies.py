@@ -48,7 +48,7 @@ def enrichment_attempts(companies: DataFrame, fetches: DataFrame, how: str = "in
         title_without_content=uses_title & _lacks_value("title"),
     )
     text = F.when(uses_title, F.col("title.value")).otherwise(F.col("description.value"))
-    return balanced_join(candidates, read_tags(fetches, "website"), ["website"], "_id", how).select(
+    return balanced_join(candidates, read_tags(fetches), ["website"], "_id", how).select(
         "_id",
         "website",
         F.concat("entered", "icon.value").alias("avatar"),
@@ -67,7 +67,7 @@ def resolved_enrichments(companies: DataFrame, pages: DataFrame) -> DataFrame:
     """Whatever the latest good page offers: an absolute icon address, a description or a title."""
     named = _entered_websites(companies).where("trim(entered) <> ''")
     candidates = named.select("_id", urls.tidy_address(F.col("entered")).alias("website"))
-    sites = read_tags(latest_fetches(pages.where(is_successful())), "website").selectExpr(
+    sites = read_tags(latest_fetches(pages.where(is_successful()))).selectExpr(
         "website",
         "nullif(icon.value, '') AS href",
         "coalesce(nullif(description.value, ''), nullif(title.value, '')) AS description",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from clientloom.functions import json_values
 from clientloom.functions.values import first_that_applies
-from clientloom.operators.sizes import on_all_cores
 from clientloom.sources.schemas import DOCUMENT_FIELDS, LONG, SCHEMAS, TEXT, TIME, schema
 
 LOADED = "loaded"
@@ -27,8 +26,8 @@ LINK_REVISION = schema(
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
-    """Each change once, dealt out for parsing. Rows that share a ``change_id`` are copies."""
-    return on_all_cores(feed.distinct(), "change_id")
+    """Each change once. Rows that share a ``change_id`` are copies."""
+    return feed.distinct()
 
 
 def with_documents(feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clientloom.functions.html_tags import candidate_tags, first_tags
 from clientloom.operators.ordered import OrderedGroups
-from clientloom.operators.sizes import on_all_cores, reusable
+from clientloom.operators.sizes import reusable
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 METADATA = {"icon_href": "icon", "og_description": "description", "og_title": "title"}
@@ -27,19 +27,19 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return _scanned(pages).groupBy(F.col("url").alias("website")).agg(latest.alias("tags"))
 
 
-def read_tags(fetches: DataFrame, unique_key: str) -> DataFrame:
+def read_tags(fetches: DataFrame) -> DataFrame:
     """Replace ``tags`` by ``answered`` and the page's first ``icon``, ``description``, ``title``.
 
     Each of the three is null without such a tag, and otherwise has a ``value`` that may be null.
     """
-    read = on_all_cores(fetches, unique_key).withColumn("page", first_tags("tags"))
+    read = fetches.withColumn("page", first_tags("tags"))
     return read.selectExpr("*", "tags IS NOT NULL AS answered", "page.*").drop("tags", "page")
 
 
 def fetch_metadata(pages: DataFrame) -> DataFrame:
     """Each fetch once, with its url, its time and the three values of its page."""
     values = (f"{tag}.value AS {name}" for name, tag in METADATA.items())
-    fetches = read_tags(_scanned(pages).distinct(), "fetch_id")
+    fetches = read_tags(_scanned(pages).distinct())
     return fetches.selectExpr("url", *FETCH_ORDER, *values)
 
 

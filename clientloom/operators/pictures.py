@@ -48,10 +48,13 @@ def decoded(files: DataFrame, vector: Vector | None = None) -> DataFrame:
 
 
 def pictures_at(urls: DataFrame, files: DataFrame, vector: Vector | None = None) -> DataFrame:
-    """The pictures at any ``url`` of ``urls``, each decoded once.
+    """The pictures at any ``url`` of ``urls``, and perhaps others, each decoded once.
 
-    Other files are spared the decoding, unless there are too few for that to repay a join.
+    Other files are left out first where that pays: if the urls can be broadcast, or are so few
+    that shuffling the files costs less than decoding them all where they lie.
     """
     if not is_small(files):
-        files = files.join(urls.select("url").distinct(), "url", "left_semi")
+        needed = stage(urls.select("url").distinct())
+        if is_small(needed) or 2 * needed.count() < files.count():
+            files = files.join(needed, "url", "left_semi")
     return decoded(files, vector).where("digest IS NOT NULL")
