@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# HTML's token shapes. All repeats are possessive: no input can make a scan backtrack.
+# HTML's token shapes. Every repeat is possessive or inside a possessive group, so no input can make
+# a scan backtrack.
 _BLANK = r"\t\n\f\r "
 _NAME = rf"[^{_BLANK}/>][^{_BLANK}/>=]*+"
 _EQUALS = rf"[{_BLANK}]*+=[{_BLANK}]*+"
@@ -24,11 +25,11 @@ _WANTED_TAG = rf"<(?:link|meta){_NAME_END}{_ATTRIBUTES}>"
 _COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+)"
 _TEXT_ELEMENT = (
     rf"<(script|style|title|textarea|xmp|iframe|noembed|noframes){_NAME_END}{_ATTRIBUTES}"
-    rf"(?:[^<]++|<(?!/\1{_NAME_END}))*+"
+    rf"(?:[^<]+|<(?!/\1{_NAME_END}))*+"
 )
 _OTHER_MARKUP = rf"<plaintext{_NAME_END}.*+|</?[a-z][^{_BLANK}/>]*+{_ATTRIBUTES}|<[!?/][^>]*+|<"
 _UP_TO_WANTED_TAG = (
-    rf"(?is)(?:[^<]++|(?!{_WANTED_TAG})(?:{_COMMENT}|{_TEXT_ELEMENT}|{_OTHER_MARKUP}))*+"
+    rf"(?is)(?:[^<]+|(?!{_WANTED_TAG})(?:{_COMMENT}|{_TEXT_ELEMENT}|{_OTHER_MARKUP}))*+"
     rf"({_WANTED_TAG})?"
 )
 

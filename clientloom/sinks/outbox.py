@@ -4,13 +4,15 @@ Its columns are the ones Spark's message-broker sinks expect, so it can be forwa
 """
 
 import json
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from clientloom import settings
 from clientloom.functions.json_values import json_object, parsed_fields
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import constant_rows
@@ -49,22 +51,22 @@ def as_entries(results: DataFrame) -> DataFrame:
 def pack(entries: DataFrame, envelope: Envelope, max_entries: int) -> DataFrame:
     """Pack ``entries`` (a unique ``_id`` and JSON ``data``) into messages of bounded size.
 
-    Entries are dealt evenly to a few lanes per shuffle partition, and each lane is cut into
-    messages in id order. A task that runs again therefore builds the very same messages.
+    Each task strings together the entries that it holds, so nothing is shuffled. A message's key
+    is the id of its first entry.
     """
     if max_entries < 1:
         raise ValueError("A message must hold at least one entry")
-    lane = F.pmod(F.xxhash64("_id"), F.lit(4 * settings.shuffle_partitions(entries.sparkSession)))
-    place = F.row_number().over(Window.partitionBy("lane").orderBy("_id"))
-    listed = F.array_join(F.collect_list("data"), ",")
-    value = F.concat(F.lit(envelope.empty().removesuffix("]}")), listed, F.lit("]}"))
-    return (
-        entries.withColumn("lane", lane)
-        .withColumn("number", F.ceil(place / max_entries))
-        .groupBy("lane", "number")
-        .agg(value.alias("value"))
-        .select(F.concat_ws("-", "lane", "number").alias("key"), "value")
-    )
+
+    def string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = list(range(0, len(batch), max_entries))
+            lists = pa.ListArray.from_arrays([*starts, len(batch)], batch["data"])
+            keys = batch["_id"].take(starts)
+            yield pa.record_batch({"key": keys, "listed": pc.binary_join(lists, ",")})
+
+    packed = entries.select("_id", "data").mapInArrow(string_together, "key string, listed string")
+    value = F.concat(F.lit(envelope.empty().removesuffix("]}")), "listed", F.lit("]}"))
+    return packed.select("key", value.alias("value"))
 
 
 class Outbox:

@@ -33,7 +33,7 @@ class ResultStore:
         return cls(workspace, earlier)
 
     def save_run(self, job_type: str, run_at: datetime, entries: DataFrame) -> DataFrame:
-        """Save ``entries`` (a unique ``_id`` and JSON ``data``) as a run, and return its children.
+        """Save ``entries`` (a unique ``_id`` and JSON ``data``) as a run, and return them as saved.
 
         The parent is written last, so no run is listed before it is whole, and a retry adds only
         what is missing. Without entries there is no parent either.
@@ -57,7 +57,7 @@ class ResultStore:
             *shared,
         )
         self.table.append(parent, label=f"{run}-parent")
-        return saved
+        return saved.select(F.substr("_id", F.lit(len(run) + 2)).alias("_id"), "data")
 
     def raise_suggestions(
         self, job: str, run_at: datetime, raised: DataFrame, refresh_data: bool = False

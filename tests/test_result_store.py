@@ -8,7 +8,7 @@ import pytest
 
 from clientloom import plans
 from clientloom.plans import hygiene_sql, results_sql, scoring_sql
-from clientloom.sinks.outbox import Outbox
+from clientloom.sinks.outbox import Envelope, Outbox, pack
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace
 from tests.support import plain
@@ -48,7 +48,17 @@ def test_scoring_messages_are_bounded_and_hold_each_result_once(spark, tables, w
         sent = plans.scoring_messages(spark, tables, workspace.folder, max_entries=2)
     assert_same_rows(sent.select("_id", "score"), run_sql(tables, scoring_sql.CHANGED_SCORES))
     sizes = Counter(row["message_key"] for row in rows_of(sent))
-    assert set(sizes.values()) == {1, 2} and len(published(workspace)) == len(sizes)
+    assert max(sizes.values()) == 2 and len(published(workspace)) == len(sizes)
+
+
+def test_the_last_message_of_a_task_takes_the_rest(spark):
+    entries = spark.range(5, numPartitions=1).selectExpr("string(id) AS _id", "string(id) AS data")
+    messages = pack(entries, Envelope("action", "count", "numbers"), max_entries=2)
+    assert {key: json.loads(value) for key, value in messages.collect()} == {
+        "0": {"action": "count", "numbers": [0, 1]},
+        "2": {"action": "count", "numbers": [2, 3]},
+        "4": {"action": "count", "numbers": [4]},
+    }
 
 
 def test_forwarding_sends_each_message_once(spark, odd, tmp_path, workspace):
