@@ -60,4 +60,7 @@ def as_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
 
 def from_table(rows: DataFrame) -> dict[str, float]:
     """A saved model, which has one row per feature."""
-    return dict(rows.select("feature", "weight").collect())
+    weights = dict(rows.select("feature", "weight").collect())
+    if INTERCEPT not in weights:
+        raise ValueError("No model has been saved in this output folder")
+    return weights

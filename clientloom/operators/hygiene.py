@@ -104,21 +104,24 @@ def is_about_brands() -> Column:
     return F.col("message") == BRAND_MESSAGE
 
 
-def emptiness_suggestions(findings: DataFrame) -> DataFrame:
-    """For each of the three messages its sorted, perhaps empty ``ids`` and the JSON ``data``."""
+def finding_lists(findings: DataFrame) -> DataFrame:
+    """For each of the three messages its sorted, perhaps empty list of ``ids``."""
     messages = [*CHANNEL_MESSAGES.values(), BRAND_MESSAGE]
-    lists = sorted_lists(reusable(findings), ["message"], "_id", "ids")
+    return (
+        constant_rows(findings.sparkSession, message=messages)
+        .join(sorted_lists(reusable(findings), ["message"], "_id", "ids"), "message", "left")
+        .withColumn("ids", F.coalesce("ids", F.array()))
+    )
+
+
+def list_suggestions(lists: DataFrame) -> DataFrame:
+    """Lists of findings as suggestions: the ``message`` and the JSON ``data``."""
     data = json_object(
         "message",
         F.when(~is_about_brands(), F.col("ids")).alias("channelIds"),
         F.when(is_about_brands(), F.col("ids")).alias("brandIds"),
     )
-    return (
-        constant_rows(findings.sparkSession, message=messages)
-        .join(lists, "message", "left")
-        .withColumn("ids", F.coalesce("ids", F.array()))
-        .withColumn("data", data)
-    )
+    return lists.select("message", data.alias("data"))
 
 
 def _listed_integrations(channels: DataFrame, *columns: str) -> DataFrame:

@@ -69,8 +69,8 @@ def emptiness_suggestion_job(
     returned beside the ``stored_ids``. :func:`suggestion_refresh` updates the lists instead.
     """
     store = ResultStore.continuing(Workspace(spark, output_dir), input_dir)
-    found = stage(hygiene.emptiness_suggestions(empty_channels_and_brands(spark, input_dir)))
-    stored = store.raise_suggestions("emptiness", run_at, found.select("message", "data"))
+    found = stage(hygiene.finding_lists(empty_channels_and_brands(spark, input_dir)))
+    stored = store.raise_suggestions("emptiness", run_at, hygiene.list_suggestions(found))
     stored_ids = F.when(hygiene.is_about_brands(), F.col("brandIds")).otherwise(F.col("channelIds"))
     return stored.join(found.select("message", "ids"), "message").select(
         "message",
@@ -92,8 +92,8 @@ def suggestion_refresh(
     Returns every suggestion in the store afterwards.
     """
     store = ResultStore.continuing(Workspace(spark, output_dir), input_dir)
-    found = hygiene.emptiness_suggestions(empty_channels_and_brands(spark, input_dir))
-    raised = found.where("size(ids) > 0").select("message", "data")
+    found = hygiene.finding_lists(empty_channels_and_brands(spark, input_dir))
+    raised = hygiene.list_suggestions(found.where("size(ids) > 0"))
     touched = store.raise_suggestions("refresh", run_at, raised, refresh_data=True)
     return (
         suggestions(store.table.read())

@@ -44,6 +44,11 @@ def test_a_saved_propensity_model_scores_without_seeing_deals(spark, odd, tmp_pa
     assert all(0 <= row.probability < 0.5 for row in retrained.collect())
 
 
+def test_scoring_without_a_saved_model_says_so(spark, odd):
+    with pytest.raises(ValueError, match="No model"):
+        plans.deal_propensity(spark, odd, train=False)
+
+
 def cost_of(points: np.ndarray, segments: np.ndarray) -> tuple[float, np.ndarray]:
     """The k-means cost of an assignment, and each point's nearest segment by the means."""
     used = np.unique(segments)
@@ -109,9 +114,10 @@ def test_match_model_separates_held_out_pairs(spark, twins):
     assert area_under_curve(held.probability, held.same) > 0.8
 
 
-def test_held_out_pairs_that_the_model_would_merge_are_confirmed_by_pictures(spark, sample):
-    held = held_out_pairs(spark, sample)
-    assert held[held.probability >= 0.5].same.mean() > 0.85
+def test_pictures_confirm_proposed_pairs_more_often_than_rejected_ones(spark, large_sample):
+    held = held_out_pairs(spark, large_sample)
+    confirmed = held.same.groupby(held.probability >= 0.5).mean()
+    assert confirmed[True] > 0.9 and confirmed[True] > confirmed[False] + 0.05
 
 
 def test_match_model_proposes_only_for_live_customers_without_avatar(spark, tables):

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from clientloom import plans
+from clientloom.operators.results import STRICT_JSON_BYTES
 from clientloom.plans import hygiene_sql, results_sql, scoring_sql
 from clientloom.sinks.outbox import Envelope, Outbox, pack
 from clientloom.sinks.result_store import ResultStore
@@ -147,6 +148,17 @@ def test_suggesting_twice_equals_once_and_touches_nothing_else(spark, odd, works
     assert {row["_id"] for row in before} <= {row["_id"] for row in store}
 
 
+def test_a_suggestion_with_a_huge_list_is_stored_whole_and_found_again(spark, tmp_path, workspace):
+    count = STRICT_JSON_BYTES // 100
+    channels = spark.range(count).selectExpr("rpad(concat(id, '-'), 100, 'x') AS _id")
+    channels.write.parquet(str(tmp_path / "channels.parquet"))
+    folder = add_rows(tmp_path, brands=[], integrations=[])
+    for day, action in (1, "inserted"), (2, "reset"):
+        raised = plans.emptiness_suggestion_job(spark, folder, workspace.folder, at(day))
+        lists = raised.where("found_ids = stored_ids").selectExpr("action", "size(stored_ids)")
+        assert sorted(lists.collect()) == [(action, 0), (action, count), (action, count)]
+
+
 @pytest.mark.parametrize("job", [plans.mark_notified, plans.job_detail])
 def test_reading_marks_only_the_requested_rows(spark, odd, workspace, job):
     run_with_stops(lambda: job(spark, odd, workspace.folder), workspace.folder)
