@@ -17,7 +17,8 @@ def ranked_scores(customers: DataFrame, links: DataFrame) -> DataFrame:
     """Each customer's score, its rank, and the share of customers who score no higher.
 
     Customers are never sorted. Ranks come from a histogram of the different scores, which is
-    summed up in bands of equal magnitude; a 64-bit score allows for 19 such bands.
+    summed up in bands of equal magnitude; a 64-bit score allows for 19 such bands. The histogram
+    grows only with the square root of the points that all customers have together.
     """
     scores = stage(with_scores(customers, links).select("_id", "score"))
     band = F.length(F.col("score").cast("string"))
