@@ -1,11 +1,14 @@
-"""Decisions that depend on how much data a DataFrame reads, taken without running a job."""
+"""Choices of plan that depend on how much data a DataFrame holds. None of them changes a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from clientloom import settings
 from clientloom.sources.scratch import stage
 
 _BYTES_PER_ROW = 200
+_BYTES_PER_FIELD = 8
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -20,6 +23,29 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= settings.slice_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def _content_bytes(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(0)
+    return F.zeroifnull(F.octet_length(value.cast("string")))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the decoded rows are within the session's broadcast threshold.
+
+    The rows themselves are weighed, as file sizes say nothing about repetitive or exploded data.
+    Weighing stops at the number of rows that would pass the threshold even if all were empty.
+    """
+    allowed = settings.broadcast_bytes(rows.sparkSession)
+    if allowed <= 0:
+        return False
+    fixed = _BYTES_PER_FIELD * (1 + len(rows.columns))
+    weights = rows.select(sum(map(_content_bytes, rows.schema), F.lit(fixed)).alias("bytes"))
+    return (weights.limit(allowed // fixed + 1).agg(F.sum("bytes")).first()[0] or 0) <= allowed
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read again: staged, unless their input is small."""
     return rows if is_small(rows) else stage(rows)
@@ -28,10 +54,10 @@ def reusable(rows: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows to all cores before costly per-row work, if their scan may leave cores idle.
 
-    That happens when the input has less than a Parquet row group per core. Larger inputs are left
-    where they are, so bulky columns are never shuffled at scale.
+    That happens when the input has neither a file nor a Parquet row group for each core. Other
+    inputs are left where they are, so bulky columns are never shuffled at scale.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _input_bytes(rows) >= cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores, unique_key)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, unique_key)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientloom import settings
-from clientloom.operators.sizes import is_small
+from clientloom.operators.sizes import fits_broadcast, is_small
 
 SALT = "_salt"
 _SAMPLES_PER_SLICE = 20
@@ -105,12 +105,15 @@ def balanced_join(
 ) -> DataFrame:
     """Join many ``rows`` per key to few ``lookup`` rows per key, however skewed the keys are.
 
-    A lookup that is known to be small is broadcast. Otherwise the hot keys are salted by the
-    column ``spread_by``, whose values should differ within a key. Where the rows are costly to
-    compute, ``keys_like`` names a cheaper table with the same hot keys.
+    A lookup from small files is weighed, and broadcast if it is light. Otherwise the hot keys are
+    salted by the column ``spread_by``, whose values should differ within a key. Where the rows are
+    costly to compute, ``keys_like`` names a cheaper table with the same hot keys.
     """
-    if settings.may_broadcast(rows.sparkSession) and is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    if is_small(lookup):
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), list(keys), how)
+        # Spark would go by the size of the files, and broadcast it all the same.
+        lookup = lookup.hint("merge")
     hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
     return hot.join(rows, lookup, spread_by, how)
 

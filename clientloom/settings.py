@@ -31,9 +31,9 @@ def files_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(FILES_PER_BATCH, "1000"))
 
 
-def may_broadcast(spark: SparkSession) -> bool:
-    """Whether the session allows small tables to be broadcast."""
-    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How large a table the session allows to be broadcast; negative if none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -43,15 +43,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a temporary Parquet table, for plans that read them several times.
 
     This cuts the lineage, lets readers prune columns, and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _written(compute(), folder)
 
 
 def stage_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
