@@ -99,6 +99,7 @@ class Encoder:
         data, text_offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & self._opens_word[data[1:]]
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
