@@ -97,8 +97,14 @@ def _confirmed_spans(text: str, wrappings: int = _WRAPPINGS) -> Iterator[Span]:
         lines = list(_LINE.finditer(text, *match.span()))
         yield from _key_spans(text, lines)
         if wrappings:
-            inside = _confirmed_spans(_decoded(lines)[0].decode("latin-1"), wrappings - 1)
-            yield from ((kind, *match.span()) for kind, _, _ in islice(inside, 1))
+            yield from islice(_wrapped_spans(lines, wrappings - 1), 1)
+
+
+def _wrapped_spans(lines: list[re.Match], wrappings: int) -> Iterator[Span]:
+    """What the decoded lines hold. The last is left out first, as it may be just the next word."""
+    for some in filter(None, [lines[:-1], lines]):
+        for kind, _, _ in _confirmed_spans(_decoded(some)[0].decode("latin-1"), wrappings):
+            yield kind, some[0].start(1), some[-1].end(1)
 
 
 def find_secrets(text: str) -> list[Span]:
