@@ -39,9 +39,10 @@ class _Unpacked:
         fitting = bisect_right(self._lengths, room)
         return self._lengths[fitting - 1] if fitting else None
 
-    def best_two(self, room: int) -> tuple[int, ...]:
-        """The lengths of the two items that fill the room most tightly, if any two fit."""
-        best, filled, low, high = (), 0, 0, bisect_right(self._lengths, room) - 1
+    def best_two(self, room: int, above: int) -> tuple[int, ...]:
+        """The lengths of the two items above a length that fill the room most tightly, if any."""
+        best, filled = (), 0
+        low, high = bisect_right(self._lengths, above), bisect_right(self._lengths, room) - 1
         while low <= high and filled < room:
             short, long = self._lengths[low], self._lengths[high]
             if short + long > room:
@@ -64,11 +65,12 @@ class _Unpacked:
         self._items[length].append(item)
 
 
-def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
+def best_two_fit(lengths: Sequence[int], capacity: int, filler: int = 0) -> Iterator[list[int]]:
     """Pack items of lengths from 1 to ``capacity`` (Friesen and Langston, 1991).
 
     A bin takes the longest item that fits for as long as any does. Then its smallest item makes
-    way for two unpacked ones, if those fill the widened gap more tightly. Yields each bin's items.
+    way for two unpacked ones, if those fill the widened gap more tightly. Items up to the length
+    ``filler`` are not used for that. Yields each bin's items.
     """
     unpacked = _Unpacked(lengths)
     while unpacked.longest(capacity):
@@ -77,12 +79,18 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
             items.append(unpacked.take(length))
             gap -= length
         smallest = lengths[items[-1]]
-        if gap and sum(two := unpacked.best_two(gap + smallest)) > smallest:
+        if gap and sum(two := unpacked.best_two(gap + smallest, filler)) > smallest:
             replaced, items[-1:] = items[-1], map(unpacked.take, two)
             unpacked.put_back(replaced, smallest)
         yield items
 
 
+def _fewest_bins(lengths: Sequence[int], capacity: int) -> list[list[int]]:
+    """Tight early bins can use up the short items that later ones need, so try sparing them."""
+    fillers = 0, capacity // 6, capacity // 4
+    return min((list(best_two_fit(lengths, capacity, filler)) for filler in fillers), key=len)
+
+
 def cut_documents(
     docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None
 ) -> DataFrame:
@@ -147,7 +155,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) ->
         shard = shard.sort_by(_KEY)
         keys, lengths = shard[_KEY].to_pylist(), shard["length"].to_pylist()
         sequence_ids, offsets = [0] * len(keys), [0] * len(keys)
-        for items in best_two_fit(lengths, capacity):
+        for items in _fewest_bins(lengths, capacity):
             filled = 0
             for item in items:
                 sequence_ids[item], offsets[item] = keys[items[0]], filled
