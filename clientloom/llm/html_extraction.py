@@ -79,7 +79,7 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """The article of every row of ``page_id``, ``url`` and ``html``, without what surrounds it.
 
-    ``paths`` is a result of :func:`host_paths`, by default that of these pages. Returns ``page_id``,
+    ``paths`` is a result of :func:`host_paths`, by default for these pages. Returns ``page_id``,
     ``url``, ``text``, the ``path`` that it was taken from, and whether that was chosen ``by_host``.
     The text has a line per block, with character references decoded and white space collapsed.
 

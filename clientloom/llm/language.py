@@ -73,7 +73,7 @@ class LanguageModel:
     """Centroids as the columns of a matrix, and for each its language and what to expect of it.
 
     A short text is a noisy sample of its language, and so lies further from the centroid. With n
-    n-grams its cosine is expected at 1 / sqrt(1 + ``noise`` / n), but not above the ``typical`` one.
+    n-grams its cosine is expected at 1 / sqrt(1 + ``noise`` / n), or the ``typical`` one if less.
     """
 
     idf: np.ndarray
@@ -110,7 +110,7 @@ class LanguageModel:
 
 
 def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's documents have each feature, and each language. Letterless ones don't."""
+    """How many of a task's documents with letters have each feature, and each language."""
     count, with_feature, with_language = _NgramCounter(), np.zeros(FEATURES, np.int64), {}
     for batch in batches:
         for text, language in zip(batch["text"], batch["lang"].to_pylist()):
@@ -137,7 +137,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], most: int, seed: int) ->
 def train_language_model(
     docs: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000, seed: int = 0
 ) -> LanguageModel:
-    """Learn languages from those rows of ``doc_id``, ``text`` and ``lang`` with letters and a label.
+    """Learn languages from the labelled rows of ``doc_id``, ``text`` and ``lang`` with letters.
 
     Document frequencies are counted over all those rows. The centroids of a language are clustered
     from a seeded sample of at most ``sample_per_language`` of them, each read whole. Without any

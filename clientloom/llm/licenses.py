@@ -117,7 +117,7 @@ def scan_licenses(
     slack: int = 8,
     min_score: float = 0.8,
 ) -> DataFrame:
-    """The ``doc_id`` and ``n_words`` of every row, and the ``matches`` of templates in its ``text``.
+    """The ``doc_id`` and ``n_words`` of every row, and the template ``matches`` in its ``text``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A match
     has its ``start`` and exclusive ``end`` in words, the number of its ``template``, that one's

@@ -94,7 +94,7 @@ class Mix:
         return share["epochs"] + F.when(draw <= share["last_draw"], 1).otherwise(0)
 
     def repetitions(self) -> DataFrame:
-        """Per input row its ``size``, its source's figures, its ``copies`` and the words ``taken``."""
+        """Per input row its ``size``, its source's figures, its ``copies`` and words ``taken``."""
         copies = self._copies(F.col("draw"))
         return balanced_join(self._sized, self._shares, [_SOURCE], "draw").select(
             "doc_id",
@@ -120,7 +120,7 @@ def plan_mix(
     max_epochs: float = 2.0,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``budget_share`` times the words in rows of ``doc_id``, ``source`` and ``text``.
+    """Plan a mix of ``budget_share`` times the words of ``doc_id``, ``source``, ``text`` rows.
 
     ``weights`` maps sources to weights, and leaves out the unnamed. A sequence is dealt in turn to
     the sources in code point order. No source gives over ``max_epochs`` times its words, and each

@@ -176,9 +176,9 @@ class VectorIndex:
     ) -> DataFrame:
         """The ``k`` nearest found for rows of ``vec_id`` and ``embedding``, other than that id.
 
-        Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original
-        vectors in double precision. Ties go to the smaller id. Queries are usable under the same
-        terms as indexed vectors; the others, and those without any candidate, give no rows.
+        Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the
+        original vectors in double precision. Ties go to the smaller id. Queries are usable on the
+        same terms as indexed vectors; the others, and those without any candidate, give no rows.
 
         As many lists are probed as hold ``recall`` of the true neighbours of ``sample_queries``
         queries, which are found by brute force. ``significance`` is that of the dimension test.
@@ -199,7 +199,7 @@ class VectorIndex:
 
 
 def build_index(vectors: DataFrame, tile_rows: int = 2048, seed: int = 0) -> VectorIndex:
-    """Index every usable row of ``vec_id`` and ``embedding``, in about as many lists as rows in one.
+    """Index every usable row of ``vec_id`` and ``embedding``, n rows in about sqrt(n) lists.
 
     Centroids come from a seeded sample within ``SAMPLE_VECTORS`` and ``SAMPLE_VALUES``. A task
     holds about ``tile_rows`` vectors and as many queries, however many vectors are equal.
@@ -213,7 +213,8 @@ def build_index(vectors: DataFrame, tile_rows: int = 2048, seed: int = 0) -> Vec
     dimensions, total = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
     usable = _one_per_id(usable, dimensions)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
-    most = min(SAMPLE_VECTORS, SAMPLE_VALUES // dimensions, 4 * _SAMPLE_PER_LIST * math.isqrt(total))
+    plenty = 4 * _SAMPLE_PER_LIST * math.isqrt(total)
+    most = min(plenty, SAMPLE_VECTORS, SAMPLE_VALUES // dimensions)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2**53
     sample = usable.where(draw * total < 1.25 * most).orderBy(draw).limit(most).toArrow()
     points = _rotated(_matrix(sample["embedding"]) if len(sample) else rotation, rotation)
@@ -238,5 +239,6 @@ def build_index(vectors: DataFrame, tile_rows: int = 2048, seed: int = 0) -> Vec
     dealt = filed.join(_parts(filed, tile_rows, "cells"), "list")
     by_cell = dealt.withColumn("cell", _dealt("vec_id", "cells")).groupBy("list", "cell")
     vector = filed.schema["embedding"].dataType.simpleString()
-    shape = f"list int, cell long, vec_ids array<long>, blocks array<binary>, originals array<{vector}>"
-    return VectorIndex(stage(by_cell.applyInArrow(to_cell, shape)), model, tile_rows)
+    contents = f"vec_ids array<long>, blocks array<binary>, originals array<{vector}>"
+    cells = by_cell.applyInArrow(to_cell, f"list int, cell long, {contents}")
+    return VectorIndex(stage(cells), model, tile_rows)

@@ -30,7 +30,7 @@ def _section(name: Column, text: Column) -> Column:
 
 
 def line_sections(text: Column | str) -> Column:
-    """A text as its ``lead`` line and further ``body`` lines, each with the white space after it."""
+    """A text as its ``lead`` line and ``body`` lines, each with the white space after it."""
     lines = F.regexp_extract_all(or_empty(text), F.lit(r"(?s)\A\z|(?=.)\s*+[^\n]*+\s*+"), 0)
     return F.transform(
         lines, lambda line, place: _section(F.when(place == 0, "lead").otherwise("body"), line)

@@ -31,8 +31,8 @@ SYLLABLES = {
 
 def prose(words: int, seed: int, lang: str = "en") -> str:
     """Invented words with the syllables of a language."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    rng, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def words_in(text: str | None) -> list[str]:

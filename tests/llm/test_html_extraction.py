@@ -39,7 +39,7 @@ def unlabelled_page(number: int, article: str, remarks: str) -> str:
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("<article><h1>A &amp; B</h1><p>c\n  d<b>e</b><br>f &#233;&lt;p&gt;", "A & B\nc de\nf é<p>"),
+        ("<main><h1>A &amp; B</h1><p>c\n  d<b>e</b><br>f &#233;&lt;p&gt;", "A & B\nc de\nf é<p>"),
         ('<script>x="</p><p>no"</script><style>p{}</style><p title="a>b">yes<!-- <p>no -->', "yes"),
         ("<nav>menu</nav><header>site</header><p>text<aside>more</aside><footer>end", "text"),
         ('<main><p>a<div class="ad">buy</div><p>b<form>mail</form><div id="comments">c', "a\nb"),

@@ -16,7 +16,8 @@ def labelled_rows() -> list[tuple]:
     """Two languages, of which the second is written in two scripts."""
     spellings = [("en", "en"), ("two", "de"), ("two", "ru")] * 60
     rows = [(n, prose(20 + n, n, script), lang) for n, (lang, script) in enumerate(spellings)]
-    return [*rows, rows[0], (None, "the", "en"), (-1, None, "xx"), (-2, "123", "yy"), (-3, "ñ", None)]
+    unusable = [(-1, None, "xx"), (-2, "123", "yy"), (-3, "ñ", None)]
+    return [*rows, rows[0], (None, "the", "en"), *unusable]
 
 
 @pytest.fixture(scope="module")

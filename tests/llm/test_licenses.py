@@ -57,7 +57,8 @@ def test_notices_are_told_apart_and_survive_rewording(spark):
     scanned = rows_of(scan_licenses(documents(spark, list(enumerate(framed)))).orderBy("doc_id"))
     found = [[m for m in row["matches"] if not TEMPLATES[m["template"]].exact] for row in scanned]
     for text, label, (match,) in zip(texts, [*(n.label for n in NOTICES), "mit"], found):
-        assert (match["label"], match["start"], match["end"]) == (label, 50, 50 + len(words_in(text)))
+        assert (match["label"], match["start"]) == (label, 50)
+        assert match["end"] == 50 + len(words_in(text))
     assert found[len(NOTICES)][0]["score"] == (len(words) - 2) / len(reworded)
     assert [len(matches) for matches in found[len(texts) :]] == [0, 0, 2]
 

@@ -60,7 +60,7 @@ def test_a_third_of_equal_vectors_is_split_over_cells_and_ties_go_to_small_ids(s
     truth, found = brute_force(by_id, range(0, 900, 10), 5), rows_of(index.search(queries, 5))
     assert_same_rows(index.exact_search(queries, 5), truth)
     assert recall(found, truth) >= 0.9
-    assert_same_rows(*([row for row in side if row["query_id"] % 3 == 0] for side in (found, truth)))
+    assert_same_rows(*([r for r in side if r["query_id"] % 3 == 0] for side in (found, truth)))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):

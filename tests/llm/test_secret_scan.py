@@ -114,7 +114,11 @@ def test_damaged_keys_never_raise(damage, place):
 
 def by_plain_patterns(doc_id: int | None, text: str | None) -> dict:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    rules = {
+        "assign": (assign, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     spans = sorted(
         (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(rules.items())

@@ -61,7 +61,7 @@ def allocated(tokenizer: Tokenizer, parts: list[str], rule: str) -> list[tuple]:
     for start, end in tokenizer.encode("".join(parts)).offsets:
         overlaps = {n: min(end, b) - max(start, a) for n, (a, b) in enumerate(borders)}
         touched = [n for n, overlap in overlaps.items() if overlap > 0]
-        owners = {"first": touched[0], "last": touched[-1], "majority": max(touched, key=overlaps.get)}
+        owners = dict(first=touched[0], last=touched[-1], majority=max(touched, key=overlaps.get))
         tokens[owners[rule]] += 1
         crossing[owners[rule]] += len(touched) > 1
     return [(*span, tokens[n], crossing[n]) for n, span in enumerate(borders)]
