@@ -42,6 +42,7 @@ _ARTICLE_WORDS = {"article", "main", "content", "post", "entry", "story"}
 _NESTING_DECAY = 0.7
 _ARTICLE_BONUS = _HEADLINE_BONUS = 2.0
 _HEADLINE_SHARE = 0.25
+_MENU_LINKS = 3
 _PATH_STEPS = 6
 
 
@@ -58,6 +59,7 @@ class Element:
     in_article: bool = False
     holds_headline: bool = False
     dropped: bool = False
+    links: int = 0
     all_chars: int = 0
     kept_chars: int = 0
     prose: float = 0.0
@@ -67,6 +69,12 @@ class Element:
     def score(self) -> float:
         return self.prose * self.bonus
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether this is a list or box of links, with little but separators between them."""
+        is_box = self.tag in ("ul", "ol") or self.tag in _CONTAINERS
+        return is_box and self.links >= _MENU_LINKS and self.all_chars < 2 * self.links
+
     @property
     def path(self) -> str:
         """The tags and first classes of the nearest ancestors, with numbers masked."""
@@ -94,6 +102,7 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
         in_link=parent.in_link or tag == "a",
         in_article=parent.in_article or is_article,
         holds_headline=tag in ("h1", "main"),
+        links=int(tag == "a"),
         bonus=_ARTICLE_BONUS if is_article else 1.0,
     )
 
@@ -147,12 +156,13 @@ class Page:
         root, *others = self._elements
         for element in reversed(others):
             element.parent.all_chars += element.all_chars
+            element.parent.links += 0 if element.is_menu else element.links
             element.parent.holds_headline |= element.holds_headline
         for element in others:
             is_wrapper = element.tag in _CONTAINERS and 2 * element.all_chars > root.all_chars
             is_spared = element.in_article if element.is_header else is_wrapper
             is_furniture = element.is_furniture and not (element.holds_headline and is_spared)
-            element.dropped = element.parent.dropped or is_furniture
+            element.dropped = element.parent.dropped or is_furniture or element.is_menu
         self._runs = [run for run in self._runs if not run[1].dropped]
 
     def _score(self) -> None:

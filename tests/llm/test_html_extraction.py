@@ -49,6 +49,7 @@ def unlabelled_page(number: int, article: str, remarks: str) -> str:
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p>1 < 2", "a\nb\nc\nd\n1 < 2"),
         ('<p>a <span hidden>b</span><a href=x/>link</a><svg/> c</div></p>', "a link c"),
         ('<div class="p"><p>one</div><div class="ad">x</div><div class="p"><p>two', "one\ntwo"),
+        ("<main><p>a <a>b</a><div><a>c</a> | <a>d</a> | <a>e</a></div>", "a b"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href='x", "cut"),
