@@ -39,7 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and recount ``n_chars``. All rows stay, null texts as null."""
+    """Mask every secret, and recount ``n_chars``. All rows stay, null texts as null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -65,6 +65,14 @@ STAGES = [
 ]
 
 
+def finished_stage(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
+    """What a stage wrote, from the one of its numbered attempts that was completed, if any was."""
+    for attempt in files.children(spark, f"{output_dir}/{name}"):
+        if files.exists(spark, f"{output_dir}/{name}/{attempt}/_SUCCESS"):
+            return spark.read.parquet(f"{output_dir}/{name}/{attempt}")
+    return None
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder, and return the last one's rows.
 
@@ -73,11 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir)
     for name, function in STAGES:
-        path = f"{output_dir}/{name}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
+        if finished_stage(spark, output_dir, name) is None:
+            attempt = len(files.children(spark, f"{output_dir}/{name}")) + 1
             with scratch_scope():
-                function(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+                function(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}/{attempt}")
+        docs = finished_stage(spark, output_dir, name)
     return docs
 
 
