@@ -1,6 +1,7 @@
 """Every stage's decisions reach the next, and a stopped pipeline resumes."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -20,8 +21,10 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path, monk
     docs = documents(spark, staying + copies + foreign)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
-    packed = rows_of(corpus_pipeline.run(spark, tmp_path, f"{tmp_path}/out"))
-    tables = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    output, names = f"{tmp_path}/output", [name for name, _ in corpus_pipeline.STAGES]
+    Path(output, "secret_scan", "1", "_temporary").mkdir(parents=True)
+    packed = rows_of(corpus_pipeline.run(spark, tmp_path, output))
+    tables = [corpus_pipeline.finished_stage(spark, output, name) for name in names]
     assert all(table.dtypes == docs.dtypes for table in tables[:-1])
     known, distinct, masked, mixed = map(rows_of, tables[:-1])
     assert_same_rows(known, documents(spark, staying + copies))
@@ -33,9 +36,8 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path, monk
     assert set(repeats.values()) == {1, 2}
     assert Counter(row["doc_id"] for row in packed if row["piece"] == 0) == repeats
 
-    finished = [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES]
-    monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
-    assert_same_rows(corpus_pipeline.run(spark, tmp_path, f"{tmp_path}/out"), packed)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name in names])
+    assert_same_rows(corpus_pipeline.run(spark, tmp_path, output), packed)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
