@@ -2,12 +2,14 @@
 
 ``from_json`` and ``get_json_object`` turn numbers into strings and overlook trailing text. A
 variant remembers each value's JSON type, so documents can be checked without leaving the JVM.
+Only the texts that its parser refuses are read again, by :mod:`clientloom.functions.large_json`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from clientloom.functions.large_json import reread
 from clientloom.functions.values import translated
 from clientloom.sources.schemas import INT, LONG, TEXT, TEXT_LIST, TEXT_MAP
 
@@ -34,39 +36,62 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 
+# Where a field that was read again has its value, by column type.
+_SLOTS = {TEXT: "text", LONG: "integer", INT: "integer", TEXT_LIST: "texts", TEXT_MAP: "entries"}
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name`` for the functions below: null unless ``text`` is one JSON object.
 
-    Of a repeated field the last counts. Spark offers that only as a session setting, which is
-    switched on here.
+    The rules are the same at every size and depth. Of a repeated field the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after one value, so the text is framed as [text, its own hash]: the
     # hash comes second only if nothing follows the object.
-    framed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    parsed = rf"if({text} RLIKE r'^\s*\{{', {framed}, NULL)"
-    whole = f"if(try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text}), {name}, NULL)"
+    framed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == F.xxhash64(text)
+    opens_object, so_far = F.col(text).rlike(r"^\s*\{"), F.col(name)
+    again = reread(F.when(so_far.isNull() & opens_object, F.col(text)))
+    steps = [
+        F.when(opens_object, framed),
+        F.when(is_whole, so_far),
+        F.struct(so_far.alias("parsed"), again.alias("reread")),
+    ]
     # A generator keeps later filters from being pushed down, each with its own copy of the parse.
-    for step in parsed, whole:
-        rows = rows.withColumn(name, F.expr(f"explode(array({step}))"))
-    return rows
+    for step in steps:
+        rows = rows.withColumn(name, F.explode(F.array(step)))
+    is_object = so_far["parsed"].isNotNull() | so_far["reread"].isNotNull()
+    return rows.withColumn(name, F.when(is_object, so_far))
+
+
+def field_types(document: str) -> Column:
+    """The top-level fields of a parsed object, as a map from their names to their JSON types."""
+
+    def json_type(_: Column, value: Column) -> Column:
+        outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+        return F.coalesce(translated(outer_type, _JSON_TYPES), F.lit("number"))
 
+    parsed = F.variant_get(f"{document}.parsed", "$[0]", "map<string,variant>")
+    reread_types = F.transform_values(f"{document}.reread", lambda _, value: value["type"])
+    return F.coalesce(F.transform_values(parsed, json_type), reread_types)
 
-def fields_of(document: str) -> Column:
-    """The top-level fields of a parsed object, as a map from names to variants."""
-    return F.variant_get(document, "$[0]", "map<string,variant>")
+
+def _reread_value(document: str, name: str, kind: DataType) -> str:
+    return f"try_cast({document}.reread['{name}'].{_SLOTS[kind]} AS {kind.simpleString()})"
 
 
 def field(document: str, name: str, kind: DataType) -> Column:
     """A top-level field that is known to fit its column type."""
-    return F.try_variant_get(document, f"$[0].{name}", kind.simpleString())
+    parsed = f"try_variant_get({document}.parsed, '$[0].{name}', '{kind.simpleString()}')"
+    return F.expr(f"coalesce({parsed}, {_reread_value(document, name, kind)})")
 
 
 def fits(document: str, name: str, kind: DataType) -> Column:
     """Whether a top-level field is null or strictly of the column type; null if it is absent."""
-    value = f"variant_get({document}, '$[0].{name}')"
-    return F.expr(_FITS[kind].format(value=value, type=f"schema_of_variant({value})"))
+    value = f"variant_get({document}.parsed, '$[0].{name}')"
+    parsed = _FITS[kind].format(value=value, type=f"schema_of_variant({value})")
+    is_null = f"{document}.reread['{name}'].type = 'null'"
+    has_value = f"{_reread_value(document, name, kind)} IS NOT NULL"
+    return F.expr(f"coalesce({parsed}, {is_null} OR {has_value})")
 
 
 def strict_field(document: str, name: str, kind: DataType) -> Column:
@@ -74,12 +99,6 @@ def strict_field(document: str, name: str, kind: DataType) -> Column:
     return F.when(fits(document, name, kind), field(document, name, kind))
 
 
-def json_type(value: Column | str) -> Column:
-    """The name that JSON gives to a variant's type."""
-    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(translated(outer_type, _JSON_TYPES), F.lit("number"))
-
-
 def json_object(*fields: Column | str) -> Column:
     """The JSON text of an object with these fields. Null fields are left out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
@@ -87,4 +106,4 @@ def json_object(*fields: Column | str) -> Column:
 
 def parsed_fields(text: str, shape: StructType) -> Column:
     """The fields of JSON text that this library wrote itself, as columns from a single parse."""
-    return F.inline(F.array(F.from_json(text, shape)))
+    return F.inline(F.array(F.from_json(text, shape, {"maxStringLen": str(2**31 - 1)})))

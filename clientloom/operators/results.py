@@ -12,7 +12,7 @@ from clientloom.operators.ordered import OrderedGroups
 from clientloom.operators.scoring import narrow_profile_score
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join
-from clientloom.sources.schemas import LONG, TEXT, TEXT_LIST, schema
+from clientloom.sources.schemas import LONG, TEXT, TEXT_LIST
 
 # The types under which the jobs save their results.
 MERGE = "mergeCustomers"
@@ -20,8 +20,6 @@ ENRICHMENT = "fillCompanyInfo"
 SCORING = "customerScoring"
 SUGGESTION = "suggestion"
 JOB_TYPES = [MERGE, ENRICHMENT, SCORING, SUGGESTION]
-# A list of millions of ids outgrows Spark's variant type, so from here on types go unchecked.
-STRICT_JSON_BYTES = 8 << 20
 
 
 def is_run() -> Column:
@@ -57,15 +55,9 @@ def run_progress(store: DataFrame) -> DataFrame:
 def suggestions(store: DataFrame) -> DataFrame:
     """The suggestions, with the ``message``, ``channelIds`` and ``brandIds`` of their data."""
     fields = {"message": TEXT, "channelIds": TEXT_LIST, "brandIds": TEXT_LIST}
-    is_huge = F.octet_length("data") > STRICT_JSON_BYTES
-    leniently = F.when(is_huge, F.from_json("data", schema(**fields)))
-    values = {
-        name: F.coalesce(leniently[name], strict_field("document", name, kind))
-        for name, kind in fields.items()
-    }
+    values = {name: strict_field("document", name, kind) for name, kind in fields.items()}
     rows = store.where(F.col("type") == SUGGESTION)
-    rows = rows.withColumn("text", F.when(~is_huge, F.col("data")))
-    return with_json_object(rows, "text", "document").withColumns(values).drop("text", "document")
+    return with_json_object(rows, "data", "document").withColumns(values).drop("document")
 
 
 def audited_runs(store: DataFrame) -> DataFrame:
