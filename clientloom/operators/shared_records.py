@@ -10,31 +10,47 @@ from pyspark.sql import functions as F
 from clientloom.operators.ordered import with_position
 from clientloom.operators.scoring import scoring_links
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import balanced_join, bucket_join, with_group_totals
+from clientloom.operators.skew import balanced_join, bucket_join, grid_join, with_group_totals
 from clientloom.sources.scratch import stage
 
 MIN_SHARED = 2
 
 
-def _shared_holdings(customers: DataFrame, links: DataFrame) -> DataFrame:
+def _shared_holdings(customers: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records that a customer ``id`` has in common with anyone, if they could be enough.
 
     ``size`` counts all the customer's records. ``position`` numbers the shared ones in one global
     order, from the record with the most holders to that with the fewest.
+
+    Customers who are equal in size and shared records are *twins*, of whom only the least ``id``
+    is listed. The second table has each ``member`` under that id, with its counts.
     """
     held = scoring_links(links).where("relTypeId IS NOT NULL")
     held = held.selectExpr("mainTypeId AS id", "concat(relTypeId, ' ', relType) AS record")
     counted = stage(with_group_totals(reusable(held.distinct()), ["record"], holders=F.count("*")))
+    is_shared, digest = F.col("holders") > 1, ["high", "low"]
+    halves = (F.bit_xor(F.when(is_shared, F.xxhash64(F.lit(h), "record"))).alias(h) for h in digest)
     promising = (
-        counted.groupBy("id")
-        .agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shared"))
+        counted.groupBy(F.col("id").alias("member"))
+        .agg(F.count("*").alias("size"), F.count_if(is_shared).alias("shared"), *halves)
         .where(f"shared >= {MIN_SHARED} AND 2 * shared >= size")
-        .join(customers.selectExpr("_id AS id"), "id", "left_semi")
-        .drop("shared")
+        .join(customers.selectExpr("_id AS member"), "member", "left_semi")
     )
-    shared = balanced_join(counted.where("holders > 1"), promising, ["id"], "record")
+    twins = stage(with_group_totals(reusable(promising), [*digest, "size"], id=F.min("member")))
+    firsts = twins.where("member = id").select("id", "size")
+    shared = balanced_join(counted.where(is_shared), firsts, ["id"], "record")
     shared = reusable(shared.selectExpr("id", "size", "record", "-holders AS rarity"))
-    return stage(with_position(shared, ["id"], ["rarity", "record"]))
+    return stage(with_position(shared, ["id"], ["rarity", "record"])), twins
+
+
+def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """The pairs with ``a`` and ``b`` for all twins of either side, and those among twins."""
+    alike = twins.where("member <> id AND 3 * shared >= 2 * size")
+    among = alike.selectExpr("id", "id AS other", "2 * size", "shared")
+    pairs = stage(pairs.union(among.distinct()))
+    half = stage(grid_join(pairs, twins.selectExpr("id", "member AS a"), ["id"], ("other", "a")))
+    both = grid_join(half, twins.selectExpr("id AS other", "member AS b"), ["other"], ("a", "b"))
+    return both.where("id <> other OR a < b")
 
 
 def customers_with_common_records(customers: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,7 +60,7 @@ def customers_with_common_records(customers: DataFrame, links: DataFrame) -> Dat
     both. So customers meet only at their rarer records, and one that many are linked to never
     pairs them all up. The smaller of a true pair shares two thirds of its records, the larger half.
     """
-    holdings = _shared_holdings(customers, links)
+    holdings, twins = _shared_holdings(customers, links)
     rare = holdings.where(F.col("position") >= MIN_SHARED)
     holder = F.struct("size", "id", "position")
     smaller = rare.where("3 * position >= 2 * size").select("record", holder.alias("a"))
@@ -55,16 +71,17 @@ def customers_with_common_records(customers: DataFrame, links: DataFrame) -> Dat
         .selectExpr("a.id", "b.id AS other", "a.size + b.size AS sizes")
         .distinct()
     )
-    return (
-        balanced_join(holdings.select("id", "record"), candidates, ["id"], "record")
-        .join(holdings.selectExpr("id AS other", "record"), ["other", "record"], "left_semi")
+    other_holdings = holdings.selectExpr("id AS other", "record").hint("merge")
+    pairs = (
+        grid_join(holdings.select("id", "record"), candidates, ["id"], ("record", "other"))
+        .join(other_holdings, ["other", "record"], "left_semi")
         .groupBy("id", "other", "sizes")
         .agg(F.count("*").alias("shared"))
         .where(f"shared >= {MIN_SHARED} AND 3 * shared >= sizes")
-        .selectExpr(
-            "least(id, other) AS id_a",
-            "greatest(id, other) AS id_b",
-            "shared",
-            "shared / (sizes - shared) AS similarity",
-        )
+    )
+    return _for_all_twins(pairs, twins).selectExpr(
+        "least(a, b) AS id_a",
+        "greatest(a, b) AS id_b",
+        "shared",
+        "shared / (sizes - shared) AS similarity",
     )

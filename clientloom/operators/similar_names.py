@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clientloom.functions.contacts import full_name
 from clientloom.operators.duplicates import NAME, live_customers
 from clientloom.operators.sizes import on_all_cores
+from clientloom.operators.skew import bucket_join
 from clientloom.sources.scratch import stage
 
 # An odd base for polynomial hashes modulo 2**64.
@@ -50,33 +51,43 @@ def _remainders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["id", "remainder", "first", "last"])
 
 
+def remainder_pairs(names: DataFrame) -> DataFrame:
+    """The ``id`` of each name with those that leave the same text at the same ``place``.
+
+    Very many names may differ at one place only, such as numbered guests. They meet in many tasks.
+    """
+    shape = "id bigint, remainder bigint, first bigint, last bigint"
+    spread = on_all_cores(names.select("id", "name"), "id")
+    remainders = stage(spread.mapInArrow(_remainders, shape))
+    others = remainders.toDF("other", "remainder", "other_first", "other_last")
+    return (
+        bucket_join(remainders, others, ["remainder"], "id")
+        .where("id < other AND first <= other_last AND other_first <= last")
+        .selectExpr("id AS one", "other", "int(greatest(first, other_first)) AS place")
+    )
+
+
 def names_one_edit_apart(customers: DataFrame) -> DataFrame:
     """All pairs of live customers' names that differ by one inserted or replaced code point.
 
     Each different name takes part once, however many hold it, and only meets names within two
-    edits. Names are shuffled as numbers; the edit distance just guards against hash collisions.
+    edits. Names are shuffled as numbers; comparing the texts just guards against hash collisions.
     """
     named = live_customers(customers).dropna(subset=NAME).select(full_name().alias("name"))
     counted = named.where("name <> ''").groupBy("name").agg(F.count("*").alias("customers"))
     names = stage(counted.withColumn("id", F.monotonically_increasing_id()))
-    remainders = (
-        on_all_cores(names.select("id", "name"), "id")
-        .mapInArrow(_remainders, "id bigint, remainder bigint, first bigint, last bigint")
-        .hint("merge")
-    )
-    pairs = (
-        remainders.alias("a")
-        .join(remainders.alias("b"), "remainder")
-        .where("a.id < b.id AND a.first <= b.last AND b.first <= a.last")
-        .selectExpr("a.id AS one", "b.id AS other")
-        .distinct()
-    )
+    pairs = remainder_pairs(names)
     for side in "one", "other":
         entry = F.struct("name", "customers").alias(f"{side}_entry")
         pairs = pairs.join(names.select(F.col("id").alias(side), entry), side)
+    one, other = F.col("one_entry.name"), F.col("other_entry.name")
+    after = F.greatest(F.length(one), F.length(other)) - F.col("place") - 1
     return (
-        pairs.where("levenshtein(one_entry.name, other_entry.name, 1) = 1")
+        pairs.where(F.abs(F.length(one) - F.length(other)) <= 1)
+        .where(F.left(one, "place") == F.left(other, "place"))
+        .where(F.right(one, after) == F.right(other, after))
         .selectExpr("least(one_entry, other_entry) AS a", "greatest(one_entry, other_entry) AS b")
         .select("a.name", "b.name", "a.customers", "b.customers")
         .toDF("name_a", "name_b", "customers_a", "customers_b")
+        .distinct()
     )

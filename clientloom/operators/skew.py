@@ -34,6 +34,11 @@ class HotKeys:
             return cls(keys, {})
         return cls.sampled(rows, keys, settings.slice_rows(rows.sparkSession))
 
+    @classmethod
+    def crowded(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """The keys that would exceed the slice size if their rows were paired with each other."""
+        return cls.sampled(rows, keys, 2 * math.isqrt(settings.slice_rows(rows.sparkSession)))
+
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> Self:
         """Find hot keys in a sample, which steers how rows are spread but never what is computed.
@@ -118,6 +123,13 @@ def balanced_join(
     return hot.join(rows, lookup, spread_by, how)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`balanced_join` for a lookup that is too costly to weigh, and so is never broadcast."""
+    return HotKeys.of(rows, keys).join(rows, lookup.hint("merge"), spread_by, how)
+
+
 def bucket_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
@@ -126,8 +138,24 @@ def bucket_join(
     A bucket's work grows with the square of its size, so it is split much earlier than a lookup
     key. Both sides are usually exploded far beyond Spark's size estimate, so neither is broadcast.
     """
-    rows_per_slice = 2 * math.isqrt(settings.slice_rows(left.sparkSession))
-    return HotKeys.sampled(left, keys, rows_per_slice).join(left, right.hint("merge"), spread_by)
+    return HotKeys.crowded(left, keys).join(left, right.hint("merge"), spread_by)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which a key may be crowded on the left, on the right, or on both sides.
+
+    Each side is dealt to slices by its own column of ``spread_by``, and any two slices meet.
+    """
+    rows, columns = HotKeys.crowded(left, keys), HotKeys.crowded(right, keys)
+    left, right = (
+        side.withColumnRenamed(SALT, "_row")
+        for side in (rows.deal(left, spread_by[0]), rows.copy(right))
+    )
+    meeting = [*columns.salted_keys, *["_row"] * bool(rows)]
+    dealt = columns.deal(right, spread_by[1]).hint("merge")
+    return columns.copy(left).join(dealt, meeting).drop(SALT, "_row")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clientloom.sources.schemas import SCHEMAS
@@ -69,3 +70,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
         f"{len(surplus)} surplus: {surplus[:3]!r:.900}\n"
         f"{len(missing)} missing: {missing[:3]!r:.900}"
     )
+
+
+def largest_task(result: DataFrame) -> int:
+    """The most rows that any one task of the last stage gives."""
+    placed = result.withColumn("task", F.spark_partition_id()).toArrow()
+    return max(placed["task"].value_counts().field("counts").to_pylist(), default=0)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clientloom.operators.ordered import OrderedGroups, first_values, sorted_lists, with_position
-from clientloom.operators.skew import HotKeys, balanced_join, with_group_totals
+from clientloom.operators.skew import HotKeys, balanced_join, grid_join, with_group_totals
 from clientloom.settings import changed_settings
 from clientloom.sources.scratch import stage
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, largest_task
 
 pytestmark = pytest.mark.usefixtures("cramped")
 ROWS = 3000
@@ -31,11 +31,6 @@ def keep_partitions(spark):
         yield
 
 
-def largest_task(result: DataFrame) -> int:
-    placed = result.withColumn("task", F.spark_partition_id()).toArrow()
-    return max(placed["task"].value_counts().field("counts").to_pylist(), default=0)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_balanced_join_is_the_plain_join_spread_out(spark, rows, how):
     lookup = spark.range(0, 997, 3).selectExpr("id AS key", "-id AS value")
@@ -81,3 +76,13 @@ def test_lists_of_hot_groups_are_whole_and_in_order(rows):
 
 def test_even_keys_are_not_salted(rows):
     assert not HotKeys.of(rows, ["id"])
+
+
+@pytest.mark.parametrize("crowded", ["left", "right", "both"])
+def test_a_grid_join_spreads_a_key_that_is_crowded_on_either_side(rows, crowded):
+    many, few = rows.where("id < 400"), rows.where("id < 2")
+    left, right = few if crowded == "right" else many, few if crowded == "left" else many
+    right = right.toDF("other", "key", "other_rank")
+    joined = grid_join(left, right, ["key"], ("id", "other"))
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_task(joined) < joined.count() / 2
