@@ -1,40 +1,103 @@
-"""Vectors made from pictures, and the tests by which such vectors are compared."""
+"""Short vectors made from pictures, and the tests by which such vectors are compared."""
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 
 THUMBNAIL_SIDE = 8
+STRIP_PIXELS = 1 << 21
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
-_FIRST_PLACES = 16
+_PROFILE_SAMPLES, _PROFILE_SUMS = 32, 31
+_FIRST_PLACES = 8
+_VALUES_AT_ONCE = 1 << 22
 
 
-def scattered(picture: np.ndarray, count: int | None = None) -> np.ndarray:
-    """All channel values, or ``count`` of them, in an order that hops all over the picture.
+def strip_rows(width: int) -> int:
+    """The rows in a strip of any picture so wide. Interlacing repeats every eight."""
+    return 8 * max(1, STRIP_PIXELS // width // 8)
 
-    The order depends only on the picture's size. It lets a comparison fail after few values.
-    """
-    size = picture.size
+
+class Picture(NamedTuple):
+    """A picture as ``strips`` of rows x width x (blue, green, red) bytes, to be read only once."""
+
+    height: int
+    width: int
+    strips: Iterable[np.ndarray]
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Self:
+        """A picture that is in memory already."""
+        height, width, _ = values.shape
+        step = strip_rows(width)
+        return cls(height, width, [values[top : top + step] for top in range(0, height, step)])
+
+    def placed_strips(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each strip after the number of its first row."""
+        return zip(itertools.count(0, strip_rows(self.width)), self.strips)
+
+
+def _scattered_places(picture: Picture, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows, and places within them, that hop all over the picture. They depend only on its size."""
+    size = 3 * picture.height * picture.width
     step = next(n for n in itertools.count(int(size * _GOLDEN_SECTION)) if math.gcd(n, size) == 1)
-    return picture.ravel()[np.arange(count or size) * step % size]
+    return np.divmod(np.arange(count) * step % size, 3 * picture.width)
 
 
-def _averaging(length: int) -> np.ndarray:
-    """The matrix that averages ``length`` values into the cells of a thumbnail, by overlap."""
+def _pick(values: np.ndarray, places: tuple, top: int, strip: np.ndarray) -> None:
+    rows, within = places
+    here = (rows >= top) & (rows < top + len(strip))
+    values[here] = strip.reshape(len(strip), -1)[rows[here] - top, within[here]]
+
+
+def scattered(picture: Picture, count: int) -> np.ndarray:
+    """So many channel values from all over the picture."""
+    values, places = np.zeros(count, np.uint8), _scattered_places(picture, count)
+    for top, strip in picture.placed_strips():
+        _pick(values, places, top, strip)
+    return values
+
+
+def brightness_profile(picture: Picture) -> np.ndarray:
+    """64-bit numbers of which none can fall when a picture gets brighter anywhere.
+
+    Single values tell unrelated pictures apart, and sums of every 31st value nearly equal ones.
+    """
+    values, sums = np.zeros(_PROFILE_SAMPLES, np.int64), np.zeros(_PROFILE_SUMS, np.int64)
+    places = _scattered_places(picture, _PROFILE_SAMPLES)
+    for top, strip in picture.placed_strips():
+        _pick(values, places, top, strip)
+        padded = np.append(strip, np.zeros(-strip.size % _PROFILE_SUMS, np.uint8))
+        sums += padded.reshape(-1, _PROFILE_SUMS).sum(axis=0, dtype=np.int64)
+    return np.append(values, sums)
+
+
+def _averaging(length: int, places: np.ndarray) -> np.ndarray:
+    """The shares that some of ``length`` places have in the cells of a thumbnail, by overlap."""
     cell = length / THUMBNAIL_SIDE
-    covered = (np.arange(THUMBNAIL_SIDE + 1)[:, None] * cell - np.arange(length)).clip(0.0, 1.0)
+    covered = (np.arange(THUMBNAIL_SIDE + 1)[:, None] * cell - places).clip(0.0, 1.0)
     return (covered[1:] - covered[:-1]) / cell
 
 
-def thumbnail(picture: np.ndarray) -> np.ndarray:
+def thumbnail(picture: Picture) -> np.ndarray:
     """The picture scaled to a small square, so that pictures of any size can be compared."""
-    height, width, _ = picture.shape
-    scaled = _averaging(height) @ picture.transpose(2, 0, 1) @ _averaging(width).T
+    across = _averaging(picture.width, np.arange(picture.width)).T
+    scaled = sum(
+        _averaging(picture.height, top + np.arange(len(strip))) @ strip.transpose(2, 0, 1) @ across
+        for top, strip in picture.placed_strips()
+    )
     return scaled.round().astype(np.uint8)
 
 
+def difference_range(one: Picture, other: Picture) -> tuple[int, int]:
+    """The least and the most by which ``other`` exceeds an equally sized picture at any place."""
+    differences = (np.subtract(b, a, dtype=np.int16) for a, b in zip(one.strips, other.strips))
+    least, most = zip(*((int(strip.min()), int(strip.max())) for strip in differences))
+    return min(least), max(most)
+
+
 def matrix(vectors: Sequence[bytes]) -> np.ndarray:
     """Equally long byte vectors as the rows of a matrix."""
     return np.frombuffer(b"".join(vectors), np.uint8).reshape(len(vectors), -1)
@@ -46,39 +109,36 @@ def standardised(vectors: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=-1, keepdims=True).clip(1e-9)
 
 
-def between(vectors: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
-    """The indices of the vectors that lie within the bounds at every place.
+def _between(lowest: np.ndarray, highest: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each row of bounds, which of the ``others`` lie within them at every place.
 
-    Places are checked in growing portions, each only for the vectors that are still in the race.
+    After the first few places, only the pairs that are still in the race are checked.
     """
-
-    def inside(rows: np.ndarray | slice, places: slice) -> np.ndarray:
-        values = vectors[rows, places]
-        return ((values >= lowest[places]) & (values <= highest[places])).all(axis=1)
-
-    checked = _FIRST_PLACES
-    found = np.flatnonzero(inside(slice(None), slice(checked)))
-    while len(found) and checked < len(lowest):
-        found = found[inside(found, slice(checked, 8 * checked))]
-        checked *= 8
-    return found
-
-
-def first_no_brighter(vector: np.ndarray, others: np.ndarray) -> tuple:
-    """The first of the ``others`` that is nowhere brighter than the vector."""
-    return between(others, np.zeros_like(vector), vector)[:1], [0]
-
-
-def all_close(vector: np.ndarray, others: np.ndarray, tolerance: int) -> tuple:
-    """The ``others`` within the tolerance of the vector, and their largest differences."""
-    signed = vector.astype(np.int16)
-    lowest, highest = np.maximum(signed - tolerance, 0), np.minimum(signed + tolerance, 255)
-    close = between(others, lowest.astype(np.uint8), highest.astype(np.uint8))
-    return close, abs(signed - others[close]).max(axis=1)
-
-
-def first_correlated(vector: np.ndarray, others: np.ndarray, least: float) -> tuple:
-    """The first of the standardised ``others`` whose correlation with it reaches ``least``."""
-    correlations = others @ vector
-    first = np.flatnonzero(correlations >= least)[:1]
-    return first, correlations[first]
+    inside = np.ones((len(lowest), len(others)), bool)
+    for low, high, values in zip(lowest.T, highest.T, others[:, :_FIRST_PLACES].T.copy()):
+        inside &= (low[:, None] <= values) & (values <= high[:, None])
+    (rows, columns), checked = np.nonzero(inside), _FIRST_PLACES
+    while len(rows) and checked < others.shape[1]:
+        places = slice(checked, min(2 * checked, checked + _VALUES_AT_ONCE // len(rows) + 1))
+        values = others[columns, places]
+        fits = ((lowest[rows, places] <= values) & (values <= highest[rows, places])).all(axis=1)
+        inside[rows, columns] = fits
+        rows, columns, checked = rows[fits], columns[fits], places.stop
+    return inside
+
+
+def no_brighter(profiles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each brightness profile, which of the ``others`` exceed it nowhere."""
+    highest = profiles.view(np.int64)
+    return _between(np.zeros_like(highest), highest, others.view(np.int64))
+
+
+def close(vectors: np.ndarray, others: np.ndarray, tolerance: int) -> np.ndarray:
+    """For each vector, which of the ``others`` are within the tolerance of it at every place."""
+    bounds = ((vectors.astype(int) + shift).clip(0, 255) for shift in (-tolerance, tolerance))
+    return _between(*(bound.astype(np.uint8) for bound in bounds), others)
+
+
+def correlations(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlation of each standardised vector with each of the standardised ``others``."""
+    return vectors @ others.T

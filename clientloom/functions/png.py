@@ -1,16 +1,20 @@
-"""PNG bytes to pixels, vectorised over the many small pictures of one Arrow batch."""
+"""PNG bytes to pixels: small pictures many at once, and large ones in strips of rows."""
 
 import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from copy import copy
+from functools import partial
 
 import numpy as np
 
+from clientloom.functions.pixels import Picture, strip_rows
+
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# A file that claims more pixels is taken for a decompression bomb and counts as undecodable.
-MAX_PIXELS = 1 << 26
 WORKING_BYTES = 4 << 20
+# What reading a damaged file raises. The strips of a large picture may do so at any point.
+DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 # By PNG colour type: the samples in a pixel, and the bit depths it allows.
 _COLOUR_TYPES = {
@@ -44,47 +48,85 @@ def _critical_chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(bodies) for kind, bodies in chunks.items()}
 
 
+class _Inflater:
+    """A place in the compressed data, from which exact amounts can be read."""
+
+    def __init__(self, data: bytes):
+        self._stream, self._pending = zlib.decompressobj(), data
+
+    def read(self, count: int) -> bytes:
+        data = self._stream.decompress(self._pending, count)
+        self._pending = self._stream.unconsumed_tail
+        if len(data) < count:
+            raise ValueError("too little pixel data")
+        return data
+
+    def after(self, count: int) -> "_Inflater":
+        """Another reader, so many bytes further on."""
+        ahead = copy(self)
+        ahead._stream = self._stream.copy()
+        for done in range(0, count, WORKING_BYTES):
+            ahead.read(min(WORKING_BYTES, count - done))
+        return ahead
+
+    def check_end(self) -> None:
+        if self._stream.decompress(self._pending, 1) or not self._stream.eof:
+            raise ValueError("pixel data of the wrong length")
+
+
 class _Png:
-    """A checked and inflated file. ``passes`` pairs regions of the picture with their lines."""
+    """A checked file, read strip by strip. ``passes`` pairs regions of a strip with their lines."""
 
     def __init__(self, content: bytes):
         chunks = _critical_chunks(content)
-        header = struct.unpack(">IIBBHB", chunks[b"IHDR"])
+        header = struct.unpack(">iiBBHB", chunks[b"IHDR"])
         self.width, self.height, self.depth, colour_type, methods, interlace = header
         self.samples, depths = _COLOUR_TYPES[colour_type]
-        if methods or self.depth not in depths or not 0 < self.width * self.height <= MAX_PIXELS:
+        if methods or self.depth not in depths or min(self.width, self.height) < 1:
             raise ValueError("unsupported header")
         self.pixel_bytes = max(1, self.samples * self.depth // 8)
         self.palette = None
         if colour_type == _PALETTE:
             self.palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)
-        self.passes = []
-        stream, pending = zlib.decompressobj(), chunks[b"IDAT"]
+        self._sources, reader, length = [], _Inflater(chunks[b"IDAT"]), 0
         for left, top, across, down in _PASSES[interlace]:
             columns, rows = len(range(left, self.width, across)), len(range(top, self.height, down))
             if columns and rows:
                 line = 1 + (columns * self.samples * self.depth + 7) // 8
-                inflated = bytearray(stream.decompress(pending, rows * line))
-                pending = stream.unconsumed_tail
-                lines = np.frombuffer(inflated, np.uint8).reshape(rows, line)
-                if max(inflated[::line]) > 4:
+                reader, length = reader.after(length) if length else reader, rows * line
+                self._sources.append((np.s_[top::down, left::across], line, reader))
+        self.rows_left, self.passes = self.height, []
+        self.inflate()
+
+    def inflate(self) -> None:
+        """Read the next strip. Each pass starts with its last line so far, for the filters."""
+        self.rows = min(self.rows_left, strip_rows(self.width))
+        self.rows_left -= self.rows
+        earlier, self.passes = self.passes, []
+        for number, (region, line, reader) in enumerate(self._sources):
+            if count := len(range(self.rows)[region[0]]):
+                data = reader.read(count * line)
+                if max(data[::line]) > 4:
                     raise ValueError("unknown row filter")
-                self.passes.append((np.s_[top::down, left::across], lines))
-        if stream.decompress(pending, 1) or not stream.eof:
-            raise ValueError("pixel data of the wrong length")
-
-    def picture(self) -> np.ndarray | None:
+                lines = np.frombuffer(bytearray(line) + data, np.uint8).reshape(-1, line)
+                if earlier:
+                    lines[0, 1:] = earlier[number][1][-1, 1:]
+                self.passes.append((region, lines))
+        if not self.rows_left:
+            reader.check_end()
+            self._sources.clear()
+
+    def strip(self) -> np.ndarray:
         """Blue, green and red values by row and column, once the lines are unfiltered."""
-        values = np.empty((self.height, self.width, self.samples), np.uint8)
+        values = np.empty((self.rows, self.width, self.samples), np.uint8)
         for region, lines in self.passes:
-            data, target = lines[:, 1 :: max(1, self.depth // 8)], values[region]
+            data, target = lines[1:, 1 :: max(1, self.depth // 8)], values[region]
             if self.depth < 8:
                 shifts = np.arange(8 - self.depth, -1, -self.depth).astype(np.uint8)
                 data = (data[:, :, None] >> shifts) & (2**self.depth - 1)
-            target[:] = data.reshape(len(lines), -1, self.samples)[:, : target.shape[1]]
+            target[:] = data.reshape(len(data), -1, self.samples)[:, : target.shape[1]]
         if self.palette is not None:
-            in_range = values.max() < len(self.palette)
-            return self.palette[:, ::-1].take(values[:, :, 0], axis=0) if in_range else None
+            return self.palette[:, ::-1].take(values[:, :, 0], axis=0)
         if self.depth < 8:
             values *= 255 // (2**self.depth - 1)
         return values.take([2, 1, 0] if self.samples >= 3 else [0, 0, 0], axis=2)
@@ -102,17 +144,20 @@ def _prediction_table() -> np.ndarray:
 
 
 def _unfilter(alike: list[np.ndarray], pixel_bytes: int, predictions: np.ndarray) -> None:
-    """Undo the row filters of equally shaped blocks of lines, in place.
+    """Undo the row filters of equally shaped blocks of lines, in place. Their first has none.
 
     A pixel depends on its neighbours to the left and above, so one diagonal of all blocks can be
     restored in a single step.
     """
     lines = np.stack(alike, axis=-1)
-    rows, columns = len(lines), (lines.shape[1] - 1) // pixel_bytes
+    filters = lines[1:, :1]
+    if not filters.any():
+        return
+    rows, columns = len(filters), (lines.shape[1] - 1) // pixel_bytes
     padded = np.zeros((rows + 1, columns + 1, pixel_bytes, len(alike)), np.uint8)
-    padded[1:, 1:] = lines[:, 1:].reshape(rows, columns, pixel_bytes, -1)
+    padded[:, 1:] = lines[:, 1:].reshape(rows + 1, columns, pixel_bytes, -1)
     cells = padded.reshape(-1, pixel_bytes, len(alike))
-    is_filtered, table_centre = lines[:, :1] > 0, lines[:, :1] * np.int32(511 * 511) + 255 * 512
+    is_filtered, table_centre = filters > 0, filters * np.int32(511 * 511) + 255 * 512
     for diagonal in range(rows + columns - 1):
         top, bottom = max(0, diagonal - columns + 1), min(rows, diagonal + 1)
         start, stop = (top + 1) * columns + diagonal + 2, bottom * columns + diagonal + 3
@@ -123,34 +168,46 @@ def _unfilter(alike: list[np.ndarray], pixel_bytes: int, predictions: np.ndarray
         here += predictions.take(entry) + corner * is_filtered[top:bottom]
     restored = padded[1:, 1:].reshape(rows, -1, len(alike)).transpose(2, 0, 1)
     for block, values in zip(alike, restored):
-        block[:, 1:] = values
+        block[1:, 1:] = values
 
 
-def _finish(opened: list[_Png | None]) -> list[np.ndarray | None]:
-    by_shape, predictions = defaultdict(list), _prediction_table()
-    for png in filter(None, opened):
+def _unfilter_all(pngs: Iterable[_Png], predictions: np.ndarray) -> None:
+    by_shape = defaultdict(list)
+    for png in pngs:
         for _, lines in png.passes:
             by_shape[lines.shape, png.pixel_bytes].append(lines)
     for (_, pixel_bytes), alike in by_shape.items():
         _unfilter(alike, pixel_bytes, predictions)
-    return [png and png.picture() for png in opened]
 
 
-def decode_in_chunks(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray | None]]:
-    """For each file its height x width x (blue, green, red) bytes, or None if it is no whole PNG.
+def _strips(png: _Png, predictions: np.ndarray) -> Iterator[np.ndarray]:
+    yield png.strip()
+    while png.rows_left:
+        png.inflate()
+        _unfilter_all([png], predictions)
+        yield png.strip()
+
+
+def _pictures(opened: list[_Png | None], predictions: np.ndarray) -> list[Picture | None]:
+    _unfilter_all(filter(None, opened), predictions)
+    return [png and Picture(png.height, png.width, _strips(png, predictions)) for png in opened]
+
+
+def open_pngs(contents: Iterable[bytes | None]) -> Iterator[Picture | None]:
+    """The picture of each file, or None if it is no PNG or damaged up to its first strip.
 
-    Grey and palette pictures are expanded, alpha is dropped and 16 bits are cut to 8. The
-    pictures come in order, in lists of bounded weight.
+    Grey and palette pictures are expanded, alpha is dropped and 16 bits are cut to 8. Memory holds
+    a few megabytes of strips at a time, however many the files and however high the pictures.
     """
-    opened, held = [], 0
+    opened, held, pictures = [], 0, partial(_pictures, predictions=_prediction_table())
     for content in contents:
         try:
             png = _Png(content or b"")
-            held += png.height * png.width * png.pixel_bytes
-        except (ValueError, KeyError, struct.error, zlib.error):
+            held += png.rows * png.width * png.pixel_bytes
+        except DAMAGE:
             png = None
         opened.append(png)
         if held >= WORKING_BYTES:
-            yield _finish(opened)
+            yield from pictures(opened)
             opened, held = [], 0
-    yield _finish(opened)
+    yield from pictures(opened)

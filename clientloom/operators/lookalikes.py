@@ -4,7 +4,7 @@ Pictures are scaled to thumbnails, and two look alike if their thumbnails correl
 that ignores brightness and contrast.
 """
 
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -20,36 +20,40 @@ from clientloom.operators.skew import balanced_join, with_group_totals
 from clientloom.operators.tiles import contested, match_within_blocks
 from clientloom.sources.scratch import stage
 
-# The thumbnails of a crowded name are hashed into several bands of buckets of about this size.
-BUCKET_SIZE = 64
-BANDS = 12
+# Thumbnails are compared if they share a bucket in any band. A pair just at the least similarity
+# does so with the probability ``RECALL``, and more alike pairs with a higher one.
+BANDS = 32
+RECALL = 0.999
+_MOST_BITS = 32
 
 
-def _band_hashes(thumbnails: pa.Array) -> pa.Array:
-    """For each thumbnail and band, the sides of 32 fixed random planes on which it lies."""
+def bits_per_band(min_similarity: float) -> int:
+    """The most random planes that may make up a band's bucket without falling under the recall."""
+    same_side = 1 - math.acos(min_similarity) / math.pi
+    needed = 1 - (1 - RECALL) ** (1 / BANDS)
+    return max(bits for bits in range(_MOST_BITS + 1) if same_side**bits >= needed)
+
+
+def _buckets(thumbnails: pa.Array, bits: int) -> pa.Array:
+    """For each thumbnail and band, the sides of some fixed random planes on which it lies."""
     vectors = pixels.standardised(pixels.matrix(thumbnails.to_pylist()))
-    planes = np.random.default_rng(0).normal(size=(vectors.shape[1], BANDS * 32))
-    bits = np.packbits(vectors @ planes > 0).view(">u4").astype(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * BANDS, bits)
+    planes = np.random.default_rng(0).normal(size=(BANDS, vectors.shape[1], bits))
+    buckets = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(bits)) for band in planes])
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * BANDS, buckets.ravel())
 
 
-def _blocks(variants: DataFrame) -> DataFrame:
-    """The different pictures of each name, in the blocks within which they are compared.
+def _blocks(variants: DataFrame, min_similarity: float) -> DataFrame:
+    """The different pictures of each name, in the buckets within which they are compared.
 
-    An ordinary name is one block. A crowded one is split by random-hyperplane hashing, with more
-    bits the more pictures it has. That keeps the work near linear, and may overlook a weak match.
+    A picture's buckets depend on nothing but itself, so other pictures never change a match.
     """
-    by_name = variants.select(fingerprint(*NAME).alias("block"), "key", "vector")
-    rivals = reusable(contested(by_name))
-    is_crowded = F.col("block_size") > BANDS * BUCKET_SIZE
-    hashes = F.posexplode(F.arrow_udf(_band_hashes, "array<bigint>")("vector"))
-    bucket = F.expr(f"bits % shiftleft(1L, int(ceil(log2(block_size / {BUCKET_SIZE}))))")
-    banded = (
-        rivals.where(is_crowded)
-        .select("*", hashes.alias("band", "bits"))
-        .select(fingerprint("block", "band", bucket).alias("block"), "key", "vector")
-    )
-    return rivals.where(~is_crowded).unionByName(contested(reusable(banded)))
+    rivals = stage(contested(variants.select(fingerprint(*NAME).alias("block"), "key", "vector")))
+    bits = bits_per_band(min_similarity)
+    buckets = F.arrow_udf(lambda vectors: _buckets(vectors, bits), "array<bigint>")("vector")
+    banded = rivals.select("block", "key", F.posexplode(buckets).alias("band", "bucket"))
+    block = F.concat("block", F.concat_ws(" ", "band", "bucket").cast("binary")).alias("block")
+    shared = contested(reusable(banded.select(block, "key")))
+    return shared.join(rivals.select("key", "vector").hint("merge"), "key")
 
 
 def lookalike_groups(customers: DataFrame, files: DataFrame, min_similarity: float) -> DataFrame:
@@ -59,8 +63,10 @@ def lookalike_groups(customers: DataFrame, files: DataFrame, min_similarity: flo
     the correlation with that one. It is null for those who have the leader's very picture.
     """
     members = stage(pictured_namesakes(customers, files, pixels.thumbnail))
-    matcher = partial(pixels.first_correlated, least=min_similarity)
-    matches = match_within_blocks(_blocks(members.where("_id = key")), matcher, pixels.standardised)
+    blocks = _blocks(members.where("_id = key"), min_similarity)
+    matches = match_within_blocks(
+        blocks, pixels.correlations, min_similarity, first_only=True, prepare=pixels.standardised
+    )
     first_matches = stage(
         matches.groupBy(F.col("later").alias("src")).agg(
             F.min("earlier").alias("dst"), F.min_by("measure", "earlier").alias("similarity")

@@ -1,5 +1,9 @@
-"""Matching pictures of one size pixel by pixel: with darker ones, and with noisy copies."""
+"""Matching pictures of one size pixel by pixel: with darker ones, and with noisy copies.
 
+Short signatures, which every true pair passes, find the candidates. Only their files are compared.
+"""
+
+import math
 from functools import partial
 
 import numpy as np
@@ -7,26 +11,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientloom import settings
 from clientloom.functions import pixels
 from clientloom.functions.values import fingerprint
 from clientloom.operators.duplicates import NAME, pictured_namesakes
-from clientloom.operators.pictures import PICTURE, decoded, pictures_at
+from clientloom.operators.pictures import PICTURE, decoded, with_differences
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import HotKeys, balanced_join, with_group_totals
-from clientloom.operators.tiles import Matcher, contested, match_within_blocks
+from clientloom.operators.skew import balanced_join, with_group_totals
+from clientloom.operators.tiles import contested, match_within_blocks
+from clientloom.sources.collections import union_all
 from clientloom.sources.scratch import stage, stage_and_measure
 
 # The grid for noisy copies: the channel values that span it, and a cell's width in tolerances.
 GRID_PLACES = 24
 CELL_WIDTH = 16
+# The values in a picture's sample, and those by which crowded cells are split, step by step.
+SAMPLE_PLACES = 256
+SPLIT_PLACES = [range(first, first + 4) for first in range(GRID_PLACES, 3 * GRID_PLACES, 4)]
+
 
+def _tested(candidates: DataFrame, variants: DataFrame, files: DataFrame) -> DataFrame:
+    """Pairs of keys, with their ``block`` and whether the ``earlier`` picture ``is_darker``."""
+    pairs = stage(candidates.select("earlier", "later"))
+    earlier = variants.selectExpr("key AS earlier", "url AS url_a")
+    later = variants.selectExpr("key AS later", "url AS url_b", "block")
+    located = balanced_join(pairs, earlier, ["earlier"], "later").join(later.hint("merge"), "later")
+    compared = with_differences(located, files)
+    return stage(compared.selectExpr("earlier", "later", "block", "least >= 0 AS is_darker"))
 
-def _match_pixels(entries: DataFrame, files: DataFrame, matcher: Matcher) -> DataFrame:
-    """Compare the whole pictures at the ``url`` of entries that share a ``block``."""
-    rivals = reusable(contested(entries))
-    # Pixels can outweigh their files a thousandfold, so they are never broadcast.
-    pictures = pictures_at(rivals, files, pixels.scattered).select("url", "vector").hint("merge")
-    return match_within_blocks(HotKeys.of(rivals, ["url"]).join(rivals, pictures, "block"), matcher)
+
+def _first_darker(variants: DataFrame, files: DataFrame) -> DataFrame:
+    """Each ``key`` with the least earlier one in its block that is nowhere brighter, ``taken_by``.
+
+    A picture's first candidate is nearly always right. Only if not are its others compared.
+    """
+    proposed = match_within_blocks(variants, pixels.no_brighter, first_only=True)
+    firsts = proposed.groupBy("later").agg(F.min("earlier").alias("earlier"))
+    tested = _tested(firsts, variants, files)
+    if not (misled := tested.where("NOT is_darker")).isEmpty():
+        blocks = misled.select("block").distinct()
+        rivals = balanced_join(variants, blocks, ["block"], "key", "left_semi")
+        others = match_within_blocks(rivals, pixels.no_brighter).join(misled, "later", "left_semi")
+        tested = tested.union(_tested(others, variants, files))
+    by_later = tested.where("is_darker").groupBy(F.col("later").alias("key"))
+    return by_later.agg(F.min("earlier").alias("taken_by"))
 
 
 def dominance_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
@@ -36,11 +64,10 @@ def dominance_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
     least id of the same name and size whose picture is nowhere brighter. Equal pictures are
     compared only once.
     """
-    members = stage(pictured_namesakes(customers, files))
+    members = stage(pictured_namesakes(customers, files, pixels.brightness_profile))
     block = fingerprint(*NAME, "height", "width").alias("block")
-    variants = members.where("_id = key").select(block, "key", "url")
-    darker = _match_pixels(variants, files, pixels.first_no_brighter)
-    taken = darker.groupBy(F.col("later").alias("key")).agg(F.min("earlier").alias("taken_by"))
+    variants = members.where("_id = key").select(block, "key", "url", "vector")
+    taken = _first_darker(reusable(contested(variants)), files)
     led = balanced_join(members.select("_id", "key"), taken, ["key"], "_id", "left").selectExpr(
         "_id AS customer_id",
         "coalesce(taken_by, key) AS leader_id",
@@ -56,7 +83,7 @@ def _grid_cells(samples: pa.Array, tolerance: int, seed: int) -> pa.Array:
     random = np.random.default_rng(seed)
     shifts = random.integers(width, size=GRID_PLACES)
     factors = random.integers(2**56, size=GRID_PLACES)
-    values = pixels.matrix(samples.to_pylist()) + shifts
+    values = pixels.matrix(samples.to_pylist())[:, :GRID_PLACES] + shifts
     owners, cells = np.arange(len(values)), values // width @ factors
     for crosses, factor in zip((values % width + tolerance >= width).T, factors):
         copied = crosses[owners]
@@ -65,6 +92,40 @@ def _grid_cells(samples: pa.Array, tolerance: int, seed: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, cells[owners.argsort()])
 
 
+def _split(entries: DataFrame, places: range, tolerance: int) -> DataFrame:
+    """Cut each block in two at its mean of every place at which its values are spread out.
+
+    A value within the tolerance under a cut goes to both sides, as in the grid.
+    """
+    values = {n: F.conv(F.hex(F.substring("vector", n + 1, 1)), 16, 10).cast("int") for n in places}
+    means = {f"mean_{n}": F.avg(value) for n, value in values.items()}
+    spreads = {f"spread_{n}": F.stddev_pop(value) for n, value in values.items()}
+    split = with_group_totals(entries, ["block"], **means, **spreads)
+    for n, value in values.items():
+        is_spread = F.col(f"spread_{n}") > 0.8 * tolerance
+        cut = F.when(is_spread, F.col(f"mean_{n}") + tolerance / 2).otherwise(0)
+        sides = F.sequence((value >= cut).cast("int"), (value + tolerance >= cut).cast("int"))
+        split = split.withColumn(f"side_{n}", F.explode(sides))
+    block = fingerprint("block", *(f"side_{n}" for n in places)).alias("block")
+    return stage(split.select(block, "key", "vector"))
+
+
+def uncrowded_blocks(entries: DataFrame, tolerance: int) -> DataFrame:
+    """The contested entries, with crowded blocks split for as long as their samples allow it.
+
+    Pale or dull pictures fill few cells of a fixed grid, so these cuts follow the data.
+    """
+    is_crowded = F.col("block_size") > 4 * math.isqrt(settings.slice_rows(entries.sparkSession))
+    finished = []
+    for places in [*SPLIT_PLACES, None]:
+        entries, counts = stage_and_measure(contested(entries), crowded=F.count_if(is_crowded))
+        if not counts["crowded"] or places is None:
+            break
+        finished.append(entries.where(~is_crowded))
+        entries = _split(entries.where(is_crowded), places, tolerance)
+    return union_all([*finished, entries])
+
+
 def noisy_copies(files: DataFrame, tolerance: int) -> DataFrame:
     """All pairs of different, equally sized pictures that nowhere differ by over ``tolerance``.
 
@@ -74,7 +135,7 @@ def noisy_copies(files: DataFrame, tolerance: int) -> DataFrame:
     pictures, so that none can be crafted to lie on many borders.
     """
     pictures, totals = stage_and_measure(
-        decoded(files, partial(pixels.scattered, count=GRID_PLACES))
+        decoded(files, partial(pixels.scattered, count=SAMPLE_PLACES))
         .where("digest IS NOT NULL")
         .groupBy(*PICTURE, "vector")
         .agg(F.min("url").alias("url")),
@@ -82,8 +143,13 @@ def noisy_copies(files: DataFrame, tolerance: int) -> DataFrame:
     )
     cells = F.arrow_udf(lambda v: _grid_cells(v, tolerance, totals["seed"]), "array<bigint>")
     placed = pictures.withColumn("cell", F.explode(cells("vector")))
-    block = F.concat_ws(" ", "height", "width", "cell").alias("block")
-    entries = reusable(placed.select(block, "url", F.col("url").alias("key")))
-    close = _match_pixels(entries, files, partial(pixels.all_close, tolerance=tolerance))
-    pairs = close.selectExpr("earlier AS url_a", "later AS url_b", "int(measure) AS max_difference")
-    return pairs.distinct()
+    block = F.concat_ws(" ", "cell", "height", "width").cast("binary").alias("block")
+    entries = reusable(placed.select(block, F.col("url").alias("key"), "vector"))
+    is_close = partial(pixels.close, tolerance=tolerance)
+    close = match_within_blocks(uncrowded_blocks(entries, tolerance), is_close)
+    candidates = close.selectExpr("earlier AS url_a", "later AS url_b").distinct()
+    return (
+        with_differences(candidates, files)
+        .selectExpr("url_a", "url_b", "greatest(-least, most) AS max_difference")
+        .where(F.col("max_difference") <= tolerance)
+    )

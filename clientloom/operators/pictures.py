@@ -1,51 +1,96 @@
 """Avatar files turned into pictures: their size, a digest of their pixels, and feature vectors."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clientloom.functions.png import decode_in_chunks
+from clientloom.functions.pixels import Picture, difference_range
+from clientloom.functions.png import DAMAGE, open_pngs
 from clientloom.operators.sizes import is_small, on_all_cores
+from clientloom.operators.skew import HotKeys
 from clientloom.sources.scratch import stage
 
 # Two files show the same picture exactly if they agree in these columns.
 PICTURE = ["digest", "height", "width"]
 
-Vector = Callable[[np.ndarray], np.ndarray]
+Vector = Callable[[Picture], np.ndarray]
+Opener = Callable[[pa.RecordBatch], Iterable[Picture | None]]
 
+_DESCRIPTION = pa.struct(
+    {"height": pa.int32(), "width": pa.int32(), "digest": pa.binary(), "vector": pa.binary()}
+)
 
-def decoded(files: DataFrame, vector: Vector | None = None) -> DataFrame:
-    """Each file's ``url`` and picture columns, which are null if the file can't be decoded.
 
-    ``vector`` turns a picture into bytes for a column of that name. The pixels themselves never
-    leave the task that decodes them unless it asks for that.
-    """
-    features = {
-        "height": (pa.int32(), lambda picture: picture.shape[0]),
-        "width": (pa.int32(), lambda picture: picture.shape[1]),
-        "digest": (pa.binary(), lambda picture: hashlib.sha256(picture.tobytes()).digest()),
-    }
-    if vector:
-        features["vector"] = (pa.binary(), lambda picture: vector(picture).tobytes())
-    schema = pa.schema({"url": pa.string()} | {name: kind for name, (kind, _) in features.items()})
+def _description(picture: Picture | None, vector: Vector | None) -> tuple | None:
+    """Hash a picture's strips as the vector reads them. None if the file proves to be damaged."""
+    if picture is None:
+        return None
+    digest = hashlib.sha256()
+
+    def hashed(strip: np.ndarray) -> np.ndarray:
+        digest.update(strip.tobytes())
+        return strip
+
+    strips = map(hashed, picture.strips)
+    try:
+        values = vector and vector(picture._replace(strips=strips)).tobytes()
+        deque(strips, maxlen=0)
+    except DAMAGE:
+        return None
+    return picture.height, picture.width, digest.digest(), values
+
+
+def described(files: DataFrame, opener: Opener, vector: Vector | None = None) -> DataFrame:
+    """The ``url`` and picture columns of rows from which ``opener`` makes pictures."""
+    schema = pa.schema([pa.field("url", pa.string()), *_DESCRIPTION])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            urls = batch["url"]
-            for pictures in decode_in_chunks(batch["content"].to_pylist()):
-                columns = [
-                    pa.array([None if p is None else feature(p) for p in pictures], kind)
-                    for kind, feature in features.values()
-                ]
-                yield pa.record_batch([urls[: len(pictures)], *columns], schema)
-                urls = urls[len(pictures) :]
+            found = pa.array([_description(one, vector) for one in opener(batch)], _DESCRIPTION)
+            yield pa.record_batch([batch["url"], *found.flatten()], schema)
+
+    pictures = files.mapInArrow(describe, from_arrow_schema(schema))
+    return pictures if vector else pictures.drop("vector")
+
+
+def _open_contents(contents: pa.Array) -> Iterator[Picture | None]:
+    return open_pngs(content.as_py() for content in contents)
+
 
+def decoded(files: DataFrame, vector: Vector | None = None) -> DataFrame:
+    """Each file's ``url`` and picture columns, which are null if the file is no whole PNG.
+
+    ``vector`` turns a picture into a few bytes for a column of that name. The pixels themselves
+    never leave the task that decodes them, and a picture of any size is read in strips.
+    """
     spread = on_all_cores(files.select("url", "content"), "url")
-    return spread.mapInArrow(describe, from_arrow_schema(schema))
+    return described(spread, lambda batch: _open_contents(batch["content"]), vector)
+
+
+def with_differences(pairs: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``least`` and ``most`` by which the picture at ``url_b`` exceeds that at ``url_a``.
+
+    Both must be whole and of one size. They travel as files, and are decoded where they meet.
+    """
+
+    @F.arrow_udf("struct<least: int, most: int>")
+    def difference(ones: pa.Array, others: pa.Array) -> pa.Array:
+        ranges = map(difference_range, _open_contents(ones), _open_contents(others))
+        return pa.array(ranges, pa.struct({"least": pa.int32(), "most": pa.int32()}))
+
+    pairs = fetched = stage(pairs)
+    for url, other_url in permutations(["url_a", "url_b"]):
+        contents = files.selectExpr(f"url AS {url}", f"content AS {url}_content").hint("merge")
+        fetched = HotKeys.of(pairs, [url]).join(fetched, contents, other_url)
+    both = difference("url_a_content", "url_b_content")
+    return fetched.select(*pairs.columns, F.inline(F.array(both)))
 
 
 def pictures_at(urls: DataFrame, files: DataFrame, vector: Vector | None = None) -> DataFrame:

@@ -4,9 +4,8 @@ A block that is too large for one task is cut into tiles, and each two tiles mee
 their own. Only the pairs that match leave that task.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import groupby, pairwise, permutations
 from operator import itemgetter
 
 import numpy as np
@@ -18,12 +17,14 @@ from clientloom import settings
 from clientloom.functions import pixels
 from clientloom.operators.skew import with_group_totals
 
-TILE_BYTES = 32 << 20
+_PAIRS_AT_ONCE = 1 << 21
 _MATCHES_PER_BATCH = 10_000
 _MEETING = ["block", "low", "high"]
 
-# Given one vector and a matrix of others, a matcher returns the rows that match and their measures.
-Matcher = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Given two matrices of vectors, a measure returns a number or a flag for each pair of rows.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The ascending keys of a tile, and their vectors.
+Tile = tuple[np.ndarray, np.ndarray]
 
 
 def contested(entries: DataFrame) -> DataFrame:
@@ -31,41 +32,76 @@ def contested(entries: DataFrame) -> DataFrame:
     return with_group_totals(entries, ["block"], block_size=F.count("*")).where("block_size > 1")
 
 
-def _matches(batches: Iterator[pa.RecordBatch], matcher: Matcher, prepare: Callable) -> Iterator:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (_, low, high), meeting in groupby(rows, itemgetter(*_MEETING)):
-        tiles = {}
-        for number, entries in groupby(meeting, itemgetter("tile")):
-            keys, vectors = zip(*map(itemgetter("key", "vector"), entries))
-            tiles[number] = keys, prepare(pixels.matrix(vectors))
-        for number, tile in tiles.items():
-            other_keys, others = tiles.get(low + high - number, ((), None))
-            for key, vector in zip(*tile):
-                if earlier := bisect_left(other_keys, key):
-                    for index, measure in zip(*matcher(vector, others[:earlier])):
-                        yield other_keys[index], key, float(measure)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The meeting, tile, keys and vectors of each run of rows that agree in the first two."""
+    for batch in filter(len, batches):
+        *place, keys, vectors = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        changes = np.logical_or.reduce([column[1:] != column[:-1] for column in place])
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            *meeting, tile = (column[start] for column in place)
+            yield meeting, tile, keys[start:end], vectors[start:end]
+
+
+def _tile_pairs(batches: Iterator[pa.RecordBatch], prepare: Callable) -> Iterator[list[Tile]]:
+    for (_, low, high), meeting in groupby(_runs(batches), itemgetter(0)):
+        tiles = []
+        for _, runs in groupby(meeting, itemgetter(1)):
+            keys, vectors = map(np.concatenate, list(zip(*runs))[2:])
+            tiles.append((keys, prepare(pixels.matrix(vectors))))
+        yield from [tiles * 2] if low == high else permutations(tiles, 2)
+
+
+def _matches(
+    tile: Tile, other_tile: Tile, measure: Measure, least: float, first_only: bool
+) -> Iterator[tuple[np.ndarray, ...]]:
+    (keys, vectors), (other_keys, others) = tile, other_tile
+    lesser, step = np.searchsorted(other_keys, keys), _PAIRS_AT_ONCE // len(others) + 1
+    for start in range(np.searchsorted(lesser, 1), len(keys), step):
+        reach = lesser[start : start + step]
+        values = measure(vectors[start : start + step], others[: reach[-1]])
+        matches = (values >= least) & (np.arange(reach[-1]) < reach[:, None])
+        if first_only:
+            rows = np.flatnonzero(matches.any(axis=1))
+            columns = matches.argmax(axis=1)[rows]
+        else:
+            rows, columns = np.nonzero(matches)
+        if len(rows):
+            yield other_keys[columns], keys[start + rows], values[rows, columns].astype(float)
+
+
+def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["earlier", "later", "measure"])
 
 
 def match_within_blocks(
-    entries: DataFrame, matcher: Matcher, prepare: Callable = np.asfortranarray
+    entries: DataFrame,
+    measure: Measure,
+    least: float = 1,
+    first_only: bool = False,
+    prepare: Callable = np.asarray,
 ) -> DataFrame:
-    """Offer each entry all those of its block with a lesser key, and list what the matcher takes.
+    """The pairs within blocks whose measure is true, or reaches ``least``.
 
-    Entries have a ``block``, its ``block_size``, a string ``key`` and a ``vector``, equally long
-    within a block. Matches are an ``earlier`` key, a ``later`` key and their ``measure``. A matcher
-    that takes only the first does so once per tile, so its matches still need to be reduced.
-    ``prepare`` is applied to a tile's matrix of vectors before the matcher sees it.
+    Entries have a ``block``, its ``block_size``, a string ``key`` and a short ``vector``, equally
+    long within a block. Matches are an ``earlier`` key, a ``later`` key and their ``measure``, for
+    which the later vector is the first argument. With ``first_only`` a later key gets just its
+    first match in each tile. ``prepare`` is applied to a tile's matrix of vectors beforehand.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in batched(_matches(batches, matcher, prepare), _MATCHES_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*found))), ["earlier", "later", "measure"])
+        found, count = [], 0
+        for tiles in _tile_pairs(batches, prepare):
+            for matches in _matches(*tiles, measure, least, first_only):
+                found.append(matches)
+                if (count := count + len(matches[0])) >= _MATCHES_PER_BATCH:
+                    yield _as_batch(found)
+                    found, count = [], 0
+        if found:
+            yield _as_batch(found)
 
     spark = entries.sparkSession
-    by_rows = F.col("block_size") / settings.tile_rows(spark)
-    by_bytes = F.col("block_size") * F.length("vector") / TILE_BYTES
     return (
-        entries.withColumn("tiles", F.ceil(F.greatest(by_rows, by_bytes)))
+        entries.withColumn("tiles", F.ceil(F.col("block_size") / settings.tile_rows(spark)))
         .withColumn("tile", F.pmod(F.xxhash64("key"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})

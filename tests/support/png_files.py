@@ -39,6 +39,12 @@ def chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
 
+def plain_grey(lines: bytes, height: int, width: int) -> bytes:
+    """A grey PNG of these lines, each after its filter byte, whose header claims this size."""
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0))
+    return SIGNATURE + header + chunk(b"IDAT", zlib.compress(lines, 1)) + chunk(b"IEND", b"")
+
+
 def encode(samples, depth=8, palette=None, interlaced=False, first_filter=0) -> bytes:
     """A PNG of height x width x samples values, whose lines use the five filters in turn."""
     samples = np.asarray(samples)

@@ -3,15 +3,18 @@
 import hashlib
 import json
 import re
+import tracemalloc
 
 from clientloom import plans, streaming
+from clientloom.functions.pixels import thumbnail
+from clientloom.functions.png import open_pngs
 from clientloom.plans.scoring_sql import SCORE_OUTCOMES
 from clientloom.sinks.outbox import Outbox
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.schemas import SCHEMAS, TEXT, schema
-from tests.support import plain
-from tests.support.rows import assert_same_rows, read_rows, rows_of, run_sql
+from tests.support import plain, png_files
+from tests.support.rows import add_rows, assert_same_rows, read_rows, rows_of, run_sql
 
 
 def leaders(folder: str) -> dict[str, str]:
@@ -172,3 +175,19 @@ def test_merges_conflict_where_contact_details_differ(spark, tables):
             expected.append(leader | counts | {"group_size": len(group)})
     assert expected
     assert_same_rows(plans.merge_conflicts(spark, tables), expected)
+
+
+def test_a_very_large_picture_is_decoded_in_bounded_memory(spark, tmp_path):
+    side = 8200
+    content = png_files.plain_grey((b"\0" + b"\7" * side) * side, side, side)
+    tracemalloc.start()
+    [small] = map(thumbnail, open_pngs([content]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (small == 7).all() and peak < 3 * side * side / 2
+
+    holder = {"firstName": "A", "lastName": "B", "avatar": "u", "status": "Active"}
+    files, customers = [{"url": "u", "content": content}], [holder | {"_id": _id} for _id in "ab"]
+    folder = add_rows(tmp_path, customers=customers, avatar_files=files)
+    members = plans.duplicate_customers_job(spark, folder).collect()
+    assert [member.leader_id for member in members] == ["a", "a"]

@@ -1,8 +1,8 @@
 """The row-level helpers on their edge cases. All damaged files and texts here are made up."""
 
-import struct
-import zlib
+import json
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,22 +10,36 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clientloom.functions import json_values, pixels, urls
+from clientloom.functions import json_values, large_json, pixels, urls
 from clientloom.functions.html_tags import candidate_tags, first_tags
-from clientloom.functions.png import decode_in_chunks
+from clientloom.functions.png import DAMAGE, open_pngs
 from clientloom.graph.edges import node, node_id, node_type
 from clientloom.sources.collections import constant_rows
 from clientloom.sources.schemas import INT, TEXT, TEXT_LIST, TEXT_MAP
 from tests.support import png_files
 
 
+def whole(picture: pixels.Picture | None) -> np.ndarray | None:
+    try:
+        return picture and np.concatenate(list(picture.strips))
+    except DAMAGE:
+        return None
+
+
 def decode(*contents: bytes | None) -> list[np.ndarray | None]:
-    return [picture for chunk in decode_in_chunks(contents) for picture in chunk]
+    return list(map(whole, open_pngs(contents)))
+
+
+@pytest.fixture(scope="module", params=[1, pixels.STRIP_PIXELS], ids=["in strips", "at once"])
+def strips(request):
+    with patch.object(pixels, "STRIP_PIXELS", request.param):
+        yield
 
 
+@pytest.mark.usefixtures("strips")
 @settings(deadline=None, database=None, derandomize=True)
 @given(
-    size=st.tuples(st.integers(1, 11), st.integers(1, 11)),
+    size=st.tuples(st.integers(1, 27), st.integers(1, 11)),
     form=st.sampled_from([(1, 1), (1, 2), (1, 4), *product((1, 2, 3, 4), (8, 16))]),
     interlaced=st.booleans(),
     use_palette=st.booleans(),
@@ -44,6 +58,7 @@ def test_every_kind_of_png_decodes_to_its_pixels(size, form, interlaced, use_pal
     assert all(np.array_equal(picture, colours[:, :, ::-1]) for picture in decode(*files))
 
 
+@pytest.mark.usefixtures("strips")
 def test_no_cut_or_flipped_byte_yields_a_picture():
     whole = png_files.encode(np.arange(36).reshape(3, 4, 3))
     cut = [whole[:length] for length in range(len(whole))]
@@ -53,17 +68,23 @@ def test_no_cut_or_flipped_byte_yields_a_picture():
 
 
 def test_a_file_that_claims_a_huge_size_is_undecodable():
-    header = png_files.chunk(b"IHDR", struct.pack(">IIBBBBB", 2**30, 2**30, 8, 0, 0, 0, 0))
-    rest = png_files.chunk(b"IDAT", zlib.compress(bytes(99))) + png_files.chunk(b"IEND", b"")
-    assert decode(png_files.SIGNATURE + header + rest) == [None]
+    assert decode(png_files.plain_grey(bytes(99), 2**30, 2**30)) == [None]
 
 
+@pytest.mark.usefixtures("strips")
+@pytest.mark.parametrize("claimed_rows", [19, 21])
+def test_a_wrong_height_shows_in_the_last_strip(claimed_rows):
+    assert decode(png_files.plain_grey(bytes(20 * 5), claimed_rows, 4)) == [None]
+
+
+@pytest.mark.usefixtures("strips")
 @pytest.mark.parametrize("size", [(1, 1), (5, 13), (16, 24)])
 def test_enlarging_a_picture_keeps_its_thumbnail(size):
     picture = np.random.default_rng(0).integers(256, size=(*size, 3), dtype=np.uint8)
     enlarged = picture.repeat(3, axis=0).repeat(2, axis=1)
-    assert abs(pixels.thumbnail(picture).astype(int) - pixels.thumbnail(enlarged)).max() <= 1
-    assert sorted(pixels.scattered(picture)) == sorted(picture.ravel())
+    small, large = map(pixels.Picture.of, (picture, enlarged))
+    assert abs(pixels.thumbnail(small).astype(int) - pixels.thumbnail(large)).max() <= 1
+    assert sorted(pixels.scattered(small, picture.size)) == sorted(picture.ravel())
 
 
 def test_descriptions_are_read_by_html_rules(spark):
@@ -126,14 +147,23 @@ def test_links_resolve_as_the_standard_says(spark):
         (TEXT_MAP, {"{}": {}, '{"a": null}': {"a": None}}, ['{"a": 1}', '{"a": {}}', "[]", '"{}"']),
     ],
 )
-def test_json_fields_are_typed_strictly(spark, kind, fitting, misfitting):
-    texts = constant_rows(spark, text=[f'{{"F": 1, "f": {v}}}' for v in [*fitting, *misfitting]])
+@pytest.mark.parametrize("other", ["1", "1" * 1100], ids=["parsed", "read again"])
+def test_json_fields_are_typed_strictly(spark, kind, fitting, misfitting, other):
+    documents = [f'{{"F": {other}, "f": {value}}}' for value in [*fitting, *misfitting]]
+    texts = constant_rows(spark, text=documents)
     parsed = json_values.with_json_object(texts, "text", "document")
     typed = parsed.select(json_values.strict_field("document", "f", kind))
     values = [value for (value,) in typed.collect()]
     assert values == [*fitting.values(), *[None] * len(misfitting)]
 
 
+@pytest.mark.parametrize("core", ["1", '{"a": "]"}', "1,", "NaN", "[}", '"]', "]", "01"])
+def test_json_is_checked_at_any_depth(core):
+    shallow, deep = (f'{{"f": ["x"], "g": {"[" * n}{core}{"]" * n}}}' for n in (2, 50_000))
+    assert large_json.object_fields(deep) == large_json.object_fields(shallow)
+    assert (large_json.object_fields(deep) is not None) == (core in ("1", json.dumps({"a": "]"})))
+
+
 def test_a_node_gives_back_any_type_and_id(spark):
     texts = ["a", "a b", " ", "a+b", "%20", "é\0"]
     documents = [(kind, _id) for kind in texts for _id in texts]

@@ -9,9 +9,14 @@ import numpy as np
 import pytest
 
 from clientloom import plans
-from clientloom.operators import lookalikes
+from clientloom.functions.pixels import Picture, brightness_profile
+from clientloom.operators import picture_matching
+from clientloom.operators.similar_names import remainder_pairs
+from clientloom.plans.similarity_sql import CUSTOMERS_SHARING_RECORDS
+from clientloom.settings import changed_settings
+from clientloom.sources.collections import constant_rows
 from tests.support import plain, png_files
-from tests.support.rows import add_rows, assert_same_rows, rows_of
+from tests.support.rows import add_rows, assert_same_rows, largest_task, rows_of, run_sql
 
 
 def test_dominance_groups_equal_the_greedy_loop(spark, tables):
@@ -86,7 +91,7 @@ def planted_lookalikes(folder, originals: int, names: int) -> str:
 
 @pytest.mark.parametrize("names", [1, 50], ids=["one crowded name", "ordinary names"])
 def test_resized_and_brightened_copies_match_and_nothing_else(spark, tmp_path, names):
-    originals = lookalikes.BANDS * lookalikes.BUCKET_SIZE // 2
+    originals = 384
     matches = plans.resized_avatar_matches(spark, planted_lookalikes(tmp_path, originals, names))
     found = {row["customer_id"]: row["leader_id"] for row in rows_of(matches)}
     assert found == {f"{kind}{n}": f"a{n}" for n in range(originals) for kind in "ab"}
@@ -173,3 +178,77 @@ def test_identity_clusters_follow_chains(spark, tables):
         plans.identity_clusters(spark, tables),
         (dict(_id=i, cluster_id=min(ids), cluster_size=len(ids)) for ids in clusters for i in ids),
     )
+
+
+def namesakes_with(folder, pictures: dict[str, np.ndarray]) -> str:
+    """Made-up customers of one name, each with one of the pictures."""
+    name = {"firstName": "Guest", "lastName": "0", "status": "Active"}
+    files = [{"url": _id, "content": png_files.encode(values)} for _id, values in pictures.items()]
+    customers = [name | {"_id": _id, "avatar": _id} for _id in pictures]
+    return add_rows(folder, customers=customers, avatar_files=files)
+
+
+def test_unrelated_pictures_under_a_name_change_no_match(spark, tmp_path):
+    random = np.random.default_rng(4)
+    originals = random.integers(60, 195, (150, 8, 8, 3))
+    faint = originals + random.integers(-32, 33, originals.shape)
+    folder = namesakes_with(tmp_path, {f"p{n}": p for n, p in enumerate([*originals, *faint])})
+    before = rows_of(plans.resized_avatar_matches(spark, folder, 0.9))
+    namesakes_with(folder, {f"a{n}": random.integers(0, 255, (8, 8, 3)) for n in range(800)})
+    assert 50 < len(before) < 300
+    assert_same_rows(plans.resized_avatar_matches(spark, folder, 0.9), before)
+
+
+def test_few_files_meet_and_a_misleading_profile_is_caught(spark, tmp_path, monkeypatch):
+    compared, with_differences = [], picture_matching.with_differences
+
+    def counted(pairs, files):
+        compared.append(pairs.count())
+        return with_differences(pairs, files)
+
+    monkeypatch.setattr(picture_matching, "with_differences", counted)
+    random, flat = np.random.default_rng(5), np.full((16, 16, 3), 100)
+    # Two values 31 pixels apart move in opposite ways, which no sum of the profile notices.
+    misleading = flat + np.bincount([3, 96], [1, -1], flat.size).reshape(flat.shape)
+    profiles = (brightness_profile(Picture.of(np.uint8(p))) for p in (flat, misleading))
+    assert np.array_equal(*profiles)
+    pictures = {"a": misleading, "a0": flat - 1, "b": flat}
+    pictures |= {f"c{n:03}": flat + 1 + n for n in range(100)}
+    pictures |= {f"r{n}": random.integers(0, 255, flat.shape) for n in range(100)}
+    groups = plans.duplicate_groups_dominance(spark, namesakes_with(tmp_path, pictures))
+    leaders = {"a": "a", "a0": "a0", "b": "a0"} | {f"c{n:03}": "a" for n in range(100)}
+    assert dict(groups.select("customer_id", "leader_id").collect()) == leaders
+    assert compared == [101, 2]
+
+
+def test_pale_unrelated_pictures_are_compared_with_few_others(spark):
+    count = 16_000
+    samples = np.random.default_rng(6).integers(224, 256, (count, 256), np.uint8)
+    keys, vectors = map(str, range(count)), map(bytes, samples)
+    entries = constant_rows(spark, block=[b"cell"] * count, key=keys, vector=vectors)
+    blocks = picture_matching.uncrowded_blocks(entries, 8)
+    assert blocks.selectExpr("sum(block_size)").first()[0] < count**2 / 5
+
+
+@pytest.mark.usefixtures("cramped")
+def test_names_that_differ_at_one_place_meet_in_many_tasks(spark):
+    names = [f"guest {chr(0x4E00 + number)}" for number in range(300)]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = remainder_pairs(constant_rows(spark, id=range(300), name=names))
+        assert largest_task(pairs) < pairs.count() / 3
+
+
+@pytest.mark.usefixtures("cramped")
+def test_customers_with_equal_records_are_all_paired(spark, tmp_path):
+    holdings = [[1, 2, 3]] * 20 + [[1, 2, 3, 4]] * 5 + [[1, 2, 10 + n] for n in range(5)]
+    holdings += [[5, 6, 20 + n, 30 + n] for n in range(3)] + [[5, 6]]
+    link = {"mainType": "customer", "relType": "deal"}
+    links = [
+        link | {"_id": f"{n}-{record}", "mainTypeId": f"c{n}", "relTypeId": str(record)}
+        for n, records in enumerate(holdings)
+        for record in records
+    ]
+    customers = [{"_id": f"c{n}"} for n in range(len(holdings))]
+    folder = add_rows(tmp_path, customers=customers, conformities=links)
+    expected = run_sql(folder, CUSTOMERS_SHARING_RECORDS)
+    assert_same_rows(plans.customers_sharing_records(spark, folder), expected)
