@@ -2,6 +2,7 @@
 
 The clues are a shared name, e-mail address, phone or linked record. Each has a strength from 0 to
 1 that falls the more customers share it, so filler addresses and common names count for little.
+Names, addresses and phones that both have, but that differ, count against a match.
 """
 
 import math
@@ -19,15 +20,16 @@ from clientloom.operators.duplicates import NAME, live_customers, with_pictures
 from clientloom.operators.pictures import pictures_at
 from clientloom.operators.scoring import scoring_links
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import balanced_join, with_group_totals
+from clientloom.operators.skew import balanced_join, salted_join, with_group_totals
 from clientloom.sources.scratch import stage
 
 CONTACT_CLUES = ["name", "email", "phone"]
 CLUES = [*CONTACT_CLUES, "record"]
+FEATURES = [*CLUES, *(f"{kind}_differs" for kind in CONTACT_CLUES)]
 # A name has its full strength if the odds of a namesake by chance are below one in this many.
 RARE_NAME_ODDS = 500
-# A picture that goes by more names than this is a stock picture, and proves nothing.
-MAX_NAMES_PER_PICTURE = 4
+# By default, a picture that goes by more names than this is a stock picture, and proves nothing.
+STOCK_NAMES = 4
 SAME_PICTURE_CORRELATION = 0.95
 
 
@@ -65,43 +67,63 @@ def _shared_clues(live: DataFrame, links: DataFrame) -> DataFrame:
     return stage(joined.select("_id", "kind", F.struct("value", "strength").alias("clue")))
 
 
-def candidate_pairs(customers: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of a ``customer_id`` and a ``match_id``, with the strength of each clue they share.
-
-    All customers who share the same clues are equally likely matches. So for each combination of
-    its clues a customer is paired with just one other holder. That includes its most likely match
-    under any model in which no clue counts against, without listing the pairs of a group.
-    """
+def clue_combinations(customers: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``_id`` with every ``combination`` of its shared clues, and the strength of each."""
     clues = _shared_clues(live_customers(customers), links)
     # A customer has at most two clues of each of these kinds. Null stands for using none.
     options = {k: F.collect_list(F.when(F.col("kind") == k, F.col("clue"))) for k in CONTACT_CLUES}
     or_none = (F.array_append(choices, None).alias(kind) for kind, choices in options.items())
     contacts = clues.groupBy("_id").agg(*or_none)
     records = clues.where("kind = 'record'").selectExpr("_id", "clue AS record")
-    combined = balanced_join(records, contacts, ["_id"], "record")
+    combined = salted_join(records, contacts, ["_id"], "record")
     combined = combined.unionByName(contacts, allowMissingColumns=True)
     for kind in CONTACT_CLUES:
         combined = combined.withColumn(kind, F.explode(kind))
-    combinations = combined.dropna("all", subset=CLUES).select(
-        "_id",
-        F.xxhash64(*CLUES).alias("combination"),
-        *(F.col(f"{kind}.strength").alias(kind) for kind in CLUES),
-    )
-    ends = {"first": F.min("_id"), "last": F.max("_id")}
-    return stage(
-        with_group_totals(reusable(combinations), ["combination"], **ends)
-        .where("first <> last")
-        .groupBy(F.expr("_id AS customer_id"), F.expr("if(_id = first, last, first) AS match_id"))
+    strengths = (F.col(f"{kind}.strength").alias(kind) for kind in CLUES)
+    combination = F.xxhash64(*CLUES).alias("combination")
+    return stage(combined.dropna("all", subset=CLUES).select("_id", combination, *strengths))
+
+
+def _contact_details(customers: DataFrame) -> DataFrame:
+    """Each ``_id`` with a struct of the values that it has of each kind of contact clue."""
+    name = F.lower(F.trim(F.concat_ws(" ", *map(F.trim, NAME))))
+    values = {"name": [name], "email": email_addresses(), "phone": phone_numbers()}
+    lists = (F.filter(F.array(*found), has_text).alias(kind) for kind, found in values.items())
+    return customers.select("_id", F.struct(*lists))
+
+
+def candidate_pairs(combinations: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pairs among these customers of a ``customer_id`` and a ``match_id``, with the ``FEATURES``.
+
+    All holders of a combination are paired with the one of them who would survive a merge: of
+    those with an avatar, or else of all, the least id. So no pair comes both ways, merges can't
+    run in a circle, and the pairs of a group are never listed.
+    """
+    standing = F.struct((~has_text("avatar")).alias("faceless"), "_id").alias("standing")
+    holders = balanced_join(combinations, customers.select("_id", standing), ["_id"], "combination")
+    pairs = stage(
+        with_group_totals(reusable(holders), ["combination"], survivor=F.min("standing"))
+        .where("_id <> survivor._id")
+        .groupBy(F.expr("_id AS customer_id"), F.expr("survivor._id AS match_id"))
         .agg(*(F.max(kind).alias(kind) for kind in CLUES))
     )
+    details = _contact_details(customers)
+    both = salted_join(pairs, details.toDF("match_id", "b"), ["match_id"], "customer_id")
+    both = both.join(details.toDF("customer_id", "a").hint("merge"), "customer_id")
+    # A difference is -1, so that it can only count against in a model whose weights all rise.
+    differs = "-int(least(size(a.{0}), size(b.{0})) > 0 AND NOT arrays_overlap(a.{0}, b.{0}))"
+    differences = (f"{differs.format(kind)} AS {kind}_differs" for kind in CONTACT_CLUES)
+    return stage(both.selectExpr(*pairs.columns, *differences))
 
 
-def personal_pictures(customers: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``_id`` and ``picture`` of the live customers whose avatar is no stock picture."""
+def personal_pictures(
+    customers: DataFrame, files: DataFrame, stock_names: int = STOCK_NAMES
+) -> DataFrame:
+    """The ``_id`` and ``picture`` of live customers whose avatar has ``stock_names`` at most."""
     owners = live_customers(customers).selectExpr("_id", *NAME, "avatar AS url").where("url <> ''")
     pictured = stage(with_pictures(owners, pictures_at(owners, files, pixels.thumbnail)))
     names = pictured.groupBy("digest").agg(F.count_distinct(F.struct(NAME)).alias("names"))
-    stock = reusable(names.where(F.col("names") > MAX_NAMES_PER_PICTURE))
+    stock = reusable(names.where(F.col("names") > stock_names))
     personal = balanced_join(pictured, stock, ["digest"], "_id", "left_anti")
     return stage(personal.select("_id", F.struct("digest", "vector").alias("picture")))
 
@@ -111,8 +133,12 @@ def _correlations(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array((left * right).sum(axis=1))
 
 
-def labelled_pairs(pairs: DataFrame, pictures: DataFrame) -> DataFrame:
-    """The pairs with two pictures: if those show the ``same``, and if they are ``held_out``."""
+def labelled_pairs(combinations: DataFrame, pictures: DataFrame, customers: DataFrame) -> DataFrame:
+    """Pairs among the customers with pictures: if those show the ``same``, and if ``held_out``.
+
+    They are paired among themselves, so nobody's label is lost to a partner without a picture.
+    """
+    pairs = candidate_pairs(combinations, customers.join(pictures, "_id", "left_semi"))
     half = balanced_join(pairs, pictures.toDF("customer_id", "a"), ["customer_id"], "match_id")
     second = pictures.toDF("match_id", "b")
     correlation = F.arrow_udf(_correlations, "double")("a.vector", "b.vector")
@@ -123,15 +149,14 @@ def labelled_pairs(pairs: DataFrame, pictures: DataFrame) -> DataFrame:
     )
 
 
-def train(pairs: DataFrame, pictures: DataFrame, customers: DataFrame) -> dict[str, float]:
+def train(labelled: DataFrame, pictures: DataFrame, customers: DataFrame) -> dict[str, float]:
     """Fit the model to the labelled pairs that are not held out, and adapt it to all pairs.
 
     A person's records tend to have pictures together, while two strangers both have one only by
     chance. So strangers are too few among the labelled pairs, by the share of customers who have a
     picture. The intercept makes up for that, which errs on the side of proposing too little.
     """
-    training = labelled_pairs(pairs, pictures).where("NOT held_out")
-    weights = logistic.fit(training, CLUES, "same", rising=True)
+    weights = logistic.fit(labelled.where("NOT held_out"), FEATURES, "same", rising=True)
     pictured_share = (pictures.count() + 1) / (live_customers(customers).count() + 1)
     weights[logistic.INTERCEPT] += math.log(pictured_share)
     return weights

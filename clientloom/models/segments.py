@@ -1,63 +1,91 @@
-"""Segments of customers with a similar mix of links, by k-means on the logarithms of the counts."""
+"""Segments of customers with a similar mix of links, by k-means on the logarithms of the counts.
 
+Rows with equal counts become one weighted point. Several starts are drawn, refined and ranked side
+by side on all points: each step is one Spark aggregation, of which only the centres come back.
+"""
+
+import json
+import logging
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientloom.operators.sizes import reusable
-
-SEED_POINTS = 4096
-SEED_ATTEMPTS = 16
-SEED_STEPS = 30
-MAX_ITERATIONS = 50
-SETTLED_DISTANCE = 1e-4
-
-
-def _seed_attempt(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> tuple:
-    """The cost and centres of one weighted k-means++ start."""
-    random = np.random.default_rng(seed)
-    centres, pull = np.empty((0, points.shape[1])), weights
-    for _ in range(min(count, len(points))):
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * np.square(points[:, None] - centres).sum(axis=2).min(axis=1)
-    for _ in range(SEED_STEPS):
-        distances = np.square(points[:, None] - centres).sum(axis=2)
-        nearest = distances.argmin(axis=1)
-        shares = weights * (nearest == np.unique(nearest)[:, None])
-        centres = shares @ points / shares.sum(axis=1, keepdims=True)
-    return weights @ distances.min(axis=1), sorted(centres.tolist(), key=sum)
-
-
-def _nearest(counts: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """The number of the nearest centre: the one with the greatest ``2 p.c - c.c``."""
-    closeness = F.array(
-        [
-            sum(F.log1p(name) * (2 * c) for name, c in zip(counts, centre)) - np.dot(centre, centre)
-            for centre in centres
-        ]
+from clientloom.sources.scratch import stage
+
+STARTS = 16
+# The leading start is refined while its cost falls at all, the others while it falls by this share.
+_ROUNDING, _GAIN = 1e-9, 1e-3
+
+Centres = list[list[float]]
+
+_log = logging.getLogger(__name__)
+
+
+def _constant(value: object, kind: str) -> Column:
+    """A nested literal, which keeps the generated code the same from step to step."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _with_nearest(rows: DataFrame) -> DataFrame:
+    """Add the ``segment`` of the ``centres`` nearest the ``point``, and squared ``distance``."""
+    squares = "zip_with(point, centre, (p, c) -> (p - c) * (p - c))"
+    distances = f"transform(centres, centre -> aggregate({squares}, 0D, (sum, d) -> sum + d))"
+    return rows.selectExpr("*", f"{distances} AS distances").selectExpr(
+        "*",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, array_min(distances))) - 1 AS segment",
     )
-    return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
-
-
-def with_segments(rows: DataFrame, counts: Sequence[str], segments: int) -> DataFrame:
-    """Add each row's ``segment``, numbered from the least active. The rows are read twice.
-
-    Rows with equal counts become one weighted point. The most common points give the starting
-    centres, from which Spark aggregations over all points continue until no centre moves.
-    """
-    points = reusable(rows.groupBy(*counts).agg(F.count("*").alias("weight")))
-    common = np.array(points.orderBy(F.desc("weight"), *counts).take(SEED_POINTS), float)
-    if not len(common):
-        return rows.withColumn("segment", F.lit(0))
-    places, weights = np.log1p(common[:, :-1]), common[:, -1]
-    _, centres = min(_seed_attempt(places, weights, segments, n) for n in range(SEED_ATTEMPTS))
-    means = [F.sum(F.log1p(name) * F.col("weight")) / F.sum("weight") for name in counts]
-    for _ in range(MAX_ITERATIONS):
-        by_segment = points.groupBy(_nearest(counts, centres)).agg(*means)
-        moved = [mean for _, *mean in sorted(by_segment.collect())]
-        if len(moved) == len(centres) and np.allclose(moved, centres, atol=SETTLED_DISTANCE):
+
+
+def _assigned(points: DataFrame, starts: dict[str, Centres]) -> DataFrame:
+    each = F.explode(_constant(starts, "map<string, array<array<double>>>"))
+    return _with_nearest(points.select("*", each.alias("start", "centres")))
+
+
+def _drawn_starts(points: DataFrame, segments: int) -> dict[str, Centres]:
+    """k-means++: each next centre is drawn by weight times squared distance to those before."""
+    starts = {str(number): [] for number in range(STARTS)}
+    for step in range(segments):
+        chance = (F.shiftrightunsigned(F.xxhash64("start", "centres", "point"), 11) + 1) / 2**53
+        pull = F.col("weight") * (F.col("distance") if step else 1)
+        drawn = _assigned(points, starts).where(pull > 0).groupBy("start")
+        for start, point in drawn.agg(F.max_by("point", F.log(chance) / pull)).collect():
+            starts[start].append(point)
+    return starts
+
+
+def _best_centres(points: DataFrame, segments: int, max_iterations: int) -> Centres:
+    """Refine every start until its cost stops falling, and return the cheapest."""
+    moving, results = _drawn_starts(points, segments), {}
+    weight, dimensions = F.col("weight"), range(len(moving["0"][0]))
+    mean = F.array([F.sum(F.col("point")[n] * weight) / F.sum(weight) for n in dimensions])
+    for _ in range(max_iterations):
+        by_segment = _assigned(points, moving).groupBy("start", "segment")
+        sums = by_segment.agg(mean, F.sum(weight * F.col("distance")))
+        costs, moved = defaultdict(float), defaultdict(list)
+        for start, _, centre, cost in sorted(sums.collect()):
+            costs[start] += cost
+            moved[start].append(centre)
+        gains = {start: results.get(start, [math.inf])[0] - costs[start] for start in moved}
+        results |= {start: (costs[start], moved[start]) for start in moved}
+        best = min(results, key=results.get)
+        worthwhile = {s: costs[s] * (_ROUNDING if s == best else _GAIN) for s in moved}
+        if not (moving := {s: moved[s] for s in moved if gains[s] > worthwhile[s]}):
             break
-        centres = moved
-    return rows.withColumn("segment", _nearest(counts, centres))
+    if best in moving:
+        _log.warning("The segments had not converged after %d iterations", max_iterations)
+    return sorted(results[best][1], key=sum)
+
+
+def with_segments(
+    rows: DataFrame, counts: Sequence[str], segments: int, max_iterations: int = 100
+) -> DataFrame:
+    """Add each row's ``segment``, numbered from the least active. The rows are read twice."""
+    located = rows.withColumn("point", F.array(*map(F.log1p, counts)))
+    points = stage(located.groupBy("point").agg(F.count("*").alias("weight")))
+    centres = [] if points.isEmpty() else _best_centres(points, segments, max_iterations)
+    final = located.withColumn("centres", _constant(centres, "array<array<double>>"))
+    return _with_nearest(final).select(*rows.columns, "segment")

@@ -37,16 +37,24 @@ def customer_segments(spark: SparkSession, input_dir: str, segments: int = 5) ->
 
 
 def duplicate_match_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_probability: float = 0.5
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    min_probability: float = 0.5,
+    stock_names: int = matching.STOCK_NAMES,
 ) -> DataFrame:
     """Propose merges for customers without avatar, by a model learnt from those who have one.
 
-    Each such customer gets at most one row: the most likely ``match_id``, its ``probability`` and
-    the clues that the two share. The model is saved as ``duplicate_match_model``.
+    Each such customer gets at most one row: the ``match_id`` into which it would be merged, the
+    ``probability`` and the clues that the two share. A picture that goes by more than
+    ``stock_names`` names gives no labels. The model is saved as ``duplicate_match_model``.
     """
     names = "customers", "conformities", "avatar_files"
     customers, links, files = read_collections(spark, input_dir, *names)
-    pairs = matching.candidate_pairs(customers, links)
-    weights = matching.train(pairs, matching.personal_pictures(customers, files), customers)
+    combinations = matching.clue_combinations(customers, links)
+    pictures = matching.personal_pictures(customers, files, stock_names)
+    labelled = matching.labelled_pairs(combinations, pictures, customers)
+    weights = matching.train(labelled, pictures, customers)
     Workspace(spark, output_dir).save("duplicate_match_model", logistic.as_table(spark, weights))
+    pairs = matching.candidate_pairs(combinations, customers)
     return matching.proposed_merges(pairs, customers, weights, min_probability)

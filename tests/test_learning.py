@@ -9,7 +9,8 @@ import pytest
 
 from clientloom import plans
 from clientloom.models import logistic, matching
-from clientloom.sources.collections import read_collections
+from clientloom.models.segments import with_segments
+from clientloom.sources.collections import constant_rows, read_collections
 from tests.support import plain, png_files
 from tests.support.rows import add_rows, assert_same_rows, read_rows, rows_of
 
@@ -77,6 +78,20 @@ def test_segments_are_as_good_as_repeated_k_means(spark, tables):
     assert (nearest == rows.segment).all()
 
 
+def test_a_far_and_thin_cluster_beyond_many_common_points_gets_a_segment(spark, caplog):
+    random = np.random.default_rng(1)
+    common = np.indices((17, 17, 17)).reshape(3, -1).T.repeat(2, axis=0)
+    counts = np.vstack([common, random.integers(10**6, 10**7, (60, 3))])
+    table = constant_rows(spark, **dict(zip("abc", counts.T)))
+    rows = pd.DataFrame(rows_of(with_segments(table, "abc", 5)))
+    points = np.log1p(rows[list("abc")].to_numpy())
+    cost, _ = cost_of(points, rows.segment.to_numpy())
+    assert cost <= 1.05 * min(converged_cost(points, seed) for seed in range(10))
+    assert rows.segment.value_counts()[4] == 60 and "not converged" not in caplog.text
+    with_segments(table, "abc", 5, max_iterations=1)
+    assert "not converged" in caplog.text
+
+
 @pytest.fixture(scope="module")
 def twins(tmp_path_factory) -> str:
     """Made-up people with two records each. Names and a filler address are shared at random."""
@@ -102,11 +117,16 @@ def twins(tmp_path_factory) -> str:
 def held_out_pairs(spark, folder: str) -> pd.DataFrame:
     names = "customers", "conformities", "avatar_files"
     customers, links, files = read_collections(spark, folder, *names)
-    pairs = matching.candidate_pairs(customers, links)
     pictures = matching.personal_pictures(customers, files)
+    combinations = matching.clue_combinations(customers, links)
+    pairs = matching.labelled_pairs(combinations, pictures, customers)
     predicted = logistic.probability(matching.train(pairs, pictures, customers))
-    held = matching.labelled_pairs(pairs, pictures).where("held_out")
-    return pd.DataFrame(rows_of(held.withColumn("probability", predicted)))
+    return pd.DataFrame(rows_of(pairs.where("held_out").withColumn("probability", predicted)))
+
+
+@pytest.fixture(scope="module")
+def held(spark, large_sample) -> pd.DataFrame:
+    return held_out_pairs(spark, large_sample)
 
 
 def test_match_model_separates_held_out_pairs(spark, twins):
@@ -114,8 +134,13 @@ def test_match_model_separates_held_out_pairs(spark, twins):
     assert area_under_curve(held.probability, held.same) > 0.8
 
 
-def test_pictures_confirm_proposed_pairs_more_often_than_rejected_ones(spark, large_sample):
-    held = held_out_pairs(spark, large_sample)
+def test_match_model_beats_the_rule_of_same_name_and_a_shared_contact(held):
+    by_rule = held.name.notna() & (held.email.notna() | held.phone.notna())
+    by_model = area_under_curve(held.probability, held.same)
+    assert by_model > area_under_curve(by_rule, held.same) + 0.03
+
+
+def test_pictures_confirm_proposed_pairs_more_often_than_rejected_ones(held):
     confirmed = held.same.groupby(held.probability >= 0.5).mean()
     assert confirmed[True] > 0.9 and confirmed[True] > confirmed[False] + 0.05
 
@@ -126,10 +151,10 @@ def test_match_model_proposes_only_for_live_customers_without_avatar(spark, tabl
     assert 0 < len(rows) == len({row.customer_id for row in rows})
     for row in rows:
         assert not live[row.customer_id]["avatar"] and row.evidence
-        assert row.match_id in live and row.match_id != row.customer_id
+        assert live[row.match_id]["avatar"] or row.match_id.encode() < row.customer_id.encode()
 
 
 def test_match_model_learns_that_phones_tell_and_names_do_not(spark, twins):
     proposals = plans.duplicate_match_model(spark, twins)
     proposed = {row.customer_id: row.match_id for row in proposals.collect()}
-    assert proposed == {f"{a}{n}": f"{b}{n}" for n in range(120, 150) for a, b in ("ab", "ba")}
+    assert proposed == {f"b{n}": f"a{n}" for n in range(120, 150)}
