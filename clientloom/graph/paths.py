@@ -5,12 +5,14 @@ are reached, but not the long thin tail. So now and again the unreached part of
 into its connected pieces, and each piece that fits a task is searched to its end there.
 
 The search keeps only the edges with an unreached end. An edge that leaves the frontier has that
-end as ``dst``, and carries the ``source`` from which its ``src`` was reached.
+end as ``dst``, and carries the ``source`` from which its ``src`` was reached. A hop only joins the
+frontier to these edges; they are written anew once half of them are used up.
 """
 
 import math
 from collections import defaultdict, deque
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,14 +23,30 @@ from clientloom.graph.components import component_labels
 from clientloom.graph.edges import at_both_ends, distinct_edges
 from clientloom.operators.sizes import reusable
 from clientloom.operators.skew import balanced_join, with_group_totals
-from clientloom.sources.collections import union_all
-from clientloom.sources.scratch import stage, stage_and_measure
+from clientloom.sources.collections import no_rows, union_all
+from clientloom.sources.schemas import INT, TEXT, schema
+from clientloom.sources.scratch import Rolling, stage, stage_and_measure
 
 HOPS_BEFORE_FIRST_SPLIT = 3
 
 
-def _stage_edges(edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    return stage_and_measure(edges, edges=F.count("*"), frontier=F.count("source"))
+def _stage_edges(table: Rolling, edges: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return table.stage(lambda: edges, edges=F.count("*"), frontier=F.count("source"))
+
+
+def _next_layer(inner: DataFrame, layers: list[DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """The nodes one hop beyond the last layer, their number, and the edge ends that this used.
+
+    Edges go both ways, so a neighbour that was reached before is in one of the last two layers.
+    """
+    ways = inner.selectExpr("stack(2, src, dst, dst, src) AS (origin, node)")
+    leaving = balanced_join(ways, layers[-1].toDF("origin", "source"), ["origin"], "node")
+    known = union_all(layers[-2:]).select("node")
+    met = leaving.drop("origin").unionByName(known, allowMissingColumns=True).groupBy("node")
+    is_new = F.bool_and(F.isnotnull("source")).alias("is_new")
+    nodes = met.agg(F.min("source").alias("source"), F.count("source").alias("ends"), is_new)
+    nodes, counts = stage_and_measure(nodes, nodes=F.count_if("is_new"), ends=F.sum("ends"))
+    return nodes.where("is_new").select("node", "source"), counts
 
 
 def _still_open(edges: DataFrame) -> DataFrame:
@@ -46,7 +64,7 @@ def _with_pieces(edges: DataFrame) -> DataFrame:
     labelled = balanced_join(edges, labels, ["dst"], "src", "left")
     pieces = reusable(labelled.selectExpr(*edges.columns, "coalesce(component, dst) AS piece"))
     totals = {"piece_edges": F.count("*"), "entrances": F.count("source")}
-    return stage(with_group_totals(pieces, ["piece"], **totals).where("entrances > 0"))
+    return with_group_totals(pieces, ["piece"], **totals).where("entrances > 0")
 
 
 def _search_in_task(edges: pa.Table) -> pa.Table:
@@ -85,17 +103,24 @@ def nearest_sources(edges: DataFrame, source_name: Callable[[str], Column]) -> D
     The sources themselves are not listed.
     """
     sources = {f"{end}_value": source_name(end) for end in ("src", "dst")}
-    edges, counts = _stage_edges(_still_open(distinct_edges(edges).withColumns(sources)))
-    found = [edges.selectExpr("dst AS node", "source", "0 AS hops").where("false")]
+    table = Rolling()
+    edges, counts = _stage_edges(table, _still_open(distinct_edges(edges).withColumns(sources)))
+    found = [no_rows(edges.sparkSession, schema(node=TEXT, source=TEXT, hops=INT))]
     task_rows = settings.task_rows(edges.sparkSession)
     hops, next_split = 0, HOPS_BEFORE_FIRST_SPLIT
     while counts["frontier"]:
+        inner = edges.where("source IS NULL")
         arriving = edges.where("source IS NOT NULL").groupBy(F.col("dst").alias("node"))
-        reached = reusable(arriving.agg(F.min("source").alias("source")))
-        edges = at_both_ends(edges.where("source IS NULL"), reached, "left")
-        edges, counts = _stage_edges(_still_open(edges))
-        hops += 1
-        found.append(reached.withColumn("hops", F.lit(hops)))
+        layers = [stage(arriving.agg(F.min("source").alias("source")))]
+        unused = counts["edges"] - counts["frontier"]
+        while unused > max(counts["edges"] / 2, task_rows) and hops + len(layers) < next_split:
+            layer, sizes = _next_layer(inner, layers)
+            layers.append(layer)
+            unused = unused - sizes["ends"] / 2 if sizes["nodes"] else 0
+        for hops, layer in enumerate(layers, hops + 1):
+            found.append(layer.withColumn("hops", F.lit(hops)))
+        still_open = _still_open(at_both_ends(inner, union_all(layers), "left"))
+        edges, counts = _stage_edges(table, still_open)
 
         tasks = math.ceil(counts["edges"] / task_rows)
         if tasks == 1:
@@ -103,7 +128,8 @@ def nearest_sources(edges: DataFrame, source_name: Callable[[str], Column]) -> D
             break
         if counts["frontier"] and hops == next_split:
             next_split *= 2
-            pieces, fits = _with_pieces(edges), F.col("piece_edges") <= task_rows
-            found.append(_search_pieces(pieces.where(fits), tasks, hops))
-            edges, counts = _stage_edges(pieces.where(~fits).select(edges.columns))
+            pieces, _ = table.stage(partial(_with_pieces, edges), edges=F.count("*"))
+            fits = F.col("piece_edges") <= task_rows
+            found.append(stage(_search_pieces(pieces.where(fits), tasks, hops)))
+            edges, counts = _stage_edges(table, pieces.where(~fits).select(edges.columns))
     return union_all(found)

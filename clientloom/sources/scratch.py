@@ -31,8 +31,11 @@ def scratch_scope() -> Iterator[None]:
     DataFrames that were built inside can't be read afterwards.
     """
     with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        outer = _cleanup.set(cleanup)
+        try:
+            yield
+        finally:
+            _cleanup.reset(outer)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -63,8 +66,27 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return _written(compute(), folder)
 
 
-def stage_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+def stage_and_measure(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
     """Stage rows, and take some counts or sums over them in the same pass."""
     observation = Observation()
     staged = stage(rows.observe(observation, *(total.alias(n) for n, total in totals.items())))
     return staged, {name: observation.get.get(name) or 0 for name in totals}
+
+
+class Rolling:
+    """A staged table that a loop keeps replacing. A version is freed once the next is written."""
+
+    def __init__(self):
+        self._version = ExitStack()
+
+    def stage(
+        self, compute: Callable[[], DataFrame], **totals: Column
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """Stage and measure the next version. The scratch tables of ``compute`` will go with it."""
+        with scratch_scope():
+            staged = stage_and_measure(compute(), **totals)
+            self._version.close()
+            self._version = _cleanup.get().pop_all()
+        if cleanup := _cleanup.get():
+            cleanup.push(self._version)
+        return staged

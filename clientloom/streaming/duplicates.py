@@ -4,30 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientloom.functions.values import fingerprint
-from clientloom.operators.duplicates import NAME, merge_candidates, with_pictures
-from clientloom.operators.pictures import PICTURE, pictures_at
-from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import with_group_totals
+from clientloom.operators.duplicates import NAME, merge_candidates
+from clientloom.operators.pictures import PICTURE, decoded
+from clientloom.operators.skew import balanced_join
 from clientloom.sinks.workspace import Workspace
-from clientloom.sources.collections import read_collection, stream_collection
+from clientloom.sources.collections import read_collections, stream_collection
 from clientloom.sources.schemas import BYTES, TEXT, schema
 from clientloom.sources.scratch import stage
 from clientloom.streaming.runner import run_stream
 
-MEMBERS = schema(customer_id=TEXT, identity=BYTES, leader_id=TEXT)
-
-
-def _regrouped(members: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals with their leader, and the earlier members who get a new leader by them."""
-    touched = members.join(arrivals.select("identity").distinct(), "identity", "left_semi")
-    rows = touched.unionByName(arrivals.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    totals = {"first": F.min("customer_id"), "size": F.count("*")}
-    leader = F.when(F.col("size") > 1, F.col("first"))
-    return (
-        with_group_totals(reusable(rows), ["identity"], **totals)
-        .where(F.col("is_new") | ~leader.eqNullSafe(F.col("leader_id")))
-        .withColumn("leader_id", leader)
-    )
+MEMBERS = schema(customer_id=TEXT, identity=BYTES)
+LEADERS = schema(identity=BYTES, leader_id=TEXT)
 
 
 def stream_duplicate_customers(
@@ -35,20 +22,31 @@ def stream_duplicate_customers(
 ) -> DataFrame:
     """Keep the groups of duplicates current as customers arrive, and return their members.
 
-    The table ``duplicate_members`` holds everyone seen so far with a hash of name and picture;
-    ``leader_id`` is null while a customer has no duplicate. A batch decodes only its own avatars,
-    and rewrites only the members whose leader changes.
+    ``duplicate_members`` holds everyone seen so far with an ``identity``, a hash of name and
+    picture. ``duplicate_leaders`` holds the leader of each identity that several share, so a new
+    leader changes one row. The stream's state knows every identity's first and last id, so
+    no batch reads either table. Avatars are decoded once, when the stream starts.
     """
     workspace = Workspace(spark, output_dir)
     members = workspace.table("duplicate_members", MEMBERS, ["customer_id"])
+    leaders = workspace.table("duplicate_leaders", LEADERS, ["identity"])
 
-    def regroup(candidates: DataFrame, label: str) -> None:
-        files = read_collection(spark, input_dir, "avatar_files")
-        pictured = with_pictures(candidates, pictures_at(candidates, files))
-        identity = fingerprint(*NAME, *PICTURE).alias("identity")
-        arrivals = stage(pictured.select(F.col("_id").alias("customer_id"), identity))
-        members.upsert(_regrouped(members.read(), arrivals), label)
+    def write(updates: DataFrame, label: str) -> None:
+        members.upsert(updates.where("customer_id IS NOT NULL"), label)
+        leaders.upsert(updates.where("customer_id IS NULL AND leader_id <> last_id"), label)
 
+    so_far, files = read_collections(spark, input_dir, "customers", "avatar_files")
+    pictures = stage(decoded(files).dropna())
     candidates = merge_candidates(stream_collection(spark, input_dir, "customers"))
-    run_stream(candidates, workspace, "duplicates", regroup, interval)
-    return members.read().where("leader_id IS NOT NULL").select("customer_id", "leader_id")
+    typical = merge_candidates(so_far)
+    pictured = balanced_join(candidates, pictures, ["url"], "_id", keys_like=typical)
+    # Each arrival counts under its own id, and under none for its identity as a whole.
+    arrivals = pictured.select(
+        "_id",
+        fingerprint(*NAME, *PICTURE).alias("identity"),
+        F.explode(F.array("_id", F.lit(None))).alias("customer_id"),
+    )
+    ends = F.min("_id").alias("leader_id"), F.max("_id").alias("last_id")
+    run_stream(arrivals.groupBy(MEMBERS.names).agg(*ends), workspace, "duplicates", write, interval)
+    grouped = balanced_join(members.read(), leaders.read(), ["identity"], "customer_id")
+    return grouped.select("customer_id", "leader_id")

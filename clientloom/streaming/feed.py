@@ -27,31 +27,26 @@ def stream_collection_mirror(
 ) -> DataFrame:
     """Keep the latest version of every document in the table ``mirror``.
 
-    The stream's state drops repeated changes. Deleted documents stay as markers, so that an older
-    change that comes late can't bring them back. Changes that name no document go to
-    ``mirror_quarantine``.
+    The stream's state drops repeated changes and holds each document's last one, so no batch reads
+    the mirror. Deleted documents stay as markers, so that an older change that comes late can't
+    bring them back. Changes that name no document go to ``mirror_quarantine``.
     """
     workspace = Workspace(spark, output_dir)
     mirror = workspace.table("mirror", MIRROR, DOCUMENT)
 
-    def merge(changes: DataFrame, label: str) -> None:
-        rejected = feed.rejected_changes(changes)
+    def write(latest: DataFrame, label: str) -> None:
+        rejected = feed.rejected_changes(latest)
         workspace.table("mirror_quarantine", rejected.schema).append(rejected, label)
-        usable = changes.where(feed.is_loaded()).selectExpr(
-            *DOCUMENT,
-            *feed.CHANGE_ORDER,
-            "op = 'delete' AS deleted",
-            "if(op = 'delete', NULL, doc) AS doc",
-            "1 AS changes",
-        )
-        known = mirror.read().join(usable.select(DOCUMENT).distinct(), DOCUMENT, "left_semi")
-        last = F.max(F.struct(*feed.CHANGE_ORDER, "deleted", "doc")).alias("last")
-        versions = known.unionByName(usable).groupBy(DOCUMENT)
-        merged = versions.agg(last, F.sum("changes").alias("changes"))
-        mirror.upsert(merged.select("*", "last.*"), label)
+        deleted = F.col("op") == "delete"
+        fields = {"deleted": deleted, "doc": F.when(~deleted, F.col("doc"))}
+        mirror.upsert(latest.where(feed.is_loaded()).withColumns(fields), label)
 
     outcome = first_that_applies(feed.LOADED, malformed=F.isnull("document"), no_id=F.isnull("_id"))
+    change = F.struct(*feed.CHANGE_ORDER, "op", "doc", outcome.alias("outcome"))
+    # A change that names no document is a group of its own, and so comes out just once.
+    stray = F.when(F.isnull("_id"), F.col("change_id")).alias("stray")
     changes = stream_collection(spark, input_dir, "document_feed").dropDuplicates(["change_id"])
-    checked = feed.with_documents(changes).withColumn("outcome", outcome).drop("document")
-    run_stream(checked, workspace, "mirror", merge, interval)
+    by_document = feed.with_documents(changes).groupBy(*DOCUMENT, stray)
+    latest = by_document.agg(F.max(change).alias("last"), F.count("*").alias("changes"))
+    run_stream(latest.select(*DOCUMENT, "changes", "last.*"), workspace, "mirror", write, interval)
     return mirror.read().drop("changed_at")

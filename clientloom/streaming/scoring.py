@@ -9,9 +9,9 @@ from clientloom.operators import scoring
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import read_collection, stream_collection
 from clientloom.sources.schemas import DAY, LONG, TEXT, schema
+from clientloom.sources.scratch import stage
 from clientloom.streaming.runner import run_stream
 
-CUSTOMER_DAYS = schema(link_day=DAY, relType=TEXT, mainTypeId=TEXT, links=LONG)
 DAILY_LINKS = schema(link_day=DAY, relType=TEXT, links=LONG, customers=LONG, points=LONG)
 
 
@@ -25,7 +25,8 @@ def stream_customer_scoring(
     """
     workspace = Workspace(spark, output_dir)
     customers = read_collection(spark, input_dir, "customers").where(scoring.is_scored())
-    profiles = scoring.with_profile(customers).withColumnRenamed("profile_points", "score")
+    profiles = scoring.with_profile(customers)
+    profiles = stage(profiles.selectExpr("_id", "profileScore", "profile_points AS score"))
     unlinked = profiles.where(scoring.score_changed()).select("_id", "score")
     scores = workspace.table_starting_as("changed_scores", unlinked, ["_id"])
     scores.create()
@@ -45,26 +46,19 @@ def stream_daily_links(
 ) -> DataFrame:
     """Keep ``daily_links`` current: per UTC day and kind the new links, customers and points.
 
-    Links are counted per customer and day into ``customer_days``. Each day that a batch touches is
-    then summed up anew from there, which keeps distinct counts exact however late a link is.
+    The stream's state holds each day's sums, and which customers it has counted. That keeps the
+    figures exact however late a link is, and no batch reads what earlier ones wrote.
     """
     workspace, day = Workspace(spark, output_dir), ["link_day", "relType"]
-    customer_days = workspace.table("customer_days", CUSTOMER_DAYS)
     report = workspace.table("daily_links", DAILY_LINKS, day)
-
-    def recount(links: DataFrame, label: str) -> None:
-        counted = links.groupBy(*day, "mainTypeId").agg(F.count("*").alias("links"))
-        added = customer_days.append(counted.sortWithinPartitions(day), label)
-        # At most one value per calendar day. As literals they let the scan skip all other days.
-        days = [row.link_day for row in added.select("link_day").distinct().collect()]
-        touched = customer_days.read().where(F.col("link_day").isin(days))
-        totals = touched.groupBy(day).agg(
-            F.sum("links").alias("links"), F.count_distinct("mainTypeId").alias("customers")
-        )
-        points = F.col("links") * translated("relType", scoring.LINK_POINTS)
-        report.upsert(totals.withColumn("points", points), label)
-
     links = scoring.scoring_links(stream_collection(spark, input_dir, "conformities"))
     dated = links.select(utc_day("createdAt").alias("link_day"), "relType", "mainTypeId").dropna()
-    run_stream(dated, workspace, "daily-links", recount, interval)
+    newcomers = dated.dropDuplicates().withColumn("is_link", F.lit(False))
+    totals = (
+        newcomers.unionByName(dated.withColumn("is_link", F.lit(True)))
+        .groupBy(day)
+        .agg(F.count_if("is_link").alias("links"), F.count_if(~F.col("is_link")).alias("customers"))
+        .withColumn("points", F.col("links") * translated("relType", scoring.LINK_POINTS))
+    )
+    run_stream(totals, workspace, "daily-links", report.upsert, interval)
     return report.read()
