@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -25,8 +26,10 @@ JOBS = _jobs_of(plans) | _jobs_of(streaming)
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Folders and times must be given: their defaults in Python only serve trial runs."""
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
-    if kind is bool:
+    if kind in (bool, bool | None):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif kind == dict[str, str] | None:
+        command.add_argument(flag, type=json.loads, metavar="JSON")
     elif parameter.name.endswith("_dir") or kind in (date, datetime):
         command.add_argument(flag, type=_PARSERS.get(kind, str), required=True)
     else:

@@ -10,9 +10,9 @@ from clientloom.functions.contacts import email_domain
 from clientloom.functions.times import instant
 from clientloom.functions.values import first_that_applies
 from clientloom.operators.links import company_contacts
-from clientloom.operators.pages import is_successful, latest_fetches, read_tags
+from clientloom.operators.pages import fetches_for, is_successful, read_tags
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import balanced_join, with_leaders
+from clientloom.operators.skew import balanced_join, salted_join, with_leaders
 
 ENRICHMENT_COLUMNS = ["_id", "website", "avatar", "description"]
 
@@ -48,7 +48,7 @@ def enrichment_attempts(companies: DataFrame, fetches: DataFrame, how: str = "in
         title_without_content=uses_title & _lacks_value("title"),
     )
     text = F.when(uses_title, F.col("title.value")).otherwise(F.col("description.value"))
-    return balanced_join(candidates, read_tags(fetches), ["website"], "_id", how).select(
+    return salted_join(candidates, read_tags(fetches), ["website"], "_id", how).select(
         "_id",
         "website",
         F.concat("entered", "icon.value").alias("avatar"),
@@ -59,7 +59,7 @@ def enrichment_attempts(companies: DataFrame, fetches: DataFrame, how: str = "in
 
 def enrichments(companies: DataFrame, pages: DataFrame) -> DataFrame:
     """The icon and description of each candidate whose latest page has all the needed tags."""
-    attempts = enrichment_attempts(companies, latest_fetches(pages))
+    attempts = enrichment_attempts(companies, fetches_for(enrichment_candidates(companies), pages))
     return attempts.where("reason IS NULL").select(ENRICHMENT_COLUMNS)
 
 
@@ -67,14 +67,14 @@ def resolved_enrichments(companies: DataFrame, pages: DataFrame) -> DataFrame:
     """Whatever the latest good page offers: an absolute icon address, a description or a title."""
     named = _entered_websites(companies).where("trim(entered) <> ''")
     candidates = named.select("_id", urls.tidy_address(F.col("entered")).alias("website"))
-    sites = read_tags(latest_fetches(pages.where(is_successful()))).selectExpr(
+    sites = read_tags(fetches_for(candidates, pages.where(is_successful()))).selectExpr(
         "website",
         "nullif(icon.value, '') AS href",
         "coalesce(nullif(description.value, ''), nullif(title.value, '')) AS description",
     )
     useful = sites.dropna("all", subset=["href", "description"])
     resolved = urls.with_resolved_link(useful, "website", "href", "avatar")
-    return balanced_join(candidates, resolved, ["website"], "_id").select(ENRICHMENT_COLUMNS)
+    return salted_join(candidates, resolved, ["website"], "_id").select(ENRICHMENT_COLUMNS)
 
 
 def with_enrichments(companies: DataFrame, found: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from clientloom.functions.values import first_that_applies, has_text
 from clientloom.operators.ordered import sorted_lists
 from clientloom.operators.pictures import PICTURE, Vector, decoded, pictures_at
 from clientloom.operators.sizes import reusable
-from clientloom.operators.skew import balanced_join, with_group_totals
-from clientloom.sources.scratch import stage
+from clientloom.operators.skew import balanced_join, salted_join, with_group_totals
+from clientloom.sources.schemas import LONG, TEXT, schema
+from clientloom.sources.scratch import stage, stage_and_measure
 
 NAME = ["firstName", "lastName"]
 DELETED = "Deleted"
+GROUP_MEMBER = schema(customer_id=TEXT, leader_id=TEXT, name=TEXT, avatar=TEXT, group_size=LONG)
 
 
 def live_customers(customers: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def namesakes(customers: DataFrame) -> DataFrame:
 
 def with_pictures(candidates: DataFrame, pictures: DataFrame) -> DataFrame:
     """The candidates whose avatar is among the pictures, with its columns."""
-    return balanced_join(candidates, pictures, ["url"], "_id")
+    return salted_join(candidates, pictures, ["url"], "_id")
 
 
 def pictured_namesakes(
@@ -57,21 +59,16 @@ def pictured_namesakes(
     )
 
 
-def duplicate_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per member of a group of duplicates, with the group's leader, name and avatar.
-
-    The result is staged, so that pictures are decoded once however often it is read.
-    """
+def group_members(customers: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per member of a group of duplicates, with the group's leader, name and avatar."""
     members = pictured_namesakes(customers, files).where("holders > 1")
-    return stage(
-        members.selectExpr(
-            "_id AS customer_id",
-            "key AS leader_id",
-            "concat(firstName, ' ', lastName) AS name",
-            "first_url AS avatar",
-            "holders AS group_size",
-        )
-    )
+    name = "concat(firstName, ' ', lastName)"
+    return members.selectExpr("_id", "key", name, "first_url", "holders").toDF(*GROUP_MEMBER.names)
+
+
+def duplicate_groups(customers: DataFrame, files: DataFrame) -> DataFrame:
+    """:func:`group_members`, staged so that pictures are decoded once however often it is read."""
+    return stage(group_members(customers, files))
 
 
 def merges(groups: DataFrame) -> DataFrame:
@@ -79,6 +76,23 @@ def merges(groups: DataFrame) -> DataFrame:
     return groups.where("customer_id <> leader_id").select("customer_id", "leader_id")
 
 
+def final_leaders(new: DataFrame, earlier: DataFrame, customers: DataFrame) -> DataFrame:
+    """New and earlier merges, followed on where a leader was merged away in turn.
+
+    An earlier merge no longer counts if its customer is live again. Leaders have lesser ids than
+    their members, so chains end; each step here halves their length.
+    """
+    revived = live_customers(customers).selectExpr("_id AS customer_id")
+    merged = stage(new.unionByName(earlier.join(revived, "customer_id", "left_anti")))
+    while True:
+        onward = merged.toDF("leader_id", "next")
+        followed = balanced_join(merged, onward, ["leader_id"], "customer_id", "left")
+        followed, counts = stage_and_measure(followed, moved=F.count("next"))
+        if not counts["moved"]:
+            return merged
+        merged = followed.selectExpr("customer_id", "coalesce(next, leader_id) AS leader_id")
+
+
 def merged_customers(customers: DataFrame, groups: DataFrame) -> DataFrame:
     """All customers, with each leader filled in from its group and the other members deleted.
 
@@ -130,7 +144,7 @@ def unusable_avatars(customers: DataFrame, files: DataFrame) -> DataFrame:
     )
     states = states.toDF("url", "has_bytes", "decodes")
     return (
-        balanced_join(merge_candidates(customers), states, ["url"], "_id", "left")
+        salted_join(merge_candidates(customers), states, ["url"], "_id", "left")
         .select("_id", F.col("url").alias("avatar"), reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

@@ -3,12 +3,14 @@
 import operator
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.functions import json_values
+from clientloom.functions.times import instant
 from clientloom.functions.values import first_that_applies
 from clientloom.sources.schemas import DOCUMENT_FIELDS, LONG, SCHEMAS, TEXT, TIME, schema
 
@@ -17,12 +19,8 @@ LOADED = "loaded"
 DOCUMENT = ["_id", "collection_name"]
 CHANGE_ORDER = ["changed_at", "change_id"]
 _SCORED_LINK = schema(mainType=TEXT, mainTypeId=TEXT, relType=TEXT)
-LINK_REVISION = schema(
-    _id=TEXT,
-    version=schema(changed_at=TIME, change_id=LONG),
-    before=_SCORED_LINK,
-    after=_SCORED_LINK,
-)
+_VERSION = schema(changed_at=TIME, change_id=LONG)
+LINK_REVISION = schema(_id=TEXT, version=_VERSION, before=_SCORED_LINK, after=_SCORED_LINK)
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
@@ -85,14 +83,25 @@ def last_changes(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return changes.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
-def apply_changes(documents: DataFrame, typed: DataFrame) -> DataFrame:
-    """The documents after the loaded changes, with the ``changed_at`` of those touched."""
-    fields = [name for name in documents.columns if name != "_id"]
-    loaded = typed.where(is_loaded())
-    last = last_changes(loaded, ["_id"], fields)
+def apply_changes(documents: DataFrame, last: DataFrame) -> DataFrame:
+    """The documents after their ``last`` changes. Fields that changes don't carry become null."""
     untouched = documents.join(last, "_id", "left_anti")
-    written = last.where("NOT deleted").select(*documents.columns, "changed_at")
-    return written.unionByName(untouched, allowMissingColumns=True)
+    written = last.where("NOT deleted").select([c for c in documents.columns if c in last.columns])
+    return untouched.unionByName(written, allowMissingColumns=True)
+
+
+def last_loaded(typed: DataFrame, collection: str) -> DataFrame:
+    """The last loaded change of each document of a collection, with its declared fields."""
+    loaded = typed.where(is_loaded() & (F.col("collection_name") == collection))
+    return last_changes(loaded, ["_id"], [f for f in DOCUMENT_FIELDS[collection] if f != "_id"])
+
+
+def as_of(typed: DataFrame, moment: datetime, name: str, documents: DataFrame) -> DataFrame:
+    """A collection after the changes up to a moment. One that the feed doesn't cover stays."""
+    if name not in DOCUMENT_FIELDS:
+        return documents
+    so_far = typed.where(F.col("changed_at") <= instant(moment))
+    return apply_changes(documents, last_loaded(so_far, name))
 
 
 def link_revisions(typed: DataFrame, applied: DataFrame, links: DataFrame) -> DataFrame:
@@ -123,8 +132,8 @@ def observed_fields(feed: DataFrame) -> DataFrame:
     )
     return (
         with_documents(distinct_changes(feed))
-        .select("*", F.explode(json_values.fields_of("document")).alias("field", "value"))
-        .groupBy("collection_name", "field", json_values.json_type("value").alias("json_type"))
+        .select("*", F.explode(json_values.field_types("document")).alias("field", "json_type"))
+        .groupBy("collection_name", "field", "json_type")
         .agg(
             F.count("*").alias("changes"),
             F.min("changed_at").alias("first_seen"),

@@ -35,6 +35,7 @@ FEATURE_MESSAGES = {
     "tags": "notUsingEmailTags",
 }
 TABLE_FEATURES = [name for name in FEATURE_MESSAGES if name not in RECORD_COLLECTIONS]
+_PROBE_ROWS = 200
 
 # The messages about empty channels, by the array that is empty, and the one about brands.
 CHANNEL_MESSAGES = {
@@ -75,6 +76,14 @@ def usage_of_all_features(tables: Mapping[str, DataFrame], records: DataFrame) -
     return feature_usage(documents.withColumn("documents", F.lit(1)), FEATURE_MESSAGES)
 
 
+def unused_features(tables: Mapping[str, DataFrame], records: DataFrame) -> list[str]:
+    """The features without any document. Each probe stops at the first few that it meets."""
+    unseen, names = set(RECORD_COLLECTIONS), records.select("collection_name")
+    while met := names.where(F.col("collection_name").isin(*unseen)).take(_PROBE_ROWS):
+        unseen -= {row.collection_name for row in met}
+    return sorted(unseen | {name for name, rows in tables.items() if rows.isEmpty()})
+
+
 def channel_checks(channels: DataFrame) -> DataFrame:
     """Each channel once per ``message``, and whether that ``applies`` to it."""
     checks = [

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clientloom.functions.html_tags import candidate_tags, first_tags
 from clientloom.operators.ordered import OrderedGroups
-from clientloom.operators.sizes import reusable
+from clientloom.operators.sizes import fits_broadcast, is_small, reusable
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 METADATA = {"icon_href": "icon", "og_description": "description", "og_title": "title"}
@@ -27,6 +27,18 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return _scanned(pages).groupBy(F.col("url").alias("website")).agg(latest.alias("tags"))
 
 
+def fetches_for(candidates: DataFrame, pages: DataFrame) -> DataFrame:
+    """:func:`latest_fetches` of the candidates' ``website`` values only.
+
+    If those can be broadcast, other pages are not even searched for tags. Otherwise they go after
+    that search, so that no page text is ever shuffled.
+    """
+    needed = reusable(candidates.select("website").distinct())
+    if is_small(needed) and fits_broadcast(needed):
+        return latest_fetches(pages.join(F.broadcast(needed.toDF("url")), "url", "left_semi"))
+    return latest_fetches(pages).join(needed.hint("merge"), "website")
+
+
 def read_tags(fetches: DataFrame) -> DataFrame:
     """Replace ``tags`` by ``answered`` and the page's first ``icon``, ``description``, ``title``.
 

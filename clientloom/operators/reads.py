@@ -14,6 +14,7 @@ LIST_ROUTE = "/get-jobs"
 DETAIL_ROUTE = "/get-job-detail"
 DEFAULT_LIST_LENGTH = 10
 CHILDREN_PER_DETAIL = 1000
+AGE = ["created_at", "_id"]
 
 
 def unseen(store: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def oldest_jobs(store: DataFrame, lists: DataFrame) -> DataFrame:
         "is_notified AS isNotified",
         "data",
     )
-    numbered = reusable(with_position(listed, keys, ["created_at", "_id"]))
+    numbered = reusable(with_position(listed, keys, AGE))
     highest = F.when(F.col("row_limit") == 0, 63).otherwise(_magnitude(F.col("row_limit")))
     answers = balanced_join(
         numbered.withColumn("magnitude", _magnitude(F.col("position"))),
@@ -77,6 +78,21 @@ def oldest_jobs(store: DataFrame, lists: DataFrame) -> DataFrame:
     return answers.select(*keys, "row_limit", "position", "_id", "isNotified", "data")
 
 
+def one_list(listed: DataFrame, is_notified: bool | None, limit: int) -> DataFrame:
+    """The oldest ``limit`` (0: all) of one type's runs or suggestions, with that flag if given.
+
+    The columns are those of :func:`oldest_jobs`, less those of the request.
+    """
+    if limit < 0:
+        raise ValueError("The limit must not be negative")
+    if is_notified is not None:
+        listed = listed.where(F.col("is_notified") == is_notified)
+    if limit:
+        listed = listed.orderBy(*AGE).limit(limit)
+    numbered = with_position(reusable(listed), ["type"], AGE)
+    return numbered.selectExpr("position", "_id", "is_notified AS isNotified", "data")
+
+
 def detail_requests(requests: DataFrame) -> DataFrame:
     """The requests for one result, with the ``_id`` that each asks for."""
     details = requests.where(F.col("route") == DETAIL_ROUTE)
@@ -89,18 +105,27 @@ def requested_ids(requests: DataFrame) -> DataFrame:
     return reusable(detail_requests(requests).select("_id").distinct())
 
 
+def _with_subs(rows: DataFrame, children: DataFrame, max_children: int) -> DataFrame:
+    first = first_values(children, ["parent_id"], AGE, "data", max_children)
+    return (
+        rows.join(first.withColumnRenamed("parent_id", "_id"), "_id", "left")
+        .withColumn("subs", F.coalesce("first_values", F.array()))
+        .select("_id", "type", "data", "subs")
+    )
+
+
 def details(store: DataFrame, ids: DataFrame, max_children: int) -> DataFrame:
     """The rows with these ``_id`` values, and as ``subs`` the data of their first children."""
     parents = ids.selectExpr("_id AS parent_id")
     children = store.where("parent_id IS NOT NULL")
     wanted = balanced_join(children, parents, ["parent_id"], "_id", "left_semi")
-    first = first_values(wanted, ["parent_id"], ["created_at", "_id"], "data", max_children)
-    return (
-        store.join(ids, "_id", "left_semi")
-        .join(first.withColumnRenamed("parent_id", "_id"), "_id", "left")
-        .withColumn("subs", F.coalesce("first_values", F.array()))
-        .select("_id", "type", "data", "subs")
-    )
+    return _with_subs(store.join(ids, "_id", "left_semi"), wanted, max_children)
+
+
+def one_detail(store: DataFrame, result_id: str, max_children: int) -> DataFrame:
+    """Like :func:`details` for one id. Each task puts forward only its own first children."""
+    children = store.where(F.col("parent_id") == result_id).orderBy(*AGE).limit(max_children)
+    return _with_subs(store.where(F.col("_id") == result_id), reusable(children), max_children)
 
 
 def read_delays(store: DataFrame, requests: DataFrame) -> DataFrame:

@@ -91,6 +91,16 @@ def with_scores(customers: DataFrame, links: DataFrame) -> DataFrame:
     return counted.withColumn("score", F.col("profile_points") + link_points())
 
 
+def rescored(customers: DataFrame, links: DataFrame) -> DataFrame:
+    """The customers with their ``profileScore`` brought up to date, and whether it ``changed``."""
+    return (
+        with_scores(customers, links)
+        .withColumn("changed", score_changed())
+        .withColumn("profileScore", F.expr("if(changed, score, profileScore)"))
+        .select(*customers.columns, "changed")
+    )
+
+
 def changed_scores(customers: DataFrame, links: DataFrame) -> DataFrame:
     """The scores to save, each with a display ``name`` and an ``explanation``.
 

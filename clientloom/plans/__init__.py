@@ -5,6 +5,7 @@ fresh folder under the session's checkpoint directory. A ``*_sql`` module states
 the module beside it in DuckDB SQL, as an independent check for the tests.
 """
 
+from clientloom.plans.cleanup import customer_cleanup_job
 from clientloom.plans.companies import (
     company_enrichment_job,
     company_enrichment_resolved,
@@ -55,11 +56,13 @@ from clientloom.plans.hygiene import (
 )
 from clientloom.plans.learning import customer_segments, deal_propensity, duplicate_match_model
 from clientloom.plans.network import hops_to_deal, link_communities, link_components, link_influence
+from clientloom.plans.notifications import notification_delivery_job
 from clientloom.plans.results import (
     job_detail,
     job_list,
     job_type_summary,
     mark_notified,
+    result_inbox_read,
     result_read_delay,
     result_store_append,
     result_store_audit,
@@ -67,7 +70,7 @@ from clientloom.plans.results import (
     score_history,
     unapplied_scores,
 )
-from clientloom.plans.schedule import scheduled_run
+from clientloom.plans.schedule import schedule_backfill_job, scheduled_run
 from clientloom.plans.scoring import (
     company_score_rollup,
     customer_scoring_job,
@@ -83,6 +86,7 @@ from clientloom.plans.similarity import (
     customers_sharing_records,
     duplicate_groups_dominance,
     identity_clusters,
+    mixed_format_avatars,
     near_identical_pictures,
     resized_avatar_matches,
     similar_name_pairs,
@@ -90,6 +94,9 @@ from clientloom.plans.similarity import (
 
 __all__ = [
     "scheduled_run",
+    "notification_delivery_job",
+    "schedule_backfill_job",
+    "customer_cleanup_job",
     "customer_scoring_job",
     "scoring_messages",
     "link_counts",
@@ -113,6 +120,7 @@ __all__ = [
     "duplicate_groups_dominance",
     "near_identical_pictures",
     "resized_avatar_matches",
+    "mixed_format_avatars",
     "similar_name_pairs",
     "customers_sharing_records",
     "identity_clusters",
@@ -139,6 +147,7 @@ __all__ = [
     "job_type_summary",
     "job_list",
     "job_detail",
+    "result_inbox_read",
     "mark_notified",
     "result_store_append",
     "result_store_audit",

@@ -62,7 +62,8 @@ def company_messages(
 def company_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for each company that enrichment skips why it does."""
     company_rows, page_rows = _inputs(spark, input_dir)
-    attempts = companies.enrichment_attempts(company_rows, pages.latest_fetches(page_rows), "left")
+    fetches = pages.fetches_for(companies.enrichment_candidates(company_rows), page_rows)
+    attempts = companies.enrichment_attempts(company_rows, fetches, "left")
     return attempts.where(F.isnotnull("reason")).select("_id", "website", "reason")
 
 

@@ -12,6 +12,7 @@ from clientloom.operators.pictures import decoded
 from clientloom.operators.results import MERGE
 from clientloom.sinks.outbox import Outbox
 from clientloom.sinks.result_store import ResultStore
+from clientloom.sinks.tables import Table
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
 from clientloom.sources.collections import read_collection, read_collections
 from clientloom.sources.schemas import TEXT, TEXT_LIST, schema
@@ -24,6 +25,25 @@ def avatar_inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     return read_collections(spark, input_dir, "customers", "avatar_files")
 
 
+def recorded_groups(
+    workspace: Workspace, run: str, customers: DataFrame, files: DataFrame
+) -> DataFrame:
+    """A run's groups of duplicates, from the table ``duplicate_groups``.
+
+    They are found once. A restart takes them from there, even if the input has changed since.
+    """
+    table = workspace.table("duplicate_groups", duplicates.GROUP_MEMBER)
+    if run in table.labels():
+        return table.written(run)
+    return table.append(duplicates.group_members(customers, files), run)
+
+
+def merge_mapping(workspace: Workspace) -> Table:
+    """The table ``customer_merges``: everyone who was ever merged away, and into whom."""
+    fields = schema(customer_id=TEXT, leader_id=TEXT)
+    return workspace.table("customer_merges", fields, ["customer_id"])
+
+
 def _request_merges(workspace: Workspace, run_at: datetime, groups: DataFrame) -> DataFrame:
     members = sorted_lists(groups, ["leader_id"], "customer_id", "customerIds")
     request = json_object(F.lit(MERGE).alias("action"), "customerIds")
@@ -42,7 +62,7 @@ def duplicate_customers_job(
     Returns one row per member. An avatar that is missing or broken matches nothing.
     """
     workspace = Workspace(spark, output_dir)
-    groups = duplicates.duplicate_groups(*avatar_inputs(spark, input_dir))
+    groups = recorded_groups(workspace, run_name(MERGE, run_at), *avatar_inputs(spark, input_dir))
     entries = groups.where("customer_id = leader_id").select(
         F.col("leader_id").alias("_id"), json_object("name", "avatar").alias("data")
     )
@@ -58,8 +78,9 @@ def merge_messages(
     run_at: datetime = TRIAL_TIME,
 ) -> DataFrame:
     """Publish one merge request per group of duplicates, leader first, and list what went out."""
-    groups = duplicates.duplicate_groups(*avatar_inputs(spark, input_dir))
-    sent = _request_merges(Workspace(spark, output_dir), run_at, groups)
+    workspace = Workspace(spark, output_dir)
+    groups = recorded_groups(workspace, run_name(MERGE, run_at), *avatar_inputs(spark, input_dir))
+    sent = _request_merges(workspace, run_at, groups)
     requests = sent.select(parsed_fields("value", MERGE_REQUEST))
     return requests.selectExpr("customerIds[0] AS leader_id", "*")
 
@@ -102,31 +123,46 @@ def shared_pictures(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def merged_customer_records(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = TRIAL_TIME,
 ) -> DataFrame:
     """Fold each group of duplicates into its leader, and return the leaders as written.
 
-    Writes a new version of ``customers``, and ``customer_merges`` from merged ids to leaders.
+    Writes a new version of ``customers``, and adds the merged ids to ``customer_merges``.
     """
-    workspace = Workspace(spark, output_dir)
-    customers, files = avatar_inputs(spark, input_dir)
-    groups = duplicates.duplicate_groups(customers, files)
-    workspace.save("customer_merges", duplicates.merges(groups))
-    written = workspace.save("customers", duplicates.merged_customers(customers, groups))
+    workspace, run = Workspace(spark, output_dir), run_name("merge", run_at)
+    table = workspace.collection(input_dir, "customers")
+    customers, files = table.read(before=run), read_collection(spark, input_dir, "avatar_files")
+    groups = recorded_groups(workspace, run, customers, files)
+    merge_mapping(workspace).upsert(duplicates.merges(groups), run)
+    written = table.replace(duplicates.merged_customers(customers, groups), run)
     leaders = groups.where("customer_id = leader_id")
     return written.select("_id", "primaryEmail", "primaryPhone", "visitorContactInfo").join(
         leaders.selectExpr("leader_id AS _id", "group_size - 1 AS merged_count"), "_id"
     )
 
 
-def merge_relink(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_relink(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = TRIAL_TIME,
+) -> DataFrame:
     """Write a new version of ``conformities`` in which leaders hold their duplicates' links.
 
-    Returns the links that moved, which the table marks as ``relinked``.
+    It may run before the customers are merged or after. Returns the links that moved, which the
+    table marks as ``relinked``.
     """
-    merges = duplicates.merges(duplicates.duplicate_groups(*avatar_inputs(spark, input_dir)))
-    moved = links.moved_to_leaders(read_collection(spark, input_dir, "conformities"), merges)
-    written = Workspace(spark, output_dir).save("conformities", moved)
+    workspace, run = Workspace(spark, output_dir), run_name("relink", run_at)
+    customers = workspace.collection(input_dir, "customers").read()
+    files = read_collection(spark, input_dir, "avatar_files")
+    merges = duplicates.merges(duplicates.duplicate_groups(customers, files))
+    if (mapping := merge_mapping(workspace)).labels():
+        merges = duplicates.final_leaders(merges, mapping.read(), customers)
+    table = workspace.collection(input_dir, "conformities")
+    written = table.replace(links.moved_to_leaders(table.read(before=run), merges), run)
     return written.where("relinked").select("_id", *links.END_COLUMNS)
 
 

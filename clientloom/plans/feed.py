@@ -19,6 +19,17 @@ def _add_new_changes(workspace: Workspace, name: str, changes: DataFrame) -> Non
     workspace.table(name, changes.schema, ["change_id"]).append_missing(changes)
 
 
+def checked_changes(workspace: Workspace, input_dir: str, *collections: str) -> DataFrame:
+    """The feed's typed changes, by default of all collections. Unusable ones are quarantined."""
+    changes = feed.distinct_changes(read_collection(workspace.spark, input_dir, "document_feed"))
+    if collections:
+        typed = stage(feed.changes_of(changes, *collections))
+    else:
+        typed = stage(feed.typed_changes(changes, DOCUMENT_FIELDS))
+    _add_new_changes(workspace, "quarantine", feed.rejected_changes(typed))
+    return typed
+
+
 def collections_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,9 +40,7 @@ def collections_load(
     change that a table holds is never added again.
     """
     workspace = Workspace(spark, output_dir)
-    changes = feed.distinct_changes(read_collection(spark, input_dir, "document_feed"))
-    typed = stage(feed.typed_changes(changes, DOCUMENT_FIELDS))
-    tables = {"quarantine": feed.rejected_changes(typed)}
+    typed, tables = checked_changes(workspace, input_dir), {}
     for collection, fields in DOCUMENT_FIELDS.items():
         loaded = typed.where(feed.is_loaded() & (F.col("collection_name") == collection))
         tables[f"{collection}_changes"] = loaded.select("change_id", "changed_at", "op", *fields)
@@ -51,18 +60,29 @@ def collections_load(
 
 
 def customers_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = TRIAL_TIME,
 ) -> DataFrame:
     """Write a new version of ``customers`` with each one's last usable change applied.
 
-    The order in which changes arrived doesn't matter. Unusable ones go to ``quarantine``.
+    The order in which changes arrived doesn't matter. Unusable ones go to ``quarantine``. The table
+    ``customer_versions`` remembers what was applied, so an old change never undoes a later merge.
     """
-    workspace = Workspace(spark, output_dir)
-    customers, changes = read_collections(spark, input_dir, "customers", "document_feed")
-    typed = stage(feed.changes_of(feed.distinct_changes(changes), "customers"))
-    _add_new_changes(workspace, "quarantine", feed.rejected_changes(typed))
-    written = workspace.save("customers", feed.apply_changes(customers, typed))
-    return written.withColumn("profileScore", scoring.narrow_profile_score())
+    workspace, run = Workspace(spark, output_dir), run_name("upsert", run_at)
+    customers = workspace.collection(input_dir, "customers")
+    last = feed.last_loaded(checked_changes(workspace, input_dir, "customers"), "customers")
+    versions = workspace.table("customer_versions", last.schema, ["_id"])
+    version = F.struct(*feed.CHANGE_ORDER)
+    known = last.join(versions.read().select("_id", version.alias("applied")), "_id", "left")
+    versions.upsert(known.where(F.isnull("applied") | (version > F.col("applied"))), run)
+    applied = set(customers.labels())
+    for label in versions.labels():
+        if label not in applied:
+            customers.replace(feed.apply_changes(customers.read(), versions.written(label)), label)
+    dated = customers.read().join(versions.read().select("_id", "changed_at"), "_id", "left")
+    return dated.withColumn("profileScore", scoring.narrow_profile_score())
 
 
 def incremental_rescoring(

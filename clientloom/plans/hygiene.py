@@ -9,20 +9,27 @@ from clientloom.functions.json_values import json_object
 from clientloom.operators import hygiene, links
 from clientloom.operators.results import suggestions
 from clientloom.sinks.result_store import ResultStore
-from clientloom.sinks.workspace import TRIAL_TIME, Workspace
-from clientloom.sources.collections import read_collection, read_collections, read_feature_records
+from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
+from clientloom.sources.collections import (
+    constant_rows,
+    read_collection,
+    read_collections,
+    read_feature_records,
+)
+from clientloom.sources.schemas import TEXT, schema
 from clientloom.sources.scratch import stage
 
 
-def _feature_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+def _features(spark: SparkSession, input_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     names = hygiene.TABLE_FEATURES
     tables = {name: read_collection(spark, input_dir, name, missing_ok=True) for name in names}
-    return hygiene.usage_of_all_features(tables, read_feature_records(spark, input_dir))
+    return tables, read_feature_records(spark, input_dir)
 
 
 def collection_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the documents of each of the twelve features. An absent collection is empty."""
-    return _feature_usage(spark, input_dir).select("collection_name", "documents")
+    usage = hygiene.usage_of_all_features(*_features(spark, input_dir))
+    return usage.select("collection_name", "documents")
 
 
 def feature_suggestion_job(
@@ -36,8 +43,10 @@ def feature_suggestion_job(
     A suggestion that the store already holds is only made unseen again.
     """
     store = ResultStore.continuing(Workspace(spark, output_dir), input_dir)
-    unused = _feature_usage(spark, input_dir).where("documents = 0")
-    raised = unused.select("message", json_object("message").alias("data"))
+    unused = hygiene.unused_features(*_features(spark, input_dir))
+    messages = constant_rows(spark, message=hygiene.FEATURE_MESSAGES.values())
+    raised = messages.where(hygiene.suggested_feature().isin(unused))
+    raised = raised.withColumn("data", json_object("message"))
     return store.raise_suggestions("features", run_at, raised).select(
         hygiene.suggested_feature().alias("collection_name"),
         "message",
@@ -131,13 +140,25 @@ def unlinked_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return links.uncounted_records(read_feature_records(spark, input_dir), *tables)
 
 
-def link_dedup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def note_repeated_links(workspace: Workspace, run: str, conformities: DataFrame) -> DataFrame:
+    """Add the links that repeat an older one to ``removed_links``, and return them."""
+    table = workspace.table("removed_links", schema(_id=TEXT, kept_id=TEXT))
+    return table.append(links.repeated_links(conformities), run)
+
+
+def link_dedup(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = TRIAL_TIME,
+) -> DataFrame:
     """Write a new version of ``conformities`` without repeated links, which inflate scores.
 
-    Returns the table ``removed_links``: each removed id, and the one kept in its place.
+    Returns what it adds to ``removed_links``: each removed id, and the one kept in its place.
     """
-    workspace = Workspace(spark, output_dir)
-    conformities = read_collection(spark, input_dir, "conformities")
-    removed = workspace.save("removed_links", links.repeated_links(conformities))
-    workspace.save("conformities", conformities.join(removed, "_id", "left_anti"))
+    workspace, run = Workspace(spark, output_dir), run_name("dedup", run_at)
+    table = workspace.collection(input_dir, "conformities")
+    conformities = table.read(before=run)
+    removed = note_repeated_links(workspace, run, conformities)
+    table.replace(conformities.join(removed, "_id", "left_anti"), run)
     return removed

@@ -15,16 +15,24 @@ from clientloom.plans.scoring import scoring_inputs
 from clientloom.sinks.outbox import as_entries
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
-from clientloom.sources.collections import read_collection
+from clientloom.sources.collections import no_rows, read_collection
+from clientloom.sources.schemas import FLAG, INT, LONG, TEXT, TEXT_LIST, schema
 
 TRIAL_SCORING_TIME = TRIAL_TIME.replace(hour=6)
 TRIAL_CUT_OFF = datetime(2025, 10, 1, tzinfo=UTC)
+INBOX_CALLS = schema(
+    call_no=INT, position=LONG, _id=TEXT, isNotified=FLAG, data=TEXT, subs=TEXT_LIST
+)
+
+
+def _opened(spark: SparkSession, input_dir: str, output_dir: str | None) -> ResultStore:
+    """The store to report on. Without an output folder, the input must hold one."""
+    earlier = read_collection(spark, input_dir, "job_results", missing_ok=bool(output_dir))
+    return ResultStore(Workspace(spark, output_dir), earlier)
 
 
 def _store(spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
-    if output_dir:
-        return ResultStore.continuing(Workspace(spark, output_dir), input_dir).table.read()
-    return read_collection(spark, input_dir, "job_results")
+    return _opened(spark, input_dir, output_dir).table.read()
 
 
 def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,13 +43,26 @@ def job_type_summary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the runs and suggestions of each job type that nobody has seen yet."""
-    return reads.counts_by_type(reads.unseen(_store(spark, input_dir, output_dir)))
+    return reads.counts_by_type(reads.unseen(_opened(spark, input_dir, output_dir).top_level()))
 
 
-def job_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer each different request for the oldest runs or suggestions of a type."""
-    lists = reads.list_requests(_requests(spark, input_dir))
-    return reads.oldest_jobs(_store(spark, input_dir, output_dir), lists)
+def job_list(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    job_type: str | None = None,
+    is_notified: bool | None = None,
+    limit: int = reads.DEFAULT_LIST_LENGTH,
+) -> DataFrame:
+    """List the oldest runs or suggestions of a type, or answer each such request in the log.
+
+    With a ``job_type``, no log is read: the first ``limit`` rows (0: all) are listed, and only the
+    seen or unseen ones if ``is_notified`` is given.
+    """
+    store = _opened(spark, input_dir, output_dir)
+    if job_type is not None:
+        return reads.one_list(store.top_level(job_type), is_notified, limit).orderBy("position")
+    return reads.oldest_jobs(store.top_level(), reads.list_requests(_requests(spark, input_dir)))
 
 
 def job_detail(
@@ -49,13 +70,46 @@ def job_detail(
     input_dir: str,
     output_dir: str | None = None,
     max_children: int = reads.CHILDREN_PER_DETAIL,
+    result_id: str | None = None,
 ) -> DataFrame:
-    """Mark each requested result as seen, and return it with the data of its first children."""
+    """Mark each requested result as seen, and return it with the data of its first children.
+
+    With a ``result_id``, no log is read and just that result is opened, if there is one.
+    """
     store = ResultStore.continuing(Workspace(spark, output_dir), input_dir)
-    ids = reads.requested_ids(_requests(spark, input_dir))
     before = store.table.read()
-    store.mark_seen(ids)
-    return reads.details(before, ids, max_children).withColumn("is_notified", F.lit(True))
+    if result_id is None:
+        ids = reads.requested_ids(_requests(spark, input_dir))
+        store.mark_seen(ids)
+        opened = reads.details(before, ids, max_children)
+    else:
+        store.mark_one_seen(result_id)
+        opened = reads.one_detail(before, result_id, max_children)
+    return opened.withColumn("is_notified", F.lit(True))
+
+
+def result_inbox_read(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    job_type: str = results.SCORING,
+    is_notified: bool | None = False,
+    limit: int = reads.DEFAULT_LIST_LENGTH,
+) -> DataFrame:
+    """Work off the inbox by one result: list it, open the first row, and list it again.
+
+    Returns the rows of the three calls by ``call_no``; none if the inbox is empty.
+    """
+    folders = input_dir, Workspace(spark, output_dir).folder
+    calls = [job_list(spark, *folders, job_type, is_notified, limit)]
+    for first in calls[0].select("_id").take(1):
+        opened = job_detail(spark, *folders, result_id=first["_id"])
+        calls.append(opened.selectExpr("*", "1L AS position", "is_notified AS isNotified"))
+        calls.append(job_list(spark, *folders, job_type, is_notified, limit))
+    rows = no_rows(spark, INBOX_CALLS)
+    for number, answer in enumerate(calls, 1):
+        rows = rows.unionByName(answer.withColumn("call_no", F.lit(number)), True)
+    return rows.select(INBOX_CALLS.names)
 
 
 def mark_notified(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,4 +187,5 @@ def result_read_delay(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure per job type how many results users open, and how soon."""
-    return reads.read_delays(_store(spark, input_dir, output_dir), _requests(spark, input_dir))
+    listed = _opened(spark, input_dir, output_dir).top_level()
+    return reads.read_delays(listed, _requests(spark, input_dir))

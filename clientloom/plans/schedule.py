@@ -1,73 +1,114 @@
-"""A day's jobs in their order, against one result store and one outbox."""
+"""The scheduled jobs in their order, against one result store and one outbox."""
 
-from collections.abc import Callable
-from datetime import UTC, date, datetime, time
+from collections.abc import Callable, Iterator
+from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientloom.functions.times import instant
+from clientloom.functions.times import instant, utc_day
+from clientloom.operators import feed
 from clientloom.plans.companies import company_enrichment_job
 from clientloom.plans.duplicates import duplicate_customers_job
+from clientloom.plans.feed import checked_changes
 from clientloom.plans.hygiene import emptiness_suggestion_job, feature_suggestion_job
 from clientloom.plans.scoring import customer_scoring_job
-from clientloom.sinks.workspace import TRIAL_TIME, Workspace
-from clientloom.sources.collections import union_all
+from clientloom.sinks.outbox import Outbox
+from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
+from clientloom.sources.collections import RevisedInput, union_all
+from clientloom.sources.schemas import LONG, TEXT, TIME, schema
+from clientloom.sources.scratch import scratch_scope
 
 TRIAL_DAY = TRIAL_TIME.date()
+TRIAL_LAST_DAY = TRIAL_DAY + timedelta(days=6)
+RUN_REPORT = schema(
+    job=TEXT, run_at=TIME, results=LONG, rows_added=LONG, rows_reset=LONG, total=LONG
+)
+_RAISED_COUNTS = ["count(*)", "count_if(action = 'inserted')", "count_if(action = 'reset')"]
+_GROUPS = "count_if(customer_id = leader_id)"
 
 
-def _suggestion_counts(raised: DataFrame) -> DataFrame:
-    return raised.selectExpr(
-        "count(*) AS results",
-        "count_if(action = 'inserted') AS rows_added",
-        "count_if(action = 'reset') AS rows_reset",
-    )
-
-
-def _run_counts(results: DataFrame) -> DataFrame:
-    return results.selectExpr(
-        "count(*) AS results", "count(*) + least(count(*), 1) AS rows_added", "0L AS rows_reset"
-    )
-
-
-def _group_counts(members: DataFrame) -> DataFrame:
-    return _run_counts(members.where("customer_id = leader_id"))
+def _run_counts(results: str = "count(*)") -> list[str]:
+    return [results, f"{results} + least({results}, 1)", "0L"]
 
 
 class Slot(NamedTuple):
-    """A job that is due at an ``hour`` (UTC), on the first of a month and ``every`` days after."""
+    """A job that is due at an ``hour`` (UTC), on the first of a month and ``every`` days after.
+
+    ``counts`` and ``total`` are the aggregates over the job's rows that make up its report.
+    """
 
     job: Callable[[SparkSession, str, str, datetime], DataFrame]
     hour: int
     every: int
-    count: Callable[[DataFrame], DataFrame]
+    counts: list[str]
+    total: str = "NULL"
+
+    def run(self, workspace: Workspace, inputs: str | RevisedInput, run_at: datetime) -> DataFrame:
+        """Run the job, and return its one row of ``RUN_REPORT``."""
+        rows = self.job(workspace.spark, inputs, workspace.folder, run_at)
+        figures = map(F.expr, [*self.counts, f"bigint({self.total})"])
+        report = rows.select(F.lit(self.job.__name__), instant(run_at), *figures)
+        return report.toDF(*RUN_REPORT.names)
 
 
 SCHEDULE = [
-    Slot(feature_suggestion_job, hour=0, every=1, count=_suggestion_counts),
-    Slot(emptiness_suggestion_job, hour=2, every=1, count=_suggestion_counts),
-    Slot(company_enrichment_job, hour=4, every=3, count=_run_counts),
-    Slot(customer_scoring_job, hour=6, every=3, count=_run_counts),
-    Slot(duplicate_customers_job, hour=8, every=3, count=_group_counts),
+    Slot(feature_suggestion_job, 0, 1, _RAISED_COUNTS),
+    Slot(emptiness_suggestion_job, 2, 1, _RAISED_COUNTS, "sum(size(found_ids))"),
+    Slot(company_enrichment_job, 4, 3, _run_counts()),
+    Slot(customer_scoring_job, 6, 3, _run_counts(), "zeroifnull(sum(score))"),
+    Slot(duplicate_customers_job, 8, 3, _run_counts(_GROUPS), "count(*)"),
 ]
 
 
+def _due(first_day: date, last_day: date) -> Iterator[tuple[Slot, datetime]]:
+    for day in map(date.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1)):
+        for slot in SCHEDULE:
+            if (day.day - 1) % slot.every == 0:
+                yield slot, datetime.combine(day, time(slot.hour), UTC)
+
+
 def scheduled_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, day: date = TRIAL_DAY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    day: date = TRIAL_DAY,
+    sink: str | None = None,
+    sink_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run all jobs that are due on a day, and report what each added to the store.
 
     Every write is named after its job and time. So after a stop the same call continues where it
-    ended, and saves or publishes nothing twice.
+    ended, and saves or publishes nothing twice. With a ``sink``, such as files or kafka, the
+    messages that are still in the outbox are then forwarded to it.
+    """
+    workspace = Workspace(spark, output_dir)
+    reports = [slot.run(workspace, input_dir, run_at) for slot, run_at in _due(day, day)]
+    if sink:
+        Outbox(workspace).forward(sink, **sink_options or {})
+    return union_all(reports).drop("total")
+
+
+def schedule_backfill_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = TRIAL_DAY,
+    last_day: date = TRIAL_LAST_DAY,
+) -> DataFrame:
+    """Catch up on missed days, each job seeing the collections as they stood at its run time.
+
+    That state is the input with the feed's changes up to then; unusable ones go to ``quarantine``.
+    A finished run is noted in ``backfilled_runs``, and skipped by a restart or a longer range.
     """
-    folder = Workspace(spark, output_dir).folder
-    reports = []
-    for slot in SCHEDULE:
-        if (day.day - 1) % slot.every == 0:
-            run_at = datetime.combine(day, time(slot.hour), UTC)
-            counts = slot.count(slot.job(spark, input_dir, folder, run_at))
-            job = F.lit(slot.job.__name__).alias("job")
-            reports.append(counts.select(job, instant(run_at).alias("run_at"), "*"))
-    return union_all(reports)
+    workspace = Workspace(spark, output_dir)
+    reports = workspace.table("backfilled_runs", RUN_REPORT)
+    changes, finished = checked_changes(workspace, input_dir), set(reports.labels())
+    for slot, run_at in _due(first_day, last_day):
+        if (run := run_name(slot.job.__name__, run_at)) not in finished:
+            inputs = RevisedInput(input_dir, partial(feed.as_of, changes, run_at))
+            with scratch_scope():
+                reports.append(slot.run(workspace, inputs, run_at), run)
+    return reports.read().where(utc_day("run_at").between(first_day, last_day))

@@ -3,13 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clientloom.operators import score_reports, scoring
 from clientloom.operators.results import SCORING
 from clientloom.sinks.delivery import publish_only, save_and_publish
 from clientloom.sinks.outbox import ENTRIES_PER_MESSAGE, Envelope
-from clientloom.sinks.workspace import TRIAL_TIME, Workspace
+from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
 from clientloom.sources.collections import read_collection, read_collections
 
 SCORE_MESSAGE = Envelope("jobType", SCORING, "scoreMap")
@@ -66,20 +65,19 @@ def score_explanation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def score_writeback(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = TRIAL_TIME,
 ) -> DataFrame:
     """Write a new version of ``customers`` with the changed scores filled in and marked.
 
     ``profileScore`` becomes a 64-bit column, since a catch-all customer can outgrow 32 bits.
     """
-    customers, links = scoring_inputs(spark, input_dir)
-    updated = (
-        scoring.with_scores(customers, links)
-        .withColumn("changed", scoring.score_changed())
-        .withColumn("profileScore", F.expr("if(changed, score, profileScore)"))
-        .select(*customers.columns, "changed")
-    )
-    written = Workspace(spark, output_dir).save("customers", updated)
+    workspace, run = Workspace(spark, output_dir), run_name("scores", run_at)
+    table = workspace.collection(input_dir, "customers")
+    links = workspace.collection(input_dir, "conformities").read()
+    written = table.replace(scoring.rescored(table.read(before=run), links), run)
     return written.select("_id", "profileScore", "changed")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientloom.operators import picture_matching
 from clientloom.operators.identity import persons
+from clientloom.operators.jpeg import groups_across_formats
 from clientloom.operators.lookalikes import lookalike_groups
 from clientloom.operators.shared_records import customers_with_common_records
 from clientloom.operators.similar_names import names_one_edit_apart
@@ -38,6 +39,16 @@ def resized_avatar_matches(
     return lookalike_groups(*avatar_inputs(spark, input_dir), min_similarity)
 
 
+def mixed_format_avatars(spark: SparkSession, input_dir: str, tolerance: int = 12) -> DataFrame:
+    """Group namesakes by their avatars, whether those are PNG or JPEG files.
+
+    Returns every merge candidate with the ``format`` and size of its avatar, which are null if it
+    can't be read, and with a ``leader_id`` if it has duplicates. A JPEG also matches the picture
+    that it was made from, if their thumbnails differ by ``tolerance`` at most.
+    """
+    return groups_across_formats(*avatar_inputs(spark, input_dir), tolerance)
+
+
 def similar_name_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find all pairs of customer names that are one typing slip apart, and count their holders."""
     return names_one_edit_apart(read_collection(spark, input_dir, "customers"))

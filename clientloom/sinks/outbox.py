@@ -9,11 +9,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from clientloom.functions.json_values import json_object, parsed_fields
+from clientloom.sinks.tables import Table
 from clientloom.sinks.workspace import Workspace
 from clientloom.sources.collections import constant_rows
 from clientloom.sources.schemas import TEXT, schema
@@ -22,6 +25,17 @@ from clientloom.sources.schemas import TEXT, schema
 TOPIC = "sparkNotification"
 ENTRIES_PER_MESSAGE = 1000
 MESSAGE_SCHEMA = schema(topic=TEXT, key=TEXT, value=TEXT)
+# The name of the sink that needs no broker: a folder of messages.
+FILES = "files"
+
+
+class DeliveryError(RuntimeError):
+    """Messages could not be delivered. They stay in the outbox for the next attempt."""
+
+
+def delivered_files(spark: SparkSession, folder: str) -> Table:
+    """The ``queue``, ``key`` and ``body`` of the messages that were delivered to a folder."""
+    return Table(spark, folder, schema(queue=TEXT, key=TEXT, body=TEXT))
 
 
 class Envelope(NamedTuple):
@@ -98,13 +112,24 @@ class Outbox:
         return published
 
     def forward(self, sink: str, **options: str) -> None:
-        """Send what has not been forwarded yet to a Spark sink such as ``kafka``, run by run.
+        """Send what is not forwarded yet, run by run, to ``FILES`` or a sink such as ``kafka``.
 
-        A stop in the middle makes one run's messages go out again, under the same keys.
+        The folder at the ``path`` of ``FILES`` gets every message exactly once. With other sinks, a
+        stop in the middle makes one run's messages go out again, under the same keys.
         """
         forwarded = set(self._receipts.labels())
         for label in self.table.labels():
             if label not in forwarded:
                 messages = self.table.written(label)
-                messages.write.save(format=sink, mode="append", **options)
+                try:
+                    self._send(messages, label, sink, options)
+                except (PySparkException, Py4JJavaError) as error:
+                    raise DeliveryError(f"The messages of {label} did not reach {sink}") from error
                 self._receipts.append(messages, label)
+
+    def _send(self, messages: DataFrame, label: str, sink: str, options: dict[str, str]) -> None:
+        if sink == FILES:
+            folder = delivered_files(self.table.spark, options["path"])
+            folder.append(messages.toDF(*folder.schema.names), label)
+        else:
+            messages.write.save(format=sink, mode="append", **options)

@@ -2,29 +2,47 @@
 
 A run is one parent row that counts its results, and one child row per result. A suggestion is a
 single row, identified by the message in its data. Both start unseen (``is_notified`` false).
+
+Files are partitioned by job type and by ``level``, as nearly all rows are children and nearly all
+reads are for the few others.
 """
 
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientloom.functions.times import instant
-from clientloom.operators.results import SUGGESTION, expired_runs, split_off_runs, suggestions
+from clientloom.functions.values import translated
+from clientloom.operators.results import (
+    JOB_TYPES,
+    SUGGESTION,
+    expired_runs,
+    split_off_runs,
+    suggestions,
+)
 from clientloom.sinks.tables import Table
 from clientloom.sinks.workspace import Workspace, run_name
 from clientloom.sources.collections import read_collection
 from clientloom.sources.schemas import FLAG, SCHEMAS, TEXT
+from clientloom.sources.scratch import stage
+
+
+def _job(job_type: Column) -> Column:
+    """The partition of a type. Retired types, whose names may be anything, share one."""
+    return F.when(job_type.isin(JOB_TYPES), job_type).otherwise("other")
 
 
 class ResultStore:
     """The ``job_results`` table of a workspace, and its archive."""
 
     def __init__(self, workspace: Workspace, earlier: DataFrame | None = None):
-        path = workspace.path("job_results")
-        self.table = Table(workspace.spark, path, SCHEMAS["job_results"], ["_id"], earlier)
-        self.archive = workspace.table("job_results_archive", SCHEMAS["job_results"], ["_id"])
+        path, fields = workspace.path("job_results"), SCHEMAS["job_results"]
+        level = F.when(F.isnull("parent_id"), "top").otherwise("child")
+        partitions = {"level": level, "job": _job(F.col("type"))}
+        self.table = Table(workspace.spark, path, fields, ["_id"], earlier, partitions)
+        self.archive = workspace.table("job_results_archive", fields, ["_id"])
 
     @classmethod
     def continuing(cls, workspace: Workspace, input_dir: str) -> Self:
@@ -32,6 +50,14 @@ class ResultStore:
         earlier = read_collection(workspace.spark, input_dir, "job_results", missing_ok=True)
         return cls(workspace, earlier)
 
+    def top_level(self, job_type: str | None = None) -> DataFrame:
+        """The runs and suggestions, or those of one type, read without opening any other file."""
+        is_top = F.col("level") == "top"
+        if job_type is None:
+            return self.table.read(is_top)
+        rows = self.table.read(is_top & (F.col("job") == _job(F.lit(job_type))))
+        return rows.where(F.col("type") == job_type)
+
     def save_run(self, job_type: str, run_at: datetime, entries: DataFrame) -> DataFrame:
         """Save ``entries`` (a unique ``_id`` and JSON ``data``) as a run, and return them as saved.
 
@@ -70,31 +96,47 @@ class ResultStore:
         """
         run = run_name(job, run_at)
         new_id = F.concat(F.lit(f"{run}-"), "message")
-        first_row = F.min_by(F.struct("_id", "parent_id", "data", "created_at"), "_id")
-        stored = suggestions(self.table.read()).groupBy("message").agg(first_row.alias("stored"))
-        rows = raised.join(stored, "message", "left").select(
-            F.coalesce("stored._id", new_id).alias("_id"),
-            "stored.parent_id",
-            F.lit(SUGGESTION).alias("type"),
-            "data" if refresh_data else F.coalesce("stored.data", "data").alias("data"),
-            F.lit(False).alias("is_notified"),
-            F.coalesce("stored.created_at", instant(run_at)).alias("created_at"),
+        stored = self.table.read(F.col("job") == SUGGESTION)
+        # There is a fixed handful of messages. Matching just those leaves the lists unshuffled.
+        messages = [row.message for row in raised.select("message").collect()]
+        known = suggestions(stored).where(F.col("message").isin(messages))
+        ids = dict(known.groupBy("message").agg(F.min("_id")).collect())
+        rows = raised.where(~F.col("message").isin(list(ids))).select(
+            new_id.alias("_id"), "data", instant(run_at).alias("created_at")
+        )
+        reset = stored.where(F.col("_id").isin(list(ids.values())))
+        if refresh_data and ids:
+            fresh = raised.select(translated("message", ids).alias("_id"), "data")
+            reset = fresh.join(F.broadcast(reset.drop("data")), "_id")
+        rows = rows.unionByName(reset, allowMissingColumns=True).withColumns(
+            {"type": F.lit(SUGGESTION), "is_notified": F.lit(False)}
         )
         action = F.when(F.col("_id") == new_id, "inserted").otherwise("reset")
         return suggestions(self.table.upsert(rows, label=run)).withColumn("action", action)
 
     def mark_seen(self, ids: DataFrame) -> DataFrame:
         """Mark the rows with these ``_id`` values as seen, and return those that were not yet."""
-        unseen = self.table.read().where("is_notified IS NOT TRUE").join(ids, "_id", "left_semi")
-        return self.table.upsert(unseen.withColumn("is_notified", F.lit(True)))
+        return self._mark(self.table.read().join(ids, "_id", "left_semi"))
+
+    def mark_one_seen(self, result_id: str) -> DataFrame:
+        """Like :meth:`mark_seen`, for a single id that the scan can look up."""
+        return self._mark(self.table.read().where(F.col("_id") == result_id))
+
+    def _mark(self, rows: DataFrame) -> DataFrame:
+        marked = stage(rows.where("is_notified IS NOT TRUE")).withColumn("is_notified", F.lit(True))
+        return marked if marked.isEmpty() else self.table.upsert(marked)
 
     def archive_expired(self, cut_off: datetime) -> None:
         """Move the seen runs created before the cut-off, with their children, to the archive.
 
         Rows leave the store only once the archive holds them. After a stop in between, the next
-        call finds them archived already and just completes the move.
+        call finds them archived already and just completes the move. If no run has expired, the
+        store is left as it is.
         """
-        rows = self.table.read()
-        leaving, staying = split_off_runs(rows, expired_runs(rows, cut_off))
+        expired = expired_runs(self.top_level(), cut_off)
+        if expired.isEmpty():
+            self.table.create()
+            return
+        leaving, staying = split_off_runs(self.table.read(), expired)
         self.archive.append_missing(leaving)
         self.table.replace(staying)

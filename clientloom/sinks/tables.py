@@ -2,8 +2,9 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clientloom.sources import files
-from clientloom.sources.collections import no_rows
-from clientloom.sources.schemas import FLAG
+from clientloom.sources.collections import no_rows, union_all
+from clientloom.sources.schemas import FLAG, TEXT
 
 UPSERTS_PER_SNAPSHOT = 32
-_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|append|upsert)(?:-(.+))?")
+_FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|append|upsert)(\.parts)?(?:-(.+))?")
 _log = logging.getLogger(__name__)
 
 
 class _Batch(NamedTuple):
     number: int
     kind: str
+    is_partitioned: bool
     label: str | None
     path: str
 
@@ -35,7 +37,8 @@ class Table:
     same label again does nothing, which is what makes restarted jobs safe. Every write returns
     the rows that its folder holds.
 
-    The table starts with the ``initial`` rows, which its first write copies in.
+    The table starts with the ``initial`` rows, which its first write copies in. ``partitions`` are
+    texts computed from a row, never changing for its key, by which each folder is subdivided.
     """
 
     spark: SparkSession
@@ -43,6 +46,7 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     initial: DataFrame | None = None
+    partitions: Mapping[str, Column] = field(default_factory=dict)
     _complete: set[_Batch] = field(default_factory=set, init=False, repr=False)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -55,8 +59,8 @@ class Table:
         return self.append(rows.join(self.read(), list(self.key), "left_anti"), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make these rows the whole table."""
-        return self._write("snapshot", rows.selectExpr(*self.schema.names), label)
+        """Make these rows the whole table. Further columns are written and returned with them."""
+        return self._write("snapshot", rows, label, *rows.drop(*self.schema.names).schema)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, remove: Column | bool = False
@@ -70,23 +74,27 @@ class Table:
 
     def create(self) -> None:
         """Write the initial rows, unless that has been done."""
-        if self._lacks_initial_rows():
+        if self._lacks_initial_rows(self._current()):
             self.compact()
 
     def compact(self) -> DataFrame:
         """Fold all batches into one snapshot, which any Parquet reader can use on its own."""
         return self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the DataFrame."""
-        batches = self._current()
-        rows = self._scan([batch for batch in batches if batch.kind != "upsert"])
-        if self._lacks_initial_rows():
-            rows = rows.unionByName(self.initial)
+    def read(self, part: Column | None = None, before: str | None = None) -> DataFrame:
+        """The table as it is now, or was ``before`` the write with a label.
+
+        ``part`` is a condition on the partitions, which spares opening the files of all others.
+        Later writes don't change the DataFrame.
+        """
+        batches = self._current(before)
+        rows = self._scan([batch for batch in batches if batch.kind != "upsert"], part=part)
+        if self._lacks_initial_rows(batches):
+            rows = rows.unionByName(self._within(self.initial, part))
         upserts = [batch for batch in batches if batch.kind == "upsert"]
         if not upserts:
             return rows
-        changes = self._scan(upserts, StructField("_removed", FLAG))
+        changes = self._scan(upserts, StructField("_removed", FLAG), part=part)
         untouched = rows.join(changes, list(self.key), "left_anti")
         if len(upserts) > 1:
             latest = F.max_by(F.struct("*"), "_metadata.file_path").alias("latest")
@@ -101,27 +109,53 @@ class Table:
         """The rows of the write with this label; none if it has not happened."""
         return self._scan([batch for batch in self._batches() if batch.label == label])
 
-    def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders before the last snapshot. Only their names and markers are still needed, once
+        no run that wrote them will be retried."""
+        first = min((batch.number for batch in self._current()), default=0)
+        return [batch.path for batch in self._attempts() if batch.number < first]
+
+    def _write(
+        self, kind: str, rows: DataFrame, label: str | None, *extra: StructField
+    ) -> DataFrame:
         attempts = self._attempts()
         for batch in attempts:
             if label and batch.label == label and self._is_complete(batch):
                 _log.info("Keeping %s from an earlier attempt", batch.path)
-                return self._scan([batch])
+                return self._scan([batch], *extra)
         number = attempts[-1].number + 1 if attempts else 1
-        path = f"{self.path}/{number:010d}-{kind}" + (f"-{label}" if label else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        name = kind + ".parts" * bool(self.partitions) + (f"-{label}" if label else "")
+        path = f"{self.path}/{number:010d}-{name}"
+        writer = rows.withColumns(dict(self.partitions)).write.partitionBy(*self.partitions)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         _log.info("Wrote %s", path)
-        return self._scan([_Batch(number, kind, label, path)])
+        return self._scan([_Batch(number, kind, bool(self.partitions), label, path)], *extra)
+
+    def _within(self, rows: DataFrame, part: Column | None) -> DataFrame:
+        if part is None:
+            return rows
+        return rows.withColumns(dict(self.partitions)).where(part).drop(*self.partitions)
 
-    def _scan(self, batches: list[_Batch], *extra_fields: StructField) -> DataFrame:
-        schema = StructType([*self.schema, *extra_fields])
-        if not batches:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(batch.path for batch in batches))
+    def _scan(
+        self, batches: list[_Batch], *extra: StructField, part: Column | None = None
+    ) -> DataFrame:
+        schema, scans = StructType([*self.schema, *extra]), []
+        if paths := [batch.path for batch in batches if not batch.is_partitioned]:
+            scans.append(self._within(self.spark.read.schema(schema).parquet(*paths), part))
+        if paths := [batch.path for batch in batches if batch.is_partitioned]:
+            full = StructType([*schema, *(StructField(name, TEXT) for name in self.partitions)])
+            # Without this option, Spark refuses partitions under more than one root.
+            reader = self.spark.read.schema(full).option("ignoreInvalidPartitionPaths", "true")
+            rows = reader.parquet(*paths)
+            scans.append((rows if part is None else rows.where(part)).drop(*self.partitions))
+        return union_all(scans) if scans else no_rows(self.spark, schema)
 
     def _attempts(self) -> list[_Batch]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.children(self.spark, self.path)))
-        return [_Batch(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
+        return [
+            _Batch(int(name[1]), name[2], bool(name[3]), name[4], f"{self.path}/{name[0]}")
+            for name in names
+        ]
 
     def _is_complete(self, batch: _Batch) -> bool:
         if batch not in self._complete and files.exists(self.spark, f"{batch.path}/_SUCCESS"):
@@ -131,14 +165,18 @@ class Table:
     def _batches(self) -> list[_Batch]:
         return [batch for batch in self._attempts() if self._is_complete(batch)]
 
-    def _current(self) -> list[_Batch]:
-        """The last snapshot and everything written after it."""
-        newest_first = []
-        for batch in filter(self._is_complete, reversed(self._attempts())):
+    def _current(self, before: str | None = None) -> list[_Batch]:
+        """The last snapshot and everything written after it, up to the write with a label."""
+
+        def is_earlier(batch: _Batch) -> bool:
+            return not (before and batch.label == before and self._is_complete(batch))
+
+        attempts, newest_first = list(takewhile(is_earlier, self._attempts())), []
+        for batch in filter(self._is_complete, reversed(attempts)):
             newest_first.append(batch)
             if batch.kind == "snapshot":
                 break
         return newest_first[::-1]
 
-    def _lacks_initial_rows(self) -> bool:
-        return self.initial is not None and all(b.kind != "snapshot" for b in self._current())
+    def _lacks_initial_rows(self, batches: list[_Batch]) -> bool:
+        return self.initial is not None and all(batch.kind != "snapshot" for batch in batches)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from clientloom.functions.times import as_utc
 from clientloom.sinks.tables import Table
+from clientloom.sources.collections import read_collection
 from clientloom.sources.scratch import scratch_folder
 
 # The run time of a job that is given none. It is fixed so that trial runs are reproducible.
@@ -38,6 +39,10 @@ class Workspace:
         """The table of this name, which holds the ``initial`` rows until it is first written."""
         return Table(self.spark, self.path(name), initial.schema, key, initial)
 
+    def collection(self, input_dir: str, name: str) -> Table:
+        """A collection with all that jobs have written back to it; at first that of the input."""
+        return self.table_starting_as(name, read_collection(self.spark, input_dir, name), ["_id"])
+
     def save(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the new version of a table, and return them as written."""
         return self.table(name, rows.schema).replace(rows, label)

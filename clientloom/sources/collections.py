@@ -5,7 +5,8 @@ In an input folder, a collection ``name`` is the file or folder ``name.parquet``
 batch jobs also take the URI of a MongoDB database if its Spark connector is on the classpath.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -20,6 +21,17 @@ from clientloom.sources.schemas import RECORD_COLLECTIONS, SCHEMAS, TEXT, schema
 FORMATS = ("parquet", "orc", "json")
 
 
+@dataclass(frozen=True)
+class RevisedInput:
+    """Stands in for an input folder: jobs see each collection through ``revise(name, rows)``."""
+
+    folder: str
+    revise: Callable[[str, DataFrame], DataFrame]
+
+    def __str__(self) -> str:
+        return str(self.folder)
+
+
 def _is_database(input_dir: str) -> bool:
     return str(input_dir).startswith(("mongodb://", "mongodb+srv://"))
 
@@ -30,7 +42,7 @@ def _format_of(spark: SparkSession, input_dir: str, name: str) -> str | None:
 
 def _read(spark: SparkSession, input_dir: str, name: str, fields: StructType) -> DataFrame | None:
     if _is_database(input_dir):
-        options = {"connection.uri": input_dir, "collection": name}
+        options = {"connection.uri": str(input_dir), "collection": name}
         return spark.read.load(format="mongodb", schema=fields, **options)
     if file_format := _format_of(spark, input_dir, name):
         return spark.read.load(f"{input_dir}/{name}.{file_format}", file_format, fields)
@@ -38,15 +50,15 @@ def _read(spark: SparkSession, input_dir: str, name: str, fields: StructType) ->
 
 
 def read_collection(
-    spark: SparkSession, input_dir: str, name: str, missing_ok: bool = False
+    spark: SparkSession, input_dir: str | RevisedInput, name: str, missing_ok: bool = False
 ) -> DataFrame:
     """A collection with its declared schema. With ``missing_ok``, an absent one is empty."""
     rows = _read(spark, input_dir, name, SCHEMAS[name])
-    if rows is not None:
-        return rows
-    if missing_ok and files.exists(spark, input_dir):
-        return no_rows(spark, SCHEMAS[name])
-    raise FileNotFoundError(f"No collection {name!r} in {input_dir}")
+    if rows is None:
+        if not (missing_ok and files.exists(spark, input_dir)):
+            raise FileNotFoundError(f"No collection {name!r} in {input_dir}")
+        rows = no_rows(spark, SCHEMAS[name])
+    return input_dir.revise(name, rows) if isinstance(input_dir, RevisedInput) else rows
 
 
 def read_collections(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from tests.support.sessions import side_by_side
 # The jobs that report on a fixed list of things, and the length of that list.
 FIXED_ROWS = {
     "scheduled_run": 5,
+    "schedule_backfill_job": 23,
     "collection_counts": 12,
     "feature_suggestion_job": 12,
     "emptiness_suggestion_job": 3,

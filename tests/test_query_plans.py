@@ -1,15 +1,20 @@
 """The physical plans have the shape that keeps the jobs cheap on large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
 from clientloom import plans
+from clientloom.graph import influence
 from clientloom.operators.pictures import decoded
 from clientloom.operators.scoring import changed_scores
+from clientloom.operators.skew import balanced_join
 from clientloom.plans.scoring import scoring_inputs
+from clientloom.sinks.tables import Table
 from clientloom.sources.schemas import SCHEMAS
+from clientloom.sources.scratch import stage
 
 
 @pytest.fixture
@@ -65,3 +70,44 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, sample, steps, requ
     large = plans.dangling_links(spark, sample)
     assert not steps(large, "BroadcastExchange")
     assert all("_salt" in shuffle for shuffle in steps(large, "Exchange"))
+
+
+def test_a_lookup_is_not_broadcast_for_having_small_files(spark, steps):
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS key")
+    repetitive = stage(spark.range(20_000_000).selectExpr("id DIV 10000000 AS key"))
+    seeds = stage(spark.range(2000))
+    exploded = seeds.selectExpr("explode(sequence(id, id + 9999)) AS key")
+    wide = seeds.selectExpr("id AS key", "repeat('x', 10000) AS text")
+    for lookup in repetitive, exploded, wide:
+        assert not steps(balanced_join(rows, lookup, ["key"], "id"), "BroadcastExchange")
+
+
+def test_reads_of_a_written_store_open_only_their_partitions(spark, odd, workspace, steps):
+    folders = odd, workspace.folder
+    plans.feature_suggestion_job(spark, *folders)
+    with patch.object(Table, "upsert", autospec=True, side_effect=Table.upsert) as upsert:
+        plans.emptiness_suggestion_job(spark, *folders)
+    reads = [
+        (plans.job_type_summary(spark, *folders), "= top"),
+        (plans.job_list(spark, *folders), "= top"),
+        (plans.job_list(spark, *folders, "mergeCustomers"), "= top.*= mergeCustomers"),
+        (upsert.call_args.args[1], "= suggestion"),
+    ]
+    for rows, condition in reads:
+        scans = [scan for scan in steps(rows, "Scan parquet") if "/job_results/" in scan]
+        assert scans and all(re.search(f"PartitionFilters: .*{condition}", scan) for scan in scans)
+
+
+def test_a_single_detail_is_looked_up_by_the_scan(spark, odd, steps):
+    scans = steps(plans.job_detail(spark, odd, result_id="j0"), "Scan parquet")
+    assert scans and all(re.search(r"EqualTo\((parent)?_id,j0\)", scan) for scan in scans)
+
+
+def test_the_rounds_of_page_rank_share_one_shuffle_of_the_edges(spark, cramped, odd):
+    with patch.object(influence, "stage", side_effect=stage) as staged:
+        plans.link_influence(spark, odd)
+    rounds = staged.call_args.args[0]
+    rounds.collect()
+    final_plan = rounds._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    # One scan gives the degrees. The ten rounds need two, as they don't all read the same columns.
+    assert final_plan.count("FileScan") == 3 and final_plan.count("ReusedExchange") >= 8

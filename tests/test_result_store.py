@@ -3,18 +3,21 @@
 import json
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from clientloom import plans
-from clientloom.operators.results import STRICT_JSON_BYTES
+from clientloom.operators.results import suggestions
 from clientloom.plans import hygiene_sql, results_sql, scoring_sql
 from clientloom.sinks.outbox import Envelope, Outbox, pack
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace
+from clientloom.sources.collections import read_collection
 from tests.support import plain
 from tests.support.rows import add_rows, assert_same_rows, at, read_rows, rows_of, run_sql
-from tests.support.stops import run_with_stops
+from tests.support.stops import Stop, run_with_stops
 
 
 def stored(workspace: Workspace) -> list[dict]:
@@ -149,7 +152,7 @@ def test_suggesting_twice_equals_once_and_touches_nothing_else(spark, odd, works
 
 
 def test_a_suggestion_with_a_huge_list_is_stored_whole_and_found_again(spark, tmp_path, workspace):
-    count = STRICT_JSON_BYTES // 100
+    count = (8 << 20) // 100
     channels = spark.range(count).selectExpr("rpad(concat(id, '-'), 100, 'x') AS _id")
     channels.write.parquet(str(tmp_path / "channels.parquet"))
     folder = add_rows(tmp_path, brands=[], integrations=[])
@@ -204,3 +207,56 @@ def test_retention_loses_and_doubles_no_row_when_stopped(spark, odd, workspace):
     assert_same_rows(plans.result_store_retention(spark, odd, folder), locations)
     archived = rows_of(ResultStore(workspace).archive.read())
     assert_same_rows(stored(workspace) + archived, read_rows(odd, "job_results"))
+
+
+def test_retention_with_nothing_expired_writes_nothing(spark, odd, workspace):
+    plans.result_store_retention(spark, odd, workspace.folder)
+    files = set(Path(workspace.folder).rglob("*"))
+    plans.result_store_retention(spark, odd, workspace.folder)
+    assert set(Path(workspace.folder).rglob("*")) == files
+    [first] = Path(workspace.path("job_results")).iterdir()
+    plans.result_store_retention(spark, odd, workspace.folder, at(999))
+    assert ResultStore(workspace).table.superseded() == [str(first)]
+
+
+@pytest.mark.parametrize("padding", [1 << 10, 9 << 20, 21 << 20])
+def test_a_suggestion_reads_the_same_at_any_size(spark, tmp_path, padding):
+    # Made-up suggestions, of which the last two are deliberately faulty.
+    endings = {"good": '["b", "a"]}', "numbers": "[1, 2]}", "junk": "[]} x"}
+    start = f'{{"note": "{"x" * padding}", "message": "m", "channelIds": '
+    rows = [{"_id": _id, "type": "suggestion", "data": start + end} for _id, end in endings.items()]
+    store = read_collection(spark, add_rows(tmp_path, job_results=rows), "job_results")
+    found = suggestions(store).select("_id", "message", "channelIds").collect()
+    assert found == [("good", "m", ["b", "a"]), ("numbers", "m", None), ("junk", None, None)]
+
+
+def test_a_restart_on_changed_input_publishes_the_saved_groups(spark, odd, tmp_path, workspace):
+    folder = add_rows(tmp_path, **{n: read_rows(odd, n) for n in ("customers", "avatar_files")})
+    with patch.object(Outbox, "publish", side_effect=Stop), pytest.raises(Stop):
+        plans.duplicate_customers_job(spark, folder, workspace.folder)
+    groups = plain.duplicate_groups(odd)
+    newcomer = {"firstName": "New", "lastName": "", "avatar": groups[0][0]["avatar"], "status": ""}
+    add_rows(folder, customers=[newcomer | {"_id": _id} for _id in ("n1", "n2")])
+
+    members = plans.duplicate_customers_job(spark, folder, workspace.folder)
+    [parent] = (row for row in stored(workspace) if row["parent_id"] is None)
+    assert json.loads(parent["data"])["count"] == len(stored(workspace)) - 1 == len(groups)
+    assert len(published(workspace)) == len(groups) and members.count() == sum(map(len, groups))
+
+
+def test_the_inbox_is_listed_opened_and_listed_again(spark, tables, workspace):
+    rows = sorted(read_rows(tables, "job_results"), key=lambda r: (r["created_at"], r["_id"]))
+    wanted = ("customerScoring", None, False)
+    first, *rest = (r for r in rows if (r["type"], r["parent_id"], r["is_notified"]) == wanted)
+    subs = [row["data"] for row in rows if row["parent_id"] == first["_id"]][:1000]
+    assert_same_rows(
+        plans.result_inbox_read(spark, tables, workspace.folder, limit=3),
+        (
+            {"call_no": call, "position": position, "_id": row["_id"], "data": row["data"]}
+            | {"isNotified": call == 2, "subs": subs if call == 2 else None}
+            for call, answer in enumerate([[first, *rest[:2]], [first], rest[:3]], 1)
+            for position, row in enumerate(answer, 1)
+        ),
+    )
+    first["is_notified"] = True
+    assert_same_rows(stored(workspace), rows)

@@ -6,13 +6,15 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from clientloom import cli, plans, settings
+from clientloom.sinks.outbox import Outbox, delivered_files
 from clientloom.sinks.result_store import ResultStore
 from clientloom.sources.collections import read_collection
 from clientloom.sources.schemas import SCHEMAS
-from clientloom.sources.scratch import scratch_folder, scratch_scope
-from tests.support.rows import assert_same_rows, at, rows_of
+from clientloom.sources.scratch import Rolling, scratch_folder, scratch_scope
+from tests.support.rows import add_rows, assert_same_rows, at, read_rows, rows_of
 
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])
@@ -58,6 +60,44 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark)
     assert outer.parent == Path(spark.conf.get(settings.SHARED_FOLDER))
 
 
+def test_a_rolling_table_keeps_only_its_last_version(spark):
+    shared, table = Path(spark.conf.get(settings.SHARED_FOLDER)), Rolling()
+    before = set(shared.iterdir())
+    with scratch_scope():
+        first, _ = table.stage(lambda: spark.range(9), rows=F.count("*"))
+        second, counts = table.stage(lambda: first.where("id > 4"), rows=F.count("*"))
+        assert counts["rows"] == second.count() == 4 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
+def test_the_command_line_forwards_a_runs_messages_once(spark, odd, tmp_path, workspace):
+    plans.scoring_messages(spark, odd, workspace.folder)
+    folders, queue = ["--input-dir", odd, "--output-dir", workspace.folder], f"{tmp_path}/queue"
+    sink = ["--sink", "files", "--sink-options", json.dumps({"path": queue})]
+    for _ in range(2):
+        cli.main(["scheduled_run", *folders, "--day", "2026-01-02", *sink])
+    delivered = delivered_files(spark, queue).read().toDF("topic", "key", "value")
+    assert not delivered.isEmpty()
+    assert_same_rows(delivered, Outbox(workspace).table.read())
+
+
+def test_the_command_line_lists_and_opens_results_without_a_log(spark, odd, tmp_path, workspace):
+    folder = add_rows(tmp_path, job_results=read_rows(odd, "job_results"))
+    answers = (f"{tmp_path}/answer{number}" for number in range(9))
+
+    def call(*arguments: str) -> list[str]:
+        folders = ["--input-dir", folder, "--output-dir", workspace.folder]
+        cli.main([*arguments, *folders, "--save-as", answer := next(answers)])
+        return [row["_id"] for row in spark.read.parquet(answer).collect()]
+
+    unseen = "job_list", "--job-type", "retired", "--no-is-notified"
+    before, [oldest] = call(*unseen, "--limit", "0"), call(*unseen, "--limit", "1")
+    assert call("job_detail", "--result-id", "unknown") == []
+    assert not Path(workspace.folder).exists()
+    assert call("job_detail", "--result-id", oldest) == [oldest]
+    assert {oldest} == set(before) - set(call(*unseen))
+
+
 def test_the_command_line_runs_a_job(spark, odd, tmp_path, workspace):
     folders = ["--input-dir", odd, "--output-dir", workspace.folder]
     report = str(tmp_path / "report")

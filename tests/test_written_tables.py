@@ -128,3 +128,17 @@ def test_rescoring_in_instalments_equals_rescoring_at_once(spark, odd, tmp_path,
     recounted = plans.link_counts(spark, add_rows(tmp_path / "current", conformities=current))
     has_links = " + ".join(TOTALS) + " <> 0"
     assert_same_rows(totals.where(has_links), recounted.where(has_links))
+
+
+def test_valid_documents_load_whatever_their_size_and_depth(spark, tmp_path):
+    # Made-up documents, each beyond one of the limits of Spark's JSON parser.
+    long, deep, huge = "x" * (21 << 20), "[" * 1100 + "]" * 1100, "1" * 1100
+    fields = [f'"name": "{long}"', f'"x": {deep}', f'"x": {huge}']
+    change = {"changed_at": at(1), "collection_name": "brands", "op": "insert"}
+    feed = [change | {"change_id": n, "doc": f'{{"_id": "b", {f}}}'} for n, f in enumerate(fields)]
+    folder, settings = add_rows(tmp_path, document_feed=feed), spark.conf.getAll
+    loaded = plans.collections_load(spark, folder).select("outcome", "filled_fields")
+    assert sorted(loaded.collect()) == [("loaded", 1), ("loaded", 1), ("loaded", 2)]
+    drift = plans.feed_schema_drift(spark, folder).where("field <> '_id'")
+    assert {row.json_type for row in drift.collect()} == {"string", "array", "number"}
+    assert spark.conf.getAll == settings
