@@ -20,7 +20,7 @@ from clientloom.sources.scratch import stage, stage_and_measure
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _DRAW_BITS, _RANGE_BITS = 62, 12
-_SOURCE, _SHARE = "_mix_source", "_mix_share"
+_SOURCE, _SHARE = "source_key", "share"
 
 
 def _draw(seed: int) -> Column:
@@ -107,10 +107,11 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mixed corpus: every input row, with all its columns, as often as the mix takes it."""
-        keyed = self._docs.withColumn(_SOURCE, null_safe("source"))
-        repeats = F.array_repeat(F.lit(0), self._copies(_draw(self._seed)).cast("int"))
-        shared = balanced_join(keyed, self._shares, [_SOURCE], "doc_id")
-        return shared.withColumn(_SOURCE, F.explode(repeats)).drop(_SOURCE, _SHARE)
+        keys = null_safe("source").alias(_SOURCE), _draw(self._seed).alias("draw")
+        keyed = self._docs.select(*keys, F.struct("*").alias("row"))
+        repeats = F.array_repeat(F.lit(0), self._copies(F.col("draw")).cast("int"))
+        shared = balanced_join(keyed, self._shares, [_SOURCE], "draw")
+        return shared.select("row", F.explode(repeats)).select("row.*")
 
 
 def plan_mix(
