@@ -1,14 +1,16 @@
 """Token ids and character spans of whole documents, from a file of the ``tokenizers`` library.
 
-A byte-level BPE never merges across the white space before a word. A task therefore has the library
-encode each distinct word once, and assembles documents from those. The outcome is the same as
-encoding every document in one call, at a fraction of the cost. Other tokenizers get whole texts.
+A byte-level BPE never merges across the edges of a word. A task therefore has the library encode
+each distinct word once, and assembles documents from those. The outcome is the same as encoding
+every document in one call, at a fraction of the cost. Other tokenizers get whole texts.
 """
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterator
+from itertools import batched, chain, pairwise, repeat
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +19,27 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from clientloom.llm.batches import offsets_of, ranges, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_TOKENS = 2_000_000
-_SEGMENTS_PER_CALL = 4096
+_REMEMBERED_TOKENS = 2_500_000
+_SEGMENTS_PER_CALL, _WORDS_PER_CALL = 512, 32
 # First bytes of characters that can't be white space: visible ASCII, and most longer sequences.
 _WORD_OPENINGS = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_PUNCTUATION = b""".,;:!?)"#$%&*"""
+# Latin, Greek or Cyrillic letters after an optional space, which the library would not split.
+_PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
+# A byte-level vocabulary spells visible bytes as themselves, and the others from 256 on.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_INVISIBLE] = 256 + np.arange(len(_INVISIBLE))
+_NUL = chr(_SPELLING[0])
+
+# The ids of some segments end to end, their starts and ends within those, and the count for each.
+_Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -37,17 +51,31 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-def _word_openings(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a space or line break before it is sure to start a new token."""
+def _goes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether this is a plain byte-level BPE, in which the byte 0 merges with nothing."""
     splitter = tokenizer.pre_tokenizer and json.loads(tokenizer.pre_tokenizer.__getstate__())
     needed = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    added = tokenizer.get_added_tokens_decoder().values()
-    takes_space = any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
-    opens_word = np.zeros(256, bool)
-    if splitter and needed.items() <= splitter.items():
-        opens_word[_WORD_OPENINGS] = tokenizer.normalizer is None and not takes_space
-        opens_word[[token.content.encode()[0] for token in added]] = False
-    return opens_word
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        needed.items() <= (splitter or {}).items()
+        and tokenizer.normalizer is None
+        and isinstance(model, BPE)
+        and not (model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(t.content.split() == [t.content] for t in added)
+        and not any(t.lstrip or t.rstrip or t.single_word for t in added)
+        and [token for token in tokenizer.get_vocab() if _NUL in token] == [_NUL]
+    )
+
+
+def _safe_cuts(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """For each two bytes in a row, whether a token is sure to start before, and between them."""
+    before, between = np.zeros((2, 256, 256), bool)
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    openings = list(set(_WORD_OPENINGS) - {content[0] for content in added})
+    before[np.ix_(list(b" \n"), openings)] = between[ord("\n"), openings] = True
+    between[np.ix_(list(ascii_letters.encode()), list(set(_PUNCTUATION).difference(*added)))] = True
+    return before.ravel(), between.ravel()
 
 
 class Tokens(NamedTuple):
@@ -74,32 +102,58 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.post_processor = None
-        self._opens_word = _word_openings(self._tokenizer)
+        self._cuts = _safe_cuts(self._tokenizer) if _goes_word_by_word(self._tokenizer) else None
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
-        self._offsets = np.zeros(1, np.int64)
+        self._firsts, self._counts = np.zeros((2, 0), np.int64)
         self._ids = np.zeros(0, np.uint32)
         self._spans = np.zeros((2, 0), np.int32)
 
-    def _learn(self, segments: list[str]) -> None:
-        ids, spans, counts = [self._ids], [self._spans], [np.diff(self._offsets)]
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[first : first + _SEGMENTS_PER_CALL]
+    def _encode_any(self, segments: pa.Array) -> Iterator[_Encoded]:
+        for some in batched(segments.to_pylist(), _SEGMENTS_PER_CALL):
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            spans.append(np.fromiter(chain(*encoded.offsets), np.int32).reshape(-1, 2).T)
-            counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._ids, self._spans = np.concatenate(ids), np.hstack(spans)
-        self._offsets = offsets_of(np.concatenate(counts))
+            spans = np.fromiter(chain(*encoded.offsets), np.int32).reshape(-1, 2).T
+            counts = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
+            yield np.array(encoded.ids, np.uint32), spans, counts
+
+    def _encode_plain(self, words: pa.Array) -> _Encoded:
+        """Hand words straight to the BPE model, many at a time with the byte 0 after each."""
+        data, offsets = text_bytes(pc.binary_join_element_wise(words.cast(pa.string()), "", "\0"))
+        spelled, model = _SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model
+        calls = pairwise([*offsets[:-1:_WORDS_PER_CALL].tolist(), len(data)])
+        ids = np.array([t.id for a, b in calls for t in model.tokenize(spelled[a:b])], np.uint32)
+        borders, is_nul = offsets_of(self._token_bytes[ids]), ids == model.token_to_id(_NUL)
+        counts = np.diff(np.flatnonzero(is_nul), prepend=-1) - 1
+        chars_before = offsets_of(data & 0xC0 != 0x80)
+        spans = np.stack([chars_before[borders[:-1] + 1] - 1, chars_before[borders[1:]]])
+        spans = spans[:, ~is_nul] - np.repeat(chars_before[offsets[:-1]], counts)
+        return ids[~is_nul], spans.astype(np.int32), counts
+
+    def _learn(self, segments: pa.Array) -> None:
+        is_plain = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & bool(self._cuts)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        parts = self._encode_plain(segments.take(plain)), *self._encode_any(segments.take(others))
+        ids, spans, counts = (np.hstack(column) for column in zip(*parts))
+        back = np.argsort(np.append(plain, others), kind="stable")
+        self._firsts = np.append(self._firsts, len(self._ids) + offsets_of(counts)[back])
+        self._counts = np.append(self._counts, counts[back])
+        self._ids, self._spans = np.append(self._ids, ids), np.hstack([self._spans, spans])
 
     def _segment(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts where tokens are sure to start. Gives the segments and each text's first."""
         data, text_offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & self._opens_word[data[1:]]
-        is_cut[text_offsets - 1] = False
+        if self._cuts:
+            pairs = data[:-1].astype(np.intp) << 8 | data[1:]
+            pairs[text_offsets[(text_offsets > 0) & (text_offsets < len(data))] - 1] = 0
+            is_cut[:-2] = self._cuts[0].take(pairs)
+            is_cut[1:-1] |= self._cuts[1].take(pairs)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -110,13 +164,16 @@ class Encoder:
         """Where each token of the segments is remembered, and how many each segment has."""
         if len(self._ids) > _REMEMBERED_TOKENS:
             self._forget()
-        coded, known, numbers = segments.dictionary_encode(), len(self._numbers), self._numbers
+        coded = segments.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = np.array([numbers.setdefault(word, len(numbers)) for word in distinct], np.int64)
-        self._learn(distinct[found >= known].tolist())
+        found = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(found < 0)
+        found[new] = len(self._numbers) + np.arange(len(new))
+        self._numbers.update(zip(distinct[new], found[new].tolist()))
+        self._learn(coded.dictionary.take(new))
         which = coded.indices.to_numpy()
-        counts = (self._offsets[found + 1] - self._offsets[found])[which]
-        return ranges(self._offsets[found][which], counts), counts
+        counts = self._counts[found].take(which)
+        return ranges(self._firsts[found].take(which), counts), counts
 
     def tokens(self, texts: pa.Array) -> Tokens:
         """The token ids of the texts. A null text has none."""
