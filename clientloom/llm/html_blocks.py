@@ -85,6 +85,12 @@ class Element:
             element = element.parent
         return ">".join(reversed(steps))
 
+    def lies_in(self, other: "Element") -> bool:
+        element = self
+        while element and element is not other:
+            element = element.parent
+        return element is other
+
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}

@@ -59,13 +59,18 @@ def host_paths(
 
 
 def _extract(html: str, paths: list[str]) -> tuple[str, str | None, bool]:
+    """The text at the first winning path that a page has, or else at its own best path.
+
+    Where that is a winner too and lies within the first, the page is of a narrower template.
+    """
     page = Page(html)
-    for path in paths:
-        if containers := page.containers_at(path):
-            return page.text(containers), path, True
-    if best := page.best_container():
-        return page.text(page.containers_at(best.path)), best.path, False
-    return "", None, False
+    if not (best := page.best_container()):
+        return "", None, False
+    containers = next(filter(None, map(page.containers_at, [*paths, best.path])))
+    if best.path in paths and any(map(best.lies_in, containers)):
+        containers = page.containers_at(best.path)
+    path = containers[0].path
+    return page.text(containers), path, path in paths
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,8 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for columns of their own.
 CLASHING = (
     "size draw host row place words count path paths score component_id n_words n_shingles "
-    "sections prediction secrets length piece offset list cell bound rank copies weight"
+    "sections prediction secrets length piece offset list cell bound rank copies weight "
+    "source_key share _salt"
 ).split()
 SYLLABLES = {
     "en": "th he in er an ing wh ed ly ou".split(),

@@ -92,6 +92,13 @@ def test_the_host_outvotes_a_page_whose_remarks_outweigh_its_article(spark):
     assert rows_of(host_paths(pages(spark, rows))) == winners
 
 
+def test_each_template_of_a_host_keeps_its_own_path(spark):
+    bare, boxed = "<p>the whole text", "<p>teaser</p><article><p>the whole text</article>"
+    rows = [(n, "http://site.example", page) for n, page in enumerate([bare] * 5 + [boxed] * 3)]
+    found = extract_main_text(pages(spark, rows)).select("text", "by_host").distinct()
+    assert found.collect() == [("the whole text", True)]
+
+
 def test_the_sample_pages_give_their_articles(spark, sample):
     def article(markup: str) -> str:
         blocks = re.split(r"<[^>]*>", re.search(r"(?s)<article>(.*)</article>", markup)[1])
