@@ -26,7 +26,6 @@ from clientloom.sinks.tables import Table
 from clientloom.sinks.workspace import Workspace, run_name
 from clientloom.sources.collections import read_collection
 from clientloom.sources.schemas import FLAG, SCHEMAS, TEXT
-from clientloom.sources.scratch import stage
 
 
 def _job(job_type: Column) -> Column:
@@ -116,15 +115,17 @@ class ResultStore:
 
     def mark_seen(self, ids: DataFrame) -> DataFrame:
         """Mark the rows with these ``_id`` values as seen, and return those that were not yet."""
-        return self._mark(self.table.read().join(ids, "_id", "left_semi"))
+        return self.table.upsert(self._as_seen().join(ids, "_id", "left_semi"))
 
-    def mark_one_seen(self, result_id: str) -> DataFrame:
-        """Like :meth:`mark_seen`, for a single id that the scan can look up."""
-        return self._mark(self.table.read().where(F.col("_id") == result_id))
+    def mark_one_seen(self, result_id: str) -> None:
+        """Mark one row, which the scan looks up. If it is unknown or seen, nothing is written."""
+        marked = self._as_seen().where(F.col("_id") == result_id)
+        if not marked.isEmpty():
+            self.table.upsert(marked)
 
-    def _mark(self, rows: DataFrame) -> DataFrame:
-        marked = stage(rows.where("is_notified IS NOT TRUE")).withColumn("is_notified", F.lit(True))
-        return marked if marked.isEmpty() else self.table.upsert(marked)
+    def _as_seen(self) -> DataFrame:
+        unseen = self.table.read().where("is_notified IS NOT TRUE")
+        return unseen.withColumn("is_notified", F.lit(True))
 
     def archive_expired(self, cut_off: datetime) -> None:
         """Move the seen runs created before the cut-off, with their children, to the archive.

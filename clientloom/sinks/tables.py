@@ -60,7 +60,8 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table. Further columns are written and returned with them."""
-        return self._write("snapshot", rows, label, *rows.drop(*self.schema.names).schema)
+        extra = rows.drop(*self.schema.names).schema
+        return self._write("snapshot", rows.select(*self.schema.names, *extra.names), label, *extra)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, remove: Column | bool = False
