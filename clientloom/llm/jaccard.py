@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clientloom.graph.components import component_labels
 from clientloom.llm.shingles import DIGEST, PARITY, ShingledCorpus
 from clientloom.operators.sizes import on_all_cores
-from clientloom.operators.skew import HotKeys, balanced_join, bucket_join, with_group_totals
+from clientloom.operators.skew import HotKeys, balanced_join, bucket_join, salted_join
 from clientloom.settings import changed_settings
 from clientloom.sources.scratch import stage, stage_and_measure, stage_result
 
@@ -38,6 +38,13 @@ def _ceil_times(factor: Fraction, value: Column) -> Column:
     return F.call_function("div", raised, F.lit(factor.denominator))
 
 
+def _with_totals(rows: DataFrame, keys: list[str], how: str, **totals: Column) -> DataFrame:
+    """Join rows to aggregates of their group, if it has several rows. None meets in a task."""
+    named = (total.alias(name) for name, total in totals.items())
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("members"), *named).where("members > 1")
+    return salted_join(rows, stage(groups.drop("members")), keys, "doc_id", how)
+
+
 def _suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
     """The most that two ordered sets can share, from the sizes of their parts between pivots."""
     pivots = one[:: len(one) // _SUFFIX_PARTS + 1]
@@ -86,7 +93,7 @@ class _PrefixJoin:
         return by_length & by_position & by_parity
 
     def _prefix_postings(self) -> DataFrame:
-        """The postings that pass the positional filter with the smallest set under their shingle."""
+        """The postings that pass the positional filter with their shingle's smallest set."""
         n_shared = F.size("shared").alias("n_shared")
         prefix = F.slice("shared", 1, n_shared - _ceil_times(self._threshold, F.col("size")) + 1)
         sets = self._sets.select("doc_id", "size", *PARITY, n_shared, prefix.alias("prefix"))
@@ -94,9 +101,9 @@ class _PrefixJoin:
         postings = sets.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
             "shingle", "doc_id", F.struct("size", "n_shared", remaining, *PARITY).alias("facts")
         )
-        met = with_group_totals(postings, ["shingle"], least=F.min("facts.size"), docs=F.count("*"))
+        met = _with_totals(postings, ["shingle"], "inner", least=F.min("facts.size"))
         enough = F.col("facts.remaining") >= self._needed(F.col("facts.size"), F.col("least"))
-        return stage(met.where(enough & (F.col("docs") > 1)).select(postings.columns))
+        return stage(met.where(enough).select(postings.columns))
 
     def _still_open(self, postings: DataFrame, seed: int) -> tuple[DataFrame, dict[str, int]]:
         """The postings of shingles under which different classes meet, and their totals.
@@ -188,6 +195,8 @@ class _PrefixJoin:
         None if no pair passed the filters.
         """
         postings, pairs_before = self._prefix_postings(), math.inf
+        contenders = postings.select("doc_id").distinct().hint("merge")
+        self._sets = stage(self._sets.drop(*PARITY).join(contenders, "doc_id", "left_semi"))
         for seed in count():
             postings, totals = self._still_open(postings, seed)
             if not totals["postings"] < totals["pairs"] < (1 - _WORTHWHILE_GAIN) * pairs_before:
@@ -208,10 +217,9 @@ def _equal_set_groups(corpus: ShingledCorpus) -> DataFrame:
         *(F.max(part).alias(part) for part in DIGEST),
         (is_clear[0] & is_clear[1] & (F.max("n_shingles") > 0)).alias("takes_part"),
     )
-    alone = F.when(F.col("takes_part"), 0).otherwise(F.col("doc_id"))
-    keys = [*DIGEST, "takes_part", "alone"]
-    led = with_group_totals(docs.withColumn("alone", alone), keys, leader=F.min("doc_id"))
-    return stage(led.select("doc_id", "home", "n_rows", "n_shingles", "takes_part", "leader"))
+    led = _with_totals(stage(docs), [*DIGEST, "takes_part"], "left", least=F.min("doc_id"))
+    leader = "coalesce(if(takes_part, least, NULL), doc_id) AS leader"
+    return stage(led.selectExpr("doc_id", "home", "n_rows", "n_shingles", "takes_part", leader))
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -240,9 +248,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
         if (labels := _PrefixJoin(sets, similarity).labels()) is None:
             placed = groups.withColumn("least", F.col("leader"))
         else:
-            least = with_group_totals(labels, ["component"], least=F.min("doc_id"))
-            least = least.select(F.col("doc_id").alias("leader"), "least")
-            placed = balanced_join(groups, least, ["leader"], "doc_id", "left")
+            least = _with_totals(labels, ["component"], "inner", least=F.min("doc_id"))
+            least = stage(least.select(F.col("doc_id").alias("leader"), "least"))
+            placed = salted_join(groups, least, ["leader"], "doc_id", "left")
         component = F.coalesce("least", "leader").alias("component_id")
         unnamed = corpus.digests.where("doc_id IS NULL")
         return placed.select("doc_id", "n_shingles", component, "n_rows").union(

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clientloom import settings
@@ -89,7 +89,7 @@ def _packed(routes: np.ndarray, buckets: int, docs: np.ndarray, shingles: np.nda
     offsets = np.append(starts, len(order))
     return pa.table(
         {
-            "bucket": bucket[order[starts]].astype(np.int64),
+            "bucket": bucket[order[starts]].astype(np.int32),
             "docs": lists(docs[order], offsets),
             "shingles": lists(shingles.view(np.int64)[order], offsets),
         }
@@ -162,7 +162,7 @@ class ShingledCorpus:
         spark, width = self._docs.sparkSession, self._width
         hot = spark.sparkContext.broadcast(self._hot_shingles())
         needed = math.ceil(self._postings / _BUCKET_POSTINGS)
-        buckets = max(needed, 2 * settings.shuffle_partitions(spark))
+        buckets = max(needed, settings.shuffle_partitions(spark))
 
         def is_hot(shingles: np.ndarray) -> np.ndarray:
             found = pc.is_in(shingles.view(np.int64), pa.array(hot.value, pa.int64()))
@@ -195,11 +195,15 @@ class ShingledCorpus:
             enough = lengths * threshold.denominator >= sizes * threshold.numerator
             return pa.table(columns | _parities(shared, lengths)).filter(pa.array(enough))
 
-        packed = "bucket long, docs array<long>, shingles array<long>"
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            """One task per bucket, so that a task's share doesn't grow with the corpus."""
+            return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+        packed = "bucket int, docs array<long>, shingles array<long>"
         bitmap = ", ".join(f"{name} long" for name in PARITY)
         postings = self._docs.where("doc_id IS NOT NULL").mapInArrow(post, packed)
-        ranked_postings = postings.groupBy("bucket").applyInArrow(rank, packed)
-        homes = members.select((F.col("home") % buckets).alias("bucket"), "doc_id", "n_shingles")
-        together = ranked_postings.groupBy("bucket").cogroup(homes.groupBy("bucket"))
+        ranked_postings = by_bucket(postings).applyInArrow(rank, packed)
+        homes = members.selectExpr(f"int(home % {buckets}) AS bucket", "doc_id", "n_shingles")
+        together = by_bucket(ranked_postings).cogroup(by_bucket(homes))
         shape = f"doc_id long, size long, shared array<long>, {bitmap}"
         return stage(together.applyInArrow(gather, shape))
