@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientloom.operators import duplicates, links, scoring
-from clientloom.plans.duplicates import merge_mapping, recorded_groups
+from clientloom.plans.duplicates import merge_mapping, record_merges, recorded_groups
 from clientloom.plans.hygiene import note_repeated_links
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
 from clientloom.sources.collections import read_collection
@@ -31,7 +31,8 @@ def customer_cleanup_job(
 
     files = read_collection(spark, input_dir, "avatar_files")
     groups = recorded_groups(workspace, run, customers, files)
-    merges = mapping.upsert(duplicates.merges(groups), run)
+    merges = duplicates.merges(groups)
+    record_merges(workspace, run, merges)
     if mapping.labels() != [run]:
         merges = duplicates.final_leaders(merges, mapping.read(before=run), customers)
     moved = stage(links.moved_to_leaders(link_table.read(before=run), merges).drop("relinked"))

@@ -44,6 +44,12 @@ def merge_mapping(workspace: Workspace) -> Table:
     return workspace.table("customer_merges", fields, ["customer_id"])
 
 
+def record_merges(workspace: Workspace, run: str, merges: DataFrame) -> None:
+    """Write a new version of ``customer_merges``, with these merges beside the earlier ones."""
+    mapping = merge_mapping(workspace)
+    mapping.replace(mapping.read().join(merges, "customer_id", "left_anti").union(merges), run)
+
+
 def _request_merges(workspace: Workspace, run_at: datetime, groups: DataFrame) -> DataFrame:
     members = sorted_lists(groups, ["leader_id"], "customer_id", "customerIds")
     request = json_object(F.lit(MERGE).alias("action"), "customerIds")
@@ -136,7 +142,7 @@ def merged_customer_records(
     table = workspace.collection(input_dir, "customers")
     customers, files = table.read(before=run), read_collection(spark, input_dir, "avatar_files")
     groups = recorded_groups(workspace, run, customers, files)
-    merge_mapping(workspace).upsert(duplicates.merges(groups), run)
+    record_merges(workspace, run, duplicates.merges(groups))
     written = table.replace(duplicates.merged_customers(customers, groups), run)
     leaders = groups.where("customer_id = leader_id")
     return written.select("_id", "primaryEmail", "primaryPhone", "visitorContactInfo").join(
