@@ -23,6 +23,8 @@ from clientloom.llm.shingles import DIGEST, PARITY, ShingledCorpus
 from clientloom.operators.sizes import on_all_cores
 from clientloom.operators.skew import HotKeys, balanced_join, bucket_join, salted_join
 from clientloom.settings import changed_settings
+from clientloom.sources.collections import no_rows
+from clientloom.sources.schemas import LONG, schema
 from clientloom.sources.scratch import stage, stage_and_measure, stage_result
 
 _SUFFIX_PARTS = 16
@@ -163,8 +165,8 @@ class _PrefixJoin:
         pairs = self._candidates(postings, ~F.col("in_largest"))
         return pairs.where("in_largest OR doc_id < other.doc_id")
 
-    def _verify(self, candidates: DataFrame) -> None:
-        """Count the overlap of the pairs that have not been tried, and merge the linked classes."""
+    def _verify(self, candidates: DataFrame) -> bool:
+        """Test the pairs that have not been tried, and tell whether there were any."""
         ids = "doc_id", "other.doc_id"
         pairs = candidates.select(F.least(*ids).alias("src"), F.greatest(*ids).alias("dst"))
         pairs = pairs.distinct()
@@ -172,7 +174,7 @@ class _PrefixJoin:
             pairs = pairs.join(self._verified.hint("merge"), ["src", "dst"], "left_anti")
         pairs, totals = stage_and_measure(pairs, pairs=F.count("*"))
         if not totals["pairs"]:
-            return
+            return False
 
         @F.arrow_udf("boolean")
         def reaches(ones: pa.Array, others: pa.Array, needed: pa.Array) -> pa.Array:
@@ -186,8 +188,19 @@ class _PrefixJoin:
         linked = reaches("src_set", "dst_set", self._needed(F.col("src_size"), F.col("dst_size")))
         verified = stage(with_sets.select("src", "dst", linked.alias("linked")))
         self._verified = verified if self._verified is None else self._verified.union(verified)
-        self._labels = stage(component_labels(self._verified.where("linked")))
-        self._labels = self._labels.withColumnRenamed("node", "doc_id")
+        return True
+
+    def _merge(self, candidates: DataFrame) -> None:
+        if self._verify(candidates):
+            labels = component_labels(self._verified.where("linked"))
+            self._labels = stage(labels.withColumnRenamed("node", "doc_id"))
+
+    def links(self) -> DataFrame:
+        """Every link, as the lesser id ``src`` and the greater ``dst``."""
+        postings, _ = self._still_open(self._prefix_postings(), seed=0)
+        if not self._verify(self._remaining_pairs(postings)):
+            return no_rows(postings.sparkSession, schema(src=LONG, dst=LONG))
+        return self._verified.where("linked").drop("linked")
 
     def labels(self) -> DataFrame | None:
         """Each linked ``doc_id`` with any one member of its class as ``component``.
@@ -201,10 +214,10 @@ class _PrefixJoin:
             postings, totals = self._still_open(postings, seed)
             if not totals["postings"] < totals["pairs"] < (1 - _WORTHWHILE_GAIN) * pairs_before:
                 break
-            self._verify(self._anchor_pairs(postings))
+            self._merge(self._anchor_pairs(postings))
             pairs_before = totals["pairs"]
         if totals["postings"]:
-            self._verify(self._remaining_pairs(postings))
+            self._merge(self._remaining_pairs(postings))
         return self._labels
 
 
@@ -222,6 +235,32 @@ def _equal_set_groups(corpus: ShingledCorpus) -> DataFrame:
     return stage(led.selectExpr("doc_id", "home", "n_rows", "n_shingles", "takes_part", leader))
 
 
+def _prepared(
+    docs: DataFrame, width: int, threshold: float
+) -> tuple[ShingledCorpus, DataFrame, _PrefixJoin]:
+    """The corpus, its groups of equal sets, and the join among their leaders."""
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
+    similarity = Fraction(threshold).limit_denominator(1_000_000)
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    corpus = ShingledCorpus(texts, width)
+    groups = _equal_set_groups(corpus)
+    sets = corpus.ranked_sets(groups.where("takes_part AND doc_id = leader"), similarity)
+    return corpus, groups, _PrefixJoin(sets, similarity)
+
+
+def jaccard_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind :func:`near_duplicate_classes`, for callers who need the pairs themselves.
+
+    Returns the links (``src``, ``dst``) between different sets, each set under its least id, and
+    each ``doc_id`` with that ``leader``. Unlike classes, links can far outnumber the documents.
+    """
+    _, groups, join = _prepared(docs, width, threshold)
+    return join.links(), groups.select("doc_id", "leader")
+
+
 def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents that are linked, also through others, by a Jaccard similarity of their sets.
 
@@ -236,16 +275,10 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     - A row without an id is linked with nothing, and its ``component_id`` is null.
     - Texts of any length are read whole. An empty table gives no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
 
     def classes() -> DataFrame:
-        corpus = ShingledCorpus(texts, width)
-        groups = _equal_set_groups(corpus)
-        sets = corpus.ranked_sets(groups.where("takes_part AND doc_id = leader"), similarity)
-        if (labels := _PrefixJoin(sets, similarity).labels()) is None:
+        corpus, groups, join = _prepared(docs, width, threshold)
+        if (labels := join.labels()) is None:
             placed = groups.withColumn("least", F.col("leader"))
         else:
             least = _with_totals(labels, ["component"], "inner", least=F.min("doc_id"))

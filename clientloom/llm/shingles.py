@@ -31,6 +31,7 @@ DIGEST = ["n_shingles", "digest_high", "digest_low"]
 PARITY = [f"parity_{word}" for word in range(8)]
 
 _BUCKET_POSTINGS = 1 << 20
+_TASKS_PER_PARTITION = 8
 _MOST_HOT_SHINGLES = 1 << 18
 _SAMPLES_WHEN_HOT = 20
 _HASH_BITS, _TOP_LEVEL, _LEVELS_PER_DOUBLING = 55, 255, 8
@@ -196,8 +197,9 @@ class ShingledCorpus:
             return pa.table(columns | _parities(shared, lengths)).filter(pa.array(enough))
 
         def by_bucket(rows: DataFrame) -> GroupedData:
-            """One task per bucket, so that a task's share doesn't grow with the corpus."""
-            return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+            """Deal the buckets evenly to tasks, each of which holds one at a time."""
+            tasks = min(buckets, _TASKS_PER_PARTITION * settings.shuffle_partitions(spark))
+            return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
         packed = "bucket int, docs array<long>, shingles array<long>"
         bitmap = ", ".join(f"{name} long" for name in PARITY)

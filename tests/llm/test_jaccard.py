@@ -23,13 +23,19 @@ def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
     return {tuple(words[start : start + width]) for start in starts}
 
 
+def all_links(sets: list[set], threshold: Fraction) -> list[tuple[int, int]]:
+    return [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if (common := len(one & other)) and common >= threshold * (len(one) + len(other) - common)
+    ]
+
+
 def all_pairs_classes(texts: list, width: int, threshold: Fraction) -> list[dict]:
     sets, labels = [shingles_of(text, width) for text in texts], list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        common = len(one & other)
-        if common and common >= threshold * (len(one) + len(other) - common):
-            low, high = sorted([labels[a], labels[b]])
-            labels = [low if label == high else label for label in labels]
+    for a, b in all_links(sets, threshold):
+        low, high = sorted([labels[a], labels[b]])
+        labels = [low if label == high else label for label in labels]
     return [
         {"doc_id": number, "n_shingles": len(shingles), "component_id": label, "n_rows": 1}
         for number, (shingles, label) in enumerate(zip(sets, labels))
@@ -66,6 +72,15 @@ def test_classes_are_those_of_all_pairs(spark):
     assert_same_rows(found, all_pairs_classes(texts, 5, Fraction(4, 5)))
 
 
+def test_links_are_those_of_all_pairs_of_different_sets(spark):
+    texts = families()
+    sets = list(map(shingles_of, texts))
+    leaders = {n: sets.index(shingles) if shingles else n for n, shingles in enumerate(sets)}
+    links, members = jaccard.jaccard_links(documents(spark, list(enumerate(texts))))
+    expected = [pair for pair in all_links(sets, Fraction(4, 5)) if {*pair} <= {*leaders.values()}]
+    assert sorted(links.collect()) == expected and dict(members.collect()) == leaders
+
+
 @pytest.mark.usefixtures("cramped")
 def test_hot_shingles_and_other_parameters_lose_no_link(spark):
     texts = [text for text in families() if len(text or "") < 500]
