@@ -162,9 +162,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) ->
                 filled += lengths[item]
         return pa.table({_KEY: keys, "sequence_id": sequence_ids, "offset": offsets})
 
-    shard = F.pmod(F.xxhash64(_KEY), F.lit(max(1, math.ceil(totals["short"] / shard_pieces))))
+    tasks = max(1, math.ceil(totals["short"] / shard_pieces))
+    shard = F.pmod(F.hash(_KEY), F.lit(tasks)).alias("shard")
     short = keyed.where(length < capacity)
-    shards = short.select(_KEY, length, shard.alias("shard")).groupBy("shard")
+    shards = short.select(_KEY, length, shard).repartitionById(tasks, "shard").groupBy("shard")
     places = shards.applyInArrow(pack, f"{_KEY} long, sequence_id long, offset long")
     alone = {"sequence_id": F.col(_KEY), "offset": F.lit(0).cast("long")}
     full = keyed.where(length == capacity).withColumns(alone)
