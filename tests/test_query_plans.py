@@ -103,11 +103,12 @@ def test_a_single_detail_is_looked_up_by_the_scan(spark, odd, steps):
     assert scans and all(re.search(r"EqualTo\((parent)?_id,j0\)", scan) for scan in scans)
 
 
-def test_the_rounds_of_page_rank_share_one_shuffle_of_the_edges(spark, cramped, odd):
+def test_the_iterations_of_page_rank_share_one_shuffle_of_the_edges(spark, cramped, odd):
     with patch.object(influence, "stage", side_effect=stage) as staged:
         plans.link_influence(spark, odd)
-    rounds = staged.call_args.args[0]
-    rounds.collect()
-    final_plan = rounds._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    # One scan gives the degrees. The ten rounds need two, as they don't all read the same columns.
+    iterations = staged.call_args.args[0]
+    iterations.collect()
+    plan = iterations._jdf.queryExecution().executedPlan().toString()
+    final_plan, _, _ = plan.partition("Initial Plan")
+    # One scan gives the degrees. Ten iterations need two, as not all read the same columns.
     assert final_plan.count("FileScan") == 3 and final_plan.count("ReusedExchange") >= 8
