@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clientloom.graph.components import component_labels
 from clientloom.llm.shingles import DIGEST, PARITY, ShingledCorpus
 from clientloom.operators.sizes import on_all_cores
-from clientloom.operators.skew import HotKeys, balanced_join, bucket_join, salted_join
+from clientloom.operators.skew import HotKeys, bucket_join, salted_join
 from clientloom.settings import changed_settings
 from clientloom.sources.collections import no_rows
 from clientloom.sources.schemas import LONG, schema
@@ -301,7 +301,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     classes = near_duplicate_classes(docs, width, threshold)
     copies = classes.where("doc_id <> component_id").select("doc_id")
-    kept = balanced_join(docs, copies, ["doc_id"], "text", "left_anti")
+    # The copies grow with the corpus, so they are not broadcast at any size.
+    kept = salted_join(docs, copies, ["doc_id"], "text", "left_anti")
     if not classes.where("n_rows > 1").isEmpty():
         named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
         kept = named.union(kept.where("doc_id IS NULL"))
