@@ -302,8 +302,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     classes = near_duplicate_classes(docs, width, threshold)
     copies = classes.where("doc_id <> component_id").select("doc_id")
     # The copies grow with the corpus, so they are not broadcast at any size.
-    kept = salted_join(docs, copies, ["doc_id"], "text", "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = salted_join(rows, copies, ["doc_id"], "row.text", "left_anti").select("row.*")
     if not classes.where("n_rows > 1").isEmpty():
         named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
         kept = named.union(kept.where("doc_id IS NULL"))
-    return kept.to(docs.schema)
+    return kept
