@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientloom.operators.sizes import is_small
 from clientloom.sources.scratch import stage
 
 STARTS = 16
@@ -86,6 +87,7 @@ def with_segments(
     """Add each row's ``segment``, numbered from the least active. The rows are read twice."""
     located = rows.withColumn("point", F.array(*map(F.log1p, counts)))
     points = stage(located.groupBy("point").agg(F.count("*").alias("weight")))
+    points = points.coalesce(1) if is_small(points) else points
     centres = [] if points.isEmpty() else _best_centres(points, segments, max_iterations)
     final = located.withColumn("centres", _constant(centres, "array<array<double>>"))
     return _with_nearest(final).select(*rows.columns, "segment")
