@@ -201,8 +201,9 @@ class VectorIndex:
 def build_index(vectors: DataFrame, tile_rows: int = 2048, seed: int = 0) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``, n rows in about sqrt(n) lists.
 
-    Centroids come from a seeded sample within ``SAMPLE_VECTORS`` and ``SAMPLE_VALUES``. A task
-    holds about ``tile_rows`` vectors and as many queries, however many vectors are equal.
+    Centroids come from a seeded sample within ``SAMPLE_VECTORS`` and ``SAMPLE_VALUES``. A cell
+    holds two average lists or ``tile_rows`` vectors at most, however many vectors are equal, and
+    meets about ``tile_rows`` queries at a time.
 
     - Rows take no part if the id is null, or the vector null, zero, of another length than most,
       or with a null or non-finite value. Without usable rows the index is empty.
@@ -236,7 +237,8 @@ def build_index(vectors: DataFrame, tile_rows: int = 2048, seed: int = 0) -> Vec
         return pa.table(cell | {"blocks": [[b.tobytes() for b in blocks]], "originals": originals})
 
     filed = stage(usable.withColumn("list", list_of("embedding")))
-    dealt = filed.join(_parts(filed, tile_rows, "cells"), "list")
+    cell_rows = min(tile_rows, 2 * total // count + 1)
+    dealt = filed.join(_parts(filed, cell_rows, "cells"), "list")
     by_cell = dealt.withColumn("cell", _dealt("vec_id", "cells")).groupBy("list", "cell")
     vector = filed.schema["embedding"].dataType.simpleString()
     contents = f"vec_ids array<long>, blocks array<binary>, originals array<{vector}>"
