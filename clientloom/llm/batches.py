@@ -24,6 +24,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_slices(batch["text"]):
             yield batch[rows]
+        # Workers are reused, and would otherwise hold on to their peak for all later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,8 @@ def spherical_kmeans(vectors: np.ndarray, count: int, seed: int) -> np.ndarray:
     first = np.random.default_rng(seed).permutation(len(vectors))[:count]
     centroids = vectors[first]
     for _ in range(_ITERATIONS):
-        members = nearest_centroid(vectors, centroids)
-        sums = [vectors[members == cluster].sum(axis=0) for cluster in np.unique(members)]
-        centroids = unit_rows(np.array(sums))
+        sums = np.zeros_like(centroids)
+        for vector, cluster in zip(vectors, nearest_centroid(vectors, centroids).tolist()):
+            sums[cluster] += vector
+        centroids = unit_rows(sums[sums.any(axis=1)]) if sums.any() else centroids
     return centroids

@@ -150,10 +150,10 @@ class Encoder:
         data, text_offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts:
-            pairs = data[:-1].astype(np.intp) << 8 | data[1:]
+            pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
             pairs[text_offsets[(text_offsets > 0) & (text_offsets < len(data))] - 1] = 0
-            is_cut[:-2] = self._cuts[0].take(pairs)
-            is_cut[1:-1] |= self._cuts[1].take(pairs)
+            is_cut[:-2] = self._cuts[0][pairs]
+            is_cut[1:-1] |= self._cuts[1][pairs]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
