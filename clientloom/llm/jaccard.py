@@ -28,6 +28,8 @@ from clientloom.sources.schemas import LONG, schema
 from clientloom.sources.scratch import stage, stage_and_measure, stage_result
 
 _SUFFIX_PARTS = 16
+# Up to so many candidates, their ids are broadcast so that no other set is shuffled.
+_BROADCAST_IDS = 1_000_000
 # Anchors are tried again while they take at least this share off the pairs that are left.
 _WORTHWHILE_GAIN = 0.1
 # Every step ends in a written table, after which its shuffle files only take up disk.
@@ -184,6 +186,8 @@ class _PrefixJoin:
         with_sets = pairs
         for end, far_end in permutations(pairs.columns):
             sets = self._sets.selectExpr(f"doc_id {end}", f"size {end}_size", f"shared {end}_set")
+            if totals["pairs"] <= _BROADCAST_IDS:
+                sets = sets.join(F.broadcast(pairs.select(end)), end, "left_semi")
             with_sets = HotKeys.of(pairs, [end]).join(with_sets, sets.hint("merge"), far_end)
         linked = reaches("src_set", "dst_set", self._needed(F.col("src_size"), F.col("dst_size")))
         verified = stage(with_sets.select("src", "dst", linked.alias("linked")))
@@ -208,8 +212,6 @@ class _PrefixJoin:
         None if no pair passed the filters.
         """
         postings, pairs_before = self._prefix_postings(), math.inf
-        contenders = postings.select("doc_id").distinct().hint("merge")
-        self._sets = stage(self._sets.drop(*PARITY).join(contenders, "doc_id", "left_semi"))
         for seed in count():
             postings, totals = self._still_open(postings, seed)
             if not totals["postings"] < totals["pairs"] < (1 - _WORTHWHILE_GAIN) * pairs_before:
