@@ -9,7 +9,6 @@ That keeps a large group of near copies linear: the documents under a crowded pr
 meet two anchors only, and then every pair is tried that still lies in different classes.
 """
 
-import math
 from fractions import Fraction
 from itertools import count, permutations
 
@@ -28,6 +27,7 @@ from clientloom.sources.schemas import LONG, schema
 from clientloom.sources.scratch import stage, stage_and_measure, stage_result
 
 _SUFFIX_PARTS = 16
+_ANCHORS = 2
 # Up to so many candidates, their ids are broadcast so that no other set is shuffled.
 _BROADCAST_IDS = 1_000_000
 # Anchors are tried again while they take at least this share off the pairs that are left.
@@ -122,8 +122,10 @@ class _PrefixJoin:
         else:
             labelled = postings.join(self._labels.hint("merge"), "doc_id", "left")
             labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        centrality = F.col("facts.remaining") / F.col("facts.size")
         draw, members = F.xxhash64("doc_id", F.lit(seed)), F.col("members").cast("double")
+        # The draw breaks ties. Unlike a struct, one number lets Spark aggregate without sorting.
+        share_left = F.floor(F.col("facts.remaining") / F.col("facts.size") * 2**30)
+        centrality = F.shiftleft(share_left, 32) + F.shiftrightunsigned(draw, 32)
         classes = labelled.groupBy("shingle", "component").agg(
             F.count("*").alias("members"),
             F.max(centrality).alias("centrality"),
@@ -158,9 +160,10 @@ class _PrefixJoin:
 
     def _anchor_pairs(self, postings: DataFrame) -> DataFrame:
         """Each document with two anchors at most, taken from its most crowded shingles."""
-        crowded_first = Window.partitionBy("doc_id").orderBy(F.desc("pairs"), "shingle")
+        crowded_first = F.desc("pairs"), "shingle", "other.doc_id"
+        choice = F.row_number().over(Window.partitionBy("doc_id").orderBy(*crowded_first))
         pairs = self._candidates(postings, F.col("is_anchor"))
-        return pairs.withColumn("choice", F.row_number().over(crowded_first)).where("choice <= 2")
+        return pairs.withColumn("choice", choice).where(F.col("choice") <= _ANCHORS)
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
         """All candidates. A shingle's largest class is on one side only, so never meets itself."""
@@ -194,10 +197,12 @@ class _PrefixJoin:
         self._verified = verified if self._verified is None else self._verified.union(verified)
         return True
 
-    def _merge(self, candidates: DataFrame) -> None:
-        if self._verify(candidates):
+    def _merge(self, candidates: DataFrame) -> bool:
+        """Unite the classes that the candidates link, and tell whether any was new."""
+        if any_new := self._verify(candidates):
             labels = component_labels(self._verified.where("linked"))
             self._labels = stage(labels.withColumnRenamed("node", "doc_id"))
+        return any_new
 
     def links(self) -> DataFrame:
         """Every link, as the lesser id ``src`` and the greater ``dst``."""
@@ -211,13 +216,16 @@ class _PrefixJoin:
 
         None if no pair passed the filters.
         """
-        postings, pairs_before = self._prefix_postings(), math.inf
-        for seed in count():
+        postings, totals = self._still_open(self._prefix_postings(), seed=0)
+        # Filtering so many pairs is no more work than the first pass of anchors.
+        affordable = _ANCHORS * totals["postings"]
+        for seed in count(1):
+            pairs = totals["pairs"]
+            if pairs <= affordable or not self._merge(self._anchor_pairs(postings)):
+                break
             postings, totals = self._still_open(postings, seed)
-            if not totals["postings"] < totals["pairs"] < (1 - _WORTHWHILE_GAIN) * pairs_before:
+            if totals["pairs"] > (1 - _WORTHWHILE_GAIN) * pairs:
                 break
-            self._merge(self._anchor_pairs(postings))
-            pairs_before = totals["pairs"]
         if totals["postings"]:
             self._merge(self._remaining_pairs(postings))
         return self._labels

@@ -88,15 +88,21 @@ def test_hot_shingles_and_other_parameters_lose_no_link(spark):
     assert_same_rows(found, all_pairs_classes(texts, 3, Fraction(3, 5)))
 
 
-def test_a_large_group_is_verified_in_linear_time_and_no_pair_twice(spark, monkeypatch):
-    verified, labels = [], jaccard._PrefixJoin.labels
+@pytest.fixture
+def verified(monkeypatch) -> list[tuple[int, int]]:
+    """Gathers the pairs whose sets are compared."""
+    pairs, labels = [], jaccard._PrefixJoin.labels
 
     def watched(join):
         found = labels(join)
-        verified.extend((row["src"], row["dst"]) for row in rows_of(join._verified))
+        pairs.extend((row["src"], row["dst"]) for row in rows_of(join._verified))
         return found
 
     monkeypatch.setattr(jaccard._PrefixJoin, "labels", watched)
+    return pairs
+
+
+def test_a_large_group_is_verified_in_linear_time_and_no_pair_twice(spark, verified):
     rng, original = random.Random(2), prose(200, seed=1)
     texts = [original, *(edited(original, rng.randint(1, 3), rng) for _ in range(1500))]
     found = rows_of(near_duplicate_classes(documents(spark, list(enumerate(texts)))))
@@ -104,6 +110,16 @@ def test_a_large_group_is_verified_in_linear_time_and_no_pair_twice(spark, monke
     assert len(set(verified)) == len(verified) < 4 * len(texts)
 
 
+def test_tied_anchors_are_chosen_alike_in_any_order_of_rows(spark, verified):
+    words = prose(200, seed=1).split()
+    rows = list(enumerate(" ".join(words[cut:] + words[:cut]) for cut in range(0, 200, 2)))
+    near_duplicate_classes(documents(spark, rows))
+    first = sorted(verified)
+    verified.clear()
+    near_duplicate_classes(documents(spark, rows[::-1]))
+    assert first and sorted(verified) == first
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose(20, seed=1)
     rows = [(4, text), (4, text), (9, text), (2, text), (2, "other"), (None, text), (-1, None)]
