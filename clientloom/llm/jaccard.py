@@ -46,7 +46,7 @@ def _with_totals(rows: DataFrame, keys: list[str], how: str, **totals: Column) -
     """Join rows to aggregates of their group, if it has several rows. None meets in a task."""
     named = (total.alias(name) for name, total in totals.items())
     groups = rows.groupBy(*keys).agg(F.count("*").alias("members"), *named).where("members > 1")
-    return salted_join(rows, stage(groups.drop("members")), keys, "doc_id", how)
+    return salted_join(rows, groups.drop("members"), keys, "doc_id", how)
 
 
 def _suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
@@ -71,6 +71,50 @@ def overlap_reaches(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
     return bool(_suffix_bound(*suffixes) >= missing and _overlap(*suffixes) >= missing)
 
 
+def _untied(value: Column, draw: Column) -> Column:
+    """A 31-bit number with its ties broken by a draw. Unlike a struct, it aggregates unsorted."""
+    return F.shiftleft(value.cast("long"), 32) + F.shiftrightunsigned(draw, 32)
+
+
+def _lone_classes(postings: DataFrame, seed: int) -> DataFrame:
+    """Every posting as a class of one, which puts its document forward for both anchors."""
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    share_left = F.col("facts.remaining") / F.col("facts.size")
+    return postings.withColumns(
+        {
+            "members": F.lit(1),
+            "centrality": _untied(share_left * 2**30, draw),
+            "central": F.col("doc_id"),
+            "draw": draw,
+            "drawn": F.col("doc_id"),
+        }
+    )
+
+
+def _united(classes: DataFrame) -> DataFrame:
+    """One class for each component under a shingle, with its best two bids for the anchors."""
+    return classes.groupBy("shingle", "component").agg(
+        F.sum("members").alias("members"),
+        F.max("centrality").alias("centrality"),
+        F.max_by("central", "centrality").alias("central"),
+        F.max("draw").alias("draw"),
+        F.max_by("drawn", "draw").alias("drawn"),
+    )
+
+
+def _contested_shingles(classes: DataFrame) -> DataFrame:
+    """The shingles with several classes. No tie is left to chance, so a retried task agrees."""
+    members = F.col("members").cast("double")
+    shingles = classes.groupBy("shingle").agg(
+        F.count("*").alias("classes"),
+        ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs"),
+        (F.sum(members) - F.sum(members**2) / F.sum(members)).alias("partners"),
+        F.max_by("component", _untied(F.col("members"), F.col("draw"))).alias("largest"),
+        F.array(F.max_by("central", "centrality"), F.max_by("drawn", "draw")).alias("anchors"),
+    )
+    return shingles.where("classes > 1").drop("classes")
+
+
 class _PrefixJoin:
     """The search for links among ranked sets, and what it has verified so far.
 
@@ -119,35 +163,18 @@ class _PrefixJoin:
         postings = postings.select("shingle", "doc_id", "facts")
         if self._labels is None:
             labelled = postings.withColumn("component", F.col("doc_id"))
+            classes = _lone_classes(labelled, seed)
         else:
             labelled = postings.join(self._labels.hint("merge"), "doc_id", "left")
             labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-        draw, members = F.xxhash64("doc_id", F.lit(seed)), F.col("members").cast("double")
-        # The draw breaks ties. Unlike a struct, one number lets Spark aggregate without sorting.
-        share_left = F.floor(F.col("facts.remaining") / F.col("facts.size") * 2**30)
-        centrality = F.shiftleft(share_left, 32) + F.shiftrightunsigned(draw, 32)
-        classes = labelled.groupBy("shingle", "component").agg(
-            F.count("*").alias("members"),
-            F.max(centrality).alias("centrality"),
-            F.max_by("doc_id", centrality).alias("central"),
-            F.max(draw).alias("draw"),
-            F.max_by("doc_id", draw).alias("drawn"),
-        )
-        shingles = classes.groupBy("shingle").agg(
-            F.count("*").alias("classes"),
-            ((F.sum(members) ** 2 - F.sum(members**2)) / 2).alias("pairs"),
-            (F.sum(members) - F.sum(members**2) / F.sum(members)).alias("partners"),
-            F.max_by("component", "members").alias("largest"),
-            F.array(F.max_by("central", "centrality"), F.max_by("drawn", "draw")).alias("anchors"),
-        )
-        # Ties among classes fall either way. Staging makes all postings see the same outcome.
-        shingles = stage(shingles.where("classes > 1")).hint("merge")
+            classes = _united(_lone_classes(labelled, seed))
+        shingles = _contested_shingles(classes).hint("merge")
         still_open = HotKeys.of(postings, ["shingle"]).join(labelled, shingles, "doc_id")
         roles = {
             "in_largest": F.col("component") == F.col("largest"),
             "is_anchor": F.array_contains("anchors", F.col("doc_id")),
         }
-        still_open = still_open.withColumns(roles).drop("classes", "largest", "anchors")
+        still_open = still_open.withColumns(roles).drop("largest", "anchors")
         return stage_and_measure(still_open, postings=F.count("*"), pairs=F.sum("partners") / 2)
 
     def _candidates(self, postings: DataFrame, others: Column) -> DataFrame:
@@ -292,7 +319,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
             placed = groups.withColumn("least", F.col("leader"))
         else:
             least = _with_totals(labels, ["component"], "inner", least=F.min("doc_id"))
-            least = stage(least.select(F.col("doc_id").alias("leader"), "least"))
+            least = least.select(F.col("doc_id").alias("leader"), "least")
             placed = salted_join(groups, least, ["leader"], "doc_id", "left")
         component = F.coalesce("least", "leader").alias("component_id")
         unnamed = corpus.digests.where("doc_id IS NULL")
