@@ -16,14 +16,18 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are past the last code point already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML elements. All others are inline, and don't interrupt a block of text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = {"html", "head", "body"}
 _CONTAINERS = set("body article main section div td form center".split())
-_BLOCKS = _CONTAINERS | set(
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = {*_CONTAINERS, *_HEADINGS} | set(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table th tr ul".split()
+    "header hgroup hr li menu nav ol p pre summary table th tr ul".split()
 )
 # The open elements that a start tag ends, as their end tags may be left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
@@ -56,6 +60,7 @@ class Element:
     is_furniture: bool = False
     is_header: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_article: bool = False
     holds_headline: bool = False
     dropped: bool = False
@@ -92,20 +97,34 @@ class Element:
         return element is other
 
 
+def _decoded(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _role_words(tag: str, values: dict[str, str]) -> set[str]:
+    """The words that tell what an element is for. A heading's id mostly repeats its text."""
+    is_slug = tag in _HEADINGS and values.get("id", "").lower() not in _FURNITURE_WORDS
+    telling = ("class", "role") if is_slug else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in telling)
+    return {word.lower() for word in _NAME_WORD.findall(f"{names} {names.lower()}")}
+
+
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [values.get(name, "") for name in ("class", "id", "role")]
-    words = set(re.findall("[a-z]+", " ".join(names))) if values else set()
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # In a listing, classes such as "comment" colour the code.
+    words = _role_words(tag, values) if values and not parent.in_code else set()
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    style = values.get("style", "").lower().replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in style
     is_article = not marks and not _ARTICLE_WORDS.isdisjoint({tag, *words})
     return Element(
         tag,
         parent,
-        label=names[0] or names[1],
+        label=(values.get("class") or values.get("id", "")).lower(),
         is_furniture=bool(marks) or is_hidden,
         is_header=marks == {"header"},
         in_link=parent.in_link or tag == "a",
+        in_code=parent.in_code or tag in ("pre", "code"),
         in_article=parent.in_article or is_article,
         holds_headline=tag in ("h1", "main"),
         links=int(tag == "a"),
@@ -119,7 +138,7 @@ class Page:
     def __init__(self, html: str):
         self._elements = [Element("body")]
         self._runs: list[tuple[int, Element, str]] = []
-        self._read(html.removeprefix("﻿"))
+        self._read(html.removeprefix("\ufeff"))
         self._drop_furniture()
         self._score()
         self._containers = [e for e in self._elements if e.tag in _CONTAINERS and e.kept_chars]
@@ -205,5 +224,5 @@ class Page:
             if element.parent in inside:
                 inside.add(element)
         blocks = groupby((run for run in self._runs if run[1] in inside), key=lambda run: run[0])
-        lines = ("".join(unescape(text) for *_, text in runs).split() for _, runs in blocks)
+        lines = ("".join(_decoded(text) for *_, text in runs).split() for _, runs in blocks)
         return "\n".join(" ".join(words) for words in lines if words)

@@ -50,6 +50,9 @@ def unlabelled_page(number: int, article: str, remarks: str) -> str:
         ('<p>a <span hidden>b</span><a href=x/>link</a><svg/> c</div></p>', "a link c"),
         ('<div class="p"><p>one</div><div class="ad">x</div><div class="p"><p>two', "one\ntwo"),
         ("<main><p>a <a>b</a><div><a>c</a> | <a>d</a> | <a>e</a></div>", "a b"),
+        ('<main><h2 id="related-work">Work</h2><p>text<h2 id="comments">3 replies', "Work\ntext"),
+        ('<pre>x = 1 <i><span class="comment"># one</span></i></pre>', "x = 1 # one"),
+        ('<main><p>a<div class="cookieBanner">b</div><div id="userComments">c</div>', "a"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href='x", "cut"),
@@ -64,6 +67,10 @@ def test_long_and_deep_pages_are_read_to_the_end():
     assert own_text("<p><b>x<br>" * 20_000 + "</i>" * 20_000) == "\n".join("x" * 20_000)
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert own_text(f"<p>&#{'0' * 5000}233; &#{'9' * 5000}; &#0; &#xe9;") == "é \ufffd \ufffd é"
+
+
 @given(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <a <!-- ' \" = x &".split())))
 def test_any_markup_can_be_read(pieces):
     assert "  " not in own_text(" ".join(pieces))
