@@ -4,12 +4,13 @@ The state is a table of claims, each saying that a ``node`` belongs with a ``roo
 level the claims on one node meet in a task, which unites their roots. That settles the node, and
 leaves claims only on the united roots: a smaller problem of the same kind. Roots are preferred in
 a fresh random order each time, so the claims shrink geometrically whatever the graph's diameter.
-No node has more claims than there were tasks before, so hubs cause no skew.
+
+Python holds only a chunk of edges or claims at a time, whose size depends neither on the graph
+nor on its partitions. No node has more claims than there were chunks before, so hubs cause no skew.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from clientloom.operators.skew import balanced_join
 from clientloom.sources.schemas import FLAG, schema
 from clientloom.sources.scratch import stage_and_measure
 
-_BATCHES_AT_ONCE = 100
+# Numbering the nodes takes several times the memory of the rows, and all cores do so at once.
+_CHUNK_ROWS = 100_000
 
 
 def _least_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
@@ -47,8 +49,22 @@ def _claims(nodes: pa.Array, roots: pa.Array, settled: bool) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": roots, "settled": np.full(len(nodes), settled)})
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """All rows in chunks of bounded size, however large the batches are."""
+    chunk, room = [], _CHUNK_ROWS
+    for batch in batches:
+        while len(batch) >= room:
+            yield [*chunk, batch.slice(0, room)]
+            batch, chunk, room = batch.slice(room), [], _CHUNK_ROWS
+        if len(batch):
+            chunk.append(batch)
+            room -= len(batch)
+    if chunk:
+        yield chunk
+
+
 def _contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
+    for chunk in _chunks(batches):
         nodes, ends = _numbered([batch[end] for end in ("src", "dst") for batch in chunk])
         roots = _least_connected(*ends.reshape(2, -1), len(nodes))
         yield _claims(nodes, nodes.take(roots), settled=False)
@@ -74,8 +90,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     contracted = edges.select("src", "dst").mapInArrow(_contract_edges, shape)
     claims, counts = stage_and_measure(contracted, open=unsettled)
     levels, least_tasks = [], spark.sparkContext.defaultParallelism
+    task_claims = min(settings.task_rows(spark), _CHUNK_ROWS)
     while True:
-        tasks = max(least_tasks, math.ceil(counts["open"] / settings.task_rows(spark)))
+        tasks = max(least_tasks, math.ceil(counts["open"] / task_claims))
         by_node = claims.where("NOT settled").select("node", "root").repartition(tasks, "node")
         preferred = by_node.sortWithinPartitions(F.xxhash64("root", F.lit(len(levels))))
         claims, counts = stage_and_measure(
