schedule_backfill_job: compute once what its runs share

Symptom: A week's backfill read the same tables over and over, and Spark's driver went past its 1500 MB.
Evidence: Every read of a collection replayed the feed: on 0.09 GB, 127 scans of the staged feed gave 15.2 of the 24.7 million rows read, collections were scanned up to 14 times, and pages and avatars were parsed 3 times.
Fix: Stage each collection's versions once, with the times between which they hold, so that a run only filters them; page tags and picture digests of whole tables are shared in the same way.
Effect: at 1 GB of input CPU 1942 -> 1735 s, shuffle 2.22 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 4.41 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 296 -> 151 MB; at 6 GB of input CPU 6625 -> 4717 s, shuffle 22.61 -> 16.73 GB, spill 0.00 -> 0.00 GB, read 54.61 -> 28.91 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 472 -> 369 MB; with hot keys, at 1 GB of input CPU 2102 -> 1659 s, shuffle 2.21 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 4.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 296 -> 151 MB.

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientloom.functions import json_values
@@ -90,10 +90,10 @@ def apply_changes(documents: DataFrame, last: DataFrame) -> DataFrame:
     return untouched.unionByName(written, allowMissingColumns=True)
 
 
-def last_loaded(typed: DataFrame, collection: str) -> DataFrame:
-    """The last loaded change of each document of a collection, with its declared fields."""
+def last_loaded(typed: DataFrame, collection: str, keys: Sequence[str] = ("_id",)) -> DataFrame:
+    """A collection's last loaded change per document or other ``keys``, with declared fields."""
     loaded = typed.where(is_loaded() & (F.col("collection_name") == collection))
-    return last_changes(loaded, ["_id"], [f for f in DOCUMENT_FIELDS[collection] if f != "_id"])
+    return last_changes(loaded, keys, [f for f in DOCUMENT_FIELDS[collection] if f != "_id"])
 
 
 def as_of(typed: DataFrame, moment: datetime, name: str, documents: DataFrame) -> DataFrame:
@@ -104,6 +104,35 @@ def as_of(typed: DataFrame, moment: datetime, name: str, documents: DataFrame) -
     return apply_changes(documents, last_loaded(so_far, name))
 
 
+def history(
+    typed: DataFrame, moments: Sequence[datetime], name: str, documents: DataFrame
+) -> DataFrame:
+    """Every version that a collection's documents have at any of the moments, for :func:`valid_at`.
+
+    A version holds from ``valid_from`` until before ``valid_to``, and null leaves an end open. Only
+    the last change between two moments is kept, however often a document changes.
+    """
+    first, changed_at = min(moments), F.col("changed_at")
+    later = typed.where((changed_at > instant(first)) & (changed_at <= instant(max(moments))))
+    seen_at = F.filter(F.array(*map(instant, moments)), lambda moment: changed_at <= moment)
+    dated = later.withColumn("valid_from", F.array_min(seen_at))
+    changes = last_loaded(dated, name, ["_id", "valid_from"])
+
+    replaced = changes.groupBy("_id").agg(F.min("valid_from").alias("valid_to"))
+    opening = as_of(typed, first, name, documents).join(replaced, "_id", "left")
+    in_order = Window.partitionBy("_id").orderBy("valid_from")
+    ended = changes.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    written = ended.where("NOT deleted").drop(*CHANGE_ORDER, "deleted")
+    return opening.unionByName(written, allowMissingColumns=True)
+
+
+def valid_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The collection at one of the moments of its :func:`history`."""
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= instant(moment))
+    still_holds = F.isnull("valid_to") | (F.col("valid_to") > instant(moment))
+    return versions.where(has_begun & still_holds).drop("valid_from", "valid_to")
+
+
 def link_revisions(typed: DataFrame, applied: DataFrame, links: DataFrame) -> DataFrame:
     """The last change of each link, if it is newer than the one already ``applied``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clientloom.functions.html_tags import candidate_tags, first_tags
 from clientloom.operators.ordered import OrderedGroups
 from clientloom.operators.sizes import fits_broadcast, is_small, reusable
+from clientloom.sources.scratch import shared
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 METADATA = {"icon_href": "icon", "og_description": "description", "og_title": "title"}
@@ -36,7 +37,7 @@ def fetches_for(candidates: DataFrame, pages: DataFrame) -> DataFrame:
     needed = reusable(candidates.select("website").distinct())
     if is_small(needed) and fits_broadcast(needed):
         return latest_fetches(pages.join(F.broadcast(needed.toDF("url")), "url", "left_semi"))
-    return latest_fetches(pages).join(needed.hint("merge"), "website")
+    return shared(latest_fetches, pages).join(needed.hint("merge"), "website")
 
 
 def read_tags(fetches: DataFrame) -> DataFrame:

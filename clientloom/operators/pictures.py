@@ -15,7 +15,7 @@ from clientloom.functions.pixels import Picture, difference_range
 from clientloom.functions.png import DAMAGE, open_pngs
 from clientloom.operators.sizes import is_small, on_all_cores
 from clientloom.operators.skew import HotKeys
-from clientloom.sources.scratch import stage
+from clientloom.sources.scratch import shared, stage
 
 # Two files show the same picture exactly if they agree in these columns.
 PICTURE = ["digest", "height", "width"]
@@ -102,5 +102,6 @@ def pictures_at(urls: DataFrame, files: DataFrame, vector: Vector | None = None)
     if not is_small(files):
         needed = stage(urls.select("url").distinct())
         if is_small(needed) or 2 * needed.count() < files.count():
-            files = files.join(needed, "url", "left_semi")
-    return decoded(files, vector).where("digest IS NOT NULL")
+            wanted = files.join(needed, "url", "left_semi")
+            return decoded(wanted, vector).where("digest IS NOT NULL")
+    return shared(decoded, files, vector).where("digest IS NOT NULL")

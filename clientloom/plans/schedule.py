@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from clientloom.functions.times import instant, utc_day
 from clientloom.operators import feed
+from clientloom.operators.scoring import scoring_links
 from clientloom.plans.companies import company_enrichment_job
 from clientloom.plans.duplicates import duplicate_customers_job
 from clientloom.plans.feed import checked_changes
 from clientloom.plans.hygiene import emptiness_suggestion_job, feature_suggestion_job
 from clientloom.plans.scoring import customer_scoring_job
 from clientloom.sinks.outbox import Outbox
+from clientloom.sinks.tables import Table
 from clientloom.sinks.workspace import TRIAL_TIME, Workspace, run_name
 from clientloom.sources.collections import RevisedInput, union_all
-from clientloom.sources.schemas import LONG, TEXT, TIME, schema
-from clientloom.sources.scratch import scratch_scope
+from clientloom.sources.schemas import DOCUMENT_FIELDS, LONG, TEXT, TIME, schema
+from clientloom.sources.scratch import scratch_scope, shared, sharing_scope, stage_by
 
 TRIAL_DAY = TRIAL_TIME.date()
 TRIAL_LAST_DAY = TRIAL_DAY + timedelta(days=6)
@@ -91,6 +93,39 @@ def scheduled_run(
     return union_all(reports).drop("total")
 
 
+def _history(
+    documents: DataFrame, name: str, changes: DataFrame, moments: list[datetime]
+) -> DataFrame:
+    """A collection's history. Of the links, the scheduled jobs read only what scoring counts."""
+    versions = feed.history(changes, moments, name, documents)
+    if name != "conformities":
+        return versions
+    return scoring_links(versions).drop("_id", "relTypeId", "createdAt")
+
+
+def _catch_up(
+    workspace: Workspace,
+    input_dir: str,
+    changes: DataFrame,
+    missed: dict[str, tuple[Slot, datetime]],
+    reports: Table,
+) -> None:
+    """Do the missed runs in order. A collection's history is built by the first that reads it."""
+    moments = [run_at for _, run_at in missed.values()]
+
+    def state_at(run_at: datetime, name: str, documents: DataFrame) -> DataFrame:
+        if name not in DOCUMENT_FIELDS:
+            return documents
+        return feed.valid_at(shared(_history, documents, name, loaded, moments), run_at)
+
+    with sharing_scope():
+        loaded = stage_by(changes.where(feed.is_loaded()), "collection_name")
+        for run, (slot, run_at) in missed.items():
+            inputs = RevisedInput(input_dir, partial(state_at, run_at))
+            with scratch_scope():
+                reports.append(slot.run(workspace, inputs, run_at), run)
+
+
 def schedule_backfill_job(
     spark: SparkSession,
     input_dir: str,
@@ -106,9 +141,11 @@ def schedule_backfill_job(
     workspace = Workspace(spark, output_dir)
     reports = workspace.table("backfilled_runs", RUN_REPORT)
     changes, finished = checked_changes(workspace, input_dir), set(reports.labels())
-    for slot, run_at in _due(first_day, last_day):
-        if (run := run_name(slot.job.__name__, run_at)) not in finished:
-            inputs = RevisedInput(input_dir, partial(feed.as_of, changes, run_at))
-            with scratch_scope():
-                reports.append(slot.run(workspace, inputs, run_at), run)
+    missed = {
+        run: (slot, run_at)
+        for slot, run_at in _due(first_day, last_day)
+        if (run := run_name(slot.job.__name__, run_at)) not in finished
+    }
+    if missed:
+        _catch_up(workspace, input_dir, changes, missed, reports)
     return reports.read().where(utc_day("run_at").between(first_day, last_day))

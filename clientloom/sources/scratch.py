@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -59,6 +59,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """Stage rows by the few values of a text column, so that a filter on it skips all others."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``compute`` returns, and free the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
@@ -90,3 +97,39 @@ class Rolling:
         if cleanup := _cleanup.get():
             cleanup.push(self._version)
         return staged
+
+
+class _SharedTables:
+    """Staged results of calls, which last as long as the scratch scope in which this was made."""
+
+    def __init__(self):
+        self._scope, self._results = copy_context(), []
+
+    def get(self, compute: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+        for call, source, result in self._results:
+            if call == (compute, arguments) and source.sameSemantics(rows):
+                return result
+        result = self._scope.run(stage, compute(rows, *arguments))
+        self._results.append(((compute, arguments), rows, result))
+        return result
+
+
+_shared: ContextVar[_SharedTables | None] = ContextVar("shared_tables", default=None)
+
+
+@contextmanager
+def sharing_scope() -> Iterator[None]:
+    """A scratch scope around several runs on one input, which compute each shared table once."""
+    with scratch_scope():
+        outer = _shared.set(_SharedTables())
+        try:
+            yield
+        finally:
+            _shared.reset(outer)
+
+
+def shared(compute: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """``compute(rows, *arguments)``, which a :func:`sharing_scope` stages for all equal calls."""
+    if tables := _shared.get():
+        return tables.get(compute, rows, *arguments)
+    return compute(rows, *arguments)
