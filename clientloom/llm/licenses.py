@@ -4,9 +4,13 @@ Every run of k words in a document is joined by its hash to the places where a t
 *hit* at word d of the document and word t of the template votes for the diagonal d - t. A verbatim
 copy puts all its votes on one diagonal; each inserted or missing word shifts the rest to the next.
 So neighbouring diagonals are merged into a band, and the span of a band is then verified.
+
+A run with a word that no template has can be no hit, and is left out before it is built.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,39 +22,73 @@ from clientloom.operators.sizes import on_all_cores
 from clientloom.sources.collections import constant_rows
 from clientloom.sources.scratch import stage
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, since Java looks those up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 # The templates are broadcast. This much text holds every licence in common use many times over.
 MAX_TEMPLATE_CHARS = 4_000_000
 
 
 def _words(text: str) -> Column:
-    return words_of(F.translate(text, ascii_uppercase, ascii_lowercase), WORD)
+    return words_of(text, WORD)
+
+
+def _places(words: Column, k: int, is_wanted: Callable[[Column], Column]) -> Column:
+    """Where k wanted words in a row start. Each such run covers a place that k divides, so the
+    words there are tested first, and their neighbours only if they pass."""
 
+    def passes(place: Column) -> Column:
+        return is_wanted(F.get(words, place))
 
-def _grams(texts: DataFrame, k: int) -> DataFrame:
-    """Replace ``text`` by its ``n_words`` and a row per ``gram`` of k words, with its ``place``.
+    def starts_run(place: Column) -> Column:
+        return reduce(operator.and_, (passes(place + shift) for shift in range(k)))
 
-    A text of fewer words keeps one row, whose gram is null.
+    probes = F.filter(F.sequence(F.lit(0), F.size(words), F.lit(k)), passes)
+    nearby = F.transform(probes, lambda place: F.array(*(place - shift for shift in range(k))))
+    return F.filter(F.flatten(nearby), starts_run)
+
+
+def _grams(
+    texts: DataFrame, k: int, is_wanted: Callable[[Column], Column] = F.isnotnull
+) -> DataFrame:
+    """Replace ``text`` by its ``n_words`` and a row per ``gram`` of k wanted words at a ``place``.
+
+    One row of each text ``is_opening``. A text without such grams keeps that row, with a null gram.
     """
 
     def rolled(words: Column) -> Column:
-        count = F.greatest(F.size(words) - k + 1, F.lit(0))
-        shifted = (F.slice(words, shift + 1, count).alias(f"word_{shift}") for shift in range(k))
-        return F.struct(F.size(words).alias("n_words"), F.arrays_zip(*shifted).alias("grams"))
+        def gram_at(place: Column) -> Column:
+            gram = F.concat_ws(" ", *(words[place + shift] for shift in range(k)))
+            return F.struct(place.alias("place"), gram.alias("gram"))
+
+        grams = F.transform(_places(words, k, is_wanted), gram_at)
+        return F.struct(F.size(words).alias("n_words"), grams.alias("grams"))
 
     others = [name for name in texts.columns if name != "text"]
     split = texts.select(*others, F.inline(F.array(let(_words("text"), rolled))))
-    grams = split.select(*others, "n_words", F.posexplode_outer("grams").alias("place", "gram"))
+    grams = split.select(*others, "n_words", F.posexplode_outer("grams")).select(
+        *others,
+        "n_words",
+        (F.zeroifnull("pos") == 0).alias("is_opening"),
+        "col.place",
+        F.translate("col.gram", ascii_uppercase, ascii_lowercase).alias("gram"),
+    )
     return grams.withColumn("hash", F.xxhash64("gram"))
 
 
+def _vocabulary(spark: SparkSession, templates: Sequence[Template]) -> list[str]:
+    """The different words of all templates, in Spark's lower case."""
+    joined = constant_rows(spark, text=[" ".join(template.text for template in templates)])
+    return joined.select(F.array_distinct(F.transform(_words("text"), F.lower))).first()[0]
+
+
 def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"There must be templates, of {MAX_TEMPLATE_CHARS} characters at most")
     labels, texts, exact = zip(*templates)
     rows = constant_rows(spark, template=range(len(texts)), label=labels, exact=exact, text=texts)
     names = {"n_words": "length", "place": "template_place", "gram": "template_gram"}
-    grams = _grams(rows, k).withColumnsRenamed(names)
+    grams = _grams(rows, k).drop("is_opening").withColumnsRenamed(names)
     if short := grams.where("template_gram IS NULL").first():
         raise ValueError(f"A template for {short.label} has fewer than {k} words")
     return grams
@@ -129,11 +167,15 @@ def scan_licenses(
     - Overlapping matches with equal scores are all reported.
     - Every row gives a row, also a repeated one or one without an id.
     """
+    template_grams = _template_grams(docs.sparkSession, templates, k)
+    vocabulary = _vocabulary(docs.sparkSession, templates)
     rows = on_all_cores(docs.select("doc_id", "text"), "doc_id")
-    grams = _grams(rows.withColumn("row", F.monotonically_increasing_id()), k)
-    met = grams.join(F.broadcast(_template_grams(docs.sparkSession, templates, k)), "hash", "left")
-    # A document's first gram stays even without a hit, so that one scan also yields its length.
-    is_hit, is_opening = F.col("template").isNotNull(), F.coalesce("place", F.lit(0)) == 0
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    # ``lower`` folds more than A to Z. The few runs that it wrongly lets through find no partner.
+    grams = _grams(numbered, k, lambda word: F.lower(word).isin(vocabulary))
+    met = grams.join(F.broadcast(template_grams), "hash", "left")
+    # A document's opening row stays even without a hit, so that one scan also yields its length.
+    is_hit, is_opening = F.col("template").isNotNull(), F.col("is_opening")
     kept = met.where(is_hit | is_opening).withColumn("is_equal", F.expr("gram = template_gram"))
     kept = stage(kept.drop("hash", "gram", "template_gram"))
 

@@ -2,9 +2,11 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
+from clientloom.llm import licenses
 from clientloom.llm.license_templates import NOTICES, TEMPLATES, Template
 from clientloom.llm.licenses import scan_licenses
 from clientloom.llm.queries import license_findings
@@ -67,3 +69,29 @@ def test_a_template_must_hold_a_gram_and_a_table_need_not_hold_a_row(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="fewer than 3 words"):
         scan_licenses(documents(spark, []), [Template("gpl", "GPL")])
+
+
+def test_only_runs_of_template_words_are_built(spark):
+    text = f"{'unknown to the ' * 1000} unknown CC BY-NC {'of other words ' * 1000}"
+    with patch.object(licenses, "_grams", wraps=licenses._grams) as built:
+        (row,) = rows_of(scan_licenses(documents(spark, [(1, text)])))
+    assert (row["n_words"], [match["start"] for match in row["matches"]]) == (6004, [3001])
+    assert licenses._grams(*built.call_args.args).count() == 1
+
+
+@pytest.mark.parametrize("k", [1, 3, 4])
+def test_phrases_are_found_at_every_offset_and_only_a_to_z_is_folded(spark, k):
+    # The phrases and their misspellings are made up for this test.
+    phrases = ["Keep the Émile terms", "ΟΡΟΣ für İda 2"]
+    spellings = [*phrases, "KEEP THE ÉMILE TERMS", "keep the émile terms", "ορος für İda 2"]
+    spellings += ["\N{KELVIN SIGN}eep the Émile terms", "ΟΡΟΣ FÜR İda 2", "ΟΡΟΣ FüR İDA 2"]
+    texts = [f"{'x ' * n}{text}{' y' * m}" for text in spellings for n in range(5) for m in (0, 1)]
+    texts += [chr(code).join(["", *phrases[0].split(), ""]) for code in range(0xA1)]
+    rows, expected = with_odd_rows(texts), []
+    for doc_id, text in rows:
+        words, wanted = words_in(text), list(map(words_in, phrases))
+        starts = [at for at in range(len(words)) if words[at : at + 4] in wanted]
+        expected.append({"doc_id": doc_id, "n_words": len(words), "start": starts})
+    templates = [Template("own", phrase, exact=True) for phrase in phrases]
+    scanned = scan_licenses(documents(spark, rows), templates, k)
+    assert_same_rows(scanned.select("doc_id", "n_words", "matches.start"), expected)
