license_findings (op7): build only runs of template words

Symptom: The licence scan took 272 CPU seconds per GB, although few words of a document belong to a licence.
Evidence: On 0.51 GB the scan stage used 128 of about 134 JVM CPU seconds: most on a word pattern whose ranges Java tries in turn, the rest on translating every character and on building and hashing every trigram.
Fix: Finish what the previous commit began: list the pattern's characters, and build and fold only runs of template words, now in one plain pass over the words and with a filter that does not depend on the JVM's locale.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 418 -> 263 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 2812 -> 959 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 62 -> 22 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 266 -> 238 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -9,6 +9,7 @@ A run with a word that no template has can be no hit, and is left out before it
 """
 
 import operator
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -33,19 +34,8 @@ def _words(text: str) -> Column:
     return words_of(text, WORD)
 
 
-def _places(words: Column, k: int, is_wanted: Callable[[Column], Column]) -> Column:
-    """Where k wanted words in a row start. Each such run covers a place that k divides, so the
-    words there are tested first, and their neighbours only if they pass."""
-
-    def passes(place: Column) -> Column:
-        return is_wanted(F.get(words, place))
-
-    def starts_run(place: Column) -> Column:
-        return reduce(operator.and_, (passes(place + shift) for shift in range(k)))
-
-    probes = F.filter(F.sequence(F.lit(0), F.size(words), F.lit(k)), passes)
-    nearby = F.transform(probes, lambda place: F.array(*(place - shift for shift in range(k))))
-    return F.filter(F.flatten(nearby), starts_run)
+def _is_opening() -> Column:
+    return F.zeroifnull("place") == 0
 
 
 def _grams(
@@ -53,33 +43,35 @@ def _grams(
 ) -> DataFrame:
     """Replace ``text`` by its ``n_words`` and a row per ``gram`` of k wanted words at a ``place``.
 
-    One row of each text ``is_opening``. A text without such grams keeps that row, with a null gram.
+    Every text keeps its opening row, whose gram is null unless k wanted words start there.
     """
 
     def rolled(words: Column) -> Column:
-        def gram_at(place: Column) -> Column:
-            gram = F.concat_ws(" ", *(words[place + shift] for shift in range(k)))
-            return F.struct(place.alias("place"), gram.alias("gram"))
+        def gram_at(word: Column, place: Column) -> Column:
+            run = [word, *(F.get(words, place + shift) for shift in range(1, k))]
+            return F.when(reduce(operator.and_, map(is_wanted, run)), F.concat_ws(" ", *run))
 
-        grams = F.transform(_places(words, k, is_wanted), gram_at)
-        return F.struct(F.size(words).alias("n_words"), grams.alias("grams"))
+        return F.transform(words, gram_at)
 
     others = [name for name in texts.columns if name != "text"]
-    split = texts.select(*others, F.inline(F.array(let(_words("text"), rolled))))
-    grams = split.select(*others, "n_words", F.posexplode_outer("grams")).select(
-        *others,
-        "n_words",
-        (F.zeroifnull("pos") == 0).alias("is_opening"),
-        "col.place",
-        F.translate("col.gram", ascii_uppercase, ascii_lowercase).alias("gram"),
-    )
-    return grams.withColumn("hash", F.xxhash64("gram"))
+    split = texts.select(*others, let(_words("text"), rolled).alias("grams"))
+    sized = split.withColumn("n_words", F.size("grams"))
+    grams = sized.select(*others, "n_words", F.posexplode_outer("grams").alias("place", "gram"))
+    wanted = grams.where(F.isnotnull("gram") | _is_opening())
+    folded = wanted.withColumn("gram", F.translate("gram", ascii_uppercase, ascii_lowercase))
+    return folded.withColumn("hash", F.xxhash64("gram"))
+
 
+def _word_filter(templates: Sequence[Template]) -> Callable[[Column], Column]:
+    """A test that every word of the templates passes, whatever the case of its A to Z.
 
-def _vocabulary(spark: SparkSession, templates: Sequence[Template]) -> list[str]:
-    """The different words of all templates, in Spark's lower case."""
-    joined = constant_rows(spark, text=[" ".join(template.text for template in templates)])
-    return joined.select(F.array_distinct(F.transform(_words("text"), F.lower))).first()[0]
+    Beyond ASCII, ``lower`` depends on the JVM's locale, so such words pass by their length. Runs
+    that are wrongly let through find no partner in the join.
+    """
+    words = {word for template in templates for word in re.findall(WORD, template.text)}
+    lowered = list(map(F.lit, sorted({word.lower() for word in words if word.isascii()})))
+    lengths = sorted({len(word.encode()) for word in words if not word.isascii()})
+    return lambda word: F.lower(word).isin(lowered) | F.octet_length(word).isin(lengths)
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
@@ -88,7 +80,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
     labels, texts, exact = zip(*templates)
     rows = constant_rows(spark, template=range(len(texts)), label=labels, exact=exact, text=texts)
     names = {"n_words": "length", "place": "template_place", "gram": "template_gram"}
-    grams = _grams(rows, k).drop("is_opening").withColumnsRenamed(names)
+    grams = _grams(rows, k).withColumnsRenamed(names)
     if short := grams.where("template_gram IS NULL").first():
         raise ValueError(f"A template for {short.label} has fewer than {k} words")
     return grams
@@ -168,14 +160,12 @@ def scan_licenses(
     - Every row gives a row, also a repeated one or one without an id.
     """
     template_grams = _template_grams(docs.sparkSession, templates, k)
-    vocabulary = _vocabulary(docs.sparkSession, templates)
     rows = on_all_cores(docs.select("doc_id", "text"), "doc_id")
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    # ``lower`` folds more than A to Z. The few runs that it wrongly lets through find no partner.
-    grams = _grams(numbered, k, lambda word: F.lower(word).isin(vocabulary))
+    grams = _grams(numbered, k, _word_filter(templates))
     met = grams.join(F.broadcast(template_grams), "hash", "left")
     # A document's opening row stays even without a hit, so that one scan also yields its length.
-    is_hit, is_opening = F.col("template").isNotNull(), F.col("is_opening")
+    is_hit, is_opening = F.col("template").isNotNull(), _is_opening()
     kept = met.where(is_hit | is_opening).withColumn("is_equal", F.expr("gram = template_gram"))
     kept = stage(kept.drop("hash", "gram", "template_gram"))
 

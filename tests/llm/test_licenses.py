@@ -76,7 +76,9 @@ def test_only_runs_of_template_words_are_built(spark):
     with patch.object(licenses, "_grams", wraps=licenses._grams) as built:
         (row,) = rows_of(scan_licenses(documents(spark, [(1, text)])))
     assert (row["n_words"], [match["start"] for match in row["matches"]]) == (6004, [3001])
-    assert licenses._grams(*built.call_args.args).count() == 1
+    (call,) = (call for call in built.call_args_list if "doc_id" in call.args[0].columns)
+    grams = licenses._grams(*call.args).select("place", "gram").orderBy("place")
+    assert grams.collect() == [(0, None), (3001, "cc by nc"), (3002, "by nc of")]
 
 
 @pytest.mark.parametrize("k", [1, 3, 4])
@@ -95,3 +97,17 @@ def test_phrases_are_found_at_every_offset_and_only_a_to_z_is_folded(spark, k):
     templates = [Template("own", phrase, exact=True) for phrase in phrases]
     scanned = scan_licenses(documents(spark, rows), templates, k)
     assert_same_rows(scanned.select("doc_id", "n_words", "matches.start"), expected)
+
+
+def test_matches_do_not_depend_on_the_locale(spark):
+    # The phrase is made up for this test. In Turkish, the lower case of I is not i.
+    templates = [Template("own", "Keep this Émile notice", exact=True)]
+    docs = documents(spark, [(1, "KEEP THIS ÉMILE NOTICE"), (2, "KEEP THİS ÉMILE NOTICE")])
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        scanned = rows_of(scan_licenses(docs, templates).select("doc_id", "matches.start"))
+    finally:
+        locales.setDefault(usual)
+    assert_same_rows(scanned, [{"doc_id": 1, "start": [0]}, {"doc_id": 2, "start": []}])
